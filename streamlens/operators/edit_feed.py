@@ -27,46 +27,41 @@ def parse_edit_feed(lines: DataFrame) -> DataFrame:
     non-empty user and a 32-bit byte difference. Only 'ok' rows have ``user_name``, ``byte_diff``,
     ``edit_ts``, ``channel``, ``title`` and ``is_bot``; the last four are null where they are unfit.
     """
-    objects = F.col("_objects")
-    is_one_object = (F.size(objects) == 2) & F.get(objects, 0).isNotNull() & (F.get(objects, 1)["_seal"] == _seal())
-    user, byte_diff, time_ms = _member("user"), _member("byteDiff").try_cast("int"), _member("timestamp")
-    status = (
-        F.when(~F.coalesce(is_one_object, F.lit(False)), "malformed")
-        .when((user != "") & byte_diff.isNotNull(), "ok")
-        .otherwise("invalid")
-    )
+    user, byte_diff, time_ms = F.col("_user"), F.col("_byteDiff").try_cast("int"), F.col("_timestamp")
+    status = F.when(F.col("_is_object"), F.when((user != "") & byte_diff.isNotNull(), "ok").otherwise("invalid"))
     fields = {
         "user_name": user,
         "byte_diff": byte_diff,
         "edit_ts": F.when(time_ms.between(0, END_OF_YEAR_9999_MS), F.timestamp_millis(time_ms)),
-        "channel": _member("channel"),
-        "title": _member("title"),
-        "is_bot": _member("bot"),
+        "channel": F.col("_channel"),
+        "title": F.col("_title"),
+        "is_bot": F.col("_bot"),
     }
     return (
-        lines.transform(with_computed_once, _objects=_sealed_objects())
-        .transform(with_computed_once, parse_status=status)
+        _with_members(lines)
+        .withColumn("parse_status", status.otherwise("malformed"))
         .withColumns({name: F.when(F.col("parse_status") == "ok", value) for name, value in fields.items()})
-        .drop("_objects")
+        .select(*lines.columns, "parse_status", *fields)
     )
 
 
-def _sealed_objects() -> Column:
-    """Parse ``[<line>, <seal>]``.
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add ``_is_object``, and ``_<member>`` for each member that has its proper type.
 
-    ``from_json`` ignores whatever follows the first value. The seal, an object holding the line's
-    own hash, comes out second only if the line was one value and nothing more. Members are read as
-    variants, because declaring them as strings would turn numbers and objects into text.
+    ``from_json`` alone is too forgiving. It ignores whatever follows the first value, so the line is
+    parsed as ``[<line>, <seal>]``: the seal, an object holding the line's own hash, comes out second
+    only if the line was one value. It passes over broken members, which ``json_array_length`` does not.
+    And it turns any value into text for a string field, so members are declared as variants.
     """
-    members = ", ".join(f"`{name}`: variant" for name in MEMBER_TYPES)
-    sealed = F.concat(F.lit("["), "raw_line", F.lit(',{"_seal":"'), _seal(), F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{members}, _seal: string>>", STRICT_JSON)
-
-
-def _seal() -> Column:
-    return F.xxhash64("raw_line").cast("string")
+    seal = F.xxhash64("raw_line").cast("string")
+    sealed = F.concat(F.lit("["), "raw_line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    declared = ", ".join(f"`{name}`: variant" for name in MEMBER_TYPES)
+    objects = F.from_json(sealed, f"array<struct<{declared}, _seal: string>>", STRICT_JSON)
 
-
-def _member(name: str) -> Column:
-    value, json_type = F.get("_objects", 0)[name], MEMBER_TYPES[name]
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(json_type))
+    edit = F.get("_objects", 0)
+    is_object = (F.json_array_length(sealed) == 2) & edit.isNotNull() & (F.get("_objects", 1)["_seal"] == seal)
+    members = {
+        f"_{name}": F.when(F.schema_of_variant(edit[name]) == json_type, edit[name].try_cast(json_type))
+        for name, json_type in MEMBER_TYPES.items()
+    }
+    return with_computed_once(with_computed_once(lines, _objects=objects), _is_object=is_object, **members)

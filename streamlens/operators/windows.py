@@ -62,7 +62,23 @@ def edit_totals(edits: DataFrame, time_col: str = "arrival_ts", length_ms: int =
     return tumbling(edits, ["user_name"], time_col, length_ms, edit_count(), net_bytes())
 
 
+def distinct_in_windows(rows: DataFrame, time_col: str, length_ms: int) -> DataFrame:
+    """Drop exact copies from a watermarked stream, remembering each row only until its window closes.
+
+    The rows keep that ``window``, and the totals above group by it. Unlike ``dropDuplicates``, this
+    accepts a row for as long as its window is open, and merges copies before the shuffle.
+    """
+    others = [name for name in rows.columns if name != time_col]
+    return (
+        rows.groupBy(_window(rows, time_col, length_ms), F.unix_micros(time_col).alias("_time_us"), *others)
+        .count()
+        .select("window", F.timestamp_micros("_time_us").alias(time_col), *others)
+    )
+
+
 def _window(rows: DataFrame, time_col: str, length_ms: int) -> Column:
+    if "window" in rows.columns:
+        return F.col("window")
     # A stream needs Spark's own window to close by the watermark; a plain time groups faster.
     if rows.isStreaming:
         return F.window(time_col, f"{length_ms} milliseconds")

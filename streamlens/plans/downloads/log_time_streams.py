@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from streamlens.functions.measures import is_failing, outcome_sums
 from streamlens.functions.times import MINUTE_MS, period_start, utc_date
 from streamlens.operators.access_log import parse_access_lines, timed_requests, with_log_time
-from streamlens.operators.windows import DOWNLOAD_WINDOW_MS
+from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, distinct_in_windows, tumbling
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
 from streamlens.sources.tables import ACCESS_LINES
 from streamlens.streaming.batches import upsert_table
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.ordered import settled
 from streamlens.streaming.replay import History, replay
 
 LATE_LINE_DELIVERIES = 8
@@ -54,7 +53,7 @@ def deduplicated_totals_job(
     job = StreamJob(spark, output, checkpoint)
     digest = F.unhex(F.sha2("raw_line", 256)).alias("line_digest")
     requests = _on_log_time(job, source, delay_ms, F.col("edge_host"), digest)
-    job.write_table("windows", _closed_windows(settled(requests)))
+    job.write_table("windows", _closed_windows(distinct_in_windows(requests, "stream_ts", DOWNLOAD_WINDOW_MS)))
     return job
 
 
@@ -102,22 +101,22 @@ def stream_totals_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _on_log_time(job: StreamJob, source: str, delay_ms: int, *columns: Column) -> DataFrame:
-    """Requests with their ``window_start`` and the watermarked ``window`` that closes it.
+    """Requests with the start of their ``log_window`` and a watermark on ``stream_ts``, which is their log time.
 
     Spark's watermark begins at the epoch, and a reset clock east of Greenwich writes times before that.
-    Such lines keep their own ``window_start`` but close with the epoch's window, so they are not born late.
+    Such lines keep their own ``log_window`` but close with the epoch's window, so they are not born late.
     """
     requests = timed_requests(ACCESS_LINES.stream(job.spark, source)).select(
         "package",
-        period_start("log_ts", DOWNLOAD_WINDOW_MS).alias("window_start"),
+        period_start("log_ts", DOWNLOAD_WINDOW_MS).alias("log_window"),
         "success",
         "failure",
         F.greatest("log_ts", F.timestamp_millis(F.lit(0))).alias("stream_ts"),
         *columns,
     )
-    window = F.window("stream_ts", f"{DOWNLOAD_WINDOW_MS} milliseconds")
-    return job.watermark(requests, "stream_ts", delay_ms).select("*", window).drop("stream_ts")
+    return job.watermark(requests, "stream_ts", delay_ms)
 
 
 def _closed_windows(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("package", "window_start", "window").agg(*outcome_sums()).drop("window")
+    totals = tumbling(requests, ["package", "log_window"], "stream_ts", DOWNLOAD_WINDOW_MS, *outcome_sums())
+    return totals.select("package", F.col("log_window").alias("window_start"), "success", "failure")

@@ -12,15 +12,14 @@ from streamlens.functions.formats import ALARM_JSON_SCHEMA, TOTALS_JSON_SCHEMA,
 from streamlens.functions.measures import truncated_rate
 from streamlens.operators.access_log import parse_access_lines, with_log_time
 from streamlens.operators.alarms import failure_alarms
-from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, download_totals
+from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, distinct_in_windows, download_totals
 from streamlens.session import side_by_side
 from streamlens.sources.sinks import write_lines, write_table
 from streamlens.sources.tables import ACCESS_LINES, TOPIC_RECORDS
-from streamlens.sources.topics import Topic
+from streamlens.sources.topics import Topic, may_repeat_records
 from streamlens.storage import new_folder
 from streamlens.streaming.clock import stamp_with_clock
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.ordered import without_refetched
 from streamlens.streaming.replay import History, feed, replay
 
 # How far out of order access-log lines may arrive.
@@ -65,7 +64,9 @@ def download_monitor_job(
 
     time_col = TIME_COLUMNS[timed_by]
     downloads = job.watermark(parsed.select("seq", time_col, "package", "success", "failure"), time_col, delay_ms)
-    windows = job.through_table("windows", download_totals(without_refetched(downloads, source), time_col, window_ms))
+    if may_repeat_records(source):
+        downloads = distinct_in_windows(downloads, time_col, window_ms)
+    windows = job.through_table("windows", download_totals(downloads, time_col, window_ms))
     for name, label in TOTALS_FEEDS.items():
         job.write_lines(name, windows, totals_json(F.col(label)))
     job.publish(target or job.topic("download_totals"), windows, totals_json(F.col("first_ms")))

@@ -11,13 +11,19 @@ from streamlens.functions.formats import TOTALS_JSON_SCHEMA, totals_json
 from streamlens.functions.measures import outcome_sums
 from streamlens.functions.times import MINUTE_MS, period_start
 from streamlens.operators.access_log import parse_access_lines
-from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, download_sums, download_totals, tumbling
+from streamlens.operators.windows import (
+    DOWNLOAD_WINDOW_MS,
+    distinct_in_windows,
+    download_sums,
+    download_totals,
+    tumbling,
+)
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
 from streamlens.sources.sinks import read_delimited
 from streamlens.sources.tables import ACCESS_LINES, TOPIC_RECORDS
-from streamlens.sources.topics import Topic, record_lines
+from streamlens.sources.topics import Topic, may_repeat_records, record_lines
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.ordered import without_refetched
+from streamlens.streaming.ordered import settled
 from streamlens.streaming.replay import History, replay
 
 # Offsets within the minute are summed, because a sum of epoch times overflows after a few million rows.
@@ -38,7 +44,9 @@ def download_stream(job: StreamJob, source: str | Topic, delay_ms: int = DOWNLOA
     """Access-log lines as a streaming table of ``row_time``, ``package``, ``success`` and ``failure``."""
     parsed = parse_access_lines(job.read_lines(source, ACCESS_LINES))
     downloads = parsed.select("seq", F.col("arrival_ts").alias("row_time"), "package", "success", "failure")
-    return without_refetched(job.watermark(downloads, "row_time", delay_ms), source).drop("seq")
+    if may_repeat_records(source):
+        return settled(job, downloads, "row_time", delay_ms).drop("seq")
+    return job.watermark(downloads.drop("seq"), "row_time", delay_ms)
 
 
 def closed_windows_job(
@@ -120,7 +128,9 @@ def download_publisher_job(
 
     parsed = parse_access_lines(record_lines(records))
     columns = ["partition_id", "record_offset", "record_ts", "package", "success", "failure"]
-    downloads = without_refetched(job.watermark(parsed.select(*columns), "record_ts", DOWNLOAD_DELAY_MS), source)
+    downloads = job.watermark(parsed.select(*columns), "record_ts", DOWNLOAD_DELAY_MS)
+    if may_repeat_records(source):
+        downloads = distinct_in_windows(downloads, "record_ts", DOWNLOAD_WINDOW_MS)
     earliest = F.min(F.unix_millis("record_ts")).alias("earliest_ms")
     totals = tumbling(downloads, ["package"], "record_ts", DOWNLOAD_WINDOW_MS, earliest, *outcome_sums())
     job.publish(target or job.topic("download_totals"), totals, totals_json(F.col("earliest_ms")))

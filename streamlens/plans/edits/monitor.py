@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.formats import tuple_text
 from streamlens.functions.measures import byte_change, sums
-from streamlens.operators.windows import EDIT_WINDOW_MS, edit_totals
+from streamlens.operators.windows import EDIT_WINDOW_MS, distinct_in_windows, edit_totals
 from streamlens.plans.ingest.events import read_edit_feed
 from streamlens.session import shuffle_partitions, side_by_side
 from streamlens.sources.sinks import print_lines, write_lines
 from streamlens.sources.tables import EDIT_EVENTS, EDIT_FEED_LINES
-from streamlens.sources.topics import Topic
+from streamlens.sources.topics import Topic, may_repeat_records
 from streamlens.storage import new_folder
 from streamlens.streaming.batches import batch_folder, batch_table
 from streamlens.streaming.clock import COUNTED_STATE, await_idle, clock_window_sums
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.ordered import without_refetched
 from streamlens.streaming.replay import History, feed, replay
 
 # How long a window of edits waits after its end.
@@ -135,8 +134,10 @@ def _totals_with_text(
     job: StreamJob, edits: DataFrame, source: str | Topic, window_ms: int, delay_ms: int
 ) -> DataFrame:
     timed = job.watermark(edits.select("seq", "arrival_ts", "user_name", "byte_diff"), "arrival_ts", delay_ms)
+    if may_repeat_records(source):
+        timed = distinct_in_windows(timed, "arrival_ts", window_ms)
     return (
-        edit_totals(without_refetched(timed, source), length_ms=window_ms)
+        edit_totals(timed, length_ms=window_ms)
         .select("user_name", "window_start", "net_bytes")
         .withColumn("total_text", tuple_text("user_name", "net_bytes"))
     )

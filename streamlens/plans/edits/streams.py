@@ -92,5 +92,4 @@ def stream_mass_removal_alarms(spark: SparkSession, data_dir: str, output: str |
 
 def _named_edits_once(job: StreamJob, source: str | Topic) -> DataFrame:
     edits = read_edits(job, source).where(F.col("user_name").isNotNull())
-    columns = ["seq", "arrival_ts", "user_name", "byte_diff"]
-    return settled(job.watermark(edits.select(*columns), "arrival_ts", EDIT_DELAY_MS))
+    return settled(job, edits.select("seq", "arrival_ts", "user_name", "byte_diff"), "arrival_ts", EDIT_DELAY_MS)

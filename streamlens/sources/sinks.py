@@ -14,6 +14,7 @@ from streamlens.storage import SharedPath
 DELIMITED = {
     "sep": "|",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

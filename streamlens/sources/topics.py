@@ -107,6 +107,11 @@ class Topic:
         return spark.read.schema(schema).parquet(path)
 
 
+def may_repeat_records(source: str | Topic) -> bool:
+    """Spark reads each of a broker's offsets once, but a folder may hold a record that was fetched twice."""
+    return isinstance(source, Topic) and not source.is_kafka
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
     return messages.select(

@@ -15,23 +15,19 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.times import plus_ms
 from streamlens.operators.patterns import answered_within, attempts_to_follow
-from streamlens.sources.topics import Topic
 from streamlens.storage import cached
 from streamlens.streaming.batches import BatchWriter, Carry
 from streamlens.streaming.job import END_OF_TIME_MS, StreamJob
 
 
-def settled(events: DataFrame) -> DataFrame:
-    """Hold each event of a watermarked stream until the watermark passes it, and drop exact copies.
+def settled(job: StreamJob, events: DataFrame, time_col: str, delay_ms: int, show_end: bool = False) -> DataFrame:
+    """Hold each event until no earlier one can come, and drop exact copies. See ``StreamJob.watermark``.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, however many there are.
     """
-    return events.groupBy(*events.columns).agg(F.count("*").alias("_copies")).drop("_copies")
-
-
-def without_refetched(events: DataFrame, source: str | Topic) -> DataFrame:
-    """Each record once. Spark reads a broker's offsets once, but a folder may hold a record that was fetched twice."""
-    return settled(events) if isinstance(source, Topic) and not source.is_kafka else events
+    # To Spark an event at the watermark itself is already late.
+    timed = job.watermark(events, time_col, delay_ms + 1, show_end)
+    return timed.groupBy(*events.columns).count().select(*events.columns)
 
 
 def write_followed_by(
@@ -99,4 +95,4 @@ def _for_each_stretch(
         elif carry.has_begun(batch_id):
             carry.hand_on(batch_id, carry.received_by(batch_id))
 
-    job.for_each_batch(name, settled(job.watermark(events, time_col, delay_ms, show_end=True)), handle)
+    job.for_each_batch(name, settled(job, events, time_col, delay_ms, show_end=True), handle)
