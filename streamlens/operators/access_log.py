@@ -9,6 +9,8 @@ Everything here is a column expression, so it runs alike on tables and on stream
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from streamlens.operators.columns import with_computed_once
 BAD_LINE_PACKAGE = "Illegal_MSG"
 SUCCESS_STATUS = 200
 
+_LEADING_SEGMENTS = ["_origin", "_request", "_response"]
+
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Add to each row what its ``raw_line`` says. Bad lines are tagged, never dropped.
@@ -30,56 +34,12 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     ``client``, ``time_text``, ``http_method``, ``request_path``, ``status_code``, ``body_bytes``,
     ``referrer`` and ``agent``.
     """
-    line, path, bracketed = F.col("raw_line"), F.col("request_path"), F.col("_bracketed")
-    origin, request, response, trailer = (F.col(name) for name in ("_origin", "_request", "_response", "_trailer"))
-    segments = {
-        name: F.substring_index(F.substring_index(line, '"', number), '"', -1)
-        for number, name in enumerate(["_origin", "_request", "_response"], start=1)
-    }
-    fields = (
-        lines.withColumns({**segments, "_trailer": after_pieces(line, '"', 3)})
-        .withColumns({name: trim_blanks(F.col(name)) for name in segments})
-        .transform(
-            with_computed_once,
-            _bracketed=second_piece(origin, "["),
-            request_path=second_piece(request, " "),
-            status_code=strict_int(first_piece(response, " ")),
-        )
-        .withColumn("_file", F.substring_index(drop_trailing(path, "/"), "/", -1))
-        .transform(with_computed_once, reason=_first_fault())
-    )
-
-    reason = F.col("reason")
-    ok = reason.isNull()
-    succeeded = F.col("status_code") == SUCCESS_STATUS
-    size = second_piece(response, " ")
-    return fields.select(
-        *lines.columns,
-        F.when(ok, "ok").when(reason.isin("null_line", "few_segments"), "malformed").otherwise("invalid").alias("parse_status"),
-        reason,
-        F.when(ok, F.col("_file")).otherwise(BAD_LINE_PACKAGE).alias("package"),
-        (ok & succeeded).cast("long").alias("success"),
-        (ok & ~succeeded).cast("long").alias("failure"),
-        first_piece(origin, " ").alias("client"),
-        F.when(ok, F.substring(bracketed, 1, F.length(bracketed) - 1)).alias("time_text"),
-        first_piece(request, " ").alias("http_method"),
-        path,
-        "status_code",
-        F.when(size.rlike(r"\A[0-9]{1,18}\z"), size.try_cast("long")).alias("body_bytes"),
-        first_piece(trailer, '"').alias("referrer"),
-        F.get(F.split(drop_trailing(trailer, '"'), '"', 4), 2).alias("agent"),
-    )
-
-
-def _first_fault() -> Column:
-    path = F.col("request_path")
     return (
-        F.when(F.col("raw_line").isNull(), "null_line")
-        .when(F.ltrim("_trailer", F.lit('"')) == "", "few_segments")
-        .when(F.coalesce("_bracketed", F.lit("")) == "", "no_time")
-        .when(path.isNull(), "no_path")
-        .when((F.col("_file") == "") & (path != ""), "no_package")
-        .when(F.col("status_code").isNull(), "bad_status")
+        lines.withColumns(_segments())
+        .withColumns(_trimmed_segments())
+        .transform(with_computed_once, **_checked_fields())
+        .transform(with_computed_once, reason=_first_fault())
+        .select(*lines.columns, *_results())
     )
 
 
@@ -93,9 +53,75 @@ def with_log_time(requests: DataFrame) -> DataFrame:
 
     There is no fallback to the clock: one such row would make all the rest of a replay late.
     """
-    return with_computed_once(requests, log_ts=parse_log_time(F.col("time_text")))
+    return with_computed_once(requests, log_ts=_log_time())
 
 
 def timed_requests(lines: DataFrame) -> DataFrame:
     """The parsed lines that have a ``log_ts``."""
     return with_log_time(parse_access_lines(lines)).where(F.col("log_ts").isNotNull())
+
+
+# The expressions are built once, since that takes many calls into the JVM.
+@cache
+def _segments() -> dict[str, Column]:
+    line = F.col("raw_line")
+    leading = {
+        name: F.substring_index(F.substring_index(line, '"', number), '"', -1)
+        for number, name in enumerate(_LEADING_SEGMENTS, start=1)
+    }
+    return {**leading, "_trailer": after_pieces(line, '"', len(leading))}
+
+
+@cache
+def _trimmed_segments() -> dict[str, Column]:
+    return {name: trim_blanks(F.col(name)) for name in _LEADING_SEGMENTS}
+
+
+@cache
+def _checked_fields() -> dict[str, Column]:
+    return {
+        "_bracketed": second_piece(F.col("_origin"), "["),
+        "request_path": second_piece(F.col("_request"), " "),
+        "status_code": strict_int(first_piece("_response", " ")),
+    }
+
+
+@cache
+def _first_fault() -> Column:
+    path = F.col("request_path")
+    return (
+        F.when(F.col("raw_line").isNull(), "null_line")
+        .when(F.ltrim("_trailer", F.lit('"')) == "", "few_segments")
+        .when(F.coalesce("_bracketed", F.lit("")) == "", "no_time")
+        .when(path.isNull(), "no_path")
+        .when((path != "") & (drop_trailing(path, "/") == ""), "no_package")
+        .when(F.col("status_code").isNull(), "bad_status")
+    )
+
+
+@cache
+def _results() -> list[Column]:
+    reason, path, bracketed, trailer = map(F.col, ["reason", "request_path", "_bracketed", "_trailer"])
+    ok, is_shapeless = reason.isNull(), reason.isin("null_line", "few_segments")
+    succeeded = F.col("status_code") == SUCCESS_STATUS
+    size = second_piece(F.col("_response"), " ")
+    return [
+        F.when(ok, "ok").when(is_shapeless, "malformed").otherwise("invalid").alias("parse_status"),
+        reason,
+        F.when(ok, F.substring_index(drop_trailing(path, "/"), "/", -1)).otherwise(BAD_LINE_PACKAGE).alias("package"),
+        (ok & succeeded).cast("long").alias("success"),
+        (ok & ~succeeded).cast("long").alias("failure"),
+        first_piece("_origin", " ").alias("client"),
+        F.when(ok, F.substring(bracketed, 1, F.length(bracketed) - 1)).alias("time_text"),
+        first_piece("_request", " ").alias("http_method"),
+        path,
+        F.col("status_code"),
+        F.when(size.rlike(r"\A[0-9]{1,18}\z"), size.try_cast("long")).alias("body_bytes"),
+        first_piece(trailer, '"').alias("referrer"),
+        F.get(F.split(drop_trailing(trailer, '"'), '"', 4), 2).alias("agent"),
+    ]
+
+
+@cache
+def _log_time() -> Column:
+    return parse_log_time(F.col("time_text"))

@@ -63,7 +63,9 @@ def with_cluster(rows: DataFrame, name: str, clusters: int) -> DataFrame:
     points = _as_vectors(rows)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, predictionCol=name).fit(points)
+        # The block solver fails where there are fewer distinct points than clusters.
+        estimator = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, solver="row", predictionCol=name)
+        return estimator.fit(points)
 
     models = side_by_side(rows.sparkSession, *(partial(fit, seed) for seed in KMEANS_SEEDS))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

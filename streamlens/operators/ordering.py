@@ -6,7 +6,7 @@ size. A busy key or a burst of equal times simply spans many slices. The cuts co
 sample; they decide only how the work is shared out, never the result.
 
 ``keys`` and ``order`` together must identify a row, and the rows must be the same each time they
-are computed. Null is a key like any other, and sorts first.
+are computed. They may be integers, times, text or bytes. Null is a value like any other and sorts first.
 """
 
 from __future__ import annotations
@@ -97,12 +97,11 @@ def _with_slices(rows: DataFrame, columns: Sequence[str], distinct: bool = False
     """Add each row's slice, which is the number of cuts at or before it, by binary search."""
     position = _position(rows, columns)
     cuts, count = _sample_cuts(rows.select(position.alias("position")))
-    found = F.col(SLICE)
-    sliced = (rows.distinct() if distinct else rows).withColumns({"_position": position, SLICE: F.lit(0)})
+    sliced = (rows.distinct() if distinct else rows).withColumns({"_cuts": cuts, "_at": position, SLICE: F.lit(0)})
     for bit in reversed(range(count.bit_length())):
-        further = found + 2**bit
-        sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, further - 1) <= F.col("_position"), further).otherwise(found))
-    return sliced.withColumn(_IS_CUT, F.get(cuts, found - 1).eqNullSafe(F.col("_position"))).drop("_position")
+        further = f"{SLICE} + {2**bit}"
+        sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _at, {further}, {SLICE})"))
+    return sliced.select(*rows.columns, SLICE, F.expr(f"get(_cuts, {SLICE} - 1) <=> _at").alias(_IS_CUT))
 
 
 def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -116,6 +115,6 @@ def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
     """Distinct, ascending positions as an array literal. Its length follows the cluster's size, not the data's."""
     wanted = shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    ascending = sample.agg(F.transform(F.sort_array(F.collect_list("position")), lambda at: F.to_json(at))).first()[0]
-    cuts = list(dict.fromkeys(ascending[::SAMPLES_PER_SLICE]))
+    by_json = dict(sample.select(F.to_json("position"), "position").collect())
+    cuts = sorted(by_json, key=lambda text: [(value is not None, value) for value in by_json[text]])[::SAMPLES_PER_SLICE]
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType)), len(cuts)

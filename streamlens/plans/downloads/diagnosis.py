@@ -13,11 +13,12 @@ from streamlens.operators.components import connected_components
 from streamlens.operators.overlap import MIN_SHARED, overlapping_sets
 from streamlens.operators.windows import download_sums
 from streamlens.sources.tables import ACCESS_LINES
-from streamlens.storage import MAX_BROADCAST_ROWS, cached, materialize
+from streamlens.storage import cached, materialize
 
 SEVERE_FAILURES = 2
 MIN_COMMON_SHARE = Fraction(1, 10)
 ATTRIBUTION_PASSES = 10
+MAX_BROADCAST_HOSTS = 20_000
 
 
 def co_failing_package_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +64,27 @@ def host_package_fault_attribution(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def attribute_faults(
-    counts: DataFrame, passes: int = ATTRIBUTION_PASSES, max_broadcast_hosts: int = MAX_BROADCAST_ROWS
+    counts: DataFrame, passes: int = ATTRIBUTION_PASSES, max_broadcast_hosts: int = MAX_BROADCAST_HOSTS
 ) -> DataFrame:
     """Fit ``failure = downloads * package effect * host effect`` by adjusting packages and hosts in turn.
 
     ``counts`` has one row per package and host. It is divided by package once and stays in place.
-    The hosts' effects are broadcast to it if they are few enough, and otherwise joined.
+    If the hosts are few enough, their effects are fetched after each pass and broadcast to it.
+    Otherwise they are checkpointed and joined.
     """
-    package = Window.partitionBy("package")
+    spark, package = counts.sparkSession, Window.partitionBy("package")
     exposure = F.col("downloads") * F.col("effect")
     package_effect = _ratio(F.sum("failure").over(package), F.sum(exposure).over(package))
     host_effect = _ratio(F.sum("failure"), F.sum(exposure))
     totals = sums("downloads", "failure")
     with cached(counts.repartition("package")) as cells:
-        hosts = materialize(cells.select("edge_host").distinct().withColumn("effect", F.lit(1.0)))
-        strategy = "broadcast" if hosts.count() <= max_broadcast_hosts else "merge"
+        hosts_are_few = cells.select("edge_host").distinct().count() <= max_broadcast_hosts
+        weighed = cells.withColumn("effect", F.lit(1.0))
         for _ in range(passes):
-            weighed = cells.join(hosts.select("edge_host", "effect").hint(strategy), "edge_host")
             fitted = weighed.withColumn("effect", package_effect)
-            hosts = materialize(fitted.groupBy("edge_host").agg(*totals, host_effect.alias("effect")))
+            hosts = fitted.groupBy("edge_host").agg(*totals, host_effect.alias("effect"))
+            hosts = F.broadcast(spark.createDataFrame(hosts.toArrow())) if hosts_are_few else materialize(hosts)
+            weighed = cells.join(hosts.select("edge_host", "effect"), "edge_host")
         packages = materialize(fitted.groupBy("package").agg(*totals, F.max("effect").alias("effect")))
 
     def subjects(effects: DataFrame, kind: str) -> DataFrame:

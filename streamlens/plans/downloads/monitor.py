@@ -105,7 +105,7 @@ def download_monitor(spark: SparkSession, data_dir: str, output: str | None = No
 def download_monitor_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop the download monitor half-way through the stored logs, resume it, and return what both runs wrote."""
     history = History(ACCESS_LINES, data_dir, cuts=lambda earliest, latest: [(earliest + latest) // 2 + 1])
-    job = replay(spark, download_monitor_job, history, output)
+    job = replay(spark, download_monitor_job, history, output, restart=True)
     return _windows_with_alarms(job.read("windows"), job.read("alarm_pairs"))
 
 
@@ -121,6 +121,7 @@ def live_clock_download_monitor(spark: SparkSession, data_dir: str, output: str
         source = Topic(broker.source, "access", group="monitor", start="latest")
         alarms = Topic(f"{output}/topics", "download_alarms")
         job = download_monitor_job(spark, source, output, broker.checkpoint, alarm_target=alarms, timed_by="clock")
+        job.partitions = broker.partitions
         with job.running(interval_ms=100) as queries:
             for is_last in broker.deliveries():
                 next_window_s = (time.time() * 1000 // DOWNLOAD_WINDOW_MS + 1) * DOWNLOAD_WINDOW_MS / 1000

@@ -124,6 +124,7 @@ def stream_idle_close(spark: SparkSession, data_dir: str, output: str | None = N
     """Feed stored edits to the clock-driven monitor, let the feed fall idle, and sum what it emitted per user."""
     with feed(spark, History(EDIT_EVENTS, data_dir)) as fed:
         job = clock_edit_monitor_job(spark, fed.source, output or new_folder(spark, "idle-close"), fed.checkpoint)
+        job.partitions = fed.partitions
         with job.running(interval_ms=250) as (query,):
             for _ in fed.deliveries():
                 await_idle(query)

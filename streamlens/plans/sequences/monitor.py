@@ -67,7 +67,7 @@ def keyed_sequence_job(
 def stream_sequence_keyed_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the keyed matches in the stored 'tokens' topic, stopping once midway and resuming."""
     history = History(TOPIC_RECORDS, data_dir, order="record_ts", deliveries=2, topic="tokens")
-    return replay(spark, keyed_sequence_job, history, output).read("matches")
+    return replay(spark, keyed_sequence_job, history, output, restart=True).read("matches")
 
 
 def _match_a_then_b(

@@ -58,7 +58,7 @@ def relay_job(
 def raw_line_relay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Relay the stored 'access' topic, stopping once midway and resuming, and return each relayed record once."""
     history = History(TOPIC_RECORDS, data_dir, order="record_ts", deliveries=2, topic="access")
-    job = replay(spark, relay_job, history, output, end_input=False)
+    job = replay(spark, relay_job, history, output, end_input=False, restart=True)
     relayed = job.topic("access_copy").published(spark, *(f"{name} bigint" for name in POSITION))
     return relayed.select(*POSITION, "topic", "record_key", "payload").distinct()
 

@@ -19,12 +19,12 @@ class SharedPath:
     """A file or folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
+    def scheme(self) -> str:
+        return self._files.getUri().getScheme()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

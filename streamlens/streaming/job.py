@@ -30,8 +30,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk the usual manager starts several shell commands for every file that it renames.
+# On a local disk Hadoop already keeps checksums, and the usual manager starts shell commands for every rename.
 LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -42,13 +43,15 @@ class StreamJob:
     """Declare outputs on a job, then ``run`` it continuously or let it ``catch_up`` now and then.
 
     Either way it goes on from its checkpoint: read positions, open windows and half-finished
-    matches survive a stop. Each output is the folder ``<output>/<name>``.
+    matches survive a stop. Each output is the folder ``<output>/<name>``. State is spread over
+    ``partitions`` stores, a number that Spark fixes at the first start.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, settings: Mapping[str, str] | None = None):
         self.spark = spark
         self.output = output
         self.checkpoint = checkpoint
+        self.partitions = shuffle_partitions(spark)
         self._settings = dict(settings or {})
         self._stages: list[list[DataStreamWriter]] = [[]]
         self._schemas: dict[str, StructType] = {}
@@ -159,9 +162,10 @@ class StreamJob:
 
     @contextmanager
     def _started(self, writers: Sequence[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
-        defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if SharedPath(self.spark, self.checkpoint).is_local else {})
+        is_local = SharedPath(self.spark, self.checkpoint).scheme == "file"
+        defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
         settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
+        settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         queries = []
         try:
             with scoped_settings(self.spark, settings | self._settings):

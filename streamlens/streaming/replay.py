@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,11 @@ from streamlens.sources.topics import Topic
 from streamlens.storage import SharedPath, new_folder, scratch_folder
 from streamlens.streaming.job import StreamJob
 
-DELIVERY_BYTES_PER_PARTITION = 64 * 2**20
+# How much stored input one state store should get from a delivery.
+MIN_BYTES_PER_PARTITION = 2 * 2**20
+MAX_BYTES_PER_PARTITION = 64 * 2**20
+# File systems on which a moved folder appears all at once.
+ATOMIC_SCHEMES = {"file", "hdfs", "viewfs"}
 
 # Called with the session and the source, output and checkpoint locations.
 JobDefinition = Callable[[SparkSession, "str | Topic", str, str], StreamJob]
@@ -55,13 +59,14 @@ class Feed:
         self._location = history.table.location(history.data_dir)
         self._count = 0
 
-        budget = DELIVERY_BYTES_PER_PARTITION * shuffle_partitions(spark)
-        wanted = max(history.deliveries, math.ceil(SharedPath(spark, self._location).size_in_bytes() / budget))
+        size, available = SharedPath(spark, self._location).size_in_bytes(), shuffle_partitions(spark)
+        wanted = max(history.deliveries, math.ceil(size / available / MAX_BYTES_PER_PARTITION))
         if wanted > 1 or history.cuts:
             self._count = _stage(spark, history, wanted, self._staged)
             self._location = f"{scratch}/delivered"
             SharedPath(spark, self._location).make_folder()
         self.source = Topic(self._location, history.topic) if history.topic else self._location
+        self.partitions = min(available, 1 + math.ceil(size / max(self._count, 1) / MIN_BYTES_PER_PARTITION))
 
     def deliveries(self) -> Iterator[bool]:
         """Make one more delivery appear at the source for each step, and tell whether it is the last."""
@@ -81,19 +86,34 @@ def feed(spark: SparkSession, history: History) -> Iterator[Feed]:
 
 
 def replay(
-    spark: SparkSession, define: JobDefinition, history: History, output: str | None = None, end_input: bool = True
+    spark: SparkSession,
+    define: JobDefinition,
+    history: History,
+    output: str | None = None,
+    *,
+    end_input: bool = True,
+    restart: bool = False,
 ) -> StreamJob:
-    """Run a job over ``history`` and return it, for reading its outputs.
+    """Run a job over ``history``, each delivery to its end before the next, and return it for reading its outputs.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. Without
-    ``end_input``, whatever the last watermark has not passed stays open and is not written.
+    Without ``end_input``, whatever the last watermark has not passed stays open and is not written.
+    With ``restart``, the job stops after each delivery and resumes from its checkpoint. It does so
+    anyway on an object store, where a running job could see part of a delivery.
     """
-    with feed(spark, history) as fed:
+    with feed(spark, history) as fed, ExitStack() as on_exit:
         job = define(spark, fed.source, output or new_folder(spark, "replay"), fed.checkpoint)
+        job.partitions = fed.partitions
+        keep_running = not restart and SharedPath(spark, fed.checkpoint).scheme in ATOMIC_SCHEMES
+        queries = []
         for is_last in fed.deliveries():
             if is_last and end_input:
                 job.end_input()
-            job.catch_up()
+            if keep_running and not is_last and not queries:
+                queries = on_exit.enter_context(job.running(interval_ms=0))
+            for query in queries:
+                query.processAllAvailable()
+            if not queries:
+                job.catch_up()
     return job
 
 
