@@ -20,7 +20,8 @@ def streaming_jobs() -> dict[str, Callable]:
 
 
 def _functions_taking(*leading: str) -> dict[str, Callable]:
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "streamlens.plans."))
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

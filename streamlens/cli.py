@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, where spark-submit has not set one")
     kinds = parser.add_subparsers(required=True)
 
-    queries = kinds.add_parser("query", help="run a job over stored tables").add_subparsers(required=True, metavar="NAME")
+    queries = kinds.add_parser("query", help="run a job on stored tables").add_subparsers(required=True, metavar="NAME")
     for name, query in catalog.queries().items():
         command = _add_command(queries, name, query, _run_query)
         command.add_argument("--data", required=True, help="folder that holds the input tables")

@@ -40,7 +40,8 @@ def chunk_summary(chunk: Column, packed_times: Column, length_ms: int) -> Column
     def fold_in(stairs: Column, packed: Column) -> Column:
         total = stairs["level"] + _distance(packed)
         rise = stairs["rise"] + F.when(total.bitwiseAND(1) == 0, stairs["stride"]).otherwise(0)
-        return _stairs(F.shiftright(total, 1), F.least(rise, beyond_window), F.least(stairs["stride"] * 2, beyond_window))
+        stride = stairs["stride"] * 2
+        return _stairs(F.shiftright(total, 1), F.least(rise, beyond_window), F.least(stride, beyond_window))
 
     identity = _stairs(F.lit(0), F.lit(1), F.lit(1))
     return F.struct(
@@ -55,7 +56,8 @@ def first_and_midpoint(summaries: Column, start_ms: Column, length_ms: int) -> t
 
     def climb(value: Column, summary: Column) -> Column:
         stairs = summary["stairs"]
-        steps = F.when(value < stairs["rise"], 0).otherwise(whole_division(value - stairs["rise"], stairs["stride"]) + 1)
+        past_rise = value - stairs["rise"]
+        steps = F.when(past_rise < 0, 0).otherwise(whole_division(past_rise, stairs["stride"]) + 1)
         return stairs["level"] + steps
 
     def epoch_ms(distance: Column) -> Column:
@@ -70,4 +72,4 @@ def _distance(packed: Column) -> Column:
 
 
 def _stairs(level: Column, rise: Column, stride: Column) -> Column:
-    return F.struct(level.cast("long").alias("level"), rise.cast("long").alias("rise"), stride.cast("long").alias("stride"))
+    return F.struct(level, rise, stride).cast("struct<level: bigint, rise: bigint, stride: bigint>")

@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.measures import failure_rate, is_failing, outcome_sums, truncated_rate
 from streamlens.functions.times import MINUTE_MS, ms_between
-from streamlens.operators.patterns import met_twice
+from streamlens.operators.recurrence import met_twice
 
 
 def failure_alarms(
-    totals: DataFrame, strict: bool = False, within_ms: int | None = None, keys: Sequence[str] = ("package",)
+    totals: DataFrame,
+    strict: bool = False,
+    within_ms: int | None = None,
+    keys: Sequence[str] = ("package",),
+    shards: int | None = None,
 ) -> DataFrame:
     """One alarm per failing window and the key's next failing window, from a table or a stream.
 
     It has both starts, the joint sums and their ``failure_rate``. Totals with a ``midpoint_ms`` also
-    give ``time_ms``, the first window's. See ``met_twice`` for ``strict`` and ``within_ms``.
+    give ``time_ms``, the first window's. See ``met_twice`` for the parameters.
     """
     midpoint = ["midpoint_ms"] if "midpoint_ms" in totals.columns else []
     windows = totals.select(*keys, "window_start", "success", "failure", *midpoint)
     return (
-        met_twice(windows, is_failing(), keys, strict, within_ms)
+        met_twice(windows, is_failing(), keys, strict, within_ms, shards)
         .select(
             *keys,
             F.col("first.window_start").alias("first_start"),
@@ -88,7 +92,8 @@ def drift_alarms(sums: DataFrame, failure_weight: int = 3, threshold: int = 30)
         score = raised = 0
         for batch in batches:
             rows, scores, numbers = [], [], []
-            for row, (is_first, change) in enumerate(zip(batch["is_first"].to_pylist(), batch["change"].to_numpy().tolist())):
+            steps = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("is_first", "change")))
+            for row, (is_first, change) in enumerate(steps):
                 if is_first:
                     score = raised = 0
                 score = max(score + change, 0)

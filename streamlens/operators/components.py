@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.sources.sinks import write_table
 from streamlens.storage import materialize, scratch_folder
 
+# How many Arrow batches, of 10,000 links by default, a task contracts together.
+BATCHES_AT_ONCE = 50
+
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked ``node`` with its ``component``, which is the least node that it can reach.
@@ -24,7 +29,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     with scratch_folder(links.sparkSession) as scratch:
         # Tables rather than checkpoints, which would pass ever larger size estimates from join to join.
         for step in count():
-            edges = write_table(edges, f"{scratch}/{step}")
+            edges = write_table(_contract_locally(edges), f"{scratch}/{step}")
             if _are_stars(edges):
                 break
             edges = _small_star(_large_star(edges))
@@ -32,6 +37,31 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         return materialize(members.distinct())
 
 
+def _contract_locally(edges: DataFrame) -> DataFrame:
+    """Turn the links that lie together in a partition into stars, which saves most passes and needs no shuffle."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        while held := list(islice(batches, BATCHES_AT_ONCE)):
+            for batch in held:
+                for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+                    low, high = sorted(map(root, ends))
+                    if low != high:
+                        parents[high] = low
+            nodes = list(parents)
+            yield pa.record_batch([nodes, list(map(root, nodes))], schema=held[0].schema)
+            parents.clear()
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -45,7 +75,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    with_least = edges.join(_least_neighbours(edges), "high")
+    return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

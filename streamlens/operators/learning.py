@@ -35,7 +35,7 @@ def holdout_start(rows: DataFrame, time_col: str) -> Column:
 def train_classifier(examples: DataFrame, label: str, width: int, path: str) -> None:
     """Fit a logistic regression of the boolean ``label`` on ``width`` features, and save it."""
     estimator = LogisticRegression(family="binomial", maxIter=30, regParam=1e-3, tol=1e-4, weightCol="weight")
-    estimator.fit(_training_set(examples, label, width)).write().overwrite().save(path)
+    estimator.fit(_training_set(examples, label, width)).save(path)
 
 
 def with_probability(rows: DataFrame, name: str, path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def with_probability(rows: DataFrame, name: str, path: str) -> DataFrame:
 def train_regression(examples: DataFrame, label: str, width: int, path: str, weight: Column) -> None:
     """Fit a weighted linear regression of ``label`` on ``width`` features, and save it."""
     estimator = LinearRegression(solver="normal", regParam=1e-2, weightCol="weight")
-    estimator.fit(_training_set(examples, label, width, weight)).write().overwrite().save(path)
+    estimator.fit(_training_set(examples, label, width, weight)).save(path)
 
 
 def with_prediction(rows: DataFrame, name: str, path: str) -> DataFrame:

@@ -46,7 +46,12 @@ def with_next(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), d
 
 
 def with_greatest_before(
-    rows: DataFrame, name: str, value: Column, order: Sequence[str], keys: Sequence[str] = (), slices: Column | None = None
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Sequence[str],
+    keys: Sequence[str] = (),
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add ``name``, the greatest non-null ``value`` among the key's earlier rows, and ``SLICE``.
 
@@ -76,18 +81,20 @@ def _scan(
     """
     extreme, better, direction = (F.max, F.greatest, F.asc) if forwards else (F.min, F.least, F.desc)
     passed = (Window.unboundedPreceding, -1)
-    spread = sliced.withColumn("_value", value).repartition(SLICE)
+    valued = sliced.withColumn("_value", value)
 
     edge = extreme(F.when(F.col("_value").isNotNull(), F.struct(*keys, "_value")))
     across_slices = Window.orderBy(direction(SLICE)).rowsBetween(*passed)
-    carries = spread.groupBy(SLICE).agg(edge.alias("_edge")).select(SLICE, extreme("_edge").over(across_slices).alias("_carry"))
+    edges = valued.groupBy(SLICE).agg(edge.alias("_edge"))
+    carries = edges.select(SLICE, extreme("_edge").over(across_slices).alias("_carry"))
 
     same_key = F.lit(True)
     for key in keys:
         same_key &= F.col("_carry")[key].eqNullSafe(F.col(key))
     inside_slice = Window.partitionBy(SLICE, *keys).orderBy(*map(direction, order)).rowsBetween(*passed)
     return (
-        spread.withColumn("_inside", extreme("_value").over(inside_slice))
+        valued.repartition(SLICE)
+        .withColumn("_inside", extreme("_value").over(inside_slice))
         .join(carries, SLICE, "left")
         .select(*sliced.columns, better("_inside", F.when(same_key, F.col("_carry._value"))).alias(name))
     )
@@ -116,5 +123,6 @@ def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
     wanted = shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
     by_json = dict(sample.select(F.to_json("position"), "position").collect())
-    cuts = sorted(by_json, key=lambda text: [(value is not None, value) for value in by_json[text]])[::SAMPLES_PER_SLICE]
+    ascending = sorted(by_json, key=lambda text: [(value is not None, value) for value in by_json[text]])
+    cuts = ascending[::SAMPLES_PER_SLICE]
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType)), len(cuts)

@@ -29,13 +29,14 @@ def overlapping_sets(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     candidate. Every candidate is then checked on the whole sets.
     """
     ordered = materialize(_rarest_first(sets))
-    whole = {side: ordered.select(F.col("name").alias(side), F.col("elements").alias(f"{side}_elements")) for side in ("one", "other")}
+    whole = {side: ordered.toDF(side, f"{side}_elements") for side in ("one", "other")}
+    both_sizes = F.size("one_elements") + F.size("other_elements")
     shared = F.size(F.array_intersect("one_elements", "other_elements"))
     return (
         _candidates(ordered, min_jaccard)
         .join(whole["one"], "one")
         .join(whole["other"], "other")
-        .where(shared >= _overlap_needed(F.size("one_elements") + F.size("other_elements"), min_jaccard / (1 + min_jaccard)))
+        .where(shared >= _overlap_needed(both_sizes, min_jaccard / (1 + min_jaccard)))
         .select("one", "other")
     )
 
@@ -60,7 +61,10 @@ def _signatures(ordered: DataFrame, min_jaccard: Fraction) -> DataFrame:
     size, first, second = F.col("size"), F.col("first"), F.col("second")
     last_start = size - _overlap_needed(size, min_jaccard)
     may_meet_large = size * min_jaccard.denominator > SMALL_SET * min_jaccard.numerator
-    seconds = F.sequence(F.when(may_meet_large, first).otherwise(first + 1), F.when(size <= SMALL_SET, last_start + 1).otherwise(first))
+    # A signature of one element has the same place twice.
+    seconds = F.sequence(
+        F.when(may_meet_large, first).otherwise(first + 1), F.when(size <= SMALL_SET, last_start + 1).otherwise(first)
+    )
     return (
         ordered.withColumn("size", F.size("elements"))
         .where(size >= MIN_SHARED)
@@ -88,8 +92,10 @@ def _candidates(ordered: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .select(*signature, F.ceil(F.col("holders") / SETS_PER_BLOCK).alias("blocks"))
     )
     held = signatures.join(blocks, signature).withColumn("set", F.struct("size", "name", "room"))
-    seekers = held.where("seeks").select(*signature, F.pmod(F.xxhash64("name"), F.col("blocks")).alias("block"), F.col("set").alias("larger"))
-    sought = held.select(*signature, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("set").alias("smaller"))
+    own_block = F.pmod(F.xxhash64("name"), F.col("blocks")).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    seekers = held.where("seeks").select(*signature, own_block, F.col("set").alias("larger"))
+    sought = held.select(*signature, every_block, F.col("set").alias("smaller"))
     needed = _overlap_needed(F.col("larger.size") + F.col("smaller.size"), min_jaccard / (1 + min_jaccard))
     return (
         seekers.join(sought, [*signature, "block"])

@@ -1,19 +1,18 @@
-"""Two-step patterns. A match is a row with the keys and two structs, ``first`` and ``second``."""
+"""Two-step patterns in stored events. A match is a row with the keys and two structs, ``first`` and ``second``.
+
+See ``streamlens.operators.ordering`` for ``order`` and ``keys``, and ``streamlens.streaming.ordered`` for streams.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamlens.functions.times import ms_between, plus_ms
+from streamlens.functions.times import plus_ms
 from streamlens.operators.ordering import with_least_after, with_next
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", "timeZone": "UTC"}
-
 
 def neighbours(events: DataFrame, order: Sequence[str], keys: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """Pair each stored event with the very next one of its key, or of the whole table."""
@@ -34,8 +33,7 @@ def followed_by(
 ) -> DataFrame:
     """Match each stored event that meets ``first`` whose very next event meets ``second``.
 
-    Any event between the two breaks the match; time alone never does. For streams, see
-    ``streamlens.streaming.ordered.write_followed_by``.
+    Any event between the two breaks the match; time alone never does.
     """
     return attempts_to_follow(events, first, second, order, keys, distinct).where(F.col("second").isNotNull())
 
@@ -75,75 +73,5 @@ def answered_within(
     )
 
 
-def met_twice(
-    windows: DataFrame,
-    condition: Column,
-    keys: Sequence[str],
-    strict: bool = False,
-    within_ms: int | None = None,
-) -> DataFrame:
-    """Pair each window that meets ``condition`` with the key's next one that does, in a table or a stream.
-
-    Pairs overlap. Other windows between the two are skipped, or break the pair if ``strict``.
-    ``within_ms`` limits the distance between the two starts, and lets a stream forget old windows.
-
-    ``windows`` has one row per key and ``window_start``, so even the busiest key has no more rows
-    than the calendar has windows. A stream must bring each key's windows in time order from one
-    micro-batch to the next, as the table written by a windowed aggregate does.
-    """
-    meets = F.coalesce(condition, F.lit(False))
-    candidates = windows if strict else windows.where(condition)
-    if windows.isStreaming:
-        pairs = _pairs_in_stream(candidates, meets, keys, within_ms)
-    else:
-        pairs = _pairs_in_table(candidates, meets, keys)
-    if within_ms is None:
-        return pairs
-    return pairs.where(ms_between("first.window_start", "second.window_start") <= within_ms)
-
-
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
-
-
-def _pairs_in_table(windows: DataFrame, meets: Column, keys: Sequence[str]) -> DataFrame:
-    in_time_order = Window.partitionBy(*keys).orderBy("window_start")
-    return (
-        windows.select(*keys, "window_start", F.when(meets, _values(windows, keys)).alias("first"))
-        .select(*keys, "first", F.lead("first").over(in_time_order).alias("second"))
-        .dropna(subset=["first", "second"])
-    )
-
-
-def _pairs_in_stream(windows: DataFrame, meets: Column, keys: Sequence[str], within_ms: int | None) -> DataFrame:
-    """Keep one waiting window per key. Windows travel as JSON, so the state fits any columns."""
-
-    def pair_up(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        arrived = sorted(row for frame in frames for row in zip(frame["start_ms"].tolist(), frame["json"].tolist()))
-        chain = [state.get[0] if state.exists else None, *(json for _, json in arrived)]
-        last_start_ms, waiting = arrived[-1]
-        if waiting is None:
-            state.remove()
-        else:
-            state.update((waiting,))
-            if within_ms is not None:
-                state.setTimeoutTimestamp(max(last_start_ms + within_ms, state.getCurrentWatermarkMs() + 1))
-        pairs = [(first, second) for first, second in zip(chain, chain[1:]) if first and second]
-        if pairs:
-            yield pd.DataFrame(pairs, columns=["first", "second"])
-
-    packed = [*keys, F.unix_millis("window_start").alias("start_ms"), F.when(meets, F.to_json(F.struct("*"), _EXACT_JSON)).alias("json")]
-    if within_ms is None:
-        rows, timeout = windows.select(*packed), GroupStateTimeout.NoTimeout
-    else:
-        rows = windows.select(*packed, "window_start").withWatermark("window_start", "0 seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
-    pairs = rows.groupBy(*keys).applyInPandasWithState(pair_up, "first string, second string", "waiting string", "append", timeout)
-    unpacked = pairs.select(*(F.from_json(side, windows.schema, _EXACT_JSON).alias(side) for side in pairs.columns))
-    return unpacked.select(
-        *(F.col("first")[key].alias(key) for key in keys),
-        *(F.col(side).dropFields(*keys).alias(side) for side in pairs.columns),
-    )

@@ -32,7 +32,8 @@ def expiring_alarms_job(
     """
     job = StreamJob(spark, output, checkpoint)
     windows = download_sums(download_stream(job, source), "row_time")
-    alarms = failure_alarms(job.through_table("failing_windows", windows.where(is_failing())), within_ms=within_ms)
+    failing = job.through_table("failing_windows", windows.where(is_failing()))
+    alarms = failure_alarms(failing, within_ms=within_ms, shards=job.shards())
     job.write_table("alarms", alarms.select("package", "first_start", "second_start", "failure_rate"))
     return job
 

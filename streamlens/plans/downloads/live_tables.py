@@ -85,7 +85,7 @@ def heavy_packages_job(
     def update(failures: DataFrame, batch_id: int) -> None:
         summary.hand_on(batch_id, add_to_summary(summary.received_by(batch_id), failures, "package", counters))
         heavy = frequent_keys(summary.received_by(batch_id + 1), share, counters)
-        write_table(heavy.toDF(*report_schema.names), job.path("heavy_packages"))
+        write_table(heavy.toDF(*report_schema.names), job.path("heavy_packages"), replace=True)
 
     failures = readable_requests(ACCESS_LINES.stream(spark, source)).where(F.col("failure") == 1).select("package")
     job.declare_table("heavy_packages", report_schema)

@@ -20,7 +20,7 @@ from streamlens.sources.topics import Topic, may_repeat_records
 from streamlens.storage import new_folder
 from streamlens.streaming.clock import stamp_with_clock
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.replay import History, feed, replay
+from streamlens.streaming.replay import History, feed, replay, unused_output
 
 # How far out of order access-log lines may arrive.
 DOWNLOAD_DELAY_MS = 3_500
@@ -43,12 +43,14 @@ def download_monitor_job(
     strict: bool = False,
     alarm_within_ms: int | None = None,
     truncate_rate: bool = False,
+    console: bool = False,
 ) -> StreamJob:
     """Publish each package's download totals per window, and alarm when it has two failing windows.
 
     Lines are parsed and totalled once, into the table ``windows``. From there come the JSON folders
-    ``totals_first`` and ``totals_midpoint``, the first of them also as records of ``target``, and the
-    table ``alarm_pairs`` with its JSON folder ``alarms`` and optional topic ``alarm_target``.
+    ``totals_first`` and ``totals_midpoint``; the first also goes to the topic ``target`` and, if asked,
+    the ``console``. Alarms go to the table ``alarm_pairs``, the JSON folder ``alarms`` and, if one is
+    given, the topic ``alarm_target``.
 
     ``timed_by`` is 'arrival' (the time that comes with the line), 'clock' (the time at which it is
     read) or 'log' (the time written in it; lines without one go to ``quarantine``).
@@ -70,8 +72,10 @@ def download_monitor_job(
     for name, label in TOTALS_FEEDS.items():
         job.write_lines(name, windows, totals_json(F.col(label)))
     job.publish(target or job.topic("download_totals"), windows, totals_json(F.col("first_ms")))
+    if console:
+        job.print_lines(windows, totals_json(F.col("first_ms")))
 
-    alarms = job.through_table("alarm_pairs", failure_alarms(windows, strict, alarm_within_ms))
+    alarms = job.through_table("alarm_pairs", failure_alarms(windows, strict, alarm_within_ms, shards=job.shards()))
     job.write_lines("alarms", alarms, alarm_json(truncate_rate))
     if alarm_target:
         job.publish(alarm_target, alarms, alarm_json(truncate_rate))
@@ -116,7 +120,7 @@ def live_clock_download_monitor(spark: SparkSession, data_dir: str, output: str
     there, each delivery in a window of its own so that alarms can arise. Returns every line that it
     published; their times follow the clock, while each package's sums are always the same.
     """
-    output = output or new_folder(spark, "live-monitor")
+    output = unused_output(spark, output)
     with feed(spark, History(TOPIC_RECORDS, data_dir, order="record_ts", deliveries=2)) as broker:
         source = Topic(broker.source, "access", group="monitor", start="latest")
         alarms = Topic(f"{output}/topics", "download_alarms")
@@ -144,17 +148,17 @@ def download_log_time_backfill(spark: SparkSession, data_dir: str, output: str |
     parsed = with_log_time(parse_access_lines(ACCESS_LINES.read(spark, data_dir)))
     windows, _ = side_by_side(
         spark,
-        lambda: write_table(download_totals(parsed, "log_ts"), f"{output}/windows"),
-        lambda: write_table(_untimed_lines(parsed), f"{output}/quarantine"),
+        lambda: write_table(download_totals(parsed, "log_ts"), f"{output}/windows", replace=True),
+        lambda: write_table(_untimed_lines(parsed), f"{output}/quarantine", replace=True),
     )
 
     def write_totals() -> None:
         for name, label in TOTALS_FEEDS.items():
-            write_lines(windows, totals_json(F.col(label)), f"{output}/{name}")
+            write_lines(windows, totals_json(F.col(label)), f"{output}/{name}", replace=True)
 
     def write_alarms() -> DataFrame:
-        alarms = write_table(failure_alarms(windows), f"{output}/alarm_pairs")
-        write_lines(alarms, alarm_json(), f"{output}/alarms")
+        alarms = write_table(failure_alarms(windows), f"{output}/alarm_pairs", replace=True)
+        write_lines(alarms, alarm_json(), f"{output}/alarms", replace=True)
         return alarms
 
     alarms, _ = side_by_side(spark, write_alarms, write_totals)

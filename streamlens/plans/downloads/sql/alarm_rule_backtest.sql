@@ -1,7 +1,9 @@
 -- uses: readable_requests
 WITH variants (window_seconds, success_rule, key_rule) AS (
-    VALUES (10, 'only_200', 'full'), (10, 'only_200', 'no_query'), (10, 'no_error', 'full'), (10, 'no_error', 'no_query'),
-           (60, 'only_200', 'full'), (60, 'only_200', 'no_query'), (60, 'no_error', 'full'), (60, 'no_error', 'no_query')
+    VALUES (10, 'only_200', 'full'), (10, 'only_200', 'no_query'),
+           (10, 'no_error', 'full'), (10, 'no_error', 'no_query'),
+           (60, 'only_200', 'full'), (60, 'only_200', 'no_query'),
+           (60, 'no_error', 'full'), (60, 'no_error', 'no_query')
 ), windows AS (
     SELECT variants.*, if(key_rule = 'full', package, split_part(package, '?', 1)) AS key,
            time_bucket(to_seconds(window_seconds), arrival_ts) AS window_start,

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.formats import tuple_text
 from streamlens.functions.measures import byte_change, sums
 from streamlens.operators.windows import EDIT_WINDOW_MS, distinct_in_windows, edit_totals
 from streamlens.plans.ingest.events import read_edit_feed
-from streamlens.session import shuffle_partitions, side_by_side
-from streamlens.sources.sinks import print_lines, write_lines
 from streamlens.sources.tables import EDIT_EVENTS, EDIT_FEED_LINES
 from streamlens.sources.topics import Topic, may_repeat_records
-from streamlens.storage import new_folder
-from streamlens.streaming.batches import batch_folder, batch_table
-from streamlens.streaming.clock import COUNTED_STATE, await_idle, clock_window_sums
+from streamlens.streaming.clock import await_idle, clock_window_sums
 from streamlens.streaming.job import StreamJob
-from streamlens.streaming.replay import History, feed, replay
+from streamlens.streaming.replay import History, feed, replay, unused_output
 
 # How long a window of edits waits after its end.
 EDIT_DELAY_MS = 2_000
-TOTALS_SCHEMA = "user_name string, window_start timestamp, net_bytes bigint, total_text string"
 
 
 def read_edits(job: StreamJob, source: str | Topic) -> DataFrame:
@@ -44,19 +39,8 @@ def edit_monitor_job(
     The text names no window, so the table ``totals`` holds the same rows with their times.
     """
     job = StreamJob(spark, output, checkpoint)
-    append = batch_table(job, "totals", TOTALS_SCHEMA)
-    text = F.col("total_text")
-
-    def report(totals: DataFrame, batch_id: int) -> None:
-        if totals.count():
-            side_by_side(
-                spark,
-                lambda: append(totals, batch_id),
-                lambda: write_lines(totals, text, batch_folder(job, "lines", batch_id)),
-                lambda: console and print_lines(totals, text),
-            )
-
-    job.for_each_batch("totals", _totals_with_text(job, read_edits(job, source), source, window_ms, delay_ms), report)
+    totals = _closed_totals(job, read_edits(job, source), source, window_ms, delay_ms)
+    _report(job, job.through_table("totals", totals.withColumn("total_text", _total_text())), console)
     return job
 
 
@@ -73,9 +57,9 @@ def edit_publisher_job(
     The window's start goes along as a header. Unusable lines go to ``quarantine``.
     """
     job = StreamJob(spark, output, checkpoint)
-    totals = _totals_with_text(job, read_edit_feed(job, source), source, EDIT_WINDOW_MS, EDIT_DELAY_MS)
+    totals = _closed_totals(job, read_edit_feed(job, source), source, EDIT_WINDOW_MS, EDIT_DELAY_MS)
     stamped = totals.withColumn("window_start_ms", F.unix_millis("window_start"))
-    job.publish(target or job.topic("edit_totals"), stamped, F.col("total_text"), "window_start_ms")
+    job.publish(target or job.topic("edit_totals"), stamped, _total_text(), "window_start_ms")
     return job
 
 
@@ -106,24 +90,26 @@ def clock_edit_monitor_job(
     *,
     window_ms: int = EDIT_WINDOW_MS,
     delay_ms: int = EDIT_DELAY_MS,
-    shards: int | None = None,
+    report: bool = True,
 ) -> StreamJob:
     """Append each user's totals to ``windows`` by the wall clock, so that they come out even while the feed is idle.
 
-    Edits are stamped when they are read. See ``clock_window_sums`` for ``shards``.
+    Edits are stamped when they are read. With ``report``, the totals also go to the text folder
+    ``lines`` and the console, as in ``edit_monitor_job``. This job runs until it is stopped.
     """
-    job = StreamJob(spark, output, checkpoint, COUNTED_STATE)
+    job = StreamJob(spark, output, checkpoint, has_timers=True)
     one_edit = F.lit(1).cast("long").alias("edits")
     edits = read_edits(job, source).select("user_name", one_edit, byte_change().alias("net_bytes"))
-    shards = shards or 4 * shuffle_partitions(spark)
-    job.write_table("windows", clock_window_sums(edits, "user_name", window_ms, delay_ms, shards))
+    windows = job.through_table("windows", clock_window_sums(edits, "user_name", window_ms, delay_ms, job.shards()))
+    if report:
+        _report(job, windows, console=True)
     return job
 
 
 def stream_idle_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed stored edits to the clock-driven monitor, let the feed fall idle, and sum what it emitted per user."""
     with feed(spark, History(EDIT_EVENTS, data_dir)) as fed:
-        job = clock_edit_monitor_job(spark, fed.source, output or new_folder(spark, "idle-close"), fed.checkpoint)
+        job = clock_edit_monitor_job(spark, fed.source, unused_output(spark, output), fed.checkpoint, report=False)
         job.partitions = fed.partitions
         with job.running(interval_ms=250) as (query,):
             for _ in fed.deliveries():
@@ -131,14 +117,18 @@ def stream_idle_close(spark: SparkSession, data_dir: str, output: str | None = N
     return job.read("windows").groupBy("user_name").agg(*sums("edits", "net_bytes"))
 
 
-def _totals_with_text(
-    job: StreamJob, edits: DataFrame, source: str | Topic, window_ms: int, delay_ms: int
-) -> DataFrame:
+def _closed_totals(job: StreamJob, edits: DataFrame, source: str | Topic, window_ms: int, delay_ms: int) -> DataFrame:
     timed = job.watermark(edits.select("seq", "arrival_ts", "user_name", "byte_diff"), "arrival_ts", delay_ms)
     if may_repeat_records(source):
         timed = distinct_in_windows(timed, "arrival_ts", window_ms)
-    return (
-        edit_totals(timed, length_ms=window_ms)
-        .select("user_name", "window_start", "net_bytes")
-        .withColumn("total_text", tuple_text("user_name", "net_bytes"))
-    )
+    return edit_totals(timed, length_ms=window_ms).select("user_name", "window_start", "net_bytes")
+
+
+def _total_text() -> Column:
+    return tuple_text("user_name", "net_bytes")
+
+
+def _report(job: StreamJob, totals: DataFrame, console: bool) -> None:
+    job.write_lines("lines", totals, _total_text())
+    if console:
+        job.print_lines(totals, _total_text())

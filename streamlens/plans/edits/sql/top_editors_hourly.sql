@@ -1,6 +1,6 @@
 -- uses: distinct_edits
 SELECT channel, hour_start, if(net_bytes > 0, 'added', 'removed') AS direction,
-       (row_number() OVER (PARTITION BY channel, hour_start, net_bytes > 0 ORDER BY abs(net_bytes) DESC, user_name))::INT
+       (row_number() OVER (PARTITION BY channel, hour_start, direction ORDER BY abs(net_bytes) DESC, user_name))::INT
            AS place,
        user_name, edits, net_bytes
 FROM (

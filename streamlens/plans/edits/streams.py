@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.measures import byte_change, edit_count, net_bytes
 from streamlens.functions.times import MINUTE_MS
-from streamlens.operators.patterns import met_twice
+from streamlens.operators.recurrence import met_twice
 from streamlens.operators.windows import edit_totals
 from streamlens.plans.edits.monitor import EDIT_DELAY_MS, read_edits
 from streamlens.sources.tables import EDIT_EVENTS
@@ -74,7 +74,7 @@ def mass_removal_job(
     is_removal = F.col("net_bytes") <= -removed_bytes
     totals = edit_totals(_named_edits_once(job, source)).select("user_name", "window_start", "net_bytes")
     removals = job.through_table("removals", totals.where(is_removal))
-    pairs = met_twice(removals, is_removal, ["user_name"], within_ms=within_ms)
+    pairs = met_twice(removals, is_removal, ["user_name"], within_ms=within_ms, shards=job.shards())
     alarm = F.struct(
         "user_name",
         *(F.col(f"{side}.window_start").alias(f"{side}_start") for side in ("first", "second")),

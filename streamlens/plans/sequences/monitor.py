@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.formats import match_label
 from streamlens.operators.tokens import parse_token_lines
-from streamlens.sources.sinks import write_lines
 from streamlens.sources.tables import TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
-from streamlens.streaming.batches import BatchWriter, batch_folder, batch_table
+from streamlens.streaming.batches import BatchWriter, batch_lines, batch_table
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.ordered import write_followed_by
 from streamlens.streaming.replay import History, replay
@@ -32,10 +31,11 @@ def sequence_monitor_job(
     """
     job = StreamJob(spark, output, checkpoint)
     append = batch_table(job, "matches", MATCH_SCHEMA)
+    append_labels = batch_lines(job, "labels", F.col("match_label"))
 
     def write(matches: DataFrame, batch_id: int) -> None:
         append(matches.withColumns({"first_seq": F.col("first.seq"), "second_seq": F.col("second.seq")}), batch_id)
-        write_lines(matches, F.col("match_label"), batch_folder(job, "labels", batch_id))
+        append_labels(matches, batch_id)
 
     _match_a_then_b(job, source, write, keys=[], order=["arrival_ts", "seq"], delay_ms=delay_ms)
     return job

@@ -11,6 +11,7 @@ WITH pieces AS (
 SELECT * EXCLUDE (characters),
        CASE WHEN len(characters) = 0 THEN ''
             ELSE decode(unhex(array_to_string(
-                [if(regexp_full_match(bytes, '[0-7].|[CD].{3}|E.{5}|F.{7}'), bytes, 'EFBFBD') FOR bytes IN characters], ''
+                [if(regexp_full_match(bytes, '[0-7].|[CD].{3}|E.{5}|F.{7}'), bytes, 'EFBFBD') FOR bytes IN characters],
+                ''
             ))) END AS raw_line
 FROM pieces

@@ -28,9 +28,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet table by ``rows`` and return it."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Write a Parquet table and return it. One that exists already is an error, unless it is to be replaced."""
+    writer = rows.write.mode("overwrite" if replace else "error").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -57,9 +57,9 @@ def append_new_rows(
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def write_lines(rows: DataFrame, line: Column, path: str) -> None:
-    """Replace a text folder by one line for each row."""
-    rows.select(line).write.mode("overwrite").text(path)
+def write_lines(rows: DataFrame, line: Column, path: str, replace: bool = False) -> None:
+    """Write a text folder with one line for each row."""
+    rows.select(line).write.mode("overwrite" if replace else "error").text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

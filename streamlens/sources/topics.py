@@ -97,13 +97,13 @@ class Topic:
         settled = SharedPath(spark, f"{path}/_settled")
         if not settled.exists():
             if self.start == "latest":
-                stored = spark.read.schema(TOPIC_RECORDS.schema).option("recursiveFileLookup", True).parquet(self.location)
+                stored = spark.read.schema(TOPIC_RECORDS.schema).parquet(self.location, recursiveFileLookup=True)
                 own = stored.where(F.col("topic") == self.name)
                 positions = own.groupBy("partition_id").agg((F.max("record_offset") + 1).alias("start_offset"))
             else:
                 positions = spark.createDataFrame(list(self.start.items()), schema)
             positions.write.mode("overwrite").parquet(path)
-            settled.write_text("")
+            settled.write_once()
         return spark.read.schema(schema).parquet(path)
 
 
@@ -127,7 +127,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Topic records as rows for Spark's Kafka sink, with any further columns as headers."""
     further = [name for name in records.columns if name not in ("topic", "record_key", "payload")]
-    headers = [F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in further]
+    headers = [F.struct(F.lit(name), F.col(name).cast("string").cast("binary")) for name in further]
     return records.select(
         F.col("record_key").alias("key"),
         F.col("payload").alias("value"),

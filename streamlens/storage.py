@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ class SharedPath:
     """A file or folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,6 +33,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_unused(self) -> bool:
+        return not self.exists() or len(self._files.listStatus(self._path)) == 0
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -42,12 +46,18 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self._path} to {target._path}")
 
-    def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path)
-        try:
+    def write_once(self, text: str = "") -> None:
+        """Create a small file, whole or not at all. One that exists already stays as it is."""
+        if self.exists():
+            return
+        draft = SharedPath(self._spark, f"{self._path.getParent()}/_draft{self._path.getName()}")
+        with closing(self._files.create(draft._path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.sources.sinks import read_table, replace_partitions
+from streamlens.sources.sinks import read_table, replace_partitions, write_lines
 from streamlens.storage import SharedPath
 from streamlens.streaming.job import StreamJob
 
@@ -16,22 +16,27 @@ from streamlens.streaming.job import StreamJob
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def batch_folder(job: StreamJob, name: str, batch_id: int) -> str:
-    """The part of an output that one micro-batch owns, and replaces if it is run again."""
-    return f"{job.path(name)}/batch_id={batch_id}"
-
-
 def batch_table(job: StreamJob, name: str, schema: str) -> BatchWriter:
     """Declare a table of the job, and return the function with which each micro-batch adds its rows."""
     table_schema = StructType.fromDDL(schema)
     job.declare_table(name, table_schema)
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        rows.select(*table_schema.names).write.mode("overwrite").parquet(batch_folder(job, name, batch_id))
+        rows.select(*table_schema.names).write.mode("overwrite").parquet(_batch_folder(job, name, batch_id))
 
     return append
 
 
+def batch_lines(job: StreamJob, name: str, line: Column) -> BatchWriter:
+    """The function with which each micro-batch adds one line per row to a text folder of the job."""
+    return lambda rows, batch_id: write_lines(rows, line, _batch_folder(job, name, batch_id), replace=True)
+
+
+def _batch_folder(job: StreamJob, name: str, batch_id: int) -> str:
+    """The part of an output that one micro-batch owns, and replaces if it is run again."""
+    return f"{job.path(name)}/batch_id={batch_id}"
+
+
 class Carry:
     """A table that each micro-batch hands on to the next, kept with the job's checkpoint.
 
@@ -82,7 +87,7 @@ def upsert_table(
         if not saved.exists():
             stored = job.read(name).where(F.col(partition_col).isin(touched))
             merge(stored, batch).select(*table_schema.names).write.mode("overwrite").parquet(pending)
-            saved.write_text("")
+            saved.write_once()
         replace_partitions(read_table(job.spark, pending, table_schema), job.path(name), [partition_col])
 
     job.declare_table(name, table_schema)

@@ -14,9 +14,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.functions.times import floor_to
 
-# ``await_idle`` needs Spark to count the rows in its state.
-COUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-
 
 def stamp_with_clock(rows: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
     """Set ``time_col`` to the time at which the row is read. A micro-batch keeps its stamp if it is run again."""
@@ -37,7 +34,8 @@ def clock_window_sums(rows: DataFrame, key: str, length_ms: int, delay_ms: int,
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = pa.table(batch).group_by([key], use_threads=False).aggregate([(name, "sum") for name in values])
-            yield from totals.select([key, *(f"{name}_sum" for name in values)]).rename_columns([key, *values]).to_batches()
+            totals = totals.rename_columns({f"{name}_sum": name for name in values})
+            yield from totals.select([key, *values]).to_batches()
 
     def total(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
         sums = pd.concat(frames).groupby(key, dropna=False, sort=False, as_index=False)[values].sum()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.times import SECOND_MS
 from streamlens.session import scoped_settings, shuffle_partitions
-from streamlens.sources.sinks import DELIMITED, read_table
+from streamlens.sources.sinks import DELIMITED, print_lines, read_table
 from streamlens.sources.tables import Table
 from streamlens.sources.topics import Topic, record_lines
 from streamlens.storage import SharedPath, cached
@@ -20,14 +20,16 @@ from streamlens.storage import SharedPath, cached
 TRIGGER_INTERVAL_MS = 5 * SECOND_MS
 # Later than any time that data can name.
 END_OF_TIME_MS = 10**15
+SHARDS_PER_PARTITION = 16
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 # State is kept on disk and saved incrementally, unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    COUNT_STATE_ROWS: "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a local disk Hadoop already keeps checksums, and the usual manager starts shell commands for every rename.
@@ -44,15 +46,16 @@ class StreamJob:
 
     Either way it goes on from its checkpoint: read positions, open windows and half-finished
     matches survive a stop. Each output is the folder ``<output>/<name>``. State is spread over
-    ``partitions`` stores, a number that Spark fixes at the first start.
+    ``partitions`` stores, a number that Spark fixes at the first start. A job that ``has_timers`` on the
+    wall clock can only run continuously, and counts its state so that one can tell when it is idle.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, settings: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, has_timers: bool = False):
         self.spark = spark
         self.output = output
         self.checkpoint = checkpoint
         self.partitions = shuffle_partitions(spark)
-        self._settings = dict(settings or {})
+        self._has_timers = has_timers
         self._stages: list[list[DataStreamWriter]] = [[]]
         self._schemas: dict[str, StructType] = {}
 
@@ -77,7 +80,8 @@ class StreamJob:
         """
         signals = f"{self.checkpoint}/end_of_input"
         SharedPath(self.spark, signals).make_folder()
-        end = self.spark.readStream.text(signals).select(F.timestamp_millis(F.col("value").cast("long")).alias(time_col))
+        end_time = F.timestamp_millis(F.col("value").cast("long"))
+        end = self.spark.readStream.text(signals).select(end_time.alias(time_col))
         timed = rows.unionByName(end, allowMissingColumns=True).withWatermark(time_col, f"{delay_ms} milliseconds")
         return timed.where(F.col(time_col) < F.timestamp_millis(F.lit(END_OF_TIME_MS + show_end)))
 
@@ -85,10 +89,13 @@ class StreamJob:
         """Declare that no more input will come, so that the job closes all that is open. This is final."""
         # The first time is the end itself; the second carries any watermark past it.
         signal = SharedPath(self.spark, f"{self.checkpoint}/end_of_input/signal")
-        if not signal.exists():
-            draft = SharedPath(self.spark, f"{self.checkpoint}/end_of_input/_draft")
-            draft.write_text(f"{END_OF_TIME_MS}\n{2 * END_OF_TIME_MS}\n")
-            draft.move_to(signal)
+        signal.write_once(f"{END_OF_TIME_MS}\n{2 * END_OF_TIME_MS}\n")
+
+    def shards(self) -> int:
+        """How many groups to hash keys into for a stateful function. Settled at first use, in the checkpoint."""
+        record = SharedPath(self.spark, f"{self.checkpoint}/shards")
+        record.write_once(str(SHARDS_PER_PARTITION * self.partitions))
+        return int(record.read_text())
 
     def add(self, name: str, writer: DataStreamWriter) -> None:
         self._stages[-1].append(writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}"))
@@ -106,6 +113,10 @@ class StreamJob:
         """Append ``rows`` to pipe-delimited files, each exactly once."""
         self._write_files(name, rows.writeStream.format("csv").options(**DELIMITED))
 
+    def print_lines(self, rows: DataFrame, line: Column) -> None:
+        """Print one line for each row, at least once. Spark's own console sink would gather them in one place."""
+        self.add("console", rows.writeStream.foreachBatch(lambda batch, _: print_lines(batch, line)))
+
     def publish(self, topic: Topic, rows: DataFrame, text: Column, *headers: str) -> None:
         self.add(f"topic-{topic.name}", topic.writer(rows, text, *headers))
 
@@ -138,6 +149,8 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all input that is there now, then stop."""
+        if self._has_timers:
+            raise ValueError("a job that follows the wall clock is never caught up; run it continuously")
         for stage in self._stages:
             with self._started(stage, availableNow=True) as queries:
                 for query in queries:
@@ -166,9 +179,11 @@ class StreamJob:
         defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
         settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        if self._has_timers:
+            settings[COUNT_STATE_ROWS] = "true"
         queries = []
         try:
-            with scoped_settings(self.spark, settings | self._settings):
+            with scoped_settings(self.spark, settings):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries

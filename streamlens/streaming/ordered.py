@@ -91,7 +91,8 @@ def _for_each_stretch(
         reached_us = batch.agg(F.unix_micros(F.max(time_col))).first()[0]
         if reached_us is not None:
             arrived = batch.where(F.unix_millis(time_col) < END_OF_TIME_MS)
-            search(carry.received_by(batch_id).unionByName(arrived), F.timestamp_micros(F.lit(reached_us)), batch_id, carry)
+            stretch = carry.received_by(batch_id).unionByName(arrived)
+            search(stretch, F.timestamp_micros(F.lit(reached_us)), batch_id, carry)
         elif carry.has_begun(batch_id):
             carry.hand_on(batch_id, carry.received_by(batch_id))
 

@@ -85,6 +85,13 @@ def feed(spark: SparkSession, history: History) -> Iterator[Feed]:
         yield Feed(spark, history, scratch)
 
 
+def unused_output(spark: SparkSession, output: str | None) -> str:
+    """Where a replay may write. On top of an earlier one, Spark would take every batch as written already."""
+    if output and not SharedPath(spark, output).is_unused():
+        raise FileExistsError(f"a replay needs a new or empty output folder, and {output} is not")
+    return output or new_folder(spark, "replay")
+
+
 def replay(
     spark: SparkSession,
     define: JobDefinition,
@@ -101,12 +108,13 @@ def replay(
     anyway on an object store, where a running job could see part of a delivery.
     """
     with feed(spark, history) as fed, ExitStack() as on_exit:
-        job = define(spark, fed.source, output or new_folder(spark, "replay"), fed.checkpoint)
+        job = define(spark, fed.source, unused_output(spark, output), fed.checkpoint)
         job.partitions = fed.partitions
         keep_running = not restart and SharedPath(spark, fed.checkpoint).scheme in ATOMIC_SCHEMES
         queries = []
         for is_last in fed.deliveries():
             if is_last and end_input:
+                # Even a job that sees this first accepts the delivery: lateness lags the watermark by a batch.
                 job.end_input()
             if keep_running and not is_last and not queries:
                 queries = on_exit.enter_context(job.running(interval_ms=0))
@@ -132,5 +140,6 @@ def _stage(spark: SparkSession, history: History, wanted: int, folder: str) -> i
     delivery = F.when(place.isNull(), 0)
     for number, cut in enumerate(cuts):
         delivery = delivery.when(place < cut, number)
-    rows.select(*stored.columns, delivery.otherwise(len(cuts)).alias("delivery")).write.partitionBy("delivery").parquet(folder)
+    numbered = rows.select(*stored.columns, delivery.otherwise(len(cuts)).alias("delivery"))
+    numbered.write.partitionBy("delivery").parquet(folder)
     return len(cuts) + 1

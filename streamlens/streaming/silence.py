@@ -41,7 +41,7 @@ def silence_alerts(signs: DataFrame, key: str, quiet_ms: int) -> DataFrame:
             state.update((last_us,))
             state.setTimeoutTimestamp(max(last_us // 1000 + quiet_ms, state.getCurrentWatermarkMs()))
         if alerts:
-            yield pd.DataFrame([(*sender, *alert) for alert in alerts], columns=[key, "last_us", "resumed_us"], dtype=object)
+            yield pd.DataFrame(alerts, columns=["last_us", "resumed_us"], dtype=object).assign(**{key: sender[0]})
 
     alerts = (
         signs.withWatermark("last_ts", "0 seconds")

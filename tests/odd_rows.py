@@ -19,7 +19,7 @@ FIRST_SEQ = 13_089_000_000
 
 PACKAGES = ["", "Illegal_MSG", "a|b\\", "\\N", "\tpad\t", "cr\rlf\r\nx", "é-1.0.0.apk", "é-1.0.0.apk", "😀", "￮"]
 RELEASES = ["app-3.9.1.apk", "app-3.09.1.apk?x=1", "app-3.10.0.apk", "app-3.10.0.APK", "a-b-0.0.1.apk", "-1.2.3.apk"]
-BROKEN_LINES = [None, "", "garbage", '"""', 'h [t] "GET / x" 200 1 "-"', 'h "GET /a x" 200 1 "-"', 'h [t] "-" 400 0 "-"']
+BROKEN_LINES = [None, "", "junk", '"""', 'h [t] "GET / x" 200 1 "-"', 'h "GET /a x" 200 1 "-"', 'h [t] "-" 400 0 "-"']
 TOKENS = ["a 1", "a -07", "a +3 ", "b 2", "b 2147483647", "c 0", "A 1", " 4", "error 5", "a  1", "b 1\r", "", None]
 USERS = ["Bot", "Bot", "Bot", "bot", "Bot ", "Lumo, Jr", "(x)", "null", "", "😀", "￮", None]
 BYTE_DIFFS = [0, 7, -7, 7, -7, -1000, -999, 1000, 2**31 - 1, -(2**31), None]
@@ -108,7 +108,8 @@ def _edit_feed_lines(chance, arrivals):
             "bot": chance.choice([True, False, "true", 1]),
         }
         text = json.dumps(edit)
-        return chance.choices([text, f" {text}\r\n", text[:-1], f"[{text}]", f"{text} x", text * 2], [40, 2, 1, 1, 1, 1])[0]
+        forms = [text, f" {text}\r\n", text[:-1], f"[{text}]", f"{text} x", text * 2]
+        return chance.choices(forms, [40, 2, 1, 1, 1, 1])[0]
 
     return [(seq, time_ms, line(time_ms)) for seq, time_ms in arrivals]
 

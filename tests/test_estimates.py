@@ -46,7 +46,8 @@ def crowded_data(tmp_path_factory):
     """More clients, users and values than any of the summaries can hold exactly."""
     chance, folder = random.Random(6), tmp_path_factory.mktemp("crowded")
     times = [chance.randrange(30 * HOUR_MS) for _ in range(60_000)]
-    lines = (log_line(chance.choice("ppq"), chance.choice([200, 500]), client=f"c{chance.randrange(50_000)}") for _ in times)
+    clients = [f"c{chance.randrange(50_000)}" for _ in times]
+    lines = [log_line(chance.choice("ppq"), chance.choice([200, 500]), client=client) for client in clients]
     store(folder, ACCESS_LINES, [(seq, times[seq], None, line) for seq, line in enumerate(lines)])
     edits = [
         {"seq": seq, "arrival_ts": time_ms, "user_name": f"u{chance.randrange(50_000)}", "byte_diff": seq * 7 % 9_973}

@@ -9,6 +9,7 @@ import pytest
 from streamlens.operators import overlap
 from streamlens.operators.components import connected_components
 from streamlens.plans.downloads.diagnosis import attribute_faults, co_failing_package_groups
+from streamlens.session import scoped_settings
 from streamlens.sources.tables import ACCESS_LINES
 from tests.support import frame, log_line, rows_of, store
 
@@ -44,17 +45,20 @@ def test_components_of_long_chains_and_hubs(spark):
     chance = random.Random(5)
     nodes = chance.sample(range(10_000), 1_200)
     chain, star, loose = nodes[:300], nodes[300:900], nodes[900:]
-    links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *(chance.sample(loose, 2) for _ in range(130))]
+    links = [*zip(chain, chain[1:]), *((max(star), node) for node in star)]
+    links += [chance.sample(loose, 2) for _ in range(130)]
     groups = {node: {node} for link in links for node in link}
     for one, other in links:
         groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
-    found = connected_components(frame(spark, "a bigint, b bigint", links * 2), "a", "b")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = connected_components(frame(spark, "a bigint, b bigint", links * 2).repartition(8), "a", "b")
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
 @pytest.mark.parametrize("max_broadcast_hosts", [0, 100])
 def test_attribution_finds_a_planted_host_factor(spark, max_broadcast_hosts):
-    counts = [("p", "good", 1000, 10), ("p", "bad", 1000, 50), ("q", "good", 400, 40), ("q", "bad", 1600, 800), ("r", "new", 5, 0)]
+    counts = [("p", "good", 1000, 10), ("p", "bad", 1000, 50), ("q", "good", 400, 40), ("q", "bad", 1600, 800)]
+    counts += [("r", "new", 5, 0)]
     schema = "package string, edge_host string, downloads bigint, failure bigint"
     fitted = attribute_faults(frame(spark, schema, counts), max_broadcast_hosts=max_broadcast_hosts)
     effect = dict(rows_of(fitted, "subject", "effect"))

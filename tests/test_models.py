@@ -22,6 +22,11 @@ def holdout_start(table):
     return f"(SELECT make_timestamp((min(epoch_us(arrival_ts)) + 3 * max(epoch_us(arrival_ts))) // 4) FROM {table})"
 
 
+def store_lines(folder, lines):
+    return store(folder, ACCESS_LINES, [(seq, 0, None, line) for seq, line in enumerate(lines)])
+
+
+LINES_CUT, EDITS_CUT = holdout_start("access_lines"), holdout_start("edit_events")
 WINDOW_EXAMPLES = f"""
     SELECT package, window_start, lead(failing) OVER history AS next_failing, lead(window_end) OVER history AS next_end
     FROM ({equivalent_sql("download_window_totals")}) WHERE package <> 'Illegal_MSG'
@@ -34,7 +39,8 @@ HOST_HOURS = f"""
     ), lines AS ({equivalent_sql("readable_requests")})
     SELECT edge_host, epoch_ms(hour * {HOUR_MS}) AS hour_start, hour >= open_hour - 12 AS is_test,
            count(*) FILTER (epoch_ms(arrival_ts) // {HOUR_MS} = hour) AS downloads
-    FROM lines JOIN (SELECT unnest(range(first_hour, open_hour)) AS hour, open_hour FROM bounds) ON edge_host IS NOT NULL
+    FROM lines, (SELECT unnest(range(first_hour, open_hour)) AS hour, open_hour FROM bounds)
+    WHERE edge_host IS NOT NULL
     GROUP BY ALL
 """
 TEST_HOURS = f"""
@@ -50,8 +56,9 @@ def history(data_root):
 
 def test_next_window_model_beats_the_base_rate(spark, history, tmp_path):
     scored = next_window_failure_model(spark, history, str(tmp_path)).toPandas()
-    training = run_sql(history, f"FROM ({WINDOW_EXAMPLES}) WHERE next_end <= {holdout_start('access_lines')}").to_pandas()
-    error, base_error = (((guess - scored.next_failing) ** 2).mean() for guess in (scored.probability, training.next_failing.mean()))
+    training = run_sql(history, f"FROM ({WINDOW_EXAMPLES}) WHERE next_end <= {LINES_CUT}").to_pandas()
+    error = ((scored.probability - scored.next_failing) ** 2).mean()
+    base_error = ((training.next_failing.mean() - scored.next_failing) ** 2).mean()
     assert error < 0.95 * base_error
     assert (tmp_path / "model" / "metadata").is_dir()
 
@@ -75,13 +82,13 @@ def test_bots_outscore_people(spark, history):
             next_window_failure_model,
             "probability",
             1,
-            f"SELECT * EXCLUDE (next_end) FROM ({WINDOW_EXAMPLES}) WHERE window_start >= {holdout_start('access_lines')}",
+            f"SELECT * EXCLUDE (next_end) FROM ({WINDOW_EXAMPLES}) WHERE window_start >= {LINES_CUT}",
         ),
         (
             bot_edit_classifier,
             "bot_score",
             1,
-            f"SELECT seq, is_bot FROM ({equivalent_sql('distinct_edits')}) WHERE arrival_ts >= {holdout_start('edit_events')}",
+            f"SELECT seq, is_bot FROM ({equivalent_sql('distinct_edits')}) WHERE arrival_ts >= {EDITS_CUT}",
         ),
         (download_volume_forecast, "forecast", 10_000, f"SELECT * EXCLUDE (usual) FROM ({TEST_HOURS})"),
     ],
@@ -97,7 +104,8 @@ def test_a_forecast_does_not_see_its_own_hour(spark, tmp_path):
     times = [hour * HOUR_MS for hour in range(40) for _ in range(3 + hour % 5)]
 
     def forecasts(name, extra):
-        data = store(tmp_path / name, ACCESS_LINES, [(*arrival, "h", log_line()) for arrival in enumerate(times + extra)])
+        lines = [(seq, time_ms, "h", log_line()) for seq, time_ms in enumerate(times + extra)]
+        data = store(tmp_path / name, ACCESS_LINES, lines)
         return [value for _, value in rows_of(download_volume_forecast(spark, data), "hour_start", "forecast")]
 
     assert forecasts("surge", [38 * HOUR_MS] * 500) == pytest.approx(forecasts("plain", []))
@@ -116,8 +124,9 @@ def test_health_clusters_are_tight(spark, history, tmp_path):
 
 @pytest.mark.parametrize("failures, clusters", [([0], 1), ([0, 0, 20], 2), ([0] * 200 + [1, 2, 20], 4)])
 def test_few_distinct_profiles_get_a_cluster_each(spark, tmp_path, failures, clusters):
-    lines = [log_line(f"p{package}", 500 if line < failed else 200) for package, failed in enumerate(failures) for line in range(20)]
-    packages = package_health_clusters(spark, store(tmp_path, ACCESS_LINES, [(seq, 0, None, line) for seq, line in enumerate(lines)]))
+    statuses = {f"p{number}": [500] * failed + [200] * (20 - failed) for number, failed in enumerate(failures)}
+    lines = [log_line(package, status) for package in statuses for status in statuses[package]]
+    packages = package_health_clusters(spark, store_lines(tmp_path, lines))
     assigned = set(rows_of(packages, "share_ok", "cluster_id"))
     assert len(assigned) == len({cluster for _, cluster in assigned}) == clusters
 
@@ -127,11 +136,11 @@ def test_templates_keep_constant_words_and_blank_out_variable_ones(spark, tmp_pa
     lines = [
         *(f"worker {name} exited with code {number}" for number, name in enumerate(names)),
         *(f"cache {name} was purged by admin" for name in names[:10]),
-        *(log_line(name, client=f"192.0.2.{number}").removesuffix(' "-" "agent"') for number, name in enumerate(names[:4])),
+        *(log_line(names[number], client=f"192.0.2.{number}").removesuffix(' "-" "agent"') for number in range(4)),
         None,
         log_line(),
     ]
-    templates = bad_line_templates(spark, store(tmp_path, ACCESS_LINES, [(seq, 0, None, line) for seq, line in enumerate(lines)]))
+    templates = bad_line_templates(spark, store_lines(tmp_path, lines))
     assert rows_of(templates, "template", "line_count", "line_share", "first_example") == [
         ('<ip> - - [<time>] "GET <path> HTTP/<num>" <num> <num>', 4, 0.1, lines[35]),
         ("<null>", 1, 0.025, None),
@@ -141,6 +150,7 @@ def test_templates_keep_constant_words_and_blank_out_variable_ones(spark, tmp_pa
 
 
 def test_every_bad_line_has_one_template(spark, odd_data):
-    counts = f"SELECT reason, count(*) AS lines FROM ({equivalent_sql('parsed_requests')}) WHERE reason NOTNULL GROUP BY 1"
+    parsed = equivalent_sql("parsed_requests")
+    counts = f"SELECT reason, count(*) AS lines FROM ({parsed}) WHERE reason IS NOT NULL GROUP BY reason"
     learned = bad_line_templates(spark, odd_data).groupBy("reason").sum("line_count").toDF("reason", "lines")
     assert_same_table(learned.toArrow(), run_sql(odd_data, counts))

@@ -43,7 +43,8 @@ def test_next_row(spark, keys, count):
     expected = sorted(pair for sequence in seqs for pair in zip(sequence, [*sequence[1:], None]))
     with_copies = events + events[::3] + events[:1] * count
     assert rows_of(with_next(frame(spark, EVENTS, events), ORDER, keys), "seq", "next.seq") == expected
-    assert rows_of(with_next(frame(spark, EVENTS, with_copies), ORDER, keys, distinct=True), "seq", "next.seq") == expected
+    once_each = with_next(frame(spark, EVENTS, with_copies), ORDER, keys, distinct=True)
+    assert rows_of(once_each, "seq", "next.seq") == expected
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -74,7 +75,11 @@ def test_only_directly_adjacent_events_match(spark, tmp_path):
         ("A 1", "b 2"): [],
         ("a -1", "b 010", "a 2", "b 3", "a 4"): ["a-1b10", "a2b3"],
     }
-    lines = [(step * 10 + producer, 0, producer, line) for producer, case in enumerate(cases) for step, line in enumerate(case)]
+    lines = [
+        (step * 10 + producer, 0, producer, line)
+        for producer, case in enumerate(cases)
+        for step, line in enumerate(case)
+    ]
     matches = adjacent_sequence_keyed(spark, store(tmp_path, TOKEN_LINES, lines))
     expected = [(producer, label) for producer, labels in enumerate(cases.values()) for label in labels]
     assert rows_of(matches, "producer_id", "match_label") == expected

@@ -60,7 +60,7 @@ def test_randomly_damaged_access_lines_are_read_as_in_sql(spark, tmp_path):
         characters = list(log_line())
         for _ in range(chance.randrange(5)):
             at = chance.randrange(len(characters) + 1)
-            characters[at : at + chance.choice([0, 0, 1, 9, 99])] = chance.choice(['"', " ", "\t", "[", "/", "é", "-", ""])
+            characters[at : at + chance.choice([0, 0, 1, 9, 99])] = chance.choice([*'" \t[/é-', ""])
         return "".join(characters)
 
     data = store(tmp_path, ACCESS_LINES, [(seq, seq, None, damaged()) for seq in range(20_000)])

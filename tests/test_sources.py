@@ -39,7 +39,7 @@ def test_kafka_rows_become_lines_and_back(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = from_kafka(frame(spark, schema, [(b"k", b"caf\xc3\xa9 \xff", "t", 2, 7, 1_000)]))
     assert records.dtypes == frame(spark, TOPIC_RECORDS.schema, []).dtypes
-    assert rows_of(record_lines(records), "seq", "arrival_ts", "raw_line") == [(2 * 2**48 + 7, 1_000, "café �")]
+    assert rows_of(record_lines(records), "seq", "arrival_ts", "raw_line") == [(2 * 2**48 + 7, 1_000, "café \ufffd")]
     unkeyed = records.select("topic", "record_key", "payload")
     assert rows_of(to_kafka(unkeyed)) == [(b"k", b"caf\xc3\xa9 \xff", [])]
     assert to_kafka(records.select(*unkeyed.columns, "record_offset")).first().headers == [("record_offset", b"7")]
@@ -65,7 +65,7 @@ def test_a_subscription_starts_where_asked_and_never_repeats_a_record(spark, fol
 
 
 def test_any_text_survives_a_delimited_file(spark, tmp_path):
-    pieces = ["", "a", "|", '"', "\\", " ", "\t", "\r", "\n", "\0", "#", "\\N", "雾", "﻿"]
+    pieces = ["", "a", "|", '"', "\\", " ", "\t", "\r", "\n", "\0", "#", "\\N", "雾", "\ufeff"]
     rows = list(enumerate(sorted({"".join(parts) for parts in product(pieces, repeat=3)})))
     schema, path = "id bigint, text string, last bigint", str(tmp_path / "export")
     frame(spark, schema, [(*row, 0) for row in rows]).write.options(**DELIMITED).csv(path)

@@ -12,10 +12,11 @@ from streamlens.plans.downloads.live_alerts import expiring_alarms_job, retry_re
 from streamlens.plans.downloads.live_tables import package_status_job
 from streamlens.plans.downloads.log_time_streams import deduplicated_totals_job, late_line_drop_job, totals_upsert_job
 from streamlens.plans.downloads.monitor import download_monitor_job, live_clock_download_monitor, read_feeds
-from streamlens.plans.downloads.totals import closed_windows_job, sql_export_job
+from streamlens.plans.downloads.totals import closed_windows_job, sql_export_job, stream_closed_windows
 from streamlens.plans.edits.monitor import clock_edit_monitor_job, edit_monitor_job
 from streamlens.plans.edits.streams import ascending_totals_job, edit_sessions_job
 from streamlens.plans.sequences.monitor import sequence_monitor_job
+from streamlens.session import scoped_settings
 from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
 from streamlens.streaming import batches
@@ -51,9 +52,8 @@ def edit(time_ms, user="u", byte_diff=1, seq=None):
     return {"seq": seq or time_ms, "arrival_ts": time_ms, "edit_ts": time_ms, "user_name": user, "byte_diff": byte_diff}
 
 
-def state_rows(job, query, operator=0):
-    state = job.spark.read.format("statestore").option("operatorId", operator)
-    return state.load(f"{job.checkpoint}/queries/{query}").count()
+def state_of(job, query, operator=0):
+    return job.spark.read.format("statestore").option("operatorId", operator).load(f"{job.checkpoint}/queries/{query}")
 
 
 def fail_once_after(monkeypatch, owner, name):
@@ -84,9 +84,11 @@ def test_the_monitor_resumes_open_windows_and_waiting_alarms(spark, stepper, fol
     settings = spark.conf.getAll
     step = stepper(download_monitor_job, ACCESS_LINES)
     job = step(download(1_000), download(2_000), download(9_000, 200), download(25_000, seq=10_000))
-    assert rows_of(read_feeds(spark, job.output), "feed", "time_ms") == [("totals_first", 1_000), ("totals_midpoint", 5_250)]
+    published = rows_of(read_feeds(spark, job.output), "feed", "time_ms")
+    assert published == [("totals_first", 1_000), ("totals_midpoint", 5_250)]
 
-    step(download(24_000, seq=10_001), download(40_000, 200, "other"))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        step(download(24_000, seq=10_001), download(40_000, 200, "other"))
     assert lines_in(spark, job.path("alarms")) == ['{"time":5250,"package":"p","failureRate":0.8}']
     assert [json.loads(line)["time"] for line in lines_in(spark, job.path("totals_midpoint"))] == [24_500, 5_250]
     assert rows_of(job.topic("download_totals").published(spark)) == [
@@ -113,7 +115,8 @@ def test_a_waiting_window_lasts_exactly_until_it_expires(stepper):
     step(download(10_000, package="stale"), download(20_000), download(610_000, package="q"), download(625_000))
     job = step(download(640_000, 200))
     assert rows_of(job.read("alarms")) == [("p", 20_000, 620_000, 1.0)]
-    assert state_rows(job, "alarms") == 2
+    shards = rows_of(state_of(job, "alarms"), "value.groupState.waiting")
+    assert sorted(json.loads(key)["package"] for (waiting,) in shards for key in json.loads(waiting)) == ["p", "q"]
 
 
 def test_a_request_is_remembered_only_until_its_window_closes(stepper):
@@ -121,7 +124,7 @@ def test_a_request_is_remembered_only_until_its_window_closes(stepper):
     step(download(1_000), download(1_000, host=None, seq=1))
     job = step(download(1_000, seq=2), download(1_000, host=None, seq=3), download(60_000))
     assert rows_of(job.read("windows")) == [("p", 0, 0, 2)]
-    assert state_rows(job, "windows", operator=0) + state_rows(job, "windows", operator=1) == 1
+    assert sum(state_of(job, "windows", operator).count() for operator in (0, 1)) == 1
 
 
 def test_a_silent_host_is_reported_before_it_returns(stepper):
@@ -134,10 +137,12 @@ def test_a_silent_host_is_reported_before_it_returns(stepper):
 
 def test_a_failure_is_written_once_when_its_outcome_is_known(stepper):
     step = stepper(retry_recovery_job, ACCESS_LINES)
-    job = step(download(1_000, package="lost"), download(30_000), download(30_000, 200, seq=1), download(62_000, 200, "x"), download(70_000))
+    failures = download(1_000, package="lost"), download(30_000), download(70_000)
+    job = step(*failures, download(30_000, 200, seq=1), download(62_000, 200, "other"))
     assert rows_of(job.read("failures"), "seq", "recovery_seq") == [(1_000, None)]
     job = step(download(90_000, 200), download(95_000), end=True)
-    assert rows_of(job.read("failures"), "seq", "wait_ms") == [(1_000, None), (30_000, 60_000), (70_000, 20_000), (95_000, None)]
+    waits = rows_of(job.read("failures"), "seq", "wait_ms")
+    assert waits == [(1_000, None), (30_000, 60_000), (70_000, 20_000), (95_000, None)]
 
 
 def test_sequence_monitor_reorders_within_a_second_and_drops_later_events(spark, stepper):
@@ -177,7 +182,7 @@ def test_a_batch_that_failed_after_its_upsert_is_not_merged_twice(stepper, monke
     with pytest.raises(StreamingQueryException):
         step(download(50_000))
     status = step(end=True).read("status")
-    assert rows_of(status, "last_window_start", "failing_streak", "alarm_count", "last_success_ts") == [(50_000, 3, 2, 1_000)]
+    assert rows_of(status.drop("failing_windows", "bucket")) == [("p", 50_000, 0, 1, 3, 2, 1_000)]
 
 
 def test_equal_times_in_different_deliveries_count_without_any_delay(stepper):
@@ -198,12 +203,15 @@ def test_a_pause_of_exactly_five_minutes_continues_a_session(stepper):
 
 def test_clock_windows_come_out_while_the_feed_is_idle(spark, folders):
     job = clock_edit_monitor_job(spark, *folders.locations)
-    with job.running(interval_ms=100) as (query,):
+    with job.running(interval_ms=100) as (query, *reports):
         for _ in range(4):
             folders.deliver(EDIT_EVENTS, [edit(0, "u", 2**31 - 1), edit(0, None, None), edit(0, "", -7)])
             query.awaitTermination(1)
         await_idle(query)
+        for report in reports:
+            report.processAllAvailable()
     windows = job.read("windows")
+    assert len(lines_in(spark, job.path("lines"))) == windows.count()
     assert rows_of(windows.groupBy("user_name").sum("edits", "net_bytes").toDF("user", "edits", "net")) == [
         (None, 4, 0),
         ("", 4, -28),
@@ -224,6 +232,12 @@ def test_edit_monitor_reads_a_topic_of_json_lines(spark, folders):
     assert rows_of(job.read("quarantine"), "parse_status", "raw_line") == [("malformed", "not json")]
 
 
+def test_a_replay_refuses_to_write_over_earlier_output(spark, tmp_path):
+    data = store(tmp_path, ACCESS_LINES, [])
+    with pytest.raises(FileExistsError):
+        stream_closed_windows(spark, data, output=data)
+
+
 def test_own_sql_can_query_the_download_stream_by_name(spark, stepper):
     sql = "SELECT package, sum(failure) FROM downloads GROUP BY window(row_time, '1 hour'), package"
     step = stepper(sql_export_job, ACCESS_LINES, sql=sql, view="downloads")

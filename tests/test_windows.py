@@ -121,7 +121,8 @@ def test_drift_score_carries_across_batches_but_not_across_packages(spark):
     downloads = [(0, number * 10_000, f"p{package}", 5, 4) for package in range(20) for number in range(13)]
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         alarms = rows_of(drift_alarms(download_sums(frame(spark, DOWNLOADS, downloads))))
-    assert alarms == sorted((f"p{package}", *alarm) for package in range(20) for alarm in [(40_000, 35, 1), (90_000, 35, 2)])
+    of_each = [(40_000, 35, 1), (90_000, 35, 2)]
+    assert alarms == sorted((f"p{package}", *alarm) for package in range(20) for alarm in of_each)
 
 
 def test_edit_totals_keep_zero_negative_and_wide_sums(spark):
