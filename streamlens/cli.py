@@ -34,7 +34,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace, options: dict
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> None:
     source = arguments.source
     if getattr(arguments, "topic", None):
-        source = Topic(source, arguments.topic, arguments.group, arguments.start)
+        source = Topic(source, arguments.topic, arguments.group, arguments.start, dict(arguments.option))
     job = arguments.function(spark, source, arguments.output, arguments.checkpoint, **options)
     if arguments.finish:
         job.end_input()
@@ -87,6 +87,9 @@ def _add_stream_arguments(command: argparse.ArgumentParser, source_types: tuple[
         command.add_argument(
             "--start", type=_start, default="latest", help='latest (default), earliest, or offsets such as {"0": 17}'
         )
+        command.add_argument(
+            "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="Kafka source option"
+        )
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--interval-ms", type=int, default=TRIGGER_INTERVAL_MS, help="pause between micro-batches")
     mode.add_argument("--once", action="store_true", help="process what has arrived, then stop")

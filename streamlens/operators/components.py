@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.joins import look_up
 from streamlens.sources.sinks import write_table
 from streamlens.storage import materialize, scratch_folder
 
@@ -69,13 +70,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
     hops = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(hops, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return look_up(edges, hops, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    with_least = edges.join(_least_neighbours(edges), "high")
+    with_least = look_up(edges, _least_neighbours(edges), ["high"])
     return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.times import whole_division
+from streamlens.operators.joins import look_up, with_group_totals
 from streamlens.storage import materialize
 
 MIN_SHARED = 2
@@ -43,9 +44,9 @@ def overlapping_sets(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select("name", F.explode("elements").alias("element"))
-    holders = members.groupBy("element").agg(F.count("*").alias("holders"))
+    counted = with_group_totals(members, ["element"], F.count("*").alias("holders"))
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element")))
-    return members.join(holders, "element").groupBy("name").agg(by_rarity["element"].alias("elements"))
+    return counted.groupBy("name").agg(by_rarity["element"].alias("elements"))
 
 
 def _overlap_needed(size: Column, share: Fraction) -> Column:
@@ -91,7 +92,7 @@ def _candidates(ordered: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .where((F.col("holders") > 1) & F.col("is_sought"))
         .select(*signature, F.ceil(F.col("holders") / SETS_PER_BLOCK).alias("blocks"))
     )
-    held = signatures.join(blocks, signature).withColumn("set", F.struct("size", "name", "room"))
+    held = look_up(signatures, blocks, signature).withColumn("set", F.struct("size", "name", "room"))
     own_block = F.pmod(F.xxhash64("name"), F.col("blocks")).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     seekers = held.where("seeks").select(*signature, own_block, F.col("set").alias("larger"))

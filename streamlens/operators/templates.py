@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.joins import look_up
 from streamlens.storage import materialize
 
 WILDCARD = "<*>"
@@ -43,16 +44,14 @@ def learn_templates(lines: DataFrame, by: str, min_lines: int = 3, min_share: fl
     place = [by, "length", "position", "word"]
     peers = shapes.groupBy(by, "length").agg(F.sum("lines").alias("peers"))
     constants = (
-        words.groupBy(*place)
-        .agg(F.sum("lines").alias("support"))
-        .join(peers, [by, "length"])
+        look_up(words.groupBy(*place).agg(F.sum("lines").alias("support")), peers, [by, "length"])
         .where(F.col("support") >= F.least("peers", F.greatest(F.lit(min_lines), F.col("peers") * min_share)))
         .select(*place, F.col("word").alias("constant"))
     )
     placed_word = F.struct("position", F.coalesce("constant", F.lit(WILDCARD)).alias("word"))
     template = F.array_join(F.sort_array(F.collect_list(placed_word))["word"], " ")
     templates = (
-        words.join(constants, place, "left")
+        look_up(words, constants, place, "left")
         .groupBy("shape_id")
         .agg(F.regexp_replace(template, r"<\*> (?=<\*>)", "").alias("template"))
     )
@@ -68,4 +67,4 @@ def _masked(line: Column) -> Column:
     line = F.regexp_replace(line, r'"[^" ]*" "[^"]*', '"<referrer>" "<agent>')
     for mask, pattern in MASKS.items():
         line = F.regexp_replace(line, pattern, mask)
-    return F.coalesce(line, F.lit("<null>"))
+    return F.coalesce(F.regexp_replace(line, r"\A *\z", "<blank>"), F.lit("<null>"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.measures import is_failing, or_zero, sums
 from streamlens.operators.access_log import readable_requests
 from streamlens.operators.components import connected_components
+from streamlens.operators.joins import with_group_totals
 from streamlens.operators.overlap import MIN_SHARED, overlapping_sets
 from streamlens.operators.windows import download_sums
 from streamlens.sources.tables import ACCESS_LINES
@@ -49,7 +50,7 @@ def co_failing_package_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("link_count") > 0)
     )
     return (
-        linked.join(linked.groupBy("group_key").agg(F.sum("copies").alias("group_size")), "group_key")
+        with_group_totals(linked, ["group_key"], F.sum("copies").alias("group_size"))
         .join(packages, "elements")
         .withColumn("severe_windows", F.size("elements").cast("long"))
         .select("package", "group_key", "group_size", "link_count", "severe_windows")

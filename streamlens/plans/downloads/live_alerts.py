@@ -20,6 +20,7 @@ from streamlens.streaming.ordered import write_answered_within
 from streamlens.streaming.replay import History, replay
 from streamlens.streaming.silence import signs_of_life, silence_alerts
 
+ALARM_COLUMNS = ["package", "first_start", "second_start", "failure_rate"]
 RECOVERY_SCHEMA = "seq bigint, client string, package string, status_code int, recovery_seq bigint, wait_ms bigint"
 
 
@@ -34,7 +35,7 @@ def expiring_alarms_job(
     windows = download_sums(download_stream(job, source), "row_time")
     failing = job.through_table("failing_windows", windows.where(is_failing()))
     alarms = failure_alarms(failing, within_ms=within_ms, shards=job.shards())
-    job.write_table("alarms", alarms.select("package", "first_start", "second_start", "failure_rate"))
+    job.write_table("alarms", alarms.select(*ALARM_COLUMNS))
     return job
 
 
@@ -43,6 +44,22 @@ def stream_alarms_with_expiry(spark: SparkSession, data_dir: str, output: str |
     return replay(spark, expiring_alarms_job, History(ACCESS_LINES, data_dir), output).read("alarms")
 
 
+def strict_alarms_job(spark: SparkSession, source: str | Topic, output: str, checkpoint: str) -> StreamJob:
+    """Append to ``alarms`` when a package fails in two consecutive windows of its own.
+
+    A healthy window clears the waiting one, so only packages that are failing now take up state.
+    """
+    job = StreamJob(spark, output, checkpoint)
+    windows = job.through_table("windows", download_sums(download_stream(job, source), "row_time"))
+    job.write_table("alarms", failure_alarms(windows, strict=True, shards=job.shards()).select(*ALARM_COLUMNS))
+    return job
+
+
+def stream_strict_alarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raise on the stored logs, as a stream, only the alarms with no healthy window between their two."""
+    return replay(spark, strict_alarms_job, History(ACCESS_LINES, data_dir), output).read("alarms")
+
+
 def sliding_failure_job(
     spark: SparkSession, source: str | Topic, output: str, checkpoint: str, *, steps: int = 6, min_downloads: int = 5
 ) -> StreamJob:

@@ -95,9 +95,10 @@ def totals_upsert_job(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def stream_totals_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the stored logs, as they were received, into a table of totals per minute, and return that table."""
+    """Merge the stored logs into a table of totals per minute, one run per delivery, and return that table."""
     history = History(ACCESS_LINES, data_dir, order="seq", deliveries=4)
-    return replay(spark, totals_upsert_job, history, output, end_input=False).read("totals").drop("log_date")
+    job = replay(spark, totals_upsert_job, history, output, end_input=False, restart=True)
+    return job.read("totals").drop("log_date")
 
 
 def _on_log_time(job: StreamJob, source: str, delay_ms: int, *columns: Column) -> DataFrame:

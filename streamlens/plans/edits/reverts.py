@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.times import ms_between
 from streamlens.operators.components import connected_components
+from streamlens.operators.joins import look_up
 from streamlens.operators.patterns import neighbours
 from streamlens.sources.tables import EDIT_EVENTS
 from streamlens.storage import materialize
@@ -60,8 +61,5 @@ def edit_war_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("group_key")
         .agg(F.sum("reverts").alias("group_reverts"))
     )
-    return (
-        members.join(opponents, "user_name")
-        .join(sizes.join(reverts, "group_key"), "group_key")
-        .select("user_name", "group_key", "group_size", "opponents", "group_reverts")
-    )
+    users = look_up(members.join(opponents, "user_name"), sizes.join(reverts, "group_key"), ["group_key"])
+    return users.select("user_name", "group_key", "group_size", "opponents", "group_reverts")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from streamlens.functions.measures import byte_change, edit_count, net_bytes
 from streamlens.functions.sketches import distinct_in_sketches, distinct_sketch, quantiles
 from streamlens.functions.times import HOUR_MS, period_start, plus_ms, utc_date
+from streamlens.operators.edit_feed import parse_edit_feed
 from streamlens.operators.ranking import top_places
 from streamlens.operators.windows import EDIT_WINDOW_MS, edit_totals, tumbling
 from streamlens.session import side_by_side
 from streamlens.sources.sinks import replace_partitions, write_table
-from streamlens.sources.tables import EDIT_EVENTS
+from streamlens.sources.tables import EDIT_EVENTS, TOPIC_RECORDS
+from streamlens.sources.topics import record_lines
 from streamlens.storage import new_folder
 
 TOP_EDITORS = 5
@@ -47,6 +49,19 @@ def edit_volume_backfill(spark: SparkSession, data_dir: str, output: str | None
     return table.drop("edit_date")
 
 
+def edit_net_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute in one batch the totals that the edit monitor reports: on arrival time, with repeats counted."""
+    return edit_totals(EDIT_EVENTS.read(spark, data_dir))
+
+
+def edit_topic_totals(spark: SparkSession, data_dir: str, *, topic: str = "edits") -> DataFrame:
+    """Total the JSON edits stored from a topic per user and three seconds of the records' time, each record once."""
+    records = TOPIC_RECORDS.read(spark, data_dir).where(F.col("topic") == topic)
+    edits = parse_edit_feed(record_lines(records)).where(F.col("parse_status") == "ok")
+    columns = ["partition_id", "record_offset", "record_ts", "user_name", "byte_diff"]
+    return edit_totals(edits.select(*columns).distinct(), "record_ts")
+
+
 def top_editors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank per channel and hour the five users who added, and the five who removed, the most bytes on balance."""
     balances = (
@@ -95,7 +110,7 @@ def active_editors(sketches: DataFrame) -> DataFrame:
 def approx_edit_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's spread of the monitor's three-second totals, to set thresholds for alarms."""
     return (
-        edit_totals(EDIT_EVENTS.read(spark, data_dir))
+        edit_net_bytes(spark, data_dir)
         .groupBy(utc_date("window_start").alias("report_date"))
         .agg(
             F.count("*").alias("window_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.measures import sums
 from streamlens.functions.times import ms_between
+from streamlens.operators.joins import with_group_totals
 from streamlens.operators.ordering import with_next
 from streamlens.operators.patterns import neighbours
 from streamlens.plans.ingest.events import token_event_table
@@ -63,4 +64,4 @@ def producer_sequence_surprise(spark: SparkSession, data_dir: str, output: str |
 
 def _with_departures(counts: DataFrame) -> DataFrame:
     """Add ``departures``: all pairs with the same first type."""
-    return counts.join(counts.groupBy("first_type").agg(F.sum("pairs").alias("departures")), "first_type")
+    return with_group_totals(counts, ["first_type"], F.sum("pairs").alias("departures"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,15 @@ class Topic:
 
     ``start`` is 'earliest', 'latest', or the first offset to read in each partition. It counts only
     the first time; a restarted job goes on from its checkpoint. ``group`` is the name under which
-    the job shows at the brokers. Kafka needs the ``spark-sql-kafka-0-10`` package.
+    the job shows at the brokers. Kafka needs the ``spark-sql-kafka-0-10`` package, which gets any
+    further ``options``, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
     location: str
     name: str
     group: str | None = None
     start: str | Mapping[int, int] = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if isinstance(self.start, str) and self.start not in ("earliest", "latest"):
@@ -46,10 +48,10 @@ class Topic:
     def kafka_source_options(self) -> dict[str, str]:
         start = self.start if isinstance(self.start, str) else json.dumps({self.name: dict(self.start)})
         group = {"groupIdPrefix": self.group} if self.group else {}
-        return {**self._brokers(), "subscribe": self.name, "startingOffsets": start, **group}
+        return {**self._connection(), "subscribe": self.name, "startingOffsets": start, **group}
 
     def kafka_sink_options(self) -> dict[str, str]:
-        return {**self._brokers(), "topic": self.name}
+        return {**self._connection(), "topic": self.name}
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The topic's records, with the columns of ``TOPIC_RECORDS``."""
@@ -85,8 +87,8 @@ class Topic:
         schema = ", ".join(["topic string", "record_key binary", "payload binary", *headers])
         return read_table(spark, self._folder(), StructType.fromDDL(schema))
 
-    def _brokers(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME)}
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME), **self.options}
 
     def _folder(self) -> str:
         return f"{self.location}/{self.name}"

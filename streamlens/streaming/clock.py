@@ -86,7 +86,7 @@ def await_idle(query: StreamingQuery) -> None:
     asked = datetime.now().astimezone()
     while not query.awaitTermination(0.05):
         progress = query.lastProgress
-        if progress and progress.stateOperators and datetime.fromisoformat(progress.timestamp) > asked:
+        if progress and datetime.fromisoformat(progress.timestamp) > asked:
             if not any(operator.numRowsTotal for operator in progress.stateOperators):
                 return
     raise RuntimeError("the query was stopped with windows still open")

@@ -179,6 +179,7 @@ class StreamJob:
         defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
         settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
         if self._has_timers:
             settings[COUNT_STATE_ROWS] = "true"
         queries = []

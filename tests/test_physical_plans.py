@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens import catalog
+from streamlens.operators.joins import with_group_totals
+from streamlens.session import scoped_settings
 
 QUERIES = catalog.queries()
 
@@ -55,3 +58,17 @@ def test_scans_read_only_what_is_needed(plan_of):
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     for name in ("top_editors_hourly", "top_failing_packages_hourly"):
         assert re.search("WindowGroupLimit .* Partial", plan_of(name))
+
+
+def test_a_busy_group_is_split_when_it_gets_its_totals(spark, capsys):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id < 90000, 0, id) AS group")
+    with scoped_settings(spark, scaled_down):
+        sized = with_group_totals(rows, ["group"], F.count("*").alias("size"))
+        assert {row.size for row in sized.collect()} == {1, 90_000}
+        sized.explain()
+    assert "skew=true" in capsys.readouterr().out

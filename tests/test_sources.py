@@ -30,7 +30,8 @@ def test_kafka_options():
     brokers = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"}
     assert options == {**brokers, "subscribe": "access", "groupIdPrefix": "monitor"}
     assert topic.kafka_sink_options() == {**brokers, "topic": "access"}
-    assert Topic("kafka://one.example:9092", "t", start="latest").kafka_source_options()["startingOffsets"] == "latest"
+    limited = Topic("kafka://one.example:9092", "t", start="latest", options={"maxOffsetsPerTrigger": "9"})
+    assert limited.kafka_source_options().items() >= {("startingOffsets", "latest"), ("maxOffsetsPerTrigger", "9")}
     with pytest.raises(ValueError):
         Topic("folder", "t", start="newest")
 
