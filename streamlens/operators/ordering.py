@@ -5,8 +5,8 @@ operators instead cut the rows, ordered by keys and then by ``order``, into slic
 size. A busy key or a burst of equal times simply spans many slices. The cuts come from a small
 sample; they decide only how the work is shared out, never the result.
 
-``keys`` and ``order`` together must identify a row, and the rows must be the same each time they
-are computed. They may be integers, times, text or bytes. Null is a value like any other and sorts first.
+``keys`` and ``order`` may be integers, times, text or bytes, and null is a value that sorts first.
+Together they must identify a row, and the rows must be the same each time they are computed.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from pyspark.sql.types import ArrayType
 from streamlens.session import shuffle_partitions
 
 SLICE = "_slice"
+MIN_ROWS_PER_PARTITION = 10_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
+# The cuts travel with every task, so on a very large cluster each partition gets fewer slices.
+MANY_SLICES = 32_768
 
 _IS_CUT = "_is_cut"
 
@@ -32,15 +35,16 @@ def with_next(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), d
     Each slice begins with its cut, which is a real row. Sending that one row to the slice before as
     well gives every row its neighbour in a single shuffle. ``distinct`` first removes exact copies.
     """
-    sliced = _with_slices(rows, [*keys, *order], distinct)
-    home = F.col(SLICE)
+    home = F.col("_home")
     visited = F.when(F.col(_IS_CUT), F.array(home, home - 1)).otherwise(F.array(home))
-    along = Window.partitionBy("_visited", *keys).orderBy(*order)
+    sliced, partitions = _with_slices(rows, [*keys, *order], distinct)
     values = F.struct(*(name for name in rows.columns if name not in keys))
     return (
-        sliced.withColumn("_visited", F.explode(visited))
-        .withColumn("next", F.lead(values).over(along))
-        .where(F.col("_visited") == home)
+        sliced.withColumnRenamed(SLICE, "_home")
+        .withColumn(SLICE, F.explode(visited))
+        .repartitionById(partitions, F.col(SLICE))
+        .withColumn("next", F.lead(values).over(Window.partitionBy(SLICE, *keys).orderBy(*order)))
+        .where(F.col(SLICE) == home)
         .select(*rows.columns, "next")
     )
 
@@ -55,11 +59,10 @@ def with_greatest_before(
 ) -> DataFrame:
     """Add ``name``, the greatest non-null ``value`` among the key's earlier rows, and ``SLICE``.
 
-    ``slices`` replaces the sampled cuts by a number that never falls along the order, for rows that
-    are known to be evenly spread.
+    For rows that are known to be evenly spread, ``slices`` can replace the sampled cuts: an integer
+    with few values, such as the day's number, that never falls along the order.
     """
-    sliced = _with_slices(rows, [*keys, *order]).drop(_IS_CUT) if slices is None else rows.withColumn(SLICE, slices)
-    return _scan(sliced, name, value, order, keys, forwards=True)
+    return _scan(rows, name, value, order, keys, forwards=True, slices=slices)
 
 
 def with_least_after(
@@ -69,16 +72,26 @@ def with_least_after(
 
     With ``when(condition, struct(*order, ...))`` as the value, that is the next row that meets the condition.
     """
-    return _scan(_with_slices(rows, [*keys, *order]).drop(_IS_CUT), name, value, order, keys, forwards=False)
+    return _scan(rows, name, value, order, keys, forwards=False)
 
 
 def _scan(
-    sliced: DataFrame, name: str, value: Column, order: Sequence[str], keys: Sequence[str], forwards: bool
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Sequence[str],
+    keys: Sequence[str],
+    forwards: bool,
+    slices: Column | None = None,
 ) -> DataFrame:
     """A running extreme inside each slice, joined with what the slices already passed carry into it.
 
-    Only one key can cross a cut, so each slice hands on a single value.
+    Only one key can cross a cut, so the carries are one row per slice, however large the data is.
     """
+    if slices is None:
+        sliced, partitions = _with_slices(rows, [*keys, *order])
+    else:
+        sliced, partitions = rows.withColumn(SLICE, slices), shuffle_partitions(rows.sparkSession)
     extreme, better, direction = (F.max, F.greatest, F.asc) if forwards else (F.min, F.least, F.desc)
     passed = (Window.unboundedPreceding, -1)
     valued = sliced.withColumn("_value", value)
@@ -93,22 +106,33 @@ def _scan(
         same_key &= F.col("_carry")[key].eqNullSafe(F.col(key))
     inside_slice = Window.partitionBy(SLICE, *keys).orderBy(*map(direction, order)).rowsBetween(*passed)
     return (
-        valued.repartition(SLICE)
+        valued.repartitionById(partitions, F.col(SLICE))
         .withColumn("_inside", extreme("_value").over(inside_slice))
-        .join(carries, SLICE, "left")
-        .select(*sliced.columns, better("_inside", F.when(same_key, F.col("_carry._value"))).alias(name))
+        .join(F.broadcast(carries), SLICE, "left")
+        .select(*rows.columns, SLICE, better("_inside", F.when(same_key, F.col("_carry._value"))).alias(name))
     )
 
 
-def _with_slices(rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> DataFrame:
-    """Add each row's slice, which is the number of cuts at or before it, by binary search."""
-    position = _position(rows, columns)
-    cuts, count = _sample_cuts(rows.select(position.alias("position")))
-    sliced = (rows.distinct() if distinct else rows).withColumns({"_cuts": cuts, "_at": position, SLICE: F.lit(0)})
-    for bit in reversed(range(count.bit_length())):
-        further = f"{SLICE} + {2**bit}"
-        sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _at, {further}, {SLICE})"))
-    return sliced.select(*rows.columns, SLICE, F.expr(f"get(_cuts, {SLICE} - 1) <=> _at").alias(_IS_CUT))
+def _with_slices(rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> tuple[DataFrame, int]:
+    """The rows with their slices, and the number of partitions to which those are dealt out in turn.
+
+    A row's slice is the number of cuts at or before it. Each step of a binary search finds one more
+    bit of that number, and is given only the cuts that it could probe, so the plan holds every cut once.
+    """
+    count = rows.count()
+    partitions = min(shuffle_partitions(rows.sparkSession), 2 + count // MIN_ROWS_PER_PARTITION)
+    slices = max(partitions, min(partitions * SLICES_PER_PARTITION, MANY_SLICES))
+    position = _position(rows, columns).alias("_at")
+    sample = rows.select(position).sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
+    cuts, cuts_type = _ascending_json(sample)[::SAMPLES_PER_SLICE], ArrayType(sample.schema[0].dataType)
+
+    start = F.lit(0).alias(SLICE), F.lit(False).alias(_IS_CUT)
+    step = {SLICE: F.expr(f"2 * {SLICE} + if(_probe <= _at, 1, 0)"), _IS_CUT: F.expr(f"{_IS_CUT} OR _probe <=> _at")}
+    sliced = (rows.distinct() if distinct else rows).select("*", position, *start)
+    for bit in reversed(range(len(cuts).bit_length())):
+        probes = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
+        sliced = sliced.withColumn("_probe", F.get(probes, SLICE)).withColumns(step)
+    return sliced.select(*rows.columns, SLICE, _IS_CUT), partitions
 
 
 def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -118,11 +142,7 @@ def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(*(lossless.get(types[name], F.col)(name).alias(name) for name in columns))
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """Distinct, ascending positions as an array literal. Its length follows the cluster's size, not the data's."""
-    wanted = shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
-    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    by_json = dict(sample.select(F.to_json("position"), "position").collect())
-    ascending = sorted(by_json, key=lambda text: [(value is not None, value) for value in by_json[text]])
-    cuts = ascending[::SAMPLES_PER_SLICE]
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType)), len(cuts)
+def _ascending_json(sample: DataFrame) -> list[str]:
+    """The sample's distinct positions in order. Its size follows the cluster's, not the data's."""
+    by_json = dict(sample.select(F.to_json("_at"), "_at").collect())
+    return sorted(by_json, key=lambda text: [(value is not None, value) for value in by_json[text]])

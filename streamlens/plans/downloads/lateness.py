@@ -111,7 +111,8 @@ def _ticked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest_before_each_tick(lines: DataFrame) -> DataFrame:
     ticks = lines.groupBy("tick").agg(F.max("log_ts").alias("newest"))
-    marks = with_greatest_before(ticks, "newest_before", F.col("newest"), ["tick"], slices=utc_date("tick"))
+    day_number = F.unix_date(utc_date("tick"))
+    marks = with_greatest_before(ticks, "newest_before", F.col("newest"), ["tick"], slices=day_number)
     return broadcast_if_few(marks.select("tick", "newest_before"))
 
 

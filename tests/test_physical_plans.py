@@ -40,7 +40,8 @@ def plan_of(spark, data_root, capsys):
 def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == shuffles
+    spreading = re.findall("Exchange (?:hashpartitioning|shufflepartitionidpassthrough)", plan)
+    assert plan.count("Exchange") == len(spreading) == shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
