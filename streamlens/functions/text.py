@@ -33,12 +33,6 @@ def second_piece(text: Column, separator: str) -> Column:
     return F.when(text.contains(separator), piece)
 
 
-def after_pieces(text: Column, separator: str, count: int) -> Column:
-    """What follows the first ``count`` pieces; empty if there are no more. Works on bytes, for speed."""
-    start = F.octet_length(F.substring_index(text, separator, count)) + len(separator.encode()) + 1
-    return F.substr(text.cast("binary"), start).cast("string")
-
-
 def strict_int(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits, with nothing around it."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -51,12 +51,16 @@ def parse_log_time(text: Column) -> Column:
     The form has a fixed width, so fields are cut out by position. That is stricter than a date
     pattern, and it costs no exception on each bad value.
     """
+    ascii_bytes = text.cast("binary")
+
+    def field(position: int, length: int = 2) -> Column:
+        return F.substring(ascii_bytes, position, length).cast("string")
 
     def number(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("int")
+        return field(position).try_cast("int")
 
-    month = F.find_in_set(F.lower(F.substring(text, 4, 3)), F.lit(MONTHS))
-    date = F.concat_ws("-", F.substring(text, 8, 4), month.cast("string"), F.substring(text, 1, 2)).try_cast("date")
+    month = F.find_in_set(F.lower(field(4, 3)), F.lit(MONTHS))
+    date = F.concat_ws("-", field(8, 4), month.cast("string"), field(1)).try_cast("date")
     local_seconds = F.unix_date(date).cast("long") * 86_400 + number(13) * 3_600 + number(16) * 60 + number(19)
     offset = number(23) * 3_600 + number(25) * 60
     offset_seconds = F.when(text.contains("+"), offset).when(text.contains("-"), -offset).otherwise(0)

@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import after_pieces, drop_trailing, first_piece, second_piece, strict_int, trim_blanks
+from streamlens.functions.text import drop_trailing, first_piece, second_piece, strict_int, trim_blanks
 from streamlens.functions.times import parse_log_time
 from streamlens.operators.columns import with_computed_once
 
@@ -22,8 +22,6 @@ from streamlens.operators.columns import with_computed_once
 BAD_LINE_PACKAGE = "Illegal_MSG"
 SUCCESS_STATUS = 200
 
-_LEADING_SEGMENTS = ["_origin", "_request", "_response"]
-
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Add to each row what its ``raw_line`` says. Bad lines are tagged, never dropped.
@@ -35,8 +33,8 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     ``referrer`` and ``agent``.
     """
     return (
-        lines.withColumns(_segments())
-        .withColumns(_trimmed_segments())
+        lines.withColumn("_segments", F.split("raw_line", '"', 4))
+        .withColumns(_segments())
         .transform(with_computed_once, **_checked_fields())
         .transform(with_computed_once, reason=_first_fault())
         .select(*lines.columns, *_results())
@@ -64,17 +62,13 @@ def timed_requests(lines: DataFrame) -> DataFrame:
 # The expressions are built once, since that takes many calls into the JVM.
 @cache
 def _segments() -> dict[str, Column]:
-    line = F.col("raw_line")
-    leading = {
-        name: F.substring_index(F.substring_index(line, '"', number), '"', -1)
-        for number, name in enumerate(_LEADING_SEGMENTS, start=1)
+    origin, request, response, trailer = (F.get("_segments", number) for number in range(4))
+    return {
+        "_origin": trim_blanks(origin),
+        "_request": trim_blanks(request),
+        "_response": trim_blanks(response),
+        "_trailer": F.coalesce(trailer, F.lit("")),
     }
-    return {**leading, "_trailer": after_pieces(line, '"', len(leading))}
-
-
-@cache
-def _trimmed_segments() -> dict[str, Column]:
-    return {name: trim_blanks(F.col(name)) for name in _LEADING_SEGMENTS}
 
 
 @cache
@@ -91,7 +85,7 @@ def _first_fault() -> Column:
     path = F.col("request_path")
     return (
         F.when(F.col("raw_line").isNull(), "null_line")
-        .when(F.ltrim("_trailer", F.lit('"')) == "", "few_segments")
+        .when(~F.col("_trailer").rlike('[^"]'), "few_segments")
         .when(F.coalesce("_bracketed", F.lit("")) == "", "no_time")
         .when(path.isNull(), "no_path")
         .when((path != "") & (drop_trailing(path, "/") == ""), "no_package")

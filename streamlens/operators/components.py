@@ -13,7 +13,7 @@ from streamlens.operators.joins import look_up
 from streamlens.sources.sinks import write_table
 from streamlens.storage import materialize, scratch_folder
 
-# How many Arrow batches, of 10,000 links by default, a task contracts together.
+# How many Arrow batches, of 10,000 links by default, a task merges at once.
 BATCHES_AT_ONCE = 50
 
 
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     with scratch_folder(links.sparkSession) as scratch:
         # Tables rather than checkpoints, which would pass ever larger size estimates from join to join.
         for step in count():
-            edges = write_table(_contract_locally(edges), f"{scratch}/{step}")
+            edges = write_table(_merge_locally(edges), f"{scratch}/{step}")
             if _are_stars(edges):
                 break
             edges = _small_star(_large_star(edges))
@@ -38,10 +38,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         return materialize(members.distinct())
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     """Turn the links that lie together in a partition into stars, which saves most passes and needs no shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
         def root(node):
@@ -60,7 +60,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             yield pa.record_batch([nodes, list(map(root, nodes))], schema=held[0].schema)
             parents.clear()
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

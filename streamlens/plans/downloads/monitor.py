@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.formats import ALARM_JSON_SCHEMA, TOTALS_JSON_SCHEMA, alarm_json, totals_json
 from streamlens.functions.measures import truncated_rate
+from streamlens.functions.times import ms_between
 from streamlens.operators.access_log import parse_access_lines, with_log_time
 from streamlens.operators.alarms import failure_alarms
 from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, distinct_in_windows, download_totals
@@ -38,6 +39,7 @@ def download_monitor_job(
     target: Topic | None = None,
     alarm_target: Topic | None = None,
     timed_by: str = "arrival",
+    max_ahead_ms: int | None = None,
     window_ms: int = DOWNLOAD_WINDOW_MS,
     delay_ms: int = DOWNLOAD_DELAY_MS,
     strict: bool = False,
@@ -53,7 +55,9 @@ def download_monitor_job(
     given, the topic ``alarm_target``.
 
     ``timed_by`` is 'arrival' (the time that comes with the line), 'clock' (the time at which it is
-    read) or 'log' (the time written in it; lines without one go to ``quarantine``).
+    read) or 'log' (the time written in it; lines without one go to ``quarantine``). One log time far in
+    the future would make all later lines late, so ``max_ahead_ms`` also quarantines the lines whose
+    time is further than that ahead of their arrival.
     """
     if timed_by not in TIME_COLUMNS:
         raise ValueError(f"timed_by must be one of {sorted(TIME_COLUMNS)}, not {timed_by!r}")
@@ -62,6 +66,9 @@ def download_monitor_job(
     parsed = parse_access_lines(stamp_with_clock(lines) if timed_by == "clock" else lines)
     if timed_by == "log":
         parsed = with_log_time(parsed)
+        if max_ahead_ms is not None:
+            is_plausible = ms_between("arrival_ts", "log_ts") <= max_ahead_ms
+            parsed = parsed.withColumn("log_ts", F.when(is_plausible, F.col("log_ts")))
         job.write_table("quarantine", _untimed_lines(parsed))
 
     time_col = TIME_COLUMNS[timed_by]

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.times import ms_between, utc_date
 from streamlens.operators.access_log import parse_access_lines, with_log_time
-from streamlens.session import side_by_side
 from streamlens.sources.sinks import append_new_rows, read_table
 from streamlens.sources.tables import ACCESS_LINES
 from streamlens.storage import new_folder
@@ -34,8 +33,9 @@ def log_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_increment(lines: DataFrame, output: str) -> None:
-    """Add access-log lines to ``<output>/requests``, divided by date, or to ``<output>/quarantine``.
+    """Add access-log lines to the table ``<output>/kind=requests`` or, if bad, to ``<output>/kind=quarantine``.
 
+    Both are divided by date and written in one pass. Only bad lines keep their ``raw_line``.
     A line whose ``seq`` is already there is skipped, so increments may overlap or be loaded again.
     """
     dated = lines.withColumn("arrival_date", utc_date("arrival_ts"))
@@ -46,15 +46,15 @@ def archive_increment(lines: DataFrame, output: str) -> None:
         return
     may_repeat = F.col("seq").between(first_seq, last_seq) & F.col("arrival_date").between(first_date, last_date)
 
-    parsed = parse_access_lines(dated)
-    is_ok = F.col("parse_status") == "ok"
-    requests = parsed.where(is_ok).select(*StructType.fromDDL(REQUEST_SCHEMA).names)
-    bad_lines = parsed.where(~is_ok).select(*dated.columns, "parse_status", "reason")
-    side_by_side(
-        lines.sparkSession,
-        lambda: append_new_rows(requests, f"{output}/requests", ["seq"], may_repeat, ["arrival_date"]),
-        lambda: append_new_rows(bad_lines, f"{output}/quarantine", ["seq"], may_repeat, ["arrival_date"]),
+    is_ok = F.col("reason").isNull()
+    rows = parse_access_lines(dated).select(
+        F.when(is_ok, "requests").otherwise("quarantine").alias("kind"),
+        *StructType.fromDDL(REQUEST_SCHEMA).names,
+        "parse_status",
+        "reason",
+        F.when(~is_ok, F.col("raw_line")).alias("raw_line"),
     )
+    append_new_rows(rows, output, ["seq"], may_repeat, ["kind", "arrival_date"])
 
 
 def access_request_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,4 +70,4 @@ def access_request_archive(spark: SparkSession, data_dir: str, output: str | Non
         is_earlier = F.col("seq") <= (first_seq + last_seq) // 2
         for increment in (is_earlier, ~is_earlier, ~is_earlier):
             archive_increment(lines.where(increment), output)
-    return read_table(spark, f"{output}/requests", StructType.fromDDL(REQUEST_SCHEMA))
+    return read_table(spark, f"{output}/kind=requests", StructType.fromDDL(REQUEST_SCHEMA))

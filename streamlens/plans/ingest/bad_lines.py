@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from streamlens.operators.access_log import parse_access_lines
 from streamlens.operators.templates import learn_templates
 from streamlens.operators.tokens import parse_token_lines
-from streamlens.session import side_by_side
 from streamlens.sources.sinks import write_table
 from streamlens.sources.tables import ACCESS_LINES, TOKEN_LINES
 from streamlens.storage import materialize, new_folder
@@ -20,16 +19,22 @@ def bad_line_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     Writes ``quarantine``, divided by feed and reason, and ``line_counts`` per feed and parse status.
     """
     output = output or new_folder(spark, "bad-lines")
-    columns = ["seq", "arrival_ts", "parse_status", "reason", "raw_line"]
-    access = parse_access_lines(ACCESS_LINES.read(spark, data_dir)).select(F.lit("access").alias("feed"), *columns)
-    tokens = parse_token_lines(TOKEN_LINES.read(spark, data_dir)).select(F.lit("tokens").alias("feed"), *columns)
-    lines = access.unionByName(tokens)
-    counts = lines.groupBy("feed", "parse_status").agg(F.count("*").alias("lines"))
-    quarantine, _ = side_by_side(
-        spark,
-        lambda: write_table(lines.where(F.col("reason").isNotNull()), f"{output}/quarantine", ["feed", "reason"]),
-        lambda: write_table(counts, f"{output}/line_counts"),
+    access = ACCESS_LINES.read(spark, data_dir).withColumn("feed", F.lit("access"))
+    tokens = TOKEN_LINES.read(spark, data_dir).withColumn("feed", F.lit("tokens"))
+    columns = ["feed", "seq", "arrival_ts", "parse_status", "reason", "raw_line"]
+    lines = parse_access_lines(access).select(*columns).unionByName(parse_token_lines(tokens).select(*columns))
+    quarantine = write_table(lines.where(F.col("reason").isNotNull()), f"{output}/quarantine", ["feed", "reason"])
+
+    # The good lines are all lines less the bad ones, which spares reading the text a second time.
+    ok = F.lit("ok").alias("parse_status")
+    tally = (
+        access.select("feed")
+        .union(tokens.select("feed"))
+        .select("feed", ok, F.lit(1).alias("lines"))
+        .union(quarantine.select("feed", ok, F.lit(-1)))
+        .union(quarantine.select("feed", "parse_status", F.lit(1)))
     )
+    write_table(tally.groupBy("feed", "parse_status").agg(F.sum("lines").alias("lines")), f"{output}/line_counts")
     return quarantine
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from streamlens.functions.measures import or_zero
 from streamlens.operators.ordering import with_next
 from streamlens.sources.sinks import write_table
 from streamlens.sources.tables import GROUP_COMMITS, TOPIC_RECORDS
-from streamlens.sources.topics import record_lines
+from streamlens.sources.topics import Topic, record_lines
 from streamlens.storage import broadcast_if_few, new_folder
 
 PARTITION = ["topic", "partition_id"]
@@ -24,8 +26,7 @@ def last_commits(commits: DataFrame) -> DataFrame:
 def start_positions(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
     """Where a reader that takes over from ``group`` begins in each partition: ``start_offset``, and ``start_rule``.
 
-    That is the committed offset or, if there is none or its record is no longer kept, the end of the
-    partition. The offsets can be given to a ``Topic`` as its ``start``.
+    That is the committed offset or, if there is none or its record is no longer kept, the partition's end.
     """
     is_topic = F.col("topic") == topic
     bounds = F.min("record_offset").alias("first"), F.max("record_offset").alias("last")
@@ -39,6 +40,12 @@ def start_positions(records: DataFrame, commits: DataFrame, group: str, topic: s
     )
 
 
+def taken_over(topic: Topic, records: DataFrame, commits: DataFrame) -> Topic:
+    """``topic`` as a source for a streaming job that starts where its group left off, at one offset per partition."""
+    positions = start_positions(records, commits, topic.group, topic.name)
+    return replace(topic, start=dict(positions.select("partition_id", "start_offset").collect()))
+
+
 def topic_resume_from_commits(
     spark: SparkSession, data_dir: str, output: str | None = None, *, group: str = "monitor", topic: str = "access"
 ) -> DataFrame:

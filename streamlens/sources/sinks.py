@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,11 +72,12 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
 def print_lines(rows: DataFrame, line: Column) -> None:
     """Print one line for each row, on the console of the worker that holds it."""
 
-    def show(batches):
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 # One write per line, so that the lines of different workers do not run into each other.
-                print(f"{text}\n", end="", flush=True)
+                sys.stdout.buffer.write(f"{text}\n".encode())
+                sys.stdout.buffer.flush()
         yield from ()
 
     rows.select(line).mapInArrow(show, "line string").write.format("noop").mode("append").save()

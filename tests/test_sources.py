@@ -14,8 +14,9 @@ from streamlens.plans.edits.volume import edit_volume_backfill
 from streamlens.plans.ingest.access_logs import archive_increment
 from streamlens.plans.ingest.bad_lines import bad_line_quarantine
 from streamlens.plans.topics.lines import topic_lines_job
+from streamlens.plans.topics.offsets import taken_over
 from streamlens.sources.sinks import DELIMITED, read_delimited
-from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, TOKEN_LINES, TOPIC_RECORDS
+from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, GROUP_COMMITS, TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic, from_kafka, record_lines, to_kafka
 from streamlens.storage import broadcast_if_few, shared_root
 from tests.support import frame, log_line, rows_of, store
@@ -65,6 +66,20 @@ def test_a_subscription_starts_where_asked_and_never_repeats_a_record(spark, fol
     assert lines.where(F.col("arrival_ts").isNull()).isEmpty()
 
 
+def test_a_job_takes_over_from_a_consumer_group(spark, folders):
+    records = [record(partition, offset) for partition in range(3) for offset in (5, 6)]
+    commits = [(1, 0, "monitor", "access", 0, 6), (2, 0, "monitor", "access", 1, 2), (3, 0, "other", "access", 2, 5)]
+    source = taken_over(
+        Topic(folders.source, "access", group="monitor"),
+        frame(spark, TOPIC_RECORDS.schema, records),
+        frame(spark, GROUP_COMMITS.schema, commits),
+    )
+    folders.deliver(TOPIC_RECORDS, [*records, record(2, 7)])
+    job = topic_lines_job(spark, source, folders.output, folders.checkpoint)
+    job.catch_up()
+    assert rows_of(job.read("lines"), "partition_id", "record_offset") == [(0, 6), (2, 7)]
+
+
 def test_any_text_survives_a_delimited_file(spark, tmp_path):
     pieces = ["", "a", "|", '"', "\\", " ", "\t", "\r", "\n", "\0", "#", "\\N", "雾", "\ufeff"]
     rows = list(enumerate(sorted({"".join(parts) for parts in product(pieces, repeat=3)})))
@@ -77,9 +92,10 @@ def test_overlapping_increments_are_archived_once(spark, tmp_path):
     lines = [(seq, seq * DAY_MS // 4, "host", "broken" if seq % 3 == 0 else log_line()) for seq in range(10)]
     for increment in (lines[::2], lines[:7], lines[5:], lines[5:]):
         archive_increment(frame(spark, ACCESS_LINES.schema, increment), str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/requests"), "seq") == [(1,), (2,), (4,), (5,), (7,), (8,)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "seq") == [(0,), (3,), (6,), (9,)]
-    assert (tmp_path / "requests" / "arrival_date=1970-01-02").is_dir()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kind=requests"), "seq") == [(1,), (2,), (4,), (5,), (7,), (8,)]
+    quarantine = spark.read.parquet(f"{tmp_path}/kind=quarantine")
+    assert rows_of(quarantine, "seq", "raw_line") == [(seq, "broken") for seq in (0, 3, 6, 9)]
+    assert (tmp_path / "kind=requests" / "arrival_date=1970-01-02").is_dir()
 
 
 def test_a_rerun_replaces_only_the_dates_that_it_covers(spark, tmp_path):

@@ -19,7 +19,8 @@ from streamlens.plans.sequences.monitor import sequence_monitor_job
 from streamlens.session import scoped_settings
 from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
-from streamlens.streaming import batches
+from streamlens.storage import SharedPath
+from streamlens.streaming import batches, replay
 from streamlens.streaming.clock import await_idle
 from tests.support import lines_in, log_line, rows_of, store
 
@@ -102,12 +103,12 @@ def test_the_monitor_resumes_open_windows_and_waiting_alarms(spark, stepper, fol
 
 
 def test_a_strict_monitor_on_log_time_forgets_a_failure_at_the_next_healthy_window(stepper):
-    step = stepper(download_monitor_job, ACCESS_LINES, strict=True, timed_by="log")
+    step = stepper(download_monitor_job, ACCESS_LINES, strict=True, timed_by="log", max_ahead_ms=60_000)
     step(download(1_000), download(15_000, 200), (0, 0, None, log_line(time="never")))
-    step(download(30_000))
+    step(download(30_000), (1, 30_000, None, log_line(time="01/Jan/2999:00:00:00 GMT")))
     job = step(download(90_000), end=True)
     assert rows_of(job.read("alarm_pairs"), "first_start", "second_start") == [(30_000, 90_000)]
-    assert rows_of(job.read("quarantine"), "reason") == [("bad_time",)]
+    assert rows_of(job.read("quarantine"), "seq", "reason") == [(0, "bad_time"), (1, "bad_time")]
 
 
 def test_a_waiting_window_lasts_exactly_until_it_expires(stepper):
@@ -232,6 +233,17 @@ def test_edit_monitor_reads_a_topic_of_json_lines(spark, folders):
     assert rows_of(job.read("quarantine"), "parse_status", "raw_line") == [("malformed", "not json")]
 
 
+def test_a_large_history_is_cut_into_deliveries_in_time_order(spark, data_root, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_BYTES_PER_PARTITION", 2_000)
+    data = str(data_root / "sf0.001")
+    times = rows_of(ACCESS_LINES.read(spark, data), "arrival_ts")
+    with replay.feed(spark, replay.History(ACCESS_LINES, data)) as fed:
+        seen = [rows_of(spark.read.parquet(f"{fed.source}/*"), "arrival_ts") for _ in fed.deliveries()]
+    assert len(seen) >= 3 and seen[-1] == times
+    assert all(so_far == times[: len(so_far)] for so_far in seen)
+    assert not SharedPath(spark, fed.source).exists()
+
+
 def test_a_replay_refuses_to_write_over_earlier_output(spark, tmp_path):
     data = store(tmp_path, ACCESS_LINES, [])
     with pytest.raises(FileExistsError):
