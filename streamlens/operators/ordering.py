@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from streamlens.session import shuffle_partitions
+from streamlens.session import partitions_for, shuffle_partitions
 
 SLICE = "_slice"
-MIN_ROWS_PER_PARTITION = 10_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
 # The cuts travel with every task, so on a very large cluster each partition gets fewer slices.
@@ -120,7 +119,7 @@ def _with_slices(rows: DataFrame, columns: Sequence[str], distinct: bool = False
     bit of that number, and is given only the cuts that it could probe, so the plan holds every cut once.
     """
     count = rows.count()
-    partitions = min(shuffle_partitions(rows.sparkSession), 2 + count // MIN_ROWS_PER_PARTITION)
+    partitions = partitions_for(rows.sparkSession, count)
     slices = max(partitions, min(partitions * SLICES_PER_PARTITION, MANY_SLICES))
     position = _position(rows, columns).alias("_at")
     sample = rows.select(position).sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)

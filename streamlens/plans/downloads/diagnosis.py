@@ -13,6 +13,7 @@ from streamlens.operators.components import connected_components
 from streamlens.operators.joins import with_group_totals
 from streamlens.operators.overlap import MIN_SHARED, overlapping_sets
 from streamlens.operators.windows import download_sums
+from streamlens.session import partitions_for
 from streamlens.sources.tables import ACCESS_LINES
 from streamlens.storage import cached, materialize
 
@@ -78,8 +79,11 @@ def attribute_faults(
     package_effect = _ratio(F.sum("failure").over(package), F.sum(exposure).over(package))
     host_effect = _ratio(F.sum("failure"), F.sum(exposure))
     totals = sums("downloads", "failure")
-    with cached(counts.repartition("package")) as cells:
-        hosts_are_few = cells.select("edge_host").distinct().count() <= max_broadcast_hosts
+
+    counts = materialize(counts)
+    cell_count, host_count = counts.agg(F.count("*"), F.count_distinct("edge_host")).first()
+    hosts_are_few = host_count <= max_broadcast_hosts
+    with cached(counts.repartition(partitions_for(spark, cell_count), "package")) as cells:
         weighed = cells.withColumn("effect", F.lit(1.0))
         for _ in range(passes):
             fitted = weighed.withColumn("effect", package_effect)

@@ -133,7 +133,7 @@ def live_clock_download_monitor(spark: SparkSession, data_dir: str, output: str
         alarms = Topic(f"{output}/topics", "download_alarms")
         job = download_monitor_job(spark, source, output, broker.checkpoint, alarm_target=alarms, timed_by="clock")
         job.partitions = broker.partitions
-        with job.running(interval_ms=100) as queries:
+        with job.running(interval_ms=250) as queries:
             for is_last in broker.deliveries():
                 next_window_s = (time.time() * 1000 // DOWNLOAD_WINDOW_MS + 1) * DOWNLOAD_WINDOW_MS / 1000
                 queries[0].processAllAvailable()

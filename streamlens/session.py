@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MIN_ROWS_PER_PARTITION = 10_000
 
 _settings_lock = threading.RLock()
 
@@ -35,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """``shuffle_partitions``, or fewer for few rows, for the shuffles that Spark cannot coalesce by itself."""
+    return min(shuffle_partitions(spark), 2 + row_count // MIN_ROWS_PER_PARTITION)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and leave the caller's session as it was."""
