@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.measures import is_failing, outcome_sums
 from streamlens.functions.times import MINUTE_MS, period_start, utc_date
 from streamlens.operators.access_log import parse_access_lines, timed_requests, with_log_time
-from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, distinct_in_windows, tumbling
+from streamlens.operators.windows import DOWNLOAD_WINDOW_MS
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
 from streamlens.sources.tables import ACCESS_LINES
 from streamlens.streaming.batches import upsert_table
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
+from streamlens.streaming.source_time import windows_on_source_time
 
 LATE_LINE_DELIVERIES = 8
+COUNTED_COLUMNS = ["package", "log_ts", "success", "failure"]
 MINUTE_TOTALS_SCHEMA = (
     "package string, window_start timestamp, success bigint, failure bigint, failing boolean, last_seq bigint,"
     " log_date date"
@@ -27,7 +29,8 @@ def late_line_drop_job(
 ) -> StreamJob:
     """Append ten-second totals to ``windows``, dropping the lines whose window has already closed."""
     job = StreamJob(spark, output, checkpoint)
-    job.write_table("windows", _closed_windows(_on_log_time(job, source, delay_ms)))
+    requests = timed_requests(ACCESS_LINES.stream(spark, source)).select(*COUNTED_COLUMNS)
+    _write_windows(job, requests, delay_ms, distinct=False)
     return job
 
 
@@ -52,8 +55,8 @@ def deduplicated_totals_job(
     """
     job = StreamJob(spark, output, checkpoint)
     digest = F.unhex(F.sha2("raw_line", 256)).alias("line_digest")
-    requests = _on_log_time(job, source, delay_ms, F.col("edge_host"), digest)
-    job.write_table("windows", _closed_windows(distinct_in_windows(requests, "stream_ts", DOWNLOAD_WINDOW_MS)))
+    requests = timed_requests(ACCESS_LINES.stream(spark, source)).select(*COUNTED_COLUMNS, "edge_host", digest)
+    _write_windows(job, requests, delay_ms, distinct=True)
     return job
 
 
@@ -101,23 +104,15 @@ def stream_totals_upsert(spark: SparkSession, data_dir: str, output: str | None
     return job.read("totals").drop("log_date")
 
 
-def _on_log_time(job: StreamJob, source: str, delay_ms: int, *columns: Column) -> DataFrame:
-    """Requests with the start of their ``log_window`` and a watermark on ``stream_ts``, which is their log time.
-
-    Spark's watermark begins at the epoch, and a reset clock east of Greenwich writes times before that.
-    Such lines keep their own ``log_window`` but close with the epoch's window, so they are not born late.
-    """
-    requests = timed_requests(ACCESS_LINES.stream(job.spark, source)).select(
-        "package",
-        period_start("log_ts", DOWNLOAD_WINDOW_MS).alias("log_window"),
-        "success",
-        "failure",
-        F.greatest("log_ts", F.timestamp_millis(F.lit(0))).alias("stream_ts"),
-        *columns,
+def _write_windows(job: StreamJob, requests: DataFrame, delay_ms: int, distinct: bool) -> None:
+    windows = windows_on_source_time(
+        job,
+        requests,
+        ["package"],
+        "log_ts",
+        outcome_sums(),
+        length_ms=DOWNLOAD_WINDOW_MS,
+        delay_ms=delay_ms,
+        distinct=distinct,
     )
-    return job.watermark(requests, "stream_ts", delay_ms)
-
-
-def _closed_windows(requests: DataFrame) -> DataFrame:
-    totals = tumbling(requests, ["package", "log_window"], "stream_ts", DOWNLOAD_WINDOW_MS, *outcome_sums())
-    return totals.select("package", F.col("log_window").alias("window_start"), "success", "failure")
+    job.write_table("windows", windows)

@@ -11,13 +11,7 @@ from streamlens.functions.formats import TOTALS_JSON_SCHEMA, totals_json
 from streamlens.functions.measures import outcome_sums
 from streamlens.functions.times import MINUTE_MS, period_start
 from streamlens.operators.access_log import parse_access_lines
-from streamlens.operators.windows import (
-    DOWNLOAD_WINDOW_MS,
-    distinct_in_windows,
-    download_sums,
-    download_totals,
-    tumbling,
-)
+from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, download_sums, download_totals
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
 from streamlens.sources.sinks import read_delimited
 from streamlens.sources.tables import ACCESS_LINES, TOPIC_RECORDS
@@ -25,6 +19,7 @@ from streamlens.sources.topics import Topic, may_repeat_records, record_lines
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.ordered import settled
 from streamlens.streaming.replay import History, replay
+from streamlens.streaming.source_time import windows_on_source_time
 
 # Offsets within the minute are summed, because a sum of epoch times overflows after a few million rows.
 MINUTE_TOTALS = """
@@ -127,12 +122,16 @@ def download_publisher_job(
     job.write_table("quarantine", records.where(F.col("record_ts").isNull()))
 
     parsed = parse_access_lines(record_lines(records))
-    columns = ["partition_id", "record_offset", "record_ts", "package", "success", "failure"]
-    downloads = job.watermark(parsed.select(*columns), "record_ts", DOWNLOAD_DELAY_MS)
-    if may_repeat_records(source):
-        downloads = distinct_in_windows(downloads, "record_ts", DOWNLOAD_WINDOW_MS)
-    earliest = F.min(F.unix_millis("record_ts")).alias("earliest_ms")
-    totals = tumbling(downloads, ["package"], "record_ts", DOWNLOAD_WINDOW_MS, earliest, *outcome_sums())
+    totals = windows_on_source_time(
+        job,
+        parsed.select("partition_id", "record_offset", "record_ts", "package", "success", "failure"),
+        ["package"],
+        "record_ts",
+        [F.min(F.unix_millis("record_ts")).alias("earliest_ms"), *outcome_sums()],
+        length_ms=DOWNLOAD_WINDOW_MS,
+        delay_ms=DOWNLOAD_DELAY_MS,
+        distinct=may_repeat_records(source),
+    )
     job.publish(target or job.topic("download_totals"), totals, totals_json(F.col("earliest_ms")))
     return job
 

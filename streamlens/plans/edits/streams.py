@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from streamlens.functions.measures import byte_change, edit_count, net_bytes
 from streamlens.functions.times import MINUTE_MS
 from streamlens.operators.recurrence import met_twice
-from streamlens.operators.windows import edit_totals
+from streamlens.operators.windows import EDIT_WINDOW_MS, edit_totals
 from streamlens.plans.edits.monitor import EDIT_DELAY_MS, read_edits
 from streamlens.sources.tables import EDIT_EVENTS
 from streamlens.sources.topics import Topic
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.ordered import settled
 from streamlens.streaming.replay import History, replay
+from streamlens.streaming.source_time import windows_on_source_time
 
 REMOVAL_ALARM_SCHEMA = (
     "user_name string, first_start timestamp, second_start timestamp, first_net_bytes bigint, second_net_bytes bigint"
@@ -25,7 +26,9 @@ def ascending_totals_job(spark: SparkSession, source: str, output: str, checkpoi
     """Append three-second totals to ``windows`` from a feed in ``edit_ts`` order, closing each window at once."""
     job = StreamJob(spark, output, checkpoint)
     edits = EDIT_EVENTS.stream(spark, source).select("edit_ts", "user_name", "byte_diff")
-    job.write_table("windows", edit_totals(job.watermark(edits, "edit_ts", 0), "edit_ts").drop("window_end"))
+    totals = [edit_count(), net_bytes()]
+    windows = windows_on_source_time(job, edits, ["user_name"], "edit_ts", totals, length_ms=EDIT_WINDOW_MS, delay_ms=0)
+    job.write_table("windows", windows)
     return job
 
 

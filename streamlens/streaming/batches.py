@@ -80,12 +80,14 @@ def upsert_table(
     pending = f"{job.checkpoint}/pending/{name}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.agg(F.collect_set(partition_col)).first()[0]
+        # As text, because Python cannot hold every date that Spark can.
+        touched = batch.agg(F.collect_set(partition_col).cast("array<string>")).first()[0]
         if not touched:
             return
         saved = SharedPath(job.spark, f"{pending}/_batch_{batch_id}")
         if not saved.exists():
-            stored = job.read(name).where(F.col(partition_col).isin(touched))
+            values = [F.lit(text).cast(table_schema[partition_col].dataType) for text in touched]
+            stored = job.read(name).where(F.col(partition_col).isin(values))
             merge(stored, batch).select(*table_schema.names).write.mode("overwrite").parquet(pending)
             saved.write_once()
         replace_partitions(read_table(job.spark, pending, table_schema), job.path(name), [partition_col])
