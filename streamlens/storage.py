@@ -46,13 +46,13 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self._path} to {target._path}")
 
-    def write_once(self, text: str = "") -> None:
+    def write_once(self, content: str | bytes = "") -> None:
         """Create a small file, whole or not at all. One that exists already stays as it is."""
         if self.exists():
             return
         draft = SharedPath(self._spark, f"{self._path.getParent()}/_draft{self._path.getName()}")
         with closing(self._files.create(draft._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
 
     def read_text(self) -> str:
