@@ -37,11 +37,16 @@ def overlapping_sets(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
         _candidates(ordered, min_jaccard)
         .join(whole["one"], "one")
         .join(whole["other"], "other")
-        .where(shared >= _overlap_needed(both_sizes, min_jaccard / (1 + min_jaccard)))
+        .where(overlap_is_enough(shared, both_sizes, min_jaccard))
         .select("one", "other")
     )
 
 
+def overlap_is_enough(shared: Column, both_sizes: Column, min_jaccard: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``both_sizes`` pair, if they have ``shared`` elements in common."""
+    return shared >= _overlap_needed(both_sizes, min_jaccard / (1 + min_jaccard))
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select("name", F.explode("elements").alias("element"))
     counted = with_group_totals(members, ["element"], F.count("*").alias("holders"))
@@ -97,11 +102,11 @@ def _candidates(ordered: DataFrame, min_jaccard: Fraction) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     seekers = held.where("seeks").select(*signature, own_block, F.col("set").alias("larger"))
     sought = held.select(*signature, every_block, F.col("set").alias("smaller"))
-    needed = _overlap_needed(F.col("larger.size") + F.col("smaller.size"), min_jaccard / (1 + min_jaccard))
+    both_sizes = F.col("larger.size") + F.col("smaller.size")
     return (
         seekers.join(sought, [*signature, "block"])
         .where((F.col("smaller") < F.col("larger")) & (F.col("smaller.name") != F.col("larger.name")))
-        .where(F.least("smaller.room", "larger.room") >= needed)
+        .where(overlap_is_enough(F.least("smaller.room", "larger.room"), both_sizes, min_jaccard))
         .select(F.col("smaller.name").alias("one"), F.col("larger.name").alias("other"))
         .distinct()
     )

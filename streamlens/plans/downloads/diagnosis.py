@@ -10,52 +10,55 @@ from pyspark.sql import functions as F
 from streamlens.functions.measures import is_failing, or_zero, sums
 from streamlens.operators.access_log import readable_requests
 from streamlens.operators.components import connected_components
-from streamlens.operators.joins import with_group_totals
-from streamlens.operators.overlap import MIN_SHARED, overlapping_sets
+from streamlens.operators.joins import look_up, with_group_totals
+from streamlens.operators.overlap import MIN_SHARED, overlap_is_enough, overlapping_sets
 from streamlens.operators.windows import download_sums
-from streamlens.session import partitions_for
 from streamlens.sources.tables import ACCESS_LINES
-from streamlens.storage import cached, materialize
+from streamlens.storage import materialize
 
 SEVERE_FAILURES = 2
 MIN_COMMON_SHARE = Fraction(1, 10)
 ATTRIBUTION_PASSES = 10
-MAX_BROADCAST_HOSTS = 20_000
 
 
 def co_failing_package_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the packages that keep failing at the same moments, directly or through others.
 
     Two packages are linked if they share two severe windows, and a tenth of those that are severe
-    for either. An outage gives many packages the very same history; they are all linked, so one of
-    them stands for the rest and their links are counted rather than listed.
+    for either. A package's links depend only on its number of severe windows and on those that another
+    package has too. An outage makes many packages alike in that, so one of them stands for its whole
+    kind and their links are counted rather than listed.
     """
     windows = download_sums(readable_requests(ACCESS_LINES.read(spark, data_dir)))
+    severe = windows.where(is_failing() & (F.col("failure") >= SEVERE_FAILURES))
+    severe = materialize(severe.select("package", F.unix_millis("window_start").alias("start")))
+    severe = with_group_totals(severe, ["package"], F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
+    shared = F.sort_array(F.collect_list(F.when(F.col("holders") > 1, F.col("start"))))
+    kind = F.unhex(F.sha2(F.concat_ws(",", "size", shared.cast("array<string>")), 256))
     packages = materialize(
-        windows.where(is_failing() & (F.col("failure") >= SEVERE_FAILURES))
-        .groupBy("package")
-        .agg(F.sort_array(F.collect_list("window_start")).alias("elements"))
-        .where(F.size("elements") >= MIN_SHARED)
+        with_group_totals(severe, ["start"], F.count("*").alias("holders"))
+        .groupBy("package", "size")
+        .agg(kind.alias("kind"), F.size(shared).alias("shared"))
     )
-    histories = packages.groupBy("elements").agg(F.min("package").alias("name"), F.count("*").alias("copies"))
-    histories = materialize(histories)
+    kinds = packages.groupBy("kind", "size", "shared").agg(F.min("package").alias("name"), F.count("*").alias("copies"))
+    kinds = materialize(kinds)
+    examples = severe.withColumnRenamed("package", "name").join(kinds, "name", "left_semi")
+    histories = materialize(examples.groupBy("name").agg(F.collect_list("start").alias("elements")))
     links = materialize(overlapping_sets(histories, MIN_COMMON_SHARE))
 
     both_ways = links.toDF("name", "partner").unionByName(links.toDF("partner", "name"))
-    partners = both_ways.join(histories.select(F.col("name").alias("partner"), "copies"), "partner")
+    partners = both_ways.join(kinds.select(F.col("name").alias("partner"), "copies"), "partner")
+    link_each_other = overlap_is_enough(F.col("shared"), 2 * F.col("size"), MIN_COMMON_SHARE)
     linked = (
-        histories.join(partners.groupBy("name").agg(F.sum("copies").alias("partners")), "name", "left")
+        kinds.join(partners.groupBy("name").agg(F.sum("copies").alias("partners")), "name", "left")
         .join(connected_components(links, "one", "other").withColumnRenamed("node", "name"), "name", "left")
         .withColumn("group_key", F.coalesce("component", "name"))
-        .withColumn("link_count", F.col("copies") - 1 + or_zero("partners"))
+        .withColumn("link_count", or_zero(F.when(link_each_other, F.col("copies") - 1)) + or_zero("partners"))
         .where(F.col("link_count") > 0)
     )
-    return (
-        with_group_totals(linked, ["group_key"], F.sum("copies").alias("group_size"))
-        .join(packages, "elements")
-        .withColumn("severe_windows", F.size("elements").cast("long"))
-        .select("package", "group_key", "group_size", "link_count", "severe_windows")
-    )
+    grouped = with_group_totals(linked, ["group_key"], F.sum("copies").alias("group_size"))
+    members = look_up(packages.select("package", "kind"), grouped, ["kind"])
+    return members.select("package", "group_key", "group_size", "link_count", F.col("size").alias("severe_windows"))
 
 
 def host_package_fault_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,32 +68,25 @@ def host_package_fault_attribution(spark: SparkSession, data_dir: str) -> DataFr
     return attribute_faults(counts)
 
 
-def attribute_faults(
-    counts: DataFrame, passes: int = ATTRIBUTION_PASSES, max_broadcast_hosts: int = MAX_BROADCAST_HOSTS
-) -> DataFrame:
+def attribute_faults(counts: DataFrame, passes: int = ATTRIBUTION_PASSES) -> DataFrame:
     """Fit ``failure = downloads * package effect * host effect`` by adjusting packages and hosts in turn.
 
-    ``counts`` has one row per package and host. It is divided by package once and stays in place.
-    If the hosts are few enough, their effects are fetched after each pass and broadcast to it.
-    Otherwise they are checkpointed and joined.
+    ``counts`` has one row per package and host. The hosts' effects are checkpointed after each pass and
+    joined back to it.
     """
-    spark, package = counts.sparkSession, Window.partitionBy("package")
+    package = Window.partitionBy("package")
     exposure = F.col("downloads") * F.col("effect")
     package_effect = _ratio(F.sum("failure").over(package), F.sum(exposure).over(package))
     host_effect = _ratio(F.sum("failure"), F.sum(exposure))
     totals = sums("downloads", "failure")
 
-    counts = materialize(counts)
-    cell_count, host_count = counts.agg(F.count("*"), F.count_distinct("edge_host")).first()
-    hosts_are_few = host_count <= max_broadcast_hosts
-    with cached(counts.repartition(partitions_for(spark, cell_count), "package")) as cells:
-        weighed = cells.withColumn("effect", F.lit(1.0))
-        for _ in range(passes):
-            fitted = weighed.withColumn("effect", package_effect)
-            hosts = fitted.groupBy("edge_host").agg(*totals, host_effect.alias("effect"))
-            hosts = F.broadcast(spark.createDataFrame(hosts.toArrow())) if hosts_are_few else materialize(hosts)
-            weighed = cells.join(hosts.select("edge_host", "effect"), "edge_host")
-        packages = materialize(fitted.groupBy("package").agg(*totals, F.max("effect").alias("effect")))
+    cells = materialize(counts)
+    weighed = cells.withColumn("effect", F.lit(1.0))
+    for _ in range(passes):
+        fitted = weighed.withColumn("effect", package_effect)
+        hosts = materialize(fitted.groupBy("edge_host").agg(*totals, host_effect.alias("effect")))
+        weighed = cells.join(hosts.select("edge_host", "effect"), "edge_host")
+    packages = fitted.groupBy("package").agg(*totals, F.max("effect").alias("effect"))
 
     def subjects(effects: DataFrame, kind: str) -> DataFrame:
         return effects.select(F.lit(kind), "*").toDF("kind", "subject", "downloads", "failure", "effect")

@@ -41,6 +41,18 @@ def test_an_outage_of_every_package_is_not_compared_pair_by_pair(spark, tmp_path
     assert rows_of(co_failing_package_groups(spark, data)) == expected
 
 
+def test_packages_that_differ_only_in_windows_of_their_own_are_counted_together(spark, tmp_path):
+    count = 20_000
+    windows = {f"p{number:05}": [0, 1, 2, 100 + number] for number in range(count)}
+    # These two share too little to link to each other, but enough to link to each of the others.
+    windows |= {f"wide{side}": [0, 1, *range(-20 * side, -20 * side + 14)] for side in (1, 2)}
+    failures = [(start * 10_000, None, log_line(package, 503)) for package in windows for start in windows[package] * 2]
+    data = store(tmp_path, ACCESS_LINES, [(seq, *failure) for seq, failure in enumerate(failures)])
+    expected = [(f"p{number:05}", "p00000", count + 2, count + 1, 4) for number in range(count)]
+    expected += [(f"wide{side}", "p00000", count + 2, count, 16) for side in (1, 2)]
+    assert rows_of(co_failing_package_groups(spark, data)) == expected
+
+
 def test_components_of_long_chains_and_hubs(spark):
     chance = random.Random(5)
     nodes = chance.sample(range(10_000), 1_200)
@@ -55,12 +67,11 @@ def test_components_of_long_chains_and_hubs(spark):
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
-@pytest.mark.parametrize("max_broadcast_hosts", [0, 100])
-def test_attribution_finds_a_planted_host_factor(spark, max_broadcast_hosts):
+def test_attribution_finds_a_planted_host_factor(spark):
     counts = [("p", "good", 1000, 10), ("p", "bad", 1000, 50), ("q", "good", 400, 40), ("q", "bad", 1600, 800)]
     counts += [("r", "new", 5, 0)]
     schema = "package string, edge_host string, downloads bigint, failure bigint"
-    fitted = attribute_faults(frame(spark, schema, counts), max_broadcast_hosts=max_broadcast_hosts)
+    fitted = attribute_faults(frame(spark, schema, counts))
     effect = dict(rows_of(fitted, "subject", "effect"))
     assert effect["bad"] / effect["good"] == pytest.approx(5)
     assert effect["q"] * effect["good"] == pytest.approx(0.1)
