@@ -85,18 +85,19 @@ def drift_alarms(sums: DataFrame, failure_weight: int = 3, threshold: int = 30)
 
     Each window adds ``failure_weight * failure - success``. The score never falls below 0 and
     returns to 0 after an alarm. That reset has no form as a window aggregate, so Spark sorts the
-    windows and a scan with two numbers of state walks through them, one Arrow batch at a time.
+    windows and a scan walks through them, one Arrow batch at a time. Only a window that raises the
+    score can raise an alarm, so the others reach the scan merely as a running sum of what they took off.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = raised = 0
+        score = raised = taken = 0
         for batch in batches:
             rows, scores, numbers = [], [], []
-            steps = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("is_first", "change")))
-            for row, (is_first, change) in enumerate(steps):
-                if is_first:
-                    score = raised = 0
-                score = max(score + change, 0)
+            steps = zip(*(batch[name].to_numpy().tolist() for name in ("rise", "risen", "fallen")))
+            for row, (rise, risen, fallen) in enumerate(steps):
+                if rise == risen:
+                    score = raised = taken = 0
+                score, taken = max(score - (fallen - taken), 0) + rise, fallen
                 if score >= threshold:
                     raised += 1
                     rows.append(row)
@@ -108,10 +109,10 @@ def drift_alarms(sums: DataFrame, failure_weight: int = 3, threshold: int = 30)
                 "alarm_number", pa.array(numbers, pa.int64())
             )
 
-    in_order = sums.select(
-        "package",
-        "window_start",
-        (F.col("failure") * failure_weight - F.col("success")).alias("change"),
-        (F.row_number().over(Window.partitionBy("package").orderBy("window_start")) == 1).alias("is_first"),
-    ).sortWithinPartitions("package", "window_start")
+    change = F.col("failure") * failure_weight - F.col("success")
+    history = Window.partitionBy("package").orderBy("window_start")
+    rise, fall = F.greatest(change, F.lit(0)), F.greatest(-change, F.lit(0))
+    running = F.sum(rise).over(history).alias("risen"), F.sum(fall).over(history).alias("fallen")
+    rises = sums.select("package", "window_start", rise.alias("rise"), *running).where(F.col("rise") > 0)
+    in_order = rises.sortWithinPartitions("package", "window_start")
     return in_order.mapInArrow(scan, "package string, window_start timestamp, drift_score bigint, alarm_number bigint")

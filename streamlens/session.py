@@ -18,6 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MIN_ROWS_PER_PARTITION = 10_000
+MAX_ROWS_PER_PARTITION = 10_000_000
 
 _settings_lock = threading.RLock()
 
@@ -37,8 +38,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
-    """``shuffle_partitions``, or fewer for few rows, for the shuffles that Spark cannot coalesce by itself."""
-    return min(shuffle_partitions(spark), 2 + row_count // MIN_ROWS_PER_PARTITION)
+    """``shuffle_partitions``, but fewer for few rows and more for many, for shuffles that Spark cannot adapt."""
+    usual = min(shuffle_partitions(spark), 2 + row_count // MIN_ROWS_PER_PARTITION)
+    return max(usual, row_count // MAX_ROWS_PER_PARTITION)
 
 
 @contextmanager

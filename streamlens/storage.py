@@ -5,6 +5,8 @@ Intermediate data lives under ``spark.checkpoint.dir``, so losing an executor ne
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -67,12 +69,19 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="streamlens-")
+        root = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="streamlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location under the shared folder."""
     return f"{shared_root(spark)}/streamlens/{label}-{uuid.uuid4().hex}"
