@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import re
+from itertools import chain
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.columns import with_computed_once
@@ -18,6 +24,9 @@ MEMBER_TYPES = {
 }
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_OF_YEAR_9999_MS = 253_402_300_799_999
+# Spark's JSON parser refuses numbers and nestings beyond this size, which no shorter line can hold.
+PARSER_LIMIT = 1_000
+NESTED_OBJECT = r"[:,\[]\s*\{"
 
 
 def parse_edit_feed(lines: DataFrame) -> DataFrame:
@@ -53,8 +62,8 @@ def _with_members(lines: DataFrame) -> DataFrame:
     only if the line was one value. It passes over broken members, which ``json_array_length`` does not.
     And it turns any value into text for a string field, so members are declared as variants.
     """
-    seal = F.xxhash64("raw_line").cast("string")
-    sealed = F.concat(F.lit("["), "raw_line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    seal = F.xxhash64("_line").cast("string")
+    sealed = F.concat(F.lit("["), "_line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     declared = ", ".join(f"`{name}`: variant" for name in MEMBER_TYPES)
     objects = F.from_json(sealed, f"array<struct<{declared}, _seal: string>>", STRICT_JSON)
 
@@ -64,4 +73,43 @@ def _with_members(lines: DataFrame) -> DataFrame:
         f"_{name}": F.when(F.schema_of_variant(edit[name]) == json_type, edit[name].try_cast(json_type))
         for name, json_type in MEMBER_TYPES.items()
     }
+    lines = lines.withColumn("_line", _within_limits(F.col("raw_line")))
     return with_computed_once(with_computed_once(lines, _objects=objects), _is_object=is_object, **members)
+
+
+def _within_limits(line: Column) -> Column:
+    """The line, or an equivalent flat object for the few that Spark's parser could misjudge; null if it is none.
+
+    Those are the long ones, and those with an inner object, in which a repeated name would be an error.
+    """
+
+    def flat(text: str) -> str | None:
+        def parse(pieces: list[str]) -> object:
+            # No member that is read can use a very long number, and ``int`` refuses NaN and Infinity.
+            return json.loads("".join(pieces), parse_int=lambda digits: int(digits[:30]), parse_constant=int)
+
+        try:
+            # Inner values are checked as they close and then left out, so that their depth has no limit.
+            unclosed = [[]]
+            for piece in re.findall(r'(?s)"(?:[^"\\]|\\.)*+"?|[^"\[\]{}]+|.', text):
+                if piece in ("[", "{"):
+                    unclosed.append([])
+                unclosed[-1].append(piece)
+                if piece in ("]", "}") and len(unclosed) > 2:
+                    parse(unclosed.pop())
+                    unclosed[-1].append("[]")
+            edit = parse(list(chain(*unclosed))) if len(unclosed) == 2 else None
+        except ValueError:
+            return None
+        if not isinstance(edit, dict):
+            return None
+        return json.dumps({name: edit[name] for name in MEMBER_TYPES if isinstance(edit.get(name), str | int)})
+
+    def flatten(lines: pa.Array) -> pa.Array:
+        given = lines.is_valid()
+        texts = [flat(text.decode(errors="replace")) for text in lines.filter(given).to_pylist()]
+        return pc.replace_with_mask(pa.nulls(len(lines), pa.string()), given, pa.array(texts, pa.string()))
+
+    is_doubtful = (F.octet_length(line) > PARSER_LIMIT) | line.rlike(NESTED_OBJECT)
+    flattened = F.arrow_udf(flatten, "string")(F.when(is_doubtful, line.cast("binary")))
+    return F.when(is_doubtful, flattened).otherwise(line)

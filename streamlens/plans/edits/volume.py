@@ -54,12 +54,29 @@ def edit_net_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_totals(EDIT_EVENTS.read(spark, data_dir))
 
 
-def edit_topic_totals(spark: SparkSession, data_dir: str, *, topic: str = "edits") -> DataFrame:
-    """Total the JSON edits stored from a topic per user and three seconds of the records' time, each record once."""
+def edit_topic_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, topic: str = "edits"
+) -> DataFrame:
+    """Total the JSON edits stored from a topic per user and three seconds of the records' time, each record once.
+
+    Every record is written under ``records``: to ``kind=counted``, or with its line and a ``reason`` to
+    ``kind=quarantine`` if it is 'malformed' or 'invalid' or has 'no_time'.
+    """
     records = TOPIC_RECORDS.read(spark, data_dir).where(F.col("topic") == topic)
-    edits = parse_edit_feed(record_lines(records)).where(F.col("parse_status") == "ok")
-    columns = ["partition_id", "record_offset", "record_ts", "user_name", "byte_diff"]
-    return edit_totals(edits.select(*columns).distinct(), "record_ts")
+    status, time = F.col("parse_status"), F.col("record_ts")
+    reason = F.when(status != "ok", status).when(time.isNull(), "no_time")
+    judged = parse_edit_feed(record_lines(records)).select(
+        "partition_id",
+        "record_offset",
+        time,
+        "user_name",
+        "byte_diff",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
+        F.when(reason.isNull(), "counted").otherwise("quarantine").alias("kind"),
+    )
+    stored = write_table(judged.distinct(), f"{output or new_folder(spark, 'edit-topic')}/records", ["kind"])
+    return edit_totals(stored.where(F.col("kind") == "counted"), "record_ts")
 
 
 def top_editors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from streamlens.storage import SharedPath
 
@@ -21,13 +21,19 @@ DELIMITED = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A pipe takes a write of up to this size whole, so the lines of different workers do not run into each other.
+CONSOLE_BLOCK_BYTES = 4096
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table in the column order of ``schema``; no rows if nothing has been written yet."""
     if not SharedPath(spark, path).exists():
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
@@ -64,9 +70,11 @@ def write_lines(rows: DataFrame, line: Column, path: str, replace: bool = False)
     rows.select(line).write.mode("overwrite" if replace else "error").text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read pipe-delimited files. They do not tell missing text from empty text; both come back empty."""
-    return spark.read.schema(schema).options(**DELIMITED, multiLine=True, mode="FAILFAST").csv(path).fillna("")
+    # Only text can hold a line break. Files without any can be split among tasks.
+    has_text = any(field.dataType == StringType() for field in StructType.fromDDL(schema))
+    return spark.read.schema(schema).options(**DELIMITED, multiLine=has_text, mode="FAILFAST").csv(path).fillna("")
 
 
 def print_lines(rows: DataFrame, line: Column) -> None:
@@ -74,10 +82,12 @@ def print_lines(rows: DataFrame, line: Column) -> None:
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                # One write per line, so that the lines of different workers do not run into each other.
-                sys.stdout.buffer.write(f"{text}\n".encode())
+            text, start = "\n".join([*batch.column(0).to_pylist(), ""]).encode(), 0
+            while start < len(text):
+                end = max(text.rfind(b"\n", start, start + CONSOLE_BLOCK_BYTES), text.find(b"\n", start)) + 1
+                sys.stdout.buffer.write(text[start:end])
                 sys.stdout.buffer.flush()
+                start = end
         yield from ()
 
     rows.select(line).mapInArrow(show, "line string").write.format("noop").mode("append").save()

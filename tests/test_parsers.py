@@ -123,6 +123,23 @@ def test_edit_feed_lines_must_be_one_object_with_user_and_difference(spark):
     assert parsed(spark, parse_edit_feed, expected, "parse_status", "user_name", "byte_diff") == expected
 
 
+def test_edit_feed_lines_beyond_the_limits_of_sparks_parser(spark):
+    good, deep = '{"user":"u","byteDiff":1,"other":%s}', "[" * 20_000 + "%s" + "]" * 20_000
+    expected = {
+        '{"user":"u","user":{"a":1,"a":2},"byteDiff":1}': "invalid",
+        '{"user":{"a":1,"a":2},"user":"u","byteDiff":1}': "ok",
+        '{"user":"u","byteDiff":%s}' % ("1" * 5_000): "invalid",
+        good % ("9" * 5_000): "ok",
+        good % (deep % '"]\\"}"'): "ok",
+        good % (deep % "1,"): "malformed",
+        good % (deep % "NaN"): "malformed",
+        good % "{}" + "{}": "malformed",
+        deep % (good % 1): "malformed",
+    }
+    statuses = parsed(spark, parse_edit_feed, expected, "parse_status")
+    assert [statuses[line][0] for line in expected] == list(expected.values())
+
+
 def test_randomly_damaged_json_is_judged_as_by_a_strict_parser(spark):
     def status(line: str) -> str:
         try:
