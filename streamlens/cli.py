@@ -7,13 +7,17 @@ import inspect
 import json
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
 from streamlens import catalog
-from streamlens.session import build_session
+from streamlens.plans.topics.offsets import taken_over
+from streamlens.session import build_session, scoped_settings
+from streamlens.sources.tables import FOLDER_SETTINGS, GROUP_COMMITS
 from streamlens.sources.topics import Topic
 from streamlens.streaming.job import TRIGGER_INTERVAL_MS
+from streamlens.streaming.replay import DELIVERIES
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -24,7 +28,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> None:
     output = [arguments.output] if "output" in arguments else []
-    result = arguments.function(spark, arguments.data, *output, **options)
+    with _given_settings(spark, {DELIVERIES: arguments.deliveries}):
+        result = arguments.function(spark, arguments.data, *output, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -35,13 +40,26 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace, options: dic
     source = arguments.source
     if getattr(arguments, "topic", None):
         source = Topic(source, arguments.topic, arguments.group, arguments.start, dict(arguments.option))
-    job = arguments.function(spark, source, arguments.output, arguments.checkpoint, **options)
-    if arguments.finish:
-        job.end_input()
+    if getattr(arguments, "commits", None):
+        if not (arguments.topic and arguments.group):
+            raise SystemExit("--commits needs --topic and --group")
+        commits = spark.read.schema(GROUP_COMMITS.schema).parquet(arguments.commits)
+        source = taken_over(source, source.stored(spark), commits)
+    limits = {"maxBytesPerTrigger": arguments.max_batch_bytes, "maxFileAge": arguments.max_file_age}
+    with _given_settings(spark, {FOLDER_SETTINGS[option]: value for option, value in limits.items()}):
+        job = arguments.function(spark, source, arguments.output, arguments.checkpoint, **options)
+
     if arguments.once or arguments.finish:
         job.catch_up()
     else:
         job.run(arguments.interval_ms)
+    if arguments.finish:
+        job.end_input()
+        job.catch_up()
+
+
+def _given_settings(spark: SparkSession, settings: dict[str, object]) -> AbstractContextManager:
+    return scoped_settings(spark, {name: str(value) for name, value in settings.items() if value is not None})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(queries, name, query, _run_query)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--deliveries", type=int, help="if the query replays a stream, cut it into so many parts")
         if "output" in inspect.signature(query).parameters:
             command.add_argument("--output", help="folder for the files that the job writes")
 
@@ -81,9 +100,12 @@ def _add_stream_arguments(command: argparse.ArgumentParser, source_types: tuple[
     command.add_argument("--source", required=True, help="folder of Parquet input, or kafka://host:port for a topic")
     command.add_argument("--output", required=True, help="folder for the job's outputs")
     command.add_argument("--checkpoint", required=True, help="folder from which a stopped job resumes")
+    command.add_argument("--max-batch-bytes", type=int, help="take a folder's files, oldest first, this much at a time")
+    command.add_argument("--max-file-age", help="skip a folder's files this much older than its newest, such as 7d")
     if Topic in source_types:
         command.add_argument("--topic", required=str not in source_types, help="read this topic at the source")
         command.add_argument("--group", help="consumer group name")
+        command.add_argument("--commits", help="Parquet table of offset commits; start where the group left off")
         command.add_argument(
             "--start", type=_start, default="latest", help='latest (default), earliest, or offsets such as {"0": 17}'
         )

@@ -10,6 +10,11 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Spark's watermark begins at the epoch and takes any earlier row as late. Streams therefore run on a
+# copy of their time in this column, moved ahead by some 38,000 years in whole weeks.
+STREAM_TIME = "stream_time"
+STREAM_LEAD_MS = 2_000_000 * 7 * DAY_MS
+
 # Month abbreviations and the form of an access log's time, such as 29/Feb/2024:12:30:00 +0800.
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 LOG_TIME_FORM = (
@@ -37,6 +42,21 @@ def plus_ms(time: Column | str, amount_ms: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(amount_ms).cast("long") * 1000)
 
 
+def stream_time(time: Column | str) -> Column:
+    return F.timestamp_micros(F.try_add(F.unix_micros(time), F.lit(STREAM_LEAD_MS * 1000)))
+
+
+def real_time(on_stream: Column | str) -> Column:
+    """The inverse of ``stream_time``."""
+    return plus_ms(on_stream, -STREAM_LEAD_MS)
+
+
+def stream_window(length_ms: int, step_ms: int | None = None, over: str = STREAM_TIME) -> Column:
+    """Spark's own window on the stream's time, placed so that it is epoch-aligned in real time."""
+    step_ms = step_ms or length_ms
+    return F.window(over, *(f"{amount} milliseconds" for amount in (length_ms, step_ms, STREAM_LEAD_MS % step_ms)))
+
+
 def ms_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_millis(later) - F.unix_millis(earlier)
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.functions.times import ms_between
-
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", "timeZone": "UTC"}
+from streamlens.streaming.keyed import paired_steps, step_columns, with_keys_apart
 
 
 def met_twice(
@@ -31,8 +27,7 @@ def met_twice(
     ``windows`` has one row per key and ``window_start``, so even the busiest key has no more rows
     than the calendar has windows. A stream must bring its windows in time order from one micro-batch
     to the next, as the table written by a windowed aggregate does. Its state is one waiting window
-    per key. Each group of state costs a call into Python, so many keys are best hashed into ``shards``
-    groups; keep that number across restarts.
+    per key; see ``paired_steps`` for ``shards``.
     """
     meets = F.coalesce(condition, F.lit(False))
     candidates = windows if strict else windows.where(condition)
@@ -58,49 +53,6 @@ def _pairs_in_table(windows: DataFrame, meets: Column, keys: Sequence[str]) -> D
 def _pairs_in_stream(
     windows: DataFrame, meets: Column, keys: Sequence[str], within_ms: int | None, shards: int | None
 ) -> DataFrame:
-    """Keys and windows travel as JSON text, so that the state fits any columns."""
-
-    def pair_up(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting = json.loads(state.get[0]) if state.exists else {}
-        columns = ("start_ms", "key", "window")
-        arrived = (row for frame in frames for row in zip(*(frame[name].tolist() for name in columns)))
-        pairs = []
-        for start_ms, key, window in [] if state.hasTimedOut else sorted(arrived, key=lambda row: row[0]):
-            _, earlier = waiting.pop(key, (None, None))
-            if window:
-                waiting[key] = start_ms, window
-            if window and earlier:
-                pairs.append((earlier, window))
-
-        if within_ms is not None:
-            oldest_useful_ms = state.getCurrentWatermarkMs() - within_ms
-            waiting = {key: entry for key, entry in waiting.items() if entry[0] >= oldest_useful_ms}
-        if not waiting:
-            state.remove()
-        else:
-            state.update((json.dumps(waiting),))
-            if within_ms is not None:
-                state.setTimeoutTimestamp(min(start_ms for start_ms, _ in waiting.values()) + within_ms)
-        if pairs:
-            yield pd.DataFrame(pairs, columns=["first", "second"])
-
-    key_hash = F.xxhash64(*keys)
-    packed = [
-        (F.pmod(key_hash, F.lit(shards)) if shards else key_hash).alias("shard"),
-        F.unix_millis("window_start").alias("start_ms"),
-        F.to_json(F.struct(*keys), _EXACT_JSON).alias("key"),
-        F.when(meets, F.to_json(F.struct("*"), _EXACT_JSON)).alias("window"),
-    ]
-    if within_ms is None:
-        rows, timeout = windows.select(*packed), GroupStateTimeout.NoTimeout
-    else:
-        rows = windows.select(*packed, "window_start").withWatermark("window_start", "0 seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
-    pairs = rows.groupBy("shard").applyInPandasWithState(
-        pair_up, "first string, second string", "waiting string", "append", timeout
-    )
-    unpacked = pairs.select(*(F.from_json(side, windows.schema, _EXACT_JSON).alias(side) for side in pairs.columns))
-    return unpacked.select(
-        *(F.col("first")[key].alias(key) for key in keys),
-        *(F.col(side).dropFields(*keys).alias(side) for side in pairs.columns),
-    )
+    window = F.when(meets, F.struct("*"))
+    steps = windows.select(step_columns(F.struct(*keys), F.unix_millis("window_start"), closing=window, opening=window))
+    return with_keys_apart(paired_steps(steps, windows.schema, shards, within_ms), keys)

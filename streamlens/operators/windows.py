@@ -1,7 +1,7 @@
 """Keyed tumbling windows over tables and streams.
 
-Windows are epoch-aligned, include their start and exclude their end. On a stream the time column
-must carry a watermark, and each window comes out once, when the watermark has passed its end.
+Windows are epoch-aligned, include their start and exclude their end. A stream must have passed
+``StreamJob.watermark``, and each window comes out once, when the watermark has passed its end.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.measures import edit_count, is_failing, net_bytes, outcome_sums
 from streamlens.functions.midpoint import chunk_number, chunk_summary, first_and_midpoint, packed_time
-from streamlens.functions.times import SECOND_MS, period_start, plus_ms
+from streamlens.functions.times import SECOND_MS, STREAM_TIME, period_start, plus_ms, real_time, stream_window
 
 # Window lengths for downloads and for edits.
 DOWNLOAD_WINDOW_MS = 10 * SECOND_MS
@@ -68,7 +68,7 @@ def distinct_in_windows(rows: DataFrame, time_col: str, length_ms: int) -> DataF
     The rows keep that ``window``, and the totals above group by it. Unlike ``dropDuplicates``, this
     accepts a row for as long as its window is open, and merges copies before the shuffle.
     """
-    others = [name for name in rows.columns if name != time_col]
+    others = [name for name in rows.columns if name not in (time_col, STREAM_TIME)]
     return (
         rows.groupBy(_window(rows, time_col, length_ms), F.unix_micros(time_col).alias("_time_us"), *others)
         .count()
@@ -81,12 +81,12 @@ def _window(rows: DataFrame, time_col: str, length_ms: int) -> Column:
         return F.col("window")
     # A stream needs Spark's own window to close by the watermark; a plain time groups faster.
     if rows.isStreaming:
-        return F.window(time_col, f"{length_ms} milliseconds")
+        return stream_window(length_ms)
     return period_start(time_col, length_ms).alias("window")
 
 
 def _with_bounds(windows: DataFrame, keys: Sequence[str], length_ms: int) -> DataFrame:
-    start = F.col("window.start" if windows.isStreaming else "window")
+    start = real_time("window.start") if windows.isStreaming else F.col("window")
     values = [name for name in windows.columns if name not in (*keys, "window")]
     bounded = windows.select(*keys, start.alias("window_start"), plus_ms(start, length_ms).alias("window_end"), *values)
     return bounded if windows.isStreaming else bounded.where(F.col("window_start").isNotNull())

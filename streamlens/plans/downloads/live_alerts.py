@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.measures import failure_rate, is_failing, outcome_sums
-from streamlens.functions.times import MINUTE_MS, ms_between
+from streamlens.functions.times import MINUTE_MS, ms_between, real_time, stream_window
 from streamlens.operators.access_log import readable_requests
 from streamlens.operators.alarms import failure_alarms
 from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, download_sums
@@ -68,15 +68,14 @@ def sliding_failure_job(
     Lines are summed per step first, so only those sums are copied into the overlapping windows.
     """
     job = StreamJob(spark, output, checkpoint)
-    step, span = (f"{count * DOWNLOAD_WINDOW_MS} milliseconds" for count in (1, steps))
     failing = (
         download_stream(job, source)
-        .groupBy("package", F.window("row_time", step))
+        .groupBy("package", stream_window(DOWNLOAD_WINDOW_MS))
         .agg(*outcome_sums())
-        .groupBy("package", F.window("window", span, step))
+        .groupBy("package", stream_window(steps * DOWNLOAD_WINDOW_MS, DOWNLOAD_WINDOW_MS, over="window"))
         .agg(*outcome_sums())
         .where(is_failing() & (F.col("success") + F.col("failure") >= min_downloads))
-        .select("package", F.col("window.start").alias("window_start"), "success", "failure")
+        .select("package", real_time("window.start").alias("window_start"), "success", "failure")
     )
     job.write_table("failing_windows", failing.withColumn("failure_rate", failure_rate()))
     return job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,41 +16,36 @@ from streamlens.plans.downloads.totals import download_stream
 from streamlens.sources.sinks import write_table
 from streamlens.sources.tables import ACCESS_LINES
 from streamlens.sources.topics import Topic
-from streamlens.streaming.batches import Carry, upsert_table
+from streamlens.streaming.batches import Carry
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
+from streamlens.streaming.upserts import UpsertedTable
 
 STATUS_SCHEMA = (
     "package string, last_window_start timestamp, last_success bigint, last_failure bigint, failing_streak bigint,"
-    " alarm_count bigint, last_success_ts timestamp, failing_windows bigint, bucket int"
+    " alarm_count bigint, last_success_ts timestamp, failing_windows bigint"
 )
 HEAVY_SCHEMA = "package string, approx_failure bigint, total_failure bigint"
 
 
-def package_status_job(
-    spark: SparkSession, source: str | Topic, output: str, checkpoint: str, *, buckets: int = 4
-) -> StreamJob:
+def package_status_job(spark: SparkSession, source: str | Topic, output: str, checkpoint: str) -> StreamJob:
     """Keep the table ``status``: each package's latest window, failing streak, alarm count and last success.
 
-    Packages are hashed into ``buckets`` partitions, and only those with a change are written again.
-    The number must stay the same for the life of the table.
+    A micro-batch writes only the packages whose windows it closed.
     """
     job = StreamJob(spark, output, checkpoint)
+    status = UpsertedTable(job, "status", STATUS_SCHEMA, ["package"])
     downloads = download_stream(job, source)
     last_success_ts = F.max(F.when(F.col("success") == 1, F.col("row_time"))).alias("last_success_ts")
-    windows = (
-        tumbling(downloads, ["package"], "row_time", DOWNLOAD_WINDOW_MS, *outcome_sums(), last_success_ts)
-        .drop("window_end")
-        .withColumn("bucket", F.pmod(F.xxhash64("package"), F.lit(buckets)).cast("int"))
-    )
-    upsert_table(job, "status", windows, STATUS_SCHEMA, "bucket", _merge_status)
+    windows = tumbling(downloads, ["package"], "row_time", DOWNLOAD_WINDOW_MS, *outcome_sums(), last_success_ts)
+    job.for_each_batch("status", windows.drop("window_end"), partial(status.apply, merge=_merge_status))
     return job
 
 
 def stream_package_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the package status table from the stored logs as a stream, and return it."""
     job = replay(spark, package_status_job, History(ACCESS_LINES, data_dir, deliveries=3), output)
-    return job.read("status").drop("failing_windows", "bucket")
+    return job.read("status").drop("failing_windows")
 
 
 def _merge_status(stored: DataFrame, windows: DataFrame) -> DataFrame:
@@ -61,7 +58,7 @@ def _merge_status(stored: DataFrame, windows: DataFrame) -> DataFrame:
     return (
         earlier.unionByName(later)
         .withColumn("failing_streak", F.when(start <= last_healthy, 0).otherwise(F.col("failing_streak")))
-        .groupBy("package", "bucket")
+        .groupBy("package")
         .agg(
             *(F.max_by(name, start).alias(f"last_{name}") for name in latest),
             *sums("failing_streak", "failing_windows"),

@@ -10,11 +10,13 @@ from streamlens.functions.times import MINUTE_MS, period_start, utc_date
 from streamlens.operators.access_log import parse_access_lines, timed_requests, with_log_time
 from streamlens.operators.windows import DOWNLOAD_WINDOW_MS
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
+from streamlens.sources.blocks import append_in_blocks, not_yet_stored
 from streamlens.sources.tables import ACCESS_LINES
-from streamlens.streaming.batches import upsert_table
+from streamlens.storage import cached
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
 from streamlens.streaming.source_time import windows_on_source_time
+from streamlens.streaming.upserts import UpsertedTable
 
 LATE_LINE_DELIVERIES = 8
 COUNTED_COLUMNS = ["package", "log_ts", "success", "failure"]
@@ -69,36 +71,33 @@ def stream_deduplicated_totals(spark: SparkSession, data_dir: str, output: str |
 def totals_upsert_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:
     """Keep the table ``totals`` right per package and minute by merging in every delivery, however late its lines.
 
-    Deliveries must come in ``seq`` order. The greatest ``last_seq`` of the stored dates then tells
-    which lines are already counted, so even a delivery that is sent again as new files changes nothing.
+    The table ``counted`` records the ``seq`` of every line that was merged. Deliveries may therefore come in
+    any order, and one that is sent again, even as new files, changes nothing.
     """
-
-    def merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
-        counted_up_to = stored.agg(F.max("last_seq")).scalar()
-        fresh = lines.where(F.coalesce(F.col("last_seq") > counted_up_to, F.lit(True)))
-        return (
-            stored.select(*lines.columns)
-            .unionByName(fresh)
-            .groupBy("package", "window_start", "log_date")
-            .agg(*outcome_sums(), F.max("last_seq").alias("last_seq"))
-            .withColumn("failing", is_failing())
-        )
-
     job = StreamJob(spark, output, checkpoint)
-    lines = timed_requests(ACCESS_LINES.stream(spark, source)).select(
-        "package",
-        period_start("log_ts", MINUTE_MS).alias("window_start"),
-        "success",
-        "failure",
-        F.col("seq").alias("last_seq"),
-        utc_date("log_ts").alias("log_date"),
-    )
-    upsert_table(job, "totals", lines, MINUTE_TOTALS_SCHEMA, "log_date", merge)
+    totals = UpsertedTable(job, "totals", MINUTE_TOTALS_SCHEMA, ["package", "window_start"], "log_date")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        minutes = rows.groupBy("package", "window_start", "log_date")
+        return minutes.agg(*outcome_sums(), F.max("last_seq").alias("last_seq")).withColumn("failing", is_failing())
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        # What a batch recorded before it failed does not count against its own second run.
+        own = F.lit(job.batch_name(batch_id))
+        fresh = not_yet_stored(lines.withColumn("batch", own), job.path("counted"), ["seq"], F.col("batch") != own)
+        with cached(fresh.distinct()) as fresh:
+            append_in_blocks(fresh.select("seq", "batch"), job.path("counted"))
+            changes = summed(fresh.withColumnRenamed("seq", "last_seq"))
+            totals.apply(changes, batch_id, lambda stored, more: summed(stored.unionByName(more)))
+
+    minute, date = period_start("log_ts", MINUTE_MS).alias("window_start"), utc_date("log_ts").alias("log_date")
+    requests = timed_requests(ACCESS_LINES.stream(spark, source))
+    job.for_each_batch("totals", requests.select("seq", "package", minute, date, "success", "failure"), merge)
     return job
 
 
 def stream_totals_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the stored logs into a table of totals per minute, one run per delivery, and return that table."""
+    """Merge the stored logs into a table of totals per minute, stopping once midway, and return that table."""
     history = History(ACCESS_LINES, data_dir, order="seq", deliveries=4)
     job = replay(spark, totals_upsert_job, history, output, end_input=False, restart=True)
     return job.read("totals").drop("log_date")

@@ -124,7 +124,7 @@ def live_clock_download_monitor(spark: SparkSession, data_dir: str, output: str
     """Rehearse live operation: subscribe at the latest offsets, stamp by the clock and publish continuously.
 
     A folder stands in for the broker. The monitor keeps running while the stored records arrive
-    there, each delivery in a window of its own so that alarms can arise. Returns every line that it
+    there, the second half in a later window so that alarms can arise. Returns every line that it
     published; their times follow the clock, while each package's sums are always the same.
     """
     output = unused_output(spark, output)
@@ -134,10 +134,10 @@ def live_clock_download_monitor(spark: SparkSession, data_dir: str, output: str
         job = download_monitor_job(spark, source, output, broker.checkpoint, alarm_target=alarms, timed_by="clock")
         job.partitions = broker.partitions
         with job.running(interval_ms=250) as queries:
-            for is_last in broker.deliveries():
+            for delivery in broker.deliveries():
                 next_window_s = (time.time() * 1000 // DOWNLOAD_WINDOW_MS + 1) * DOWNLOAD_WINDOW_MS / 1000
                 queries[0].processAllAvailable()
-                if not is_last:
+                if delivery.ends_first_half:
                     time.sleep(max(next_window_s - time.time(), 0))
             job.end_input()
             for query in queries:

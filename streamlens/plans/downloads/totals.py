@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.formats import TOTALS_JSON_SCHEMA, totals_json
 from streamlens.functions.measures import outcome_sums
-from streamlens.functions.times import MINUTE_MS, period_start
+from streamlens.functions.times import MINUTE_MS, STREAM_LEAD_MS, period_start
 from streamlens.operators.access_log import parse_access_lines
 from streamlens.operators.windows import DOWNLOAD_WINDOW_MS, download_sums, download_totals
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
@@ -23,10 +23,10 @@ from streamlens.streaming.source_time import windows_on_source_time
 
 # Offsets within the minute are summed, because a sum of epoch times overflows after a few million rows.
 MINUTE_TOTALS = """
-    SELECT unix_millis(window.start) + sum(pmod(unix_millis(row_time), 60000)) div count(*) AS mean_ms,
+    SELECT unix_millis(window.start) - :lead_ms + sum(pmod(unix_millis(row_time), 60000)) div count(*) AS mean_ms,
            package, sum(success) AS success, sum(failure) AS failure
     FROM IDENTIFIER(:view)
-    GROUP BY window(row_time, '1 minute'), package
+    GROUP BY window(stream_time, '1 minute'), package
 """
 
 
@@ -36,7 +36,7 @@ def download_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_stream(job: StreamJob, source: str | Topic, delay_ms: int = DOWNLOAD_DELAY_MS) -> DataFrame:
-    """Access-log lines as a streaming table of ``row_time``, ``package``, ``success`` and ``failure``."""
+    """Access-log lines as a watermarked stream of ``row_time``, ``package``, ``success`` and ``failure``."""
     parsed = parse_access_lines(job.read_lines(source, ACCESS_LINES))
     downloads = parsed.select("seq", F.col("arrival_ts").alias("row_time"), "package", "success", "failure")
     if may_repeat_records(source):
@@ -90,12 +90,13 @@ def sql_export_job(
     """Register the download stream for SQL and export a query's rows to ``export`` as pipe-delimited files.
 
     The query can name the stream as ``IDENTIFIER(:view)``. A ``view`` that the caller names stays
-    registered. By default the rows are each package's totals per minute, with their mean time.
+    registered. Windows are taken on ``stream_time``, which is ``row_time`` plus ``:lead_ms``, a whole
+    number of weeks. By default the rows are each package's totals per minute, with their mean time.
     """
     job = StreamJob(spark, output, checkpoint)
     name = view or f"downloads_{uuid.uuid4().hex}"
     download_stream(job, source).createOrReplaceTempView(name)
-    job.write_delimited("export", spark.sql(sql, args={"view": name}))
+    job.write_delimited("export", spark.sql(sql, args={"view": name, "lead_ms": STREAM_LEAD_MS}))
     if view is None:
         spark.catalog.dropTempView(name)
     return job

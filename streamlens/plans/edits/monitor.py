@@ -58,8 +58,7 @@ def edit_publisher_job(
     """
     job = StreamJob(spark, output, checkpoint)
     totals = _closed_totals(job, read_edit_feed(job, source), source, EDIT_WINDOW_MS, EDIT_DELAY_MS)
-    stamped = totals.withColumn("window_start_ms", F.unix_millis("window_start"))
-    job.publish(target or job.topic("edit_totals"), stamped, _total_text(), "window_start_ms")
+    _publish(job, totals, target or job.topic("edit_totals"))
     return job
 
 
@@ -88,6 +87,7 @@ def clock_edit_monitor_job(
     output: str,
     checkpoint: str,
     *,
+    target: Topic | None = None,
     window_ms: int = EDIT_WINDOW_MS,
     delay_ms: int = EDIT_DELAY_MS,
     report: bool = True,
@@ -95,7 +95,8 @@ def clock_edit_monitor_job(
     """Append each user's totals to ``windows`` by the wall clock, so that they come out even while the feed is idle.
 
     Edits are stamped when they are read. With ``report``, the totals also go to the text folder
-    ``lines`` and the console, as in ``edit_monitor_job``. This job runs until it is stopped.
+    ``lines`` and the console, as in ``edit_monitor_job``, and with a ``target`` to that topic, as in
+    ``edit_publisher_job``. This job runs until it is stopped.
     """
     job = StreamJob(spark, output, checkpoint, has_timers=True)
     one_edit = F.lit(1).cast("long").alias("edits")
@@ -103,6 +104,8 @@ def clock_edit_monitor_job(
     windows = job.through_table("windows", clock_window_sums(edits, "user_name", window_ms, delay_ms, job.shards()))
     if report:
         _report(job, windows, console=True)
+    if target:
+        _publish(job, windows, target)
     return job
 
 
@@ -128,6 +131,11 @@ def _total_text() -> Column:
     return tuple_text("user_name", "net_bytes")
 
 
+def _publish(job: StreamJob, totals: DataFrame, target: Topic) -> None:
+    stamped = totals.withColumn("window_start_ms", F.unix_millis("window_start"))
+    job.publish(target, stamped, _total_text(), "window_start_ms")
+
+
 def _report(job: StreamJob, totals: DataFrame, console: bool) -> None:
     job.write_lines("lines", totals, _total_text())
     if console:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.measures import byte_change, edit_count, net_bytes
-from streamlens.functions.times import MINUTE_MS
+from streamlens.functions.times import MINUTE_MS, STREAM_TIME
 from streamlens.operators.recurrence import met_twice
 from streamlens.operators.windows import EDIT_WINDOW_MS, edit_totals
 from streamlens.plans.edits.monitor import EDIT_DELAY_MS, read_edits
@@ -45,7 +45,7 @@ def edit_sessions_job(
     job = StreamJob(spark, output, checkpoint)
     sessions = (
         _named_edits_once(job, source)
-        .groupBy("user_name", F.session_window("arrival_ts", f"{gap_ms} milliseconds"))
+        .groupBy("user_name", F.session_window(STREAM_TIME, f"{gap_ms} milliseconds"))
         .agg(
             F.min("arrival_ts").alias("session_start"),
             F.max("arrival_ts").alias("last_edit_ts"),

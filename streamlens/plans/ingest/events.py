@@ -9,6 +9,7 @@ from streamlens.operators.edit_feed import parse_edit_feed
 from streamlens.operators.tokens import parse_token_lines
 from streamlens.sources.tables import EDIT_FEED_LINES, TOKEN_LINES
 from streamlens.sources.topics import Topic
+from streamlens.streaming.batches import batch_table
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
 
@@ -22,17 +23,27 @@ def token_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_edit_feed(job: StreamJob, source: str | Topic) -> DataFrame:
-    """The good edits in a stream of JSON lines. The job keeps the other lines, unchanged, in ``quarantine``."""
-    lines = parse_edit_feed(job.read_lines(source, EDIT_FEED_LINES))
-    is_ok = F.col("parse_status") == "ok"
-    job.write_table("quarantine", lines.where(~is_ok).select("seq", "arrival_ts", "parse_status", "raw_line"))
-    return lines.where(is_ok).select(*EDIT_COLUMNS)
+    """The good edits in a stream of JSON lines. The job keeps the other lines, unchanged, in ``quarantine``.
+
+    Lines are parsed once, into the table ``parsed_lines``, from which both are taken.
+    """
+    lines = job.through_table("parsed_lines", _parsed_feed(job, source))
+    job.write_table("quarantine", _unusable(lines))
+    return _usable(lines)
 
 
 def edit_feed_job(spark: SparkSession, source: str | Topic, output: str, checkpoint: str) -> StreamJob:
-    """Append the JSON edit feed to the typed table ``edits``, setting unusable lines aside."""
+    """Append the JSON edit feed to the typed table ``edits``, setting unusable lines aside in ``quarantine``."""
     job = StreamJob(spark, output, checkpoint)
-    job.write_table("edits", read_edit_feed(job, source))
+    lines = _parsed_feed(job, source)
+    keep = batch_table(job, "edits", _usable(lines).schema.toDDL())
+    set_aside = batch_table(job, "quarantine", _unusable(lines).schema.toDDL())
+
+    def divide(batch: DataFrame, batch_id: int) -> None:
+        keep(_usable(batch), batch_id)
+        set_aside(_unusable(batch), batch_id)
+
+    job.for_each_batch("edits", lines, divide)
     return job
 
 
@@ -40,3 +51,16 @@ def edit_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     """Ingest the stored edit feed, and return what became of each line."""
     job = replay(spark, edit_feed_job, History(EDIT_FEED_LINES, data_dir), output, end_input=False)
     return job.read("edits").unionByName(job.read("quarantine").drop("raw_line"), allowMissingColumns=True)
+
+
+def _parsed_feed(job: StreamJob, source: str | Topic) -> DataFrame:
+    lines = parse_edit_feed(job.read_lines(source, EDIT_FEED_LINES))
+    return lines.select(*EDIT_COLUMNS, F.when(F.col("parse_status") != "ok", F.col("raw_line")).alias("raw_line"))
+
+
+def _usable(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("parse_status") == "ok").select(*EDIT_COLUMNS)
+
+
+def _unusable(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("parse_status") != "ok").select("seq", "arrival_ts", "parse_status", "raw_line")

@@ -10,6 +10,7 @@ from streamlens.operators.tokens import parse_token_lines
 from streamlens.sources.tables import TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
 from streamlens.streaming.batches import BatchWriter, batch_lines, batch_table
+from streamlens.streaming.clock import stamp_with_clock
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.ordered import write_followed_by
 from streamlens.streaming.replay import History, replay
@@ -23,12 +24,23 @@ KEYED_MATCH_SCHEMA = (
 
 
 def sequence_monitor_job(
-    spark: SparkSession, source: str | Topic, output: str, checkpoint: str, *, delay_ms: int = SEQUENCE_DELAY_MS
+    spark: SparkSession,
+    source: str | Topic,
+    output: str,
+    checkpoint: str,
+    *,
+    timed_by: str = "arrival",
+    delay_ms: int = SEQUENCE_DELAY_MS,
 ) -> StreamJob:
     """Watch the whole stream, across all producers, for an 'a' immediately followed by a 'b'.
 
     Each match goes to the table ``matches``, and its label, such as ``a1b2``, to the text folder ``labels``.
+
+    ``timed_by`` is 'arrival' (the time that comes with the line) or 'clock' (the time at which it is read,
+    so that no sender's wrong time can make others late). Lines that are read together go by ``seq``.
     """
+    if timed_by not in ("arrival", "clock"):
+        raise ValueError(f"timed_by must be 'arrival' or 'clock', not {timed_by!r}")
     job = StreamJob(spark, output, checkpoint)
     append = batch_table(job, "matches", MATCH_SCHEMA)
     append_labels = batch_lines(job, "labels", F.col("match_label"))
@@ -37,7 +49,9 @@ def sequence_monitor_job(
         append(matches.withColumns({"first_seq": F.col("first.seq"), "second_seq": F.col("second.seq")}), batch_id)
         append_labels(matches, batch_id)
 
-    _match_a_then_b(job, source, write, keys=[], order=["arrival_ts", "seq"], delay_ms=delay_ms)
+    lines = job.read_lines(source, TOKEN_LINES)
+    lines = stamp_with_clock(lines) if timed_by == "clock" else lines
+    _match_a_then_b(job, lines, write, keys=[], order=["arrival_ts", "seq"], delay_ms=delay_ms)
     return job
 
 
@@ -60,7 +74,7 @@ def keyed_sequence_job(
         append(matches.select("*", "first.partition_id", "first.record_offset"), batch_id)
 
     order = ["record_ts", "partition_id", "record_offset"]
-    _match_a_then_b(job, source, write, keys=["record_key"], order=order, delay_ms=delay_ms)
+    _match_a_then_b(job, job.read_lines(source, TOKEN_LINES), write, ["record_key"], order, delay_ms)
     return job
 
 
@@ -71,7 +85,7 @@ def stream_sequence_keyed_restart(spark: SparkSession, data_dir: str, output: st
 
 
 def _match_a_then_b(
-    job: StreamJob, source: str | Topic, write: BatchWriter, keys: list[str], order: list[str], delay_ms: int
+    job: StreamJob, lines: DataFrame, write: BatchWriter, keys: list[str], order: list[str], delay_ms: int
 ) -> None:
     """Hand ``write`` the matches with their ``match_label`` and ``match_ts``, which is the second event's time."""
     labels = {
@@ -81,7 +95,7 @@ def _match_a_then_b(
     write_followed_by(
         job,
         "matches",
-        parse_token_lines(job.read_lines(source, TOKEN_LINES)).select(*keys, *order, "is_a", "is_b", "event_value"),
+        parse_token_lines(lines).select(*keys, *order, "is_a", "is_b", "event_value"),
         lambda matches, batch_id: write(matches.withColumns(labels), batch_id),
         first=F.col("is_a"),
         second=F.col("is_b"),

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import decode_utf8
-from streamlens.functions.times import utc_date
-from streamlens.sources.sinks import append_new_rows
+from streamlens.sources.blocks import append_in_blocks, not_yet_stored
 from streamlens.sources.tables import TOPIC_RECORDS
 from streamlens.sources.topics import Topic, record_lines
 from streamlens.streaming.job import StreamJob
@@ -19,17 +18,16 @@ POSITION = ["partition_id", "record_offset"]
 def topic_lines_job(spark: SparkSession, source: Topic, output: str, checkpoint: str) -> StreamJob:
     """Append a topic's records to the table ``lines`` as text with an arrival time, each position once.
 
-    A record that is fetched again has the same ``record_ts``, so it is looked for only among the stored
-    lines of that time. That needs no state, and is exact however much later the copy comes.
+    A record that is fetched again is looked for only among the stored lines around its partition and
+    offset. That needs no state, and is exact whatever its time and however much later the copy comes.
     """
     job = StreamJob(spark, output, checkpoint)
 
     def append(lines: DataFrame, _: int) -> None:
-        append_new_rows(lines.distinct(), job.path("lines"), POSITION, _in_time_span_of(lines), ["record_date"])
+        append_in_blocks(not_yet_stored(lines, job.path("lines"), POSITION).distinct(), job.path("lines"))
 
-    lines = record_lines(source.stream(spark, checkpoint)).select(
-        *POSITION, "record_ts", "stamp_source", "raw_line", "arrival_ts", utc_date("record_ts").alias("record_date")
-    )
+    lines = record_lines(source.stream(spark, checkpoint))
+    lines = lines.select(*POSITION, "record_ts", "stamp_source", "raw_line", "arrival_ts", "seq")
     job.declare_table("lines", lines.schema)
     job.for_each_batch("lines", lines, append)
     return job
@@ -39,7 +37,7 @@ def topic_line_source(spark: SparkSession, data_dir: str, output: str | None = N
     """Subscribe to the stored 'access' topic from its earliest offsets, and return its lines."""
     history = History(TOPIC_RECORDS, data_dir, order="record_ts", topic="access")
     job = replay(spark, topic_lines_job, history, output, end_input=False)
-    return job.read("lines").drop("arrival_ts", "record_date")
+    return job.read("lines").drop("arrival_ts", "seq")
 
 
 def relay_job(
@@ -61,13 +59,3 @@ def raw_line_relay(spark: SparkSession, data_dir: str, output: str | None = None
     job = replay(spark, relay_job, history, output, end_input=False, restart=True)
     relayed = job.topic("access_copy").published(spark, *(f"{name} bigint" for name in POSITION))
     return relayed.select(*POSITION, "topic", "record_key", "payload").distinct()
-
-
-def _in_time_span_of(lines: DataFrame) -> Column:
-    time, date = F.col("record_ts"), F.col("record_date")
-    *bounds_us, any_untimed = lines.agg(
-        F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.bool_or(time.isNull())
-    ).first()
-    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds_us)
-    in_span = date.between(utc_date(earliest), utc_date(latest)) & time.between(earliest, latest)
-    return (in_span | date.isNull()) if any_untimed else in_span

@@ -1,0 +1,43 @@
+"""Tables divided into blocks of ``seq``, in which a new row's earlier copy is found without reading the history."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streamlens.storage import SharedPath
+
+BLOCK, BLOCK_BITS = "seq_block", 20
+# The most ranges in one scan's filter. Beyond that, neighbours are joined.
+MAX_RANGES = 64
+
+
+def not_yet_stored(rows: DataFrame, path: str, keys: Sequence[str], stored_if: Column | None = None) -> DataFrame:
+    """The rows whose ``keys`` the table at ``path`` lacks, or has only in rows that fail ``stored_if``.
+
+    Equal keys must have the same ``seq``. Only the blocks of ``rows`` are opened, and only their ranges read.
+    """
+    spark = rows.sparkSession
+    touched = rows.groupBy(_block()).agg(F.min("seq"), F.max("seq")).collect()
+    ranges = {f"{path}/{BLOCK}={block}": (least, greatest) for block, least, greatest in sorted(touched)}
+    folders = [folder for folder in ranges if SharedPath(spark, folder).exists()]
+    if not folders:
+        return rows
+    step = -(-len(folders) // MAX_RANGES)
+    groups = [folders[first : first + step] for first in range(0, len(folders), step)]
+    in_ranges = reduce(or_, (F.col("seq").between(ranges[group[0]][0], ranges[group[-1]][1]) for group in groups))
+    stored = spark.read.schema(rows.schema).parquet(*folders).where(in_ranges)
+    stored = stored if stored_if is None else stored.where(stored_if)
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
+def append_in_blocks(rows: DataFrame, path: str) -> None:
+    rows.withColumn(BLOCK, _block()).hint("rebalance", BLOCK).write.mode("append").partitionBy(BLOCK).parquet(path)
+
+
+def _block() -> Column:
+    return F.shiftright("seq", BLOCK_BITS)

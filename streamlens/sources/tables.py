@@ -5,9 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from streamlens.storage import SharedPath
 
+# Session settings for streams of input folders, by the option of Spark's file source that each sets.
+FOLDER_SETTINGS = {
+    "maxBytesPerTrigger": "spark.streamlens.folder.maxBytesPerTrigger",
+    "maxFileAge": "spark.streamlens.folder.maxFileAge",
+}
+
+
+def folder_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. Spark would skip those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -28,7 +40,8 @@ class Table:
             # A file stream takes a folder or a pattern, so name the file by a pattern.
             folder, separator, name = location.rpartition("/")
             location = f"{folder}{separator}{{{name}}}"
-        return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(location)
+        options = {option: value for option, name in FOLDER_SETTINGS.items() if (value := spark.conf.get(name, None))}
+        return folder_stream(spark).schema(self.schema).options(recursiveFileLookup=True, **options).parquet(location)
 
 
 ACCESS_LINES = Table("access_lines", "seq bigint, arrival_ts timestamp, edge_host string, raw_line string")

@@ -67,6 +67,13 @@ class Topic:
             .select(*records.columns)
         )
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """All records that the topic holds now, wherever it is set to start."""
+        if self.is_kafka:
+            return from_kafka(spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
+        records = spark.read.schema(TOPIC_RECORDS.schema).parquet(self.location, recursiveFileLookup=True)
+        return records.where(F.col("topic") == self.name)
+
     def writer(self, rows: DataFrame, text: Column, *headers: str) -> DataStreamWriter:
         """Publish ``text`` as one unkeyed record per row, at least once. ``headers`` are columns that go along."""
         records = rows.select(
@@ -99,9 +106,8 @@ class Topic:
         settled = SharedPath(spark, f"{path}/_settled")
         if not settled.exists():
             if self.start == "latest":
-                stored = spark.read.schema(TOPIC_RECORDS.schema).parquet(self.location, recursiveFileLookup=True)
-                own = stored.where(F.col("topic") == self.name)
-                positions = own.groupBy("partition_id").agg((F.max("record_offset") + 1).alias("start_offset"))
+                end = (F.max("record_offset") + 1).alias("start_offset")
+                positions = self.stored(spark).groupBy("partition_id").agg(end)
             else:
                 positions = spark.createDataFrame(list(self.start.items()), schema)
             positions.write.mode("overwrite").parquet(path)

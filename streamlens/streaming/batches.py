@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from streamlens.sources.sinks import read_table, replace_partitions, write_lines
+from streamlens.sources.sinks import no_rows, read_table, write_lines
 from streamlens.storage import SharedPath
 from streamlens.streaming.job import StreamJob
 
@@ -38,59 +37,27 @@ def _batch_folder(job: StreamJob, name: str, batch_id: int) -> str:
 
 
 class Carry:
-    """A table that each micro-batch hands on to the next, kept with the job's checkpoint.
+    """A small table that micro-batches hand on to later ones, kept with the job's checkpoint.
 
-    Batches write to two folders in turn, so one that is run again finds its input untouched.
-    Once a batch has handed something on, every later one must do so too.
+    Two folders are written in turn, each signed by its batch, so one that is run again finds its input
+    untouched. A batch that changes nothing need not hand anything on.
     """
 
     def __init__(self, job: StreamJob, name: str, schema: StructType):
         self._spark = job.spark
-        self._folder = f"{job.checkpoint}/carry/{name}"
+        self._folders = [f"{job.checkpoint}/carry/{name}/{turn}" for turn in range(2)]
         self._schema = schema
 
-    def has_begun(self, batch_id: int) -> bool:
-        return SharedPath(self._spark, self._written_by(batch_id - 1)).exists()
-
     def received_by(self, batch_id: int) -> DataFrame:
-        return read_table(self._spark, self._written_by(batch_id - 1), self._schema)
+        folder = self._last_written_before(batch_id)
+        return read_table(self._spark, folder, self._schema) if folder else no_rows(self._spark, self._schema)
 
     def hand_on(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(self._written_by(batch_id))
-
-    def _written_by(self, batch_id: int) -> str:
-        return f"{self._folder}/{batch_id % 2}"
-
-
-def upsert_table(
-    job: StreamJob,
-    name: str,
-    changes: DataFrame,
-    schema: str,
-    partition_col: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Keep a plain Parquet table up to date from a stream, rewriting only the partitions it touches.
-
-    ``merge(stored, batch)`` returns the new content of those partitions. That is saved with the
-    checkpoint before the table is changed, so a batch that was interrupted half-way through copies
-    the same rows again instead of merging twice. ``partition_col`` must have few values, such as dates.
-    """
-    table_schema = StructType.fromDDL(schema)
-    pending = f"{job.checkpoint}/pending/{name}"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # As text, because Python cannot hold every date that Spark can.
-        touched = batch.agg(F.collect_set(partition_col).cast("array<string>")).first()[0]
-        if not touched:
-            return
-        saved = SharedPath(job.spark, f"{pending}/_batch_{batch_id}")
-        if not saved.exists():
-            values = [F.lit(text).cast(table_schema[partition_col].dataType) for text in touched]
-            stored = job.read(name).where(F.col(partition_col).isin(values))
-            merge(stored, batch).select(*table_schema.names).write.mode("overwrite").parquet(pending)
-            saved.write_once()
-        replace_partitions(read_table(job.spark, pending, table_schema), job.path(name), [partition_col])
-
-    job.declare_table(name, table_schema)
-    job.for_each_batch(name, changes, apply)
+        folder = self._folders[self._last_written_before(batch_id) == self._folders[0]]
+        rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
+        SharedPath(self._spark, f"{folder}/_batch").write_once(str(batch_id))
+
+    def _last_written_before(self, batch_id: int) -> str | None:
+        signatures = {folder: SharedPath(self._spark, f"{folder}/_batch") for folder in self._folders}
+        written = {int(signature.read_text()): folder for folder, signature in signatures.items() if signature.exists()}
+        return written.get(max((writer for writer in written if writer < batch_id), default=None))

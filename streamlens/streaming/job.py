@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from streamlens.functions.times import SECOND_MS
+from streamlens.functions.times import SECOND_MS, STREAM_TIME, stream_time
 from streamlens.session import scoped_settings, shuffle_partitions
 from streamlens.sources.sinks import DELIMITED, print_lines, read_table
-from streamlens.sources.tables import Table
+from streamlens.sources.tables import Table, folder_stream
 from streamlens.sources.topics import Topic, record_lines
 from streamlens.storage import SharedPath, cached
 
@@ -57,7 +58,7 @@ class StreamJob:
         self.partitions = shuffle_partitions(spark)
         self._has_timers = has_timers
         self._stages: list[list[DataStreamWriter]] = [[]]
-        self._schemas: dict[str, StructType] = {}
+        self._tables: dict[str, Callable[[], DataFrame]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
@@ -75,18 +76,25 @@ class StreamJob:
     def watermark(self, rows: DataFrame, time_col: str, delay_ms: int, show_end: bool = False) -> DataFrame:
         """Let ``time_col`` drive the stream's time, allowing ``delay_ms`` of disorder, until ``end_input``.
 
-        Rows without a time are left out. Apply all other filters before this, or Spark will apply
-        them to the end signal too. With ``show_end``, the end appears as a row that has only a time.
+        The watermark is on an added ``STREAM_TIME``, so that times before 1970 are like any other. Rows
+        without a time are left out. Apply all other filters before this, or Spark will apply them to the
+        end signal too. With ``show_end``, the end appears as a row that has only a time.
         """
         signals = f"{self.checkpoint}/end_of_input"
         SharedPath(self.spark, signals).make_folder()
         end_time = F.timestamp_millis(F.col("value").cast("long"))
         end = self.spark.readStream.text(signals).select(end_time.alias(time_col))
-        timed = rows.unionByName(end, allowMissingColumns=True).withWatermark(time_col, f"{delay_ms} milliseconds")
-        return timed.where(F.col(time_col) < F.timestamp_millis(F.lit(END_OF_TIME_MS + show_end)))
+        # State keeps the schema of the first batch, so every column must allow the end signal's nulls from the start.
+        nullable = rows.select(F.inline_outer(F.array(F.struct("*"))))
+        timed = nullable.unionByName(end, allowMissingColumns=True).withColumn(STREAM_TIME, stream_time(time_col))
+        before_end = F.col(STREAM_TIME) < stream_time(F.timestamp_millis(F.lit(END_OF_TIME_MS + show_end)))
+        return timed.withWatermark(STREAM_TIME, f"{delay_ms} milliseconds").where(before_end)
 
     def end_input(self) -> None:
-        """Declare that no more input will come, so that the job closes all that is open. This is final."""
+        """Declare that no more input will come, so that the job closes all that is open. This is final.
+
+        A job whose micro-batches are limited in size must have caught up first.
+        """
         # The first time is the end itself; the second carries any watermark past it.
         signal = SharedPath(self.spark, f"{self.checkpoint}/end_of_input/signal")
         signal.write_once(f"{END_OF_TIME_MS}\n{2 * END_OF_TIME_MS}\n")
@@ -97,6 +105,10 @@ class StreamJob:
         record.write_once(str(SHARDS_PER_PARTITION * self.partitions))
         return int(record.read_text())
 
+    def batch_name(self, batch_id: int) -> str:
+        """Tells a micro-batch that is run again from all others, those under another checkpoint included."""
+        return f"{self.checkpoint}#{batch_id}"
+
     def add(self, name: str, writer: DataStreamWriter) -> None:
         self._stages[-1].append(writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}"))
 
@@ -136,16 +148,20 @@ class StreamJob:
         a stateful pattern follow it.
         """
         self.write_table(name, rows)
-        self._stages.append([])
+        self.next_stage()
         plain_schema = StructType.fromDDL(rows.schema.simpleString())
-        return self.spark.readStream.schema(plain_schema).parquet(self.path(name))
+        return folder_stream(self.spark).schema(plain_schema).parquet(self.path(name))
+
+    def next_stage(self) -> None:
+        """Let the outputs declared from here on catch up after the earlier ones, whose files they read."""
+        self._stages.append([])
 
-    def declare_table(self, name: str, schema: StructType) -> None:
-        self._schemas[name] = schema
+    def declare_table(self, name: str, schema: StructType, read: Callable[..., DataFrame] = read_table) -> None:
+        self._tables[name] = partial(read, self.spark, self.path(name), schema)
 
     def read(self, name: str) -> DataFrame:
         """What one of the job's tables holds now."""
-        return read_table(self.spark, self.path(name), self._schemas[name])
+        return self._tables[name]()
 
     def catch_up(self) -> None:
         """Process all input that is there now, then stop."""
@@ -175,7 +191,8 @@ class StreamJob:
 
     @contextmanager
     def _started(self, writers: Sequence[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
-        is_local = SharedPath(self.spark, self.checkpoint).scheme == "file"
+        on_one_machine = self.spark.sparkContext.master.partition("[")[0] == "local"
+        is_local = on_one_machine and SharedPath(self.spark, self.checkpoint).scheme == "file"
         defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
         settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         settings["spark.sql.shuffle.partitions"] = str(self.partitions)

@@ -13,11 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.times import plus_ms
-from streamlens.operators.patterns import answered_within, attempts_to_follow
-from streamlens.storage import cached
+from streamlens.functions.times import STREAM_TIME, plus_ms
+from streamlens.operators.patterns import answered_within, attempts_to_follow, followed_by
+from streamlens.sources.tables import folder_stream
+from streamlens.storage import SharedPath, cached
 from streamlens.streaming.batches import BatchWriter, Carry
 from streamlens.streaming.job import END_OF_TIME_MS, StreamJob
+from streamlens.streaming.keyed import STEP_SCHEMA, paired_steps, step_columns, with_keys_apart
 
 
 def settled(job: StreamJob, events: DataFrame, time_col: str, delay_ms: int, show_end: bool = False) -> DataFrame:
@@ -27,7 +29,7 @@ def settled(job: StreamJob, events: DataFrame, time_col: str, delay_ms: int, sho
     """
     # To Spark an event at the watermark itself is already late.
     timed = job.watermark(events, time_col, delay_ms + 1, show_end)
-    return timed.groupBy(*events.columns).count().select(*events.columns)
+    return timed.groupBy(*timed.columns).count().select(*timed.columns)
 
 
 def write_followed_by(
@@ -42,12 +44,19 @@ def write_followed_by(
     delay_ms: int,
     keys: Sequence[str] = (),
 ) -> None:
-    """Write the matches of ``followed_by`` in a stream. ``order`` begins with the event's time."""
+    """Write the matches of ``followed_by`` in a stream. ``order`` begins with the event's time.
+
+    Without keys at most one event waits, and it is carried along. With keys any number may, so each stretch
+    sends only the first and the last event of each of its keys to a second query, which has state per key.
+    """
+    if keys:
+        _write_keyed_matches(job, name, settled(job, events, order[0], delay_ms), write, first, second, order, keys)
+        return
 
     def search(stretch: DataFrame, _: Column, batch_id: int, carry: Carry) -> None:
-        with cached(attempts_to_follow(stretch, first, second, order, keys)) as attempts:
+        with cached(attempts_to_follow(stretch, first, second, order)) as attempts:
             write(attempts.where(F.col("second").isNotNull()), batch_id)
-            carry.hand_on(batch_id, attempts.where(F.col("second").isNull()).select(*keys, "first.*"))
+            carry.hand_on(batch_id, attempts.where(F.col("second").isNull()).select("first.*"))
 
     _for_each_stretch(job, name, events, order[0], delay_ms, search)
 
@@ -76,6 +85,37 @@ def write_answered_within(
     _for_each_stretch(job, name, events, order[0], delay_ms, search)
 
 
+def _write_keyed_matches(
+    job: StreamJob,
+    name: str,
+    in_order: DataFrame,
+    write: BatchWriter,
+    first: Column,
+    second: Column,
+    order: Sequence[str],
+    keys: Sequence[str],
+) -> None:
+    events, folder = in_order.drop(STREAM_TIME), f"{job.checkpoint}/ends/{name}"
+
+    def ends_of(stretch: DataFrame) -> DataFrame:
+        event, place = F.struct(*events.columns), F.struct(*order)
+        closing, opening = F.min_by(F.when(second, event), place), F.max_by(F.when(first, event), place)
+        return stretch.groupBy(F.struct(*keys).alias("key")).agg(closing.alias("closing"), opening.alias("opening"))
+
+    def search(stretch: DataFrame, batch_id: int) -> None:
+        if stretch.count():
+            write(followed_by(stretch, first, second, order, keys), batch_id)
+            steps = step_columns(F.col("key"), F.lit(batch_id), F.col("closing"), F.col("opening"))
+            ends_of(stretch).select(steps).write.mode("append").parquet(folder)
+
+    SharedPath(job.spark, folder).make_folder()
+    job.for_each_batch(name, events, search)
+    job.next_stage()
+    across = paired_steps(folder_stream(job.spark).schema(STEP_SCHEMA).parquet(folder), events.schema, job.shards())
+    # The second query counts its batches downwards, so that the two never share a part of the output.
+    job.for_each_batch(f"{name}-across", with_keys_apart(across, keys), lambda rows, number: write(rows, -1 - number))
+
+
 def _for_each_stretch(
     job: StreamJob,
     name: str,
@@ -93,7 +133,5 @@ def _for_each_stretch(
             arrived = batch.where(F.unix_millis(time_col) < END_OF_TIME_MS)
             stretch = carry.received_by(batch_id).unionByName(arrived)
             search(stretch, F.timestamp_micros(F.lit(reached_us)), batch_id, carry)
-        elif carry.has_begun(batch_id):
-            carry.hand_on(batch_id, carry.received_by(batch_id))
 
-    job.for_each_batch(name, settled(job, events, time_col, delay_ms, show_end=True), handle)
+    job.for_each_batch(name, settled(job, events, time_col, delay_ms, show_end=True).drop(STREAM_TIME), handle)

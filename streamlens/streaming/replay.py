@@ -1,7 +1,8 @@
 """Feeding stored history through a streaming job, to backfill its outputs or to try a change.
 
 History is cut into deliveries that follow each other in time, so that no row is late and the job
-holds the state of only one delivery at once. A table that fits in one delivery is read where it lies.
+holds the state of only one delivery at once. The caller chooses their number, through the setting
+``DELIVERIES``; a table's size never does. A single delivery is read where it lies.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.session import shuffle_partitions
-from streamlens.sources.tables import Table
+from streamlens.sources.tables import FOLDER_SETTINGS, Table
 from streamlens.sources.topics import Topic
 from streamlens.storage import SharedPath, new_folder, scratch_folder
 from streamlens.streaming.job import StreamJob
 
-# How much stored input one state store should get from a delivery.
+# The session setting for the least number of deliveries.
+DELIVERIES = "spark.streamlens.replay.deliveries"
+# A state store is not worth starting for less of a delivery than this.
 MIN_BYTES_PER_PARTITION = 2 * 2**20
-MAX_BYTES_PER_PARTITION = 64 * 2**20
 # File systems on which a moved folder appears all at once.
 ATOMIC_SCHEMES = {"file", "hdfs", "viewfs"}
 
@@ -49,6 +51,14 @@ class History:
     topic: str | None = None
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery's place in its replay. Where there are several, exactly one ends the first half."""
+
+    ends_first_half: bool
+    is_last: bool
+
+
 class Feed:
     """The source and checkpoint locations of one replay, and the deliveries still to come."""
 
@@ -60,7 +70,7 @@ class Feed:
         self._count = 0
 
         size, available = SharedPath(spark, self._location).size_in_bytes(), shuffle_partitions(spark)
-        wanted = max(history.deliveries, math.ceil(size / available / MAX_BYTES_PER_PARTITION))
+        wanted = max(history.deliveries, int(spark.conf.get(DELIVERIES, "1")))
         if wanted > 1 or history.cuts:
             self._count = _stage(spark, history, wanted, self._staged)
             self._location = f"{scratch}/delivered"
@@ -68,19 +78,21 @@ class Feed:
         self.source = Topic(self._location, history.topic) if history.topic else self._location
         self.partitions = min(available, 1 + math.ceil(size / max(self._count, 1) / MIN_BYTES_PER_PARTITION))
 
-    def deliveries(self) -> Iterator[bool]:
-        """Make one more delivery appear at the source for each step, and tell whether it is the last."""
+    def deliveries(self) -> Iterator[Delivery]:
+        """Make one more delivery appear at the source for each step."""
         staged = [SharedPath(self._spark, f"{self._staged}/delivery={number}") for number in range(self._count)]
         filled = [folder for folder in staged if folder.exists()]
         for number, folder in enumerate(filled, start=1):
             folder.move_to(SharedPath(self._spark, f"{self._location}/{number}"))
-            yield number == len(filled)
+            yield Delivery(number == len(filled) // 2, number == len(filled))
         if not filled:
-            yield True
+            yield Delivery(False, True)
 
 
 @contextmanager
 def feed(spark: SparkSession, history: History) -> Iterator[Feed]:
+    if any(spark.conf.get(name, None) for name in FOLDER_SETTINGS.values()):
+        raise ValueError(f"a replay reads each delivery whole; bound its batches with {DELIVERIES} instead")
     with scratch_folder(spark) as scratch:
         yield Feed(spark, history, scratch)
 
@@ -104,24 +116,28 @@ def replay(
     """Run a job over ``history``, each delivery to its end before the next, and return it for reading its outputs.
 
     Without ``end_input``, whatever the last watermark has not passed stays open and is not written.
-    With ``restart``, the job stops after each delivery and resumes from its checkpoint. It does so
-    anyway on an object store, where a running job could see part of a delivery.
+    With ``restart``, the job stops once, midway, and resumes from its checkpoint. On an object store,
+    where a running job could see part of a delivery, each delivery gets a run of its own.
     """
     with feed(spark, history) as fed, ExitStack() as on_exit:
         job = define(spark, fed.source, unused_output(spark, output), fed.checkpoint)
         job.partitions = fed.partitions
-        keep_running = not restart and SharedPath(spark, fed.checkpoint).scheme in ATOMIC_SCHEMES
+        may_keep_running = SharedPath(spark, fed.checkpoint).scheme in ATOMIC_SCHEMES
         queries = []
-        for is_last in fed.deliveries():
-            if is_last and end_input:
+        for delivery in fed.deliveries():
+            if delivery.is_last and end_input:
                 # Even a job that sees this first accepts the delivery: lateness lags the watermark by a batch.
                 job.end_input()
-            if keep_running and not is_last and not queries:
-                queries = on_exit.enter_context(job.running(interval_ms=0))
+            stops = delivery.is_last or (restart and delivery.ends_first_half) or not may_keep_running
+            if not queries and stops:
+                job.catch_up()
+                continue
+            queries = queries or on_exit.enter_context(job.running(interval_ms=0))
             for query in queries:
                 query.processAllAvailable()
-            if not queries:
-                job.catch_up()
+            if stops:
+                on_exit.close()
+                queries = []
     return job
 
 

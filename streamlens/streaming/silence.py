@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
-from streamlens.functions.times import MINUTE_MS
+from streamlens.functions.times import MINUTE_MS, STREAM_LEAD_MS
 from streamlens.operators.windows import tumbling
+from streamlens.streaming.keyed import with_timers_on
 
 
 def signs_of_life(rows: DataFrame, key: str, time_col: str, quiet_ms: int) -> DataFrame:
@@ -26,35 +27,37 @@ def silence_alerts(signs: DataFrame, key: str, quiet_ms: int) -> DataFrame:
     is up. It is sent again, completed, when the sender returns. Signs without a sender only tell the time.
     """
 
-    def watch(sender: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_us = state.get[0] if state.exists else None
-        if state.hasTimedOut:
-            alerts = [(last_us, None)]
-            state.update((last_us,))
-        else:
-            alerts = []
-            spans = (span for frame in frames for span in zip(frame["first_us"].tolist(), frame["last_us"].tolist()))
+    def deadline_ms(last_us: int) -> int:
+        return last_us // 1000 + quiet_ms + 1 + STREAM_LEAD_MS
+
+    def alerts_of(sender: tuple, silences: list[tuple]) -> pd.DataFrame:
+        rows = [(*sender, *silence) for silence in silences]
+        return pd.DataFrame(rows, columns=[key, "last_us", "resumed_us"], dtype=object)
+
+    class Watch(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle, self.last_seen = handle, handle.getValueState("last_seen", "last_us bigint")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            (last_us,), silences = self.last_seen.get() or (None,), []
+            if last_us is not None:
+                self.handle.deleteTimer(deadline_ms(last_us))
+            spans = (span for frame in rows for span in zip(frame["first_us"].tolist(), frame["last_us"].tolist()))
             for first_us, until_us in sorted(spans):
                 if last_us is not None and first_us - last_us > quiet_ms * 1000:
-                    alerts.append((last_us, first_us))
+                    silences.append((last_us, first_us))
                 last_us = until_us
-            state.update((last_us,))
-            state.setTimeoutTimestamp(max(last_us // 1000 + quiet_ms, state.getCurrentWatermarkMs()))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["last_us", "resumed_us"], dtype=object).assign(**{key: sender[0]})
-
-    alerts = (
-        signs.withWatermark("last_ts", "0 seconds")
-        .select(key, "last_ts", F.unix_micros("first_ts").alias("first_us"), F.unix_micros("last_ts").alias("last_us"))
-        .groupBy(key)
-        .applyInPandasWithState(
-            watch,
-            f"{key} {dict(signs.dtypes)[key]}, last_us bigint, resumed_us bigint",
-            "last_us bigint",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+            self.last_seen.update((last_us,))
+            self.handle.registerTimer(deadline_ms(last_us))
+            yield alerts_of(key, silences)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            yield alerts_of(key, [(self.last_seen.get()[0], None)])
+
+    bounds_us = F.unix_micros("first_ts").alias("first_us"), F.unix_micros("last_ts").alias("last_us")
+    by_sender = with_timers_on(signs, F.col("last_ts")).select(key, *bounds_us).groupBy(key)
+    schema = f"{key} {dict(signs.dtypes)[key]}, last_us bigint, resumed_us bigint"
+    alerts = by_sender.transformWithStateInPandas(Watch(), schema, "append", "EventTime")
     return alerts.dropna(subset=[key]).select(
         key, F.timestamp_micros("last_us").alias("last_seen_ts"), F.timestamp_micros("resumed_us").alias("resumed_ts")
     )

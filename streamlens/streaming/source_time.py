@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from streamlens.functions.times import period_start
 from streamlens.operators.windows import distinct_in_windows, tumbling
 from streamlens.streaming.job import StreamJob
 
@@ -26,18 +24,8 @@ def windows_on_source_time(
     """The keys, ``window_start`` and ``aggregates`` of each closed window. Rows without a time are left out.
 
     With ``distinct``, exact copies count once, and are remembered only until their window closes.
-
-    Spark's watermark begins at the epoch, and a reset clock east of Greenwich writes times before that.
-    Such rows keep their own window but close with the epoch's, so that they are not late from the start.
     """
-    epoch = F.timestamp_millis(F.lit(0))
-    stream_ts = F.when(F.col(time_col) < epoch, epoch).otherwise(F.col(time_col))
-    timed = job.watermark(rows.withColumn("_stream_ts", stream_ts), "_stream_ts", delay_ms)
+    timed = job.watermark(rows, time_col, delay_ms)
     if distinct:
-        timed = distinct_in_windows(timed, "_stream_ts", length_ms)
-    placed = timed.withColumn("_own_start", period_start(time_col, length_ms))
-    return (
-        tumbling(placed, [*keys, "_own_start"], "_stream_ts", length_ms, *aggregates)
-        .drop("window_start", "window_end")
-        .withColumnRenamed("_own_start", "window_start")
-    )
+        timed = distinct_in_windows(timed, time_col, length_ms)
+    return tumbling(timed, keys, time_col, length_ms, *aggregates).drop("window_end")

@@ -10,9 +10,11 @@ import pytest
 import streamlens
 from streamlens import catalog
 from streamlens.cli import main
-from streamlens.sources.tables import EDIT_EVENTS, TOPIC_RECORDS
+from streamlens.sources.tables import EDIT_EVENTS, GROUP_COMMITS, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
-from tests.support import lines_in, log_line
+from streamlens.streaming.clock import await_idle
+from streamlens.streaming.job import StreamJob
+from tests.support import lines_in, log_line, rows_of, store
 
 
 def location_options(folders):
@@ -42,6 +44,46 @@ def test_options_reach_a_streaming_job(spark, folders, tmp_path):
     assert Topic(f"{tmp_path}/broker", "totals").published(spark).count() == 2
 
 
+def test_a_job_starts_at_its_groups_commits(spark, folders, tmp_path):
+    folders.deliver(TOPIC_RECORDS, [("logs", 0, offset, 0, None, b"line") for offset in range(5)])
+    commits = GROUP_COMMITS.location(store(tmp_path, GROUP_COMMITS, [(1, 0, "mine", "logs", 0, 3)]))
+    options = ["--topic", "logs", "--group", "mine", "--commits", commits, "--once"]
+    main(["stream", "topic_lines", *location_options(folders), *options], spark)
+    assert rows_of(spark.read.parquet(f"{folders.output}/lines"), "record_offset") == [(3,), (4,)]
+
+
+def test_on_the_clock_a_record_from_the_future_makes_no_other_late(spark, folders):
+    command = ["stream", "sequence_monitor", *location_options(folders), "--topic", "t", "--start", "earliest"]
+    for offset, (time_ms, line, mode) in enumerate([(10**14, b"a 1", "--once"), (0, b"b 2", "--finish")]):
+        folders.deliver(TOPIC_RECORDS, [("t", 0, offset, time_ms, None, line)])
+        main([*command, "--timed-by", "clock", mode], spark)
+    assert lines_in(spark, f"{folders.output}/labels") == ["a1b2"]
+
+
+def test_totals_that_close_by_the_clock_are_published(spark, folders, tmp_path, monkeypatch):
+    def run_until_idle(job, interval_ms):
+        with job.running(interval_ms) as (parsing, _, windows, publishing):
+            parsing.processAllAvailable()
+            await_idle(windows)
+            publishing.processAllAvailable()
+
+    monkeypatch.setattr(StreamJob, "run", run_until_idle)
+    folders.deliver(TOPIC_RECORDS, [("edits", 0, 1, None, None, b'{"user":"Lumo","byteDiff":-7}')])
+    options = ["--topic", "edits", "--start", "earliest", "--target", f"{tmp_path}/broker/totals", "--no-report"]
+    main(["stream", "clock_edit_monitor", *location_options(folders), *options, "--interval-ms", "100"], spark)
+    assert rows_of(Topic(f"{tmp_path}/broker", "totals").published(spark), "payload") == [(b"(Lumo,-7)",)]
+
+
+def test_a_backlog_taken_in_small_batches_is_finished_whole(spark, folders):
+    for seq in range(4):
+        folders.deliver(EDIT_EVENTS, [{"seq": seq, "arrival_ts": seq * 9_000, "user_name": "u", "byte_diff": seq}])
+        os.utime(f"{folders.source}/{seq + 1}.parquet", (seq, seq))
+    options = ["--no-console", "--max-batch-bytes", "1", "--finish"]
+    main(["stream", "edit_monitor", *location_options(folders), *options], spark)
+    assert lines_in(spark, f"{folders.output}/lines") == [f"(u,{number})" for number in range(4)]
+    assert Path(f"{folders.checkpoint}/queries/totals/commits/4").exists()
+
+
 def test_the_edit_monitor_prints_each_line_once(spark, folders, tmp_path):
     users = [f"user {number}" for number in range(3_000)]
     folders.deliver(EDIT_EVENTS, [{"seq": 1, "arrival_ts": 1, "user_name": user, "byte_diff": -7} for user in users])

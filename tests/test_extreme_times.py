@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from streamlens import catalog
 from streamlens.plans.downloads.log_time_streams import (
     stream_deduplicated_totals,
     stream_late_line_drop,
@@ -12,7 +13,7 @@ from streamlens.plans.downloads.log_time_streams import (
 from streamlens.plans.downloads.monitor import download_log_time_backfill
 from streamlens.plans.downloads.totals import download_totals_publish
 from streamlens.plans.edits.streams import stream_ascending_edit_totals
-from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, TOPIC_RECORDS
+from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, EDIT_FEED_LINES, TOKEN_LINES, TOPIC_RECORDS
 from tests.support import log_line, rows_of, store
 
 # In UTC, the first and the last lie outside the years 1 to 9999.
@@ -42,3 +43,57 @@ def test_edits_and_records_from_before_the_epoch_are_not_late(spark, tmp_path):
     data = store(tmp_path, TOPIC_RECORDS, records * 2)
     assert rows_of(stream_ascending_edit_totals(spark, data), "window_start") == [(-30_000,), (-3_000,), (0,)]
     assert rows_of(download_totals_publish(spark, data), "time_ms", "success") == [(time, 1) for time in times[:-1]]
+
+
+# No two of these share ten seconds, where a midpoint would be rounded towards the epoch.
+TIMES_AROUND_EPOCH = [-700_000, -60_000, -20_000, -1, 0, 30_000, 400_000]
+DAY_MS = 86_400_000
+EPOCH_MS_COLUMNS = {"time_ms", "first_ms", "midpoint_ms", "mean_ms"}
+
+
+def tables_moved_by(folder, shift_ms):
+    times = list(enumerate(time + shift_ms for time in TIMES_AROUND_EPOCH))
+    tokens = [(seq, time, f"{'ba'[seq % 2]} {seq}") for seq, time in times]
+    downloads = [(time, "h", log_line(status=200 if seq == 5 else 500)) for seq, time in times] * 5
+    store(folder, ACCESS_LINES, [(seq, *download) for seq, download in enumerate(downloads)])
+    store(folder, TOKEN_LINES, [(seq, time, 1, line) for seq, time, line in tokens])
+    store(folder, TOPIC_RECORDS, [("tokens", 0, seq, time, b"k", line.encode()) for seq, time, line in tokens])
+    store(folder, EDIT_FEED_LINES, [(seq, time, '{"user":"u","byteDiff":1}') for seq, time in times])
+    edits = [{"seq": seq, "arrival_ts": time, "user_name": "u", "byte_diff": -1_000} for seq, time in times]
+    return store(folder, EDIT_EVENTS, edits)
+
+
+@pytest.mark.parametrize(
+    "name, row_count",
+    [
+        ("download_minute_sql_export", 4),
+        ("download_monitor", 19),
+        ("download_monitor_restart", 7),
+        ("download_sums_export", 7),
+        ("edit_totals_publish", 7),
+        ("edit_volume_monitor", 7),
+        ("sequence_monitor", 3),
+        ("stream_alarms_with_expiry", 4),
+        ("stream_closed_windows", 6),
+        ("stream_edit_sessions", 3),
+        ("stream_mass_removal_alarms", 5),
+        ("stream_package_status", 1),
+        ("stream_retry_recovery", 30),
+        ("stream_sequence_keyed_restart", 3),
+        ("stream_silent_hosts", 2),
+        ("stream_sliding_failure_rate", 23),
+        ("stream_strict_alarms", 4),
+    ],
+)
+def test_a_stream_gives_the_same_rows_on_both_sides_of_the_epoch(spark, tmp_path, name, row_count):
+    def result(shift_ms):
+        rows = catalog.queries()[name](spark, tables_moved_by(tmp_path / str(shift_ms), shift_ms))
+        are_times = [kind == "timestamp" or column in EPOCH_MS_COLUMNS for column, kind in rows.dtypes]
+        return [
+            [value - shift_ms if is_time and value is not None else value for value, is_time in zip(row, are_times)]
+            for row in rows_of(rows)
+        ]
+
+    around_epoch = result(0)
+    assert len(around_epoch) == row_count
+    assert around_epoch == result(DAY_MS)

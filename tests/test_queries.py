@@ -1,7 +1,5 @@
 """Every query against its statement in SQL, computed by a second engine."""
 
-from dataclasses import replace
-
 import pytest
 
 from streamlens import catalog
@@ -14,14 +12,11 @@ EXACT_QUERIES = sorted(QUERIES.keys() & statement_files().keys())
 
 
 @pytest.fixture
-def several_deliveries(monkeypatch):
-    """Cut even small histories into deliveries, so that state has to survive a stop in the middle of the odd rows."""
-    whole = replay.Feed
-
-    def in_pieces(spark, history, scratch):
-        return whole(spark, replace(history, deliveries=max(history.deliveries, 3)), scratch)
-
-    monkeypatch.setattr(replay, "Feed", in_pieces)
+def several_deliveries(spark):
+    """Cut histories into deliveries, so that state has to last from batch to batch in the middle of the odd rows."""
+    spark.conf.set(replay.DELIVERIES, "3")
+    yield
+    spark.conf.unset(replay.DELIVERIES)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)

@@ -1,6 +1,8 @@
 """What streaming jobs have written at each moment: before and after a watermark, a stop or a failure."""
 
 import json
+import os
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from streamlens.plans.downloads import log_time_streams
 from streamlens.plans.downloads.live_alerts import expiring_alarms_job, retry_recovery_job, silent_hosts_job
 from streamlens.plans.downloads.live_tables import package_status_job
 from streamlens.plans.downloads.log_time_streams import deduplicated_totals_job, late_line_drop_job, totals_upsert_job
@@ -15,13 +18,16 @@ from streamlens.plans.downloads.monitor import download_monitor_job, live_clock_
 from streamlens.plans.downloads.totals import closed_windows_job, sql_export_job, stream_closed_windows
 from streamlens.plans.edits.monitor import clock_edit_monitor_job, edit_monitor_job
 from streamlens.plans.edits.streams import ascending_totals_job, edit_sessions_job
+from streamlens.plans.ingest.events import edit_feed_job
 from streamlens.plans.sequences.monitor import sequence_monitor_job
 from streamlens.session import scoped_settings
-from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, TOKEN_LINES, TOPIC_RECORDS
+from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, EDIT_FEED_LINES, TOKEN_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic
 from streamlens.storage import SharedPath
 from streamlens.streaming import batches, replay
 from streamlens.streaming.clock import await_idle
+from streamlens.streaming.replay import History
+from streamlens.streaming.upserts import UpsertedTable
 from tests.support import lines_in, log_line, rows_of, store
 
 
@@ -53,15 +59,15 @@ def edit(time_ms, user="u", byte_diff=1, seq=None):
     return {"seq": seq or time_ms, "arrival_ts": time_ms, "edit_ts": time_ms, "user_name": user, "byte_diff": byte_diff}
 
 
-def state_of(job, query, operator=0):
-    return job.spark.read.format("statestore").option("operatorId", operator).load(f"{job.checkpoint}/queries/{query}")
+def state_of(job, query, operator=0, **options):
+    return job.spark.read.load(f"{job.checkpoint}/queries/{query}", "statestore", operatorId=operator, **options)
 
 
 def fail_once_after(monkeypatch, owner, name):
     real = getattr(owner, name)
 
-    def failing(*arguments):
-        real(*arguments)
+    def failing(*arguments, **options):
+        real(*arguments, **options)
         monkeypatch.setattr(owner, name, real)
         raise OSError("lost before the batch was committed")
 
@@ -116,8 +122,8 @@ def test_a_waiting_window_lasts_exactly_until_it_expires(stepper):
     step(download(10_000, package="stale"), download(20_000), download(610_000, package="q"), download(625_000))
     job = step(download(640_000, 200))
     assert rows_of(job.read("alarms")) == [("p", 20_000, 620_000, 1.0)]
-    shards = rows_of(state_of(job, "alarms"), "value.groupState.waiting")
-    assert sorted(json.loads(key)["package"] for (waiting,) in shards for key in json.loads(waiting)) == ["p", "q"]
+    waiting = rows_of(state_of(job, "alarms", stateVarName="waiting"), "user_map_key.key")
+    assert [json.loads(key)["package"] for (key,) in waiting] == ["p", "q"]
 
 
 def test_a_request_is_remembered_only_until_its_window_closes(stepper):
@@ -176,14 +182,33 @@ def test_a_delivery_sent_again_changes_no_total(stepper):
     assert rows_of(job.read("totals").drop("log_date")) == [("p", 0, 1, 1, False, 3), ("p", 86_400_000, 0, 1, True, 2)]
 
 
+def test_a_delivery_with_lower_seq_is_counted_also_after_a_failed_batch(stepper, monkeypatch):
+    step = stepper(totals_upsert_job, ACCESS_LINES)
+    step(download(1_000, seq=10))
+    fail_once_after(monkeypatch, log_time_streams, "append_in_blocks")
+    with pytest.raises(StreamingQueryException):
+        step(*[download(1_000, package="q", seq=5)] * 2, download(2_000, seq=6), download(1_000, seq=10))
+    assert rows_of(step().read("totals"), "package", "failure", "last_seq") == [("p", 2, 10), ("q", 1, 5)]
+
+
+def test_a_file_is_read_however_old_it_is(stepper, folders):
+    step = stepper(edit_feed_job, EDIT_FEED_LINES)
+    step((1, 0, '{"user":"u","byteDiff":1}'))
+    folders.deliver(EDIT_FEED_LINES, [(2, 0, '{"user":"u","byteDiff":2}'), (3, 0, "not json")])
+    os.utime(f"{folders.source}/2.parquet", (0, time.time() - 9 * 86_400))
+    job = step()
+    assert rows_of(job.read("edits"), "seq") == [(1,), (2,)]
+    assert rows_of(job.read("quarantine")) == [(3, 0, "malformed", "not json")]
+
+
 def test_a_batch_that_failed_after_its_upsert_is_not_merged_twice(stepper, monkeypatch):
     step = stepper(package_status_job, ACCESS_LINES)
     step(download(1_000, 200), download(10_000), download(30_000))
-    fail_once_after(monkeypatch, batches, "replace_partitions")
+    fail_once_after(monkeypatch, UpsertedTable, "apply")
     with pytest.raises(StreamingQueryException):
         step(download(50_000))
     status = step(end=True).read("status")
-    assert rows_of(status.drop("failing_windows", "bucket")) == [("p", 50_000, 0, 1, 3, 2, 1_000)]
+    assert rows_of(status.drop("failing_windows")) == [("p", 50_000, 0, 1, 3, 2, 1_000)]
 
 
 def test_equal_times_in_different_deliveries_count_without_any_delay(stepper):
@@ -233,13 +258,12 @@ def test_edit_monitor_reads_a_topic_of_json_lines(spark, folders):
     assert rows_of(job.read("quarantine"), "parse_status", "raw_line") == [("malformed", "not json")]
 
 
-def test_a_large_history_is_cut_into_deliveries_in_time_order(spark, data_root, monkeypatch):
-    monkeypatch.setattr(replay, "MAX_BYTES_PER_PARTITION", 2_000)
+def test_a_history_is_cut_into_as_many_deliveries_as_asked_in_time_order(spark, data_root):
     data = str(data_root / "sf0.001")
     times = rows_of(ACCESS_LINES.read(spark, data), "arrival_ts")
-    with replay.feed(spark, replay.History(ACCESS_LINES, data)) as fed:
+    with scoped_settings(spark, {replay.DELIVERIES: "5"}), replay.feed(spark, History(ACCESS_LINES, data)) as fed:
         seen = [rows_of(spark.read.parquet(f"{fed.source}/*"), "arrival_ts") for _ in fed.deliveries()]
-    assert len(seen) >= 3 and seen[-1] == times
+    assert len(seen) == 5 and seen[-1] == times
     assert all(so_far == times[: len(so_far)] for so_far in seen)
     assert not SharedPath(spark, fed.source).exists()
 
@@ -251,7 +275,7 @@ def test_a_replay_refuses_to_write_over_earlier_output(spark, tmp_path):
 
 
 def test_own_sql_can_query_the_download_stream_by_name(spark, stepper):
-    sql = "SELECT package, sum(failure) FROM downloads GROUP BY window(row_time, '1 hour'), package"
+    sql = "SELECT package, sum(failure) FROM downloads GROUP BY window(stream_time, '1 hour'), package"
     step = stepper(sql_export_job, ACCESS_LINES, sql=sql, view="downloads")
     job = step(download(1_000), download(900_000), download(1_000, package="a|b"), end=True)
     assert lines_in(spark, job.path("export")) == ['"a|b"|1', "p|2"]
