@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import arrays
 from streamlens.llm.characters import word_shingles
-from streamlens.llm.corpus import distinct_texts, map_sorted, unpacked, with_text_facts
+from streamlens.llm.corpus import distinct_texts, map_sorted, unpacked, with_text_facts, with_texts
 from streamlens.llm.workspace import Workspace, workspace
 from streamlens.operators.components import connected_components
 from streamlens.operators.joins import look_up, with_group_totals
@@ -170,7 +170,7 @@ def _merged(leaves: DataFrame, work: Workspace) -> DataFrame:
 
 def _tiles(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """A tile is one block of a bucket, or two. ``side`` is 0 in the first case and else tells the two apart."""
-    members = texts.join(buckets, "text_id").withColumn("bucket", F.explode("buckets"))
+    members = with_texts(buckets, texts).withColumn("bucket", F.explode("buckets"))
     blocks = F.ceil(F.col("bucket.total") / BLOCK_WEIGHT)
     own, other = F.pmod(F.xxhash64("text_id"), blocks), F.col("other")
     return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(

@@ -39,8 +39,14 @@ def distinct_texts(docs: DataFrame, work: Workspace) -> DataFrame:
     Copies are merged before the shuffle, so their number does not matter. Working on texts also
     makes an operator indifferent to ids that are missing or repeated.
     """
-    texts = docs.groupBy(text_or_empty().alias("text")).agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    return work.store(texts.withColumns({"digest": text_digest(), "text_id": F.monotonically_increasing_id()}))
+    facts = F.any_value(text_or_empty()).alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
+    texts = docs.groupBy(text_digest().alias("digest")).agg(*facts)
+    return work.store_bucketed(texts.withColumn("text_id", F.monotonically_increasing_id()), "digest")
+
+
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join narrow rows by ``text_id`` with the ``distinct_texts``, which stay where they are."""
+    return rows.join(texts.select("text_id", "digest"), "text_id").join(texts.drop("text_id"), "digest")
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.session import scoped_settings
+from streamlens.session import scoped_settings, shuffle_partitions
 from streamlens.sources.sinks import write_table
 from streamlens.storage import SharedPath, materialize, new_folder, scratch_folder
 
@@ -30,8 +31,9 @@ _supplied_contexts = WeakSet()
 class Workspace:
     """The intermediate tables of one run of one operator."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, on_exit: ExitStack):
         self.spark = spark
+        self._on_exit = on_exit
         self._locations = (f"{folder}/{step}" for step in count())
 
     def store(self, rows: DataFrame, location: str | None = None) -> DataFrame:
@@ -39,6 +41,15 @@ class Workspace:
         with scoped_settings(self.spark, STEP_SETTINGS):
             return write_table(rows, location or next(self._locations))
 
+    def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Store the result of grouping by ``key`` so that later joins on it do not shuffle these rows again."""
+        name, buckets = f"streamlens_{uuid.uuid4().hex}", shuffle_partitions(self.spark)
+        # With as many buckets as partitions, each task writes one file.
+        with scoped_settings(self.spark, STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(buckets)}):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=next(self._locations))
+        self._on_exit.callback(self.spark.sql, f"DROP TABLE {name}")
+        return self.spark.table(name)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint that outlives the workspace."""
         with scoped_settings(self.spark, STEP_SETTINGS):
@@ -49,8 +60,8 @@ class Workspace:
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A new workspace for the length of a ``with`` block."""
     ship_library(spark)
-    with scratch_folder(spark) as folder:
-        yield Workspace(spark, folder)
+    with scratch_folder(spark) as folder, ExitStack() as on_exit:
+        yield Workspace(spark, folder, on_exit)
 
 
 def ship_library(spark: SparkSession) -> None:
