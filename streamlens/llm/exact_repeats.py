@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm import arrays
-from streamlens.llm.corpus import distinct_texts, map_sorted, text_or_empty, unpacked, with_computed, with_text_facts
+from streamlens.llm.corpus import (
+    distinct_texts,
+    map_sorted,
+    text_or_empty,
+    unpacked,
+    with_computed,
+    with_text_facts,
+    with_texts,
+)
 from streamlens.llm.workspace import Workspace, workspace
 from streamlens.operators.joins import look_up
 
@@ -92,11 +100,9 @@ def _anchored_pieces(texts: DataFrame, length: int, work: Workspace) -> DataFram
     anchors = work.store(texts.select("text_id", "text").mapInArrow(partial(_anchors, length=length), schema))
     places = F.collect_list(F.struct("bucket", "pieces", "start", "windows", "offset"))
     wanted = work.store(_in_shared_buckets(anchors).groupBy("text_id").agg(places.alias("places")))
-    content = wanted.join(texts.select("text_id", F.col("text").cast("binary").alias("content")), "text_id")
-    cut = F.transform(
-        "places", lambda at: at.withField("piece", F.substring("content", at["start"] + 1, at["windows"] + length - 1))
-    )
-    return work.store(content.select("text_id", F.inline(cut)))
+    content = with_texts(wanted, texts).withColumn("content", F.col("text").cast("binary"))
+    piece = F.substring("content", F.col("start") + 1, F.col("windows") + length - 1)
+    return work.store(content.select("text_id", "content", F.inline("places")).withColumn("piece", piece).drop("content"))
 
 
 def _in_shared_buckets(rows: DataFrame) -> DataFrame:
