@@ -9,11 +9,13 @@ Memorization Evaluation". The tokens are word shingles.
 3. Signatures are shuffled, and each group is paired with one in an earlier text that has its signature.
    Holders of a passage thus form a chain, whose cost is linear however many they are.
 4. Both texts' shingles around each pair are fetched, and the exact Jaccard of each passage decides.
+5. A text that holds only part of a passage may have its signature too, and break its chain. The passages
+   around all pairs are therefore chained once more by their whole wording, so no exact repeat is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,8 +26,16 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import arrays
 from streamlens.llm.characters import Characters, decoded, word_shingles
-from streamlens.llm.corpus import distinct_texts, map_sorted, text_or_empty, unpacked, with_computed, with_text_facts
-from streamlens.llm.workspace import workspace
+from streamlens.llm.corpus import (
+    distinct_texts,
+    map_sorted,
+    text_or_empty,
+    unpacked,
+    with_computed,
+    with_text_facts,
+    with_texts,
+)
+from streamlens.llm.workspace import Workspace, workspace
 
 # A key is a signature above a hash of the group's first passage, so that equal wordings are paired first.
 WORDING_BITS = 14
@@ -68,13 +78,11 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     """
     with workspace(docs.sparkSession) as work:
         texts = distinct_texts(docs, work)
-        requests = work.store(_requests(_pairs(texts, rule), rule))
-        wanted = requests.groupBy("text_id").agg(F.collect_list(F.struct("pair", "later", "first", "size")).alias("wanted"))
-        schema = "pair bigint, later boolean, text_id bigint, first int, shingles array<int>"
-        stretches = texts.select("text_id", "text").join(wanted, "text_id").mapInArrow(partial(_fetch, rule=rule), schema)
-        schema = "text_id bigint, first int, end int, later boolean"
-        matches = map_sorted(stretches, partial(_verify, rule=rule), schema, "pair", "later")
-        found = work.store(matches.groupBy("text_id").agg(F.collect_set(F.struct("first", "end", "later")).alias("found")))
+        candidates = _wanted_stretches(_pairs(texts, partial(_signature_groups, rule=rule)), rule, work)
+        same_wording = _pairs(with_texts(candidates, texts), partial(_single_passages, rule=rule))
+        matches = [_matches(wanted, texts, rule) for wanted in (candidates, _wanted_stretches(same_wording, rule, work))]
+        found = F.collect_set(F.struct("first", "end", "later")).alias("found")
+        found = work.store(DataFrame.union(*matches).groupBy("text_id").agg(found))
         facts = texts.drop("text").join(found, "text_id", "left")
         facts = work.keep(facts.where(F.col("found").isNotNull() | (F.col("copies") > 1)))
 
@@ -109,8 +117,7 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     """For each band, one ``GROUP`` per run of passages that lie in the same compact window of all its hashes."""
     shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
-    doc_ids, text_ids = arrays.columns_of(slab, "doc_id", "text_id")
+    occurrences = np.sort(shingles << 32 | np.arange(len(shingles), dtype=np.uint64))
     factors = arrays.mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64)) | 1
     for band in factors.reshape(rule.bands, -1):
         trees = [compact_windows(shingles * factor >> 32, bounds, rule.width) for factor in band]
@@ -120,28 +127,47 @@ def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.nd
         firsts = firsts[arrays.changes(firsts)]
         signatures = np.full(len(firsts), band[0])
         for tree, start in zip(trees, starts):
-            centres = tree[np.searchsorted(start, firsts, "right") - 1, 1]
-            signatures = arrays.mix(signatures + shingles[centres])
-        keys = signatures << WORDING_BITS | (sums[firsts + rule.width] - sums[firsts]) >> 64 - WORDING_BITS
-        texts = np.searchsorted(bounds, firsts, "right") - 1
-        yield np.rec.fromarrays([keys.view(np.int64), doc_ids[texts], text_ids[texts], centres - bounds[texts]], GROUP)
+            least = shingles[tree[np.searchsorted(start, firsts, "right") - 1, 1]]
+            signatures = arrays.mix(signatures + least)
+        wordings = arrays.span_hashes(shingles, firsts, firsts + rule.width) >> 64 - WORDING_BITS
+        # Texts are aligned on the least shingle. If a passage repeats it, all must choose the same occurrence.
+        centres = occurrences[np.searchsorted(occurrences, least << 32 | firsts.astype(np.uint64))].astype(np.uint32)
+        yield _as_groups(signatures << WORDING_BITS | wordings, centres, slab, bounds)
+
+
+def _single_passages(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+    """One ``GROUP`` for each passage within the ``wanted`` stretches, keyed by all its shingles."""
+    shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
+    wanted, texts = _wanted_in(slab)
+    firsts, sizes = arrays.columns_of(wanted, "first", "size")
+    firsts, ends = np.maximum(firsts, 0), np.minimum(firsts + sizes, np.diff(bounds)[texts])
+    begins = np.zeros(len(shingles), bool)
+    begins[arrays.ranges(bounds[texts] + firsts, ends - firsts - rule.width + 1)] = True
+    starts = np.flatnonzero(begins)
+    yield _as_groups(arrays.span_hashes(shingles, starts, starts + rule.width), starts + rule.width // 2, slab, bounds)
+
 
+def _as_groups(keys: np.ndarray, centres: np.ndarray, slab: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    texts = np.searchsorted(bounds, centres, "right") - 1
+    doc_ids, text_ids = arrays.columns_of(slab, "doc_id", "text_id")
+    return np.rec.fromarrays([keys.view(np.int64), doc_ids[texts], text_ids[texts], centres - bounds[texts]], GROUP)
 
-def _pairs(texts: DataFrame, rule: PassageRule) -> DataFrame:
+
+def _pairs(texts: DataFrame, groups_of: Callable) -> DataFrame:
     """Each group's ``centre`` with that of the ``partner`` text before it."""
-    named = texts.select("text_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text")
+    named = texts.drop("digest", "copies").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
     schema = "key bigint, doc_id bigint, text_id bigint, centre int, partner bigint, partner_centre int"
-    groups = named.mapInArrow(partial(_groups, rule=rule), schema)
+    groups = named.mapInArrow(partial(_pair_within_task, groups_of=groups_of), schema)
     # A group that found its partner in its own task only passes through, so a common signature crowds no task.
     route = F.when(F.col("partner").isNull(), F.shiftright("key", WORDING_BITS)).otherwise(F.col("text_id"))
     schema = "text_id bigint, centre int, partner bigint, partner_centre int"
     return groups.repartition(route).sortWithinPartitions("key").mapInArrow(_pair_across_tasks, schema)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _pair_within_task(batches: Iterator[pa.RecordBatch], groups_of: Callable) -> Iterator[pa.RecordBatch]:
     held = []
     for slab in arrays.slabs(batches):
-        held += _signature_groups(slab, rule)
+        held += groups_of(slab)
         if sum(map(len, held)) > HELD_GROUPS:
             yield _chained(np.concatenate(held), 0)
             held = []
@@ -176,30 +202,43 @@ def _chained(groups: np.ndarray, ignored_bits: int) -> pa.RecordBatch:
     order = np.lexsort((groups["centre"], groups["text_id"], groups["doc_id"], groups["key"] >> ignored_bits))
     columns = {name: groups[name][order] for name in GROUP.names}
     keys, texts = columns["key"] >> ignored_bits, columns["text_id"]
-    # A text that holds a key several times pairs each of them with the text before.
-    own = arrays.run_bounds(keys, texts)
-    first_own = np.repeat(own[:-1], np.diff(own))
-    alone = arrays.changes(keys)[first_own]
-    partners = {"partner": texts[first_own - 1], "partner_centre": columns["centre"][first_own - 1]}
+    # A text that holds a key several times pairs each of them with the first in the text before.
+    runs = arrays.run_bounds(keys, texts)
+    own = arrays.owners(runs)
+    alone, before = arrays.changes(keys)[runs[own]], runs[np.maximum(own - 1, 0)]
+    partners = {"partner": texts[before], "partner_centre": columns["centre"][before]}
     return pa.record_batch(columns | {name: pa.array(values, mask=alone) for name, values in partners.items()})
 
 
-def _requests(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+def _wanted_stretches(pairs: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     """Pairs on one diagonal of two texts make one stretch of each. ``first`` may lie before a text's start."""
     shift = (F.col("partner_centre") - F.col("centre")).alias("shift")
     first, size = F.min("centre") - rule.width + 1, F.max("centre") - F.min("centre") + 2 * rule.width - 1
     stretches = pairs.groupBy("text_id", "partner", shift, F.expr(f"centre div {STRETCH}"))
     stretches = stretches.agg(first.alias("first"), size.alias("size")).withColumn("pair", F.monotonically_increasing_id())
     sides = "stack(2, true, text_id, first, false, partner, first + shift) AS (later, text_id, first)"
-    return stretches.selectExpr("pair", "size", sides)
+    # Stored first, so that both sides of a pair keep the same number if a task is run again.
+    requests = work.store(stretches.selectExpr("pair", "size", sides))
+    return requests.groupBy("text_id").agg(F.collect_list(F.struct("pair", "later", "first", "size")).alias("wanted"))
+
+
+def _wanted_in(slab: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The stretches that a slab's rows list, and the row of each."""
+    return pa.RecordBatch.from_struct_array(slab["wanted"].flatten()), arrays.owners(slab["wanted"].offsets.to_numpy())
+
+
+def _matches(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    schema = "pair bigint, later boolean, text_id bigint, first int, shingles array<int>"
+    stretches = with_texts(wanted, texts).select("text_id", "text", "wanted").mapInArrow(partial(_fetch, rule=rule), schema)
+    schema = "text_id bigint, first int, end int, later boolean"
+    return map_sorted(stretches, partial(_verify, rule=rule), schema, "pair", "later")
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """The shingles of each wanted stretch as odd numbers, and 0 for a place outside the text."""
     for slab in arrays.slabs(batches):
         shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
-        wanted = pa.RecordBatch.from_struct_array(slab["wanted"].flatten())
-        texts = arrays.owners(slab["wanted"].offsets.to_numpy())
+        wanted, texts = _wanted_in(slab)
         firsts, sizes = arrays.columns_of(wanted, "first", "size")
         places = arrays.ranges(bounds[texts] + firsts, sizes)
         inside = (places >= np.repeat(bounds[texts], sizes)) & (places < np.repeat(bounds[texts + 1], sizes))
