@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -215,7 +216,7 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    return FileSystem.from_uri(quote(location, safe=":/@") if ":/" in location else os.path.abspath(location))
 
 
 def _opened(location: str) -> pa.NativeFile:
