@@ -10,9 +10,8 @@ from streamlens.functions.times import MINUTE_MS, period_start, utc_date
 from streamlens.operators.access_log import parse_access_lines, timed_requests, with_log_time
 from streamlens.operators.windows import DOWNLOAD_WINDOW_MS
 from streamlens.plans.downloads.monitor import DOWNLOAD_DELAY_MS
-from streamlens.sources.blocks import append_in_blocks, not_yet_stored
 from streamlens.sources.tables import ACCESS_LINES
-from streamlens.storage import cached
+from streamlens.streaming.appends import AppendOnceTable
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
 from streamlens.streaming.source_time import windows_on_source_time
@@ -71,28 +70,25 @@ def stream_deduplicated_totals(spark: SparkSession, data_dir: str, output: str |
 def totals_upsert_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:
     """Keep the table ``totals`` right per package and minute by merging in every delivery, however late its lines.
 
-    The table ``counted`` records the ``seq`` of every line that was merged. Deliveries may therefore come in
+    The table ``counted`` records every merged line by its ``seq``. Deliveries may therefore come in
     any order, and one that is sent again, even as new files, changes nothing.
     """
     job = StreamJob(spark, output, checkpoint)
+    minute, date = period_start("log_ts", MINUTE_MS).alias("window_start"), utc_date("log_ts").alias("log_date")
+    requests = timed_requests(ACCESS_LINES.stream(spark, source))
+    lines = requests.select("seq", "package", minute, date, "success", "failure")
+    counted = AppendOnceTable(job, "counted", lines.schema, ["seq"])
     totals = UpsertedTable(job, "totals", MINUTE_TOTALS_SCHEMA, ["package", "window_start"], "log_date")
 
     def summed(rows: DataFrame) -> DataFrame:
         minutes = rows.groupBy("package", "window_start", "log_date")
         return minutes.agg(*outcome_sums(), F.max("last_seq").alias("last_seq")).withColumn("failing", is_failing())
 
-    def merge(lines: DataFrame, batch_id: int) -> None:
-        # What a batch recorded before it failed does not count against its own second run.
-        own = F.lit(job.batch_name(batch_id))
-        fresh = not_yet_stored(lines.withColumn("batch", own), job.path("counted"), ["seq"], F.col("batch") != own)
-        with cached(fresh.distinct()) as fresh:
-            append_in_blocks(fresh.select("seq", "batch"), job.path("counted"))
-            changes = summed(fresh.withColumnRenamed("seq", "last_seq"))
-            totals.apply(changes, batch_id, lambda stored, more: summed(stored.unionByName(more)))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = summed(counted.append(batch, batch_id).withColumnRenamed("seq", "last_seq"))
+        totals.apply(changes, batch_id, lambda stored, more: summed(stored.unionByName(more)))
 
-    minute, date = period_start("log_ts", MINUTE_MS).alias("window_start"), utc_date("log_ts").alias("log_date")
-    requests = timed_requests(ACCESS_LINES.stream(spark, source))
-    job.for_each_batch("totals", requests.select("seq", "package", minute, date, "success", "failure"), merge)
+    job.for_each_batch("totals", lines, merge)
     return job
 
 

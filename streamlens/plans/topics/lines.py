@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import decode_utf8
-from streamlens.sources.blocks import append_in_blocks, not_yet_stored
 from streamlens.sources.tables import TOPIC_RECORDS
 from streamlens.sources.topics import Topic, record_lines
+from streamlens.streaming.appends import AppendOnceTable
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, replay
 
@@ -22,14 +22,9 @@ def topic_lines_job(spark: SparkSession, source: Topic, output: str, checkpoint:
     offset. That needs no state, and is exact whatever its time and however much later the copy comes.
     """
     job = StreamJob(spark, output, checkpoint)
-
-    def append(lines: DataFrame, _: int) -> None:
-        append_in_blocks(not_yet_stored(lines, job.path("lines"), POSITION).distinct(), job.path("lines"))
-
     lines = record_lines(source.stream(spark, checkpoint))
     lines = lines.select(*POSITION, "record_ts", "stamp_source", "raw_line", "arrival_ts", "seq")
-    job.declare_table("lines", lines.schema)
-    job.for_each_batch("lines", lines, append)
+    job.for_each_batch("lines", lines, AppendOnceTable(job, "lines", lines.schema, POSITION).append)
     return job
 
 

@@ -8,9 +8,7 @@ that the newest version does not name are no longer needed.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -19,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.sources.sinks import no_rows, read_table, write_table
-from streamlens.storage import SharedPath
 from streamlens.streaming.job import StreamJob
+from streamlens.streaming.versions import commit_version, newest_version
 
 # So many of the newest segments are merged, once the oldest of them no longer outweighs the others.
 MERGED_AT_ONCE = 8
@@ -41,7 +39,7 @@ class UpsertedTable:
     def apply(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``merge(stored, changes)``, where ``stored`` has the rows with the changed keys. Once per batch."""
         spark, batch = self._job.spark, self._job.batch_name(batch_id)
-        count, version = _newest_version(spark, self._path)
+        count, version = newest_version(spark, self._path)
         # As text, because Python cannot hold every date that Spark can.
         touched = changes.select(*(F.col(name).cast("string") for name in self._partition_by)).distinct().collect()
         if not touched or version.get("batch") == batch:
@@ -59,8 +57,7 @@ class UpsertedTable:
                 break
             merged = _latest(_all_rows(spark, self._path, self._schema, newest), self._keys)
             segments[-MERGED_AT_ONCE:] = [self._write(merged)]
-        version = {"batch": batch, "keys": self._keys, "segments": segments}
-        _version_file(spark, self._path, count).write_once(json.dumps(version))
+        commit_version(spark, self._path, count, batch=batch, keys=self._keys, segments=segments)
 
     def _write(self, rows: DataFrame) -> dict:
         folder = f"segment-{uuid.uuid4().hex}"
@@ -72,29 +69,12 @@ class UpsertedTable:
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest version of an upserted table."""
-    _, version = _newest_version(spark, path)
+    _, version = newest_version(spark, path)
     if not version:
         return no_rows(spark, schema)
     return _latest(_all_rows(spark, path, schema, version["segments"]), version["keys"]).select(*schema.names)
 
 
-def _version_file(spark: SparkSession, path: str, number: int) -> SharedPath:
-    return SharedPath(spark, f"{path}/_versions/{number}")
-
-
-def _newest_version(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """The number of versions and the last of them. They are numbered without gaps, so no listing is needed."""
-
-    def is_missing(number: int) -> bool:
-        return not _version_file(spark, path, number).exists()
-
-    beyond = 1
-    while not is_missing(beyond):
-        beyond *= 2
-    count = bisect_left(range(beyond), True, key=is_missing)
-    return count, json.loads(_version_file(spark, path, count - 1).read_text()) if count else {}
-
-
 def _all_rows(spark: SparkSession, path: str, schema: StructType, segments: list[dict]) -> DataFrame:
     tables = [read_table(spark, f"{path}/{segment['folder']}", schema) for segment in segments]
     tables = tables or [no_rows(spark, schema)]

@@ -11,12 +11,12 @@ from streamlens.operators.alarms import failure_alarms
 from streamlens.plans.sequences.monitor import keyed_sequence_job, sequence_monitor_job
 from streamlens.plans.topics.lines import relay_job
 from streamlens.session import partitions_for, scoped_settings
-from streamlens.sources import blocks
 from streamlens.sources.tables import TOKEN_LINES, TOPIC_RECORDS, Table
 from streamlens.sources.topics import Topic
 from streamlens.storage import SharedPath
-from streamlens.streaming import replay, upserts
+from streamlens.streaming import appends, replay, upserts
 from streamlens.streaming.job import StreamJob
+from streamlens.streaming.versions import newest_version
 from tests.support import frame, rows_of, store
 
 WINDOWS = Table("windows", "package string, window_start timestamp, success bigint, failure bigint")
@@ -86,14 +86,26 @@ def test_no_reader_sees_half_an_upsert(counters, monkeypatch):
     assert rows_of(opened_earlier) == [(1, 1), (2, 1)]
 
 
-def test_copies_are_sought_only_in_the_blocks_of_the_new_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_RANGES", 2)
-    path, size = str(tmp_path / "table"), 2**blocks.BLOCK_BITS
-    blocks.append_in_blocks(spark.range(-size, 20 * size, size // 4).toDF("seq"), path)
-    rows = frame(spark, "seq bigint", [(-size,), (1,), (19 * size,), (19 * size + 1,), (30 * size,)])
-    fresh = blocks.not_yet_stored(rows, path, ["seq"])
-    assert rows_of(fresh) == [(1,), (19 * size + 1,), (30 * size,)]
-    assert {Path(file).parent.name for file in fresh.inputFiles()} == {"seq_block=-1", "seq_block=0", "seq_block=19"}
+def test_copies_are_sought_only_in_the_parts_that_the_new_offsets_meet(spark, folders, monkeypatch):
+    opened, write = [], appends.write_table
+
+    def noting_reads(rows, *arguments, **options):
+        opened.append(len({Path(file).parent for file in rows.inputFiles()}))
+        return write(rows, *arguments, **options)
+
+    def append(batch_id, offsets):
+        positions = [(partition << 48 | offset * 10**9,) for partition in range(3) for offset in offsets]
+        return table.append(frame(spark, "seq bigint", positions), batch_id).count()
+
+    for name, value in {"write_table": noting_reads, "MAX_RANGES": 2, "SPANS_PER_LENGTH": 3}.items():
+        monkeypatch.setattr(appends, name, value)
+    job = StreamJob(spark, folders.output, folders.checkpoint)
+    table = appends.AppendOnceTable(job, "lines", frame(spark, "seq bigint", []).schema, ["seq"])
+    assert [append(number, range(5 * number, 5 * number + 6)) for number in range(20)] == [18] + [15] * 19
+    assert opened == [0] + [1] * 19
+    assert [append(20, [0, 33, 101]), append(20, [0, 33, 101]), append(21, range(102))] == [3, 3, 0]
+    assert [span["length"] for span in newest_version(spark, job.path("lines"))[1]["spans"]] == [8, 4, 4, 2, 2, 1, 1]
+    assert job.read("lines").count() == 3 * 102
 
 
 def token(offset, time_ms, key, line):

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamlens.plans.downloads import log_time_streams
 from streamlens.plans.downloads.live_alerts import expiring_alarms_job, retry_recovery_job, silent_hosts_job
 from streamlens.plans.downloads.live_tables import package_status_job
 from streamlens.plans.downloads.log_time_streams import deduplicated_totals_job, late_line_drop_job, totals_upsert_job
@@ -25,6 +24,7 @@ from streamlens.sources.tables import ACCESS_LINES, EDIT_EVENTS, EDIT_FEED_LINES
 from streamlens.sources.topics import Topic
 from streamlens.storage import SharedPath
 from streamlens.streaming import batches, replay
+from streamlens.streaming.appends import AppendOnceTable
 from streamlens.streaming.clock import await_idle
 from streamlens.streaming.replay import History
 from streamlens.streaming.upserts import UpsertedTable
@@ -185,7 +185,7 @@ def test_a_delivery_sent_again_changes_no_total(stepper):
 def test_a_delivery_with_lower_seq_is_counted_also_after_a_failed_batch(stepper, monkeypatch):
     step = stepper(totals_upsert_job, ACCESS_LINES)
     step(download(1_000, seq=10))
-    fail_once_after(monkeypatch, log_time_streams, "append_in_blocks")
+    fail_once_after(monkeypatch, AppendOnceTable, "append")
     with pytest.raises(StreamingQueryException):
         step(*[download(1_000, package="q", seq=5)] * 2, download(2_000, seq=6), download(1_000, seq=10))
     assert rows_of(step().read("totals"), "package", "failure", "last_seq") == [("p", 2, 10), ("q", 1, 5)]
