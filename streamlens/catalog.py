@@ -1,27 +1,28 @@
-"""Finding the queries and streaming jobs in ``streamlens.plans`` by name."""
+"""Finding the queries and streaming jobs in ``streamlens.plans``, or in other modules, by name."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from streamlens import plans
 
 
-def queries() -> dict[str, Callable]:
-    return _functions_taking("spark", "data_dir")
+def queries(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    return _functions_taking(modules, "spark", "data_dir")
 
 
-def streaming_jobs() -> dict[str, Callable]:
-    jobs = _functions_taking("spark", "source", "output", "checkpoint")
+def streaming_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    jobs = _functions_taking(modules, "spark", "source", "output", "checkpoint")
     return {name.removesuffix("_job"): job for name, job in jobs.items()}
 
 
-def _functions_taking(*leading: str) -> dict[str, Callable]:
+def _functions_taking(modules: Sequence[ModuleType], *leading: str) -> dict[str, Callable]:
     found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+    modules = modules or [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

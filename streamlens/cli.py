@@ -8,6 +8,7 @@ import json
 import typing
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,10 @@ from streamlens.streaming.job import TRIGGER_INTERVAL_MS
 from streamlens.streaming.replay import DELIVERIES
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = ()
+) -> None:
+    arguments = _parser(modules).parse_args(argv)
     options = {name: getattr(arguments, name) for name in _keyword_options(arguments.function)}
     arguments.command(spark or build_session(arguments.master), arguments, options)
 
@@ -62,13 +65,13 @@ def _given_settings(spark: SparkSession, settings: dict[str, object]) -> Abstrac
     return scoped_settings(spark, {name: str(value) for name, value in settings.items() if value is not None})
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="streamlens", description="Monitor and analyse logs and event streams.")
     parser.add_argument("--master", help="Spark master, where spark-submit has not set one")
     kinds = parser.add_subparsers(required=True)
 
     queries = kinds.add_parser("query", help="run a job on stored tables").add_subparsers(required=True, metavar="NAME")
-    for name, query in catalog.queries().items():
+    for name, query in catalog.queries(modules).items():
         command = _add_command(queries, name, query, _run_query)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
@@ -77,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", help="folder for the files that the job writes")
 
     jobs = kinds.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="NAME")
-    for name, job in catalog.streaming_jobs().items():
+    for name, job in catalog.streaming_jobs(modules).items():
         _add_stream_arguments(_add_command(jobs, name, job, _run_stream), _accepted_types(job, "source"))
     return parser
 
