@@ -21,7 +21,7 @@ SWEPT_DELAYS_MS = [0, 1_000, 2_000, 3_500, 10_000, 60_000, 600_000]
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that would have been behind the watermark, and whether their window had already closed."""
-    lines = _ticked_lines(spark, data_dir)
+    lines = materialize(_ticked_lines(spark, data_dir).select("seq", "edge_host", "package", "log_ts", "tick"))
     return (
         lines.join(_newest_before_each_tick(lines), "tick")
         .withColumn("watermark_ts", plus_ms("newest_before", -DOWNLOAD_DELAY_MS))

@@ -18,7 +18,7 @@ from streamlens.session import side_by_side
 from streamlens.sources.sinks import write_lines, write_table
 from streamlens.sources.tables import ACCESS_LINES, TOPIC_RECORDS
 from streamlens.sources.topics import Topic, may_repeat_records
-from streamlens.storage import new_folder
+from streamlens.storage import materialize, new_folder
 from streamlens.streaming.clock import stamp_with_clock
 from streamlens.streaming.job import StreamJob
 from streamlens.streaming.replay import History, feed, replay, unused_output
@@ -28,6 +28,7 @@ DOWNLOAD_DELAY_MS = 3_500
 # The two feeds of totals, and the time with which each labels a window.
 TOTALS_FEEDS = {"totals_first": "first_ms", "totals_midpoint": "midpoint_ms"}
 TIME_COLUMNS = {"arrival": "arrival_ts", "clock": "arrival_ts", "log": "log_ts"}
+QUARANTINE_COLUMNS = ["seq", "arrival_ts", "parse_status", "reason", "raw_line"]
 
 
 def download_monitor_job(
@@ -153,6 +154,8 @@ def download_log_time_backfill(spark: SparkSession, data_dir: str, output: str |
     """
     output = output or new_folder(spark, "download-backfill")
     parsed = with_log_time(parse_access_lines(ACCESS_LINES.read(spark, data_dir)))
+    if_untimed = [F.when(F.col("log_ts").isNull(), F.col(name)).alias(name) for name in QUARANTINE_COLUMNS[1:]]
+    parsed = materialize(parsed.select("seq", "log_ts", "package", "success", "failure", *if_untimed))
     windows, _ = side_by_side(
         spark,
         lambda: write_table(download_totals(parsed, "log_ts"), f"{output}/windows", replace=True),
@@ -173,8 +176,7 @@ def download_log_time_backfill(spark: SparkSession, data_dir: str, output: str |
 
 
 def _untimed_lines(parsed: DataFrame) -> DataFrame:
-    reason = F.coalesce("reason", F.lit("bad_time")).alias("reason")
-    return parsed.where(F.col("log_ts").isNull()).select("seq", "arrival_ts", "parse_status", reason, "raw_line")
+    return parsed.where(F.col("log_ts").isNull()).select(*QUARANTINE_COLUMNS).fillna({"reason": "bad_time"})
 
 
 def _windows_with_alarms(windows: DataFrame, alarms: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.session import shuffle_partitions
@@ -153,9 +153,13 @@ def _stage(spark: SparkSession, history: History, wanted: int, folder: str) -> i
     else:
         shares = [number / wanted for number in range(1, wanted)]
         cuts = rows.agg(F.percentile_approx(place, shares, 100 * wanted)).first()[0] or []
-    delivery = F.when(place.isNull(), 0)
-    for number, cut in enumerate(cuts):
-        delivery = delivery.when(place < cut, number)
-    numbered = rows.select(*stored.columns, delivery.otherwise(len(cuts)).alias("delivery"))
+
+    def delivery_among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(place >= cuts[middle], delivery_among(middle + 1, last)).otherwise(delivery_among(first, middle))
+
+    numbered = rows.select(*stored.columns, delivery_among(0, len(cuts)).alias("delivery"))
     numbered.write.partitionBy("delivery").parquet(folder)
     return len(cuts) + 1

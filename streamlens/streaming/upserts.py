@@ -27,13 +27,13 @@ MERGED_AT_ONCE = 8
 class UpsertedTable:
     """A table of a job, with one row for each value of ``keys``.
 
-    A ``partition_col`` that follows from the keys and has few values, such as a date, spares a batch the
-    reading of rows that it cannot change.
+    Segments can be ``sorted_by`` a column that follows from the keys and has few values, such as a date.
+    A batch then skips the stretches of rows that it cannot change.
     """
 
-    def __init__(self, job: StreamJob, name: str, schema: str, keys: Sequence[str], partition_col: str | None = None):
+    def __init__(self, job: StreamJob, name: str, schema: str, keys: Sequence[str], sorted_by: str | None = None):
         self._job, self._path, self._schema = job, job.path(name), StructType.fromDDL(schema)
-        self._keys, self._partition_by = list(keys), [partition_col] if partition_col else []
+        self._keys, self._order = list(keys), [sorted_by] if sorted_by else []
         job.declare_table(name, self._schema, read_upserted)
 
     def apply(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -41,12 +41,12 @@ class UpsertedTable:
         spark, batch = self._job.spark, self._job.batch_name(batch_id)
         count, version = newest_version(spark, self._path)
         # As text, because Python cannot hold every date that Spark can.
-        touched = changes.select(*(F.col(name).cast("string") for name in self._partition_by)).distinct().collect()
+        touched = changes.select(*(F.col(name).cast("string") for name in self._order)).distinct().collect()
         if not touched or version.get("batch") == batch:
             return
         segments = version.get("segments", [])
         stored = _all_rows(spark, self._path, self._schema, segments)
-        for name in self._partition_by:
+        for name in self._order:
             values = [F.lit(row[name]).cast(self._schema[name].dataType) for row in touched]
             stored = stored.where(F.col(name).isin(values))
         stored = _latest(stored.join(changes.select(*self._keys).distinct(), self._keys, "left_semi"), self._keys)
@@ -61,10 +61,8 @@ class UpsertedTable:
 
     def _write(self, rows: DataFrame) -> dict:
         folder = f"segment-{uuid.uuid4().hex}"
-        rows = rows.select(*self._schema.names)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        return {"folder": folder, "rows": write_table(rows, f"{self._path}/{folder}", self._partition_by).count()}
+        rows = rows.select(*self._schema.names).sortWithinPartitions(*self._order, *self._keys)
+        return {"folder": folder, "rows": write_table(rows, f"{self._path}/{folder}").count()}
 
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
