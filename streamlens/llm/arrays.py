@@ -42,6 +42,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def alone(opens: np.ndarray) -> np.ndarray:
+    """Whether each row is a run by itself, given where the ``changes`` are."""
+    return opens & np.roll(opens, -1)
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal rows."""
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))

@@ -5,6 +5,9 @@ sets in one bucket. A bucket samples tokens of each set, by min-hashes of its ow
 agree on them go to the same child, as two sets do with their similarity to the power of the sample's
 size. Splitting ends where a bucket is small, or so alike that it would hardly shrink, and that bucket
 is compared by brute force. Runs are repeated until each set's paths give it the target recall.
+
+Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of any one
+set are all linked. The pairs in such a *core* of a crowded bucket are counted without being compared.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from math import ceil, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlens.llm import arrays
 from streamlens.llm.characters import word_shingles
@@ -25,25 +29,30 @@ from streamlens.llm.corpus import distinct_texts, map_sorted, unpacked, with_tex
 from streamlens.llm.workspace import Workspace, workspace
 from streamlens.operators.components import connected_components
 from streamlens.operators.joins import look_up, with_group_totals
+from streamlens.sources.sinks import no_rows
 
 MIN_HASHES, TOKENS_PER_SPLIT = 128, 3
 # A bucket is alike if its average similarity is at least this part of the threshold.
 ALIKE = 0.75
 # A bucket is compared in blocks of about this weight. A text weighs its bytes and a fixed amount more.
 BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 20, 1 << 13
+# A bucket of more blocks than this is crowded. Its centre is what most of a few of its members hold.
+CROWDED_BLOCKS, VOTERS = 4, 7
 # The shingles whose holders are multiplied out at once.
 MATRIX_COLUMNS = 4096
 
+LINKS = "text_id bigint, root bigint, links bigint"
+
 
 def similarity_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.9999, small_bucket: int = 48
 ) -> DataFrame:
-    """Add ``n_links``, the other rows at least ``threshold`` similar, and ``class_id``, the least id that links lead to.
+    """Add ``n_links``, the other rows at least ``threshold`` similar, and ``class_id``, the least id they lead to.
 
     Similarity is the exact Jaccard of two texts' sets of lower-cased word shingles. ``recall`` is the chance
     of finding a pair right at the threshold, and closer pairs are surer still. Pairs are counted inside
-    tasks and never listed. Exact copies cost nothing extra, while a group of different texts that are all
-    alike takes work in the square of its size, spread over as many tasks as it needs.
+    tasks and never listed. Exact and close copies take linear work however many they are. A crowd of texts
+    that are only about ``threshold`` alike takes the square of its size, spread over as many tasks as it needs.
 
     A text shorter than a shingle is similar only to texts of the same words. Null, empty and blank texts
     are all equal. Every row is returned, and a repeated row links to its copy. A class in which every id
@@ -71,7 +80,9 @@ def _text_classes(docs: DataFrame, threshold: float, shingle_words: int, recall:
         sets = work.store(texts.select("text_id", "text").mapInArrow(partial(_sketch, size=shingle_words), schema))
         buckets = _merged(_leaves(sets, threshold, recall, small_bucket, work), work)
         compare = partial(_compare_tiles, threshold=threshold, size=shingle_words)
-        links = work.store(map_sorted(_tiles(buckets, texts), compare, "text_id bigint, root bigint, links bigint", "tile"))
+        cores = _cores(buckets, texts, threshold, shingle_words, work)
+        compared = map_sorted(_tiles(buckets, cores, texts), compare, LINKS, "tile")
+        links = work.store(compared.unionByName(cores.where(F.col("links") > 0).drop("core")))
 
         components = connected_components(links, "text_id", "root").withColumnRenamed("node", "text_id")
         linked = links.groupBy("text_id").agg(F.sum("links").alias("links")).join(components, "text_id")
@@ -103,7 +114,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _leaves(sets: DataFrame, threshold: float, recall: float, small_bucket: int, work: Workspace) -> DataFrame:
-    """Every set's final buckets, as (text_id, bucket), leaving out those that it has to itself.
+    """Every set's final buckets, as (text_id, weight, bucket), leaving out those that it has to itself.
 
     All runs of a batch go side by side. Sets that were split so often that their chance of missing a
     partner is still too high get another batch. Only they take part, since any other partner is covered.
@@ -139,7 +150,8 @@ def _leaves(sets: DataFrame, threshold: float, recall: float, small_bucket: int,
         if sets.isEmpty():
             break
         first_run, runs = first_run + runs, 3 * runs
-    return reduce(DataFrame.unionByName, leaves).select("text_id", F.struct("total", "size", "node").alias("bucket"))
+    bucket = F.struct("total", "size", "node").alias("bucket")
+    return reduce(DataFrame.unionByName, leaves).select("text_id", "weight", bucket)
 
 
 def _split(rows: DataFrame) -> DataFrame:
@@ -161,37 +173,81 @@ def _merged(leaves: DataFrame, work: Workspace) -> DataFrame:
 
     Runs keep finding much the same buckets. Merging them loses no pair and compares each group about once.
     """
-    listed = leaves.groupBy("text_id").agg(F.collect_list("bucket").alias("buckets"))
-    homes = work.store(listed.select("text_id", F.array_max("buckets").alias("home"), F.explode("buckets").alias("bucket")))
+    listed = leaves.groupBy("text_id", "weight").agg(F.collect_list("bucket").alias("buckets"))
+    home, bucket = F.array_max("buckets").alias("home"), F.explode("buckets").alias("bucket")
+    homes = work.store(listed.select("text_id", "weight", home, bucket))
     votes = homes.groupBy("bucket", "home").count().where(2 * F.col("count") > F.col("bucket.size"))
-    moved = look_up(homes.drop("home"), votes.select("bucket", "home"), ["bucket"], "left")
-    return work.store(moved.groupBy("text_id").agg(F.collect_set(F.coalesce("home", "bucket")).alias("buckets")))
-
-
-def _tiles(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """A tile is one block of a bucket, or two. ``side`` is 0 in the first case and else tells the two apart."""
-    members = with_texts(buckets, texts).withColumn("bucket", F.explode("buckets"))
-    blocks = F.ceil(F.col("bucket.total") / BLOCK_WEIGHT)
-    own, other = F.pmod(F.xxhash64("text_id"), blocks), F.col("other")
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        F.xxhash64("bucket.node", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.sign(own - other).cast("int").alias("side"),
-        F.col("bucket.node").alias("node"),
-        F.filter("buckets.node", lambda node: node < F.col("bucket.node")).alias("earlier"),
-        "text_id",
-        "copies",
-        "text",
-    )
+    moved = look_up(homes.drop("home"), votes.select("bucket", "home"), ["bucket"], "left").groupBy("text_id", "weight")
+    return work.store(moved.agg(F.collect_set(F.coalesce("home", "bucket")).alias("buckets")))
+
+
+def _cores(buckets: DataFrame, texts: DataFrame, threshold: float, size: int, work: Workspace) -> DataFrame:
+    """The texts in the ``core`` of their largest bucket, if that is crowded, with their ``LINKS`` inside it."""
+    homes = buckets.select("text_id", F.array_max("buckets").alias("home"))
+    crowded = homes.where(F.col("home.total") > CROWDED_BLOCKS * BLOCK_WEIGHT).select("text_id", "home.node")
+    if crowded.isEmpty():
+        return no_rows(work.spark, StructType.fromDDL(f"{LINKS}, core bigint"))
+
+    def majority(voters: pa.Array) -> pa.Array:
+        centres = []
+        for own in voters:
+            shingles, votes = np.unique(np.concatenate(_distinct_shingles(own.values, size)), return_counts=True)
+            centres.append(shingles[2 * votes > len(own)].tobytes())
+        return pa.array(centres, pa.binary())
+
+    def is_central(members: pa.Array, centres: pa.Array) -> pa.Array:
+        central = []
+        for own, centre in zip(_distinct_shingles(members, size), centres.to_pylist()):
+            centre = np.frombuffer(centre, np.uint64)
+            shared = len(np.intersect1d(own, centre, assume_unique=True))
+            central.append(2 * shared > (1 + threshold) * (len(own) + len(centre) - shared))
+        return pa.array(central, pa.bool_())
+
+    crowd = work.store(with_texts(crowded, texts))
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("digest"))
+    voters = crowd.withColumn("turn", turn).where(F.col("turn") <= VOTERS).groupBy("node")
+    centres = voters.agg(F.arrow_udf(majority, "binary")(F.collect_list("text")).alias("centre"))
+    core = look_up(crowd, centres, ["node"]).where(F.arrow_udf(is_central, "boolean")("text", "centre"))
+    totals = F.min("text_id").alias("root"), F.sum("copies").alias("rows")
+    core = with_group_totals(work.store(core.select("node", "text_id", "copies")), ["node"], *totals)
+    return core.selectExpr("text_id", "root", "rows - copies AS links", "node AS core")
+
+
+def _tiles(buckets: DataFrame, cores: DataFrame, texts: DataFrame) -> DataFrame:
+    """A tile is one block of a bucket, or two, but never of its core alone. ``side`` tells two blocks apart."""
+    node, in_core = F.col("node"), F.col("core").eqNullSafe(F.col("node"))
+    members = buckets.join(cores.select("text_id", "core"), "text_id", "left")
+    members = members.withColumn("node", F.explode("buckets.node"))
+    # A pair counts in its core if it has one, or else in the least of the buckets that it shares.
+    earlier = F.array_append(F.filter("buckets.node", lambda other: other < node), F.bitwise_not("core"))
+    members = members.withColumn("earlier", F.array_compact(earlier)).drop("buckets")
+
+    def blocks_for(these: Column) -> Column:
+        return F.ceil(F.sum(F.when(these, F.col("weight")).otherwise(0)) / BLOCK_WEIGHT)
+
+    blocks = blocks_for(~in_core).alias("outer"), blocks_for(in_core).alias("inner")
+    outer, inner, other, draw = F.col("outer"), F.col("inner"), F.col("other"), F.xxhash64("text_id")
+    members = with_texts(with_group_totals(members, ["node"], *blocks).where(outer > 0), texts)
+    own = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    tile, side = F.xxhash64(node, F.least(own, other), F.greatest(own, other)), F.sign(own - other).cast("int")
+    members = members.withColumn("other", F.explode(others))
+    return members.select(tile.alias("tile"), side.alias("side"), "earlier", "text_id", "copies", "text")
+
+
+def _distinct_shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
+    sets = []
+    for cut in arrays.slab_cuts(texts):
+        shingles, bounds = word_shingles(texts[cut], size)
+        sets += [own[arrays.changes(own)] for own in map(np.sort, np.split(shingles, bounds[1:-1]))]
+    return sets
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float, size: int) -> Iterator[pa.RecordBatch]:
     """For each text with links in a tile: their number, and the least text that they lead to."""
     for batch in arrays.whole_groups(batches, "tile"):
         tiles, sides, ids, copies = arrays.columns_of(batch, "tile", "side", "text_id", "copies")
-        earlier, sets = batch["earlier"].to_numpy(zero_copy_only=False), []
-        for cut in arrays.slab_cuts(batch["text"]):
-            shingles, bounds = word_shingles(batch["text"][cut], size)
-            sets += np.split(shingles, bounds[1:-1])
+        earlier, sets = batch["earlier"].to_numpy(zero_copy_only=False), _distinct_shingles(batch["text"], size)
         roots, links = ids.copy(), np.zeros(len(ids), np.int64)
         for first, end in pairwise(arrays.run_bounds(tiles)):
             shared, side = _overlaps(sets[first:end]), sides[first:end]
@@ -199,18 +255,17 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float, size: in
             linked = (shared / (sizes + sizes[:, None] - shared) >= threshold) & (side + side[:, None] == 0)
             np.fill_diagonal(linked, False)
             if linked.any():
-                # A pair that shares several buckets counts in the least of them.
                 linked &= _overlaps(earlier[first:end]) == 0
                 roots[first:end], links[first:end] = _least_reached(linked, ids[first:end]), linked @ copies[first:end]
         yield pa.record_batch({"text_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of distinct items that each two sets share."""
+    """The number of items that each two sets share."""
     items, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
     order = np.argsort(items)
     opens, holders = arrays.changes(items[order]), holders[order]
-    lone = opens & np.roll(opens, -1)
+    lone = arrays.alone(opens)
     overlaps = np.diag(np.bincount(holders[lone], minlength=len(sets))).astype(float)
     columns, holders = np.cumsum(opens[~lone]) - 1, holders[~lone]
     for first, end in pairwise(arrays.run_bounds(columns // MATRIX_COLUMNS)):

@@ -43,6 +43,12 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch, thresho
     assert classes_of(documents(spark, rows), threshold=threshold, small_bucket=8) == brute_force(rows, threshold)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    text, count = prose("template", 150), 20_000
+    rows = [(number, f"{text} {number}") for number in range(count)] + [(-1, edited(text, 30, 60, 90))]
+    assert classes_of(documents(spark, rows)) == Counter((doc_id, -1, count) for doc_id, _ in rows)
+
+
 def test_the_threshold_itself_is_enough(spark):
     words = prose(0, 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
