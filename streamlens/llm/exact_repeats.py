@@ -37,6 +37,11 @@ from streamlens.llm.workspace import Workspace, workspace
 from streamlens.operators.joins import look_up
 
 DIGIT_BYTES = 8
+PIECES_AT_ONCE = 4096
+
+# A piece has so many ``windows``, the first at ``start`` in its text, and its anchor lies at ``offset`` in it.
+PLACES = "text_id bigint, bucket bigint, start int, windows int, offset int"
+RUNS = "text_id bigint, start int, end int"
 
 
 def remove_exact_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int = 512) -> DataFrame:
@@ -55,8 +60,10 @@ def remove_exact_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int
         texts = distinct_texts(docs, work)
         copied = texts.where((F.col("copies") > 1) & (F.octet_length("text") >= length))
         whole = copied.select("text_id", F.lit(0).alias("start"), F.octet_length("text").alias("end"))
-        runs = _repeated_runs(_anchored_pieces(texts, length, work), length, bucket_pieces, work)
-        found = reduce(DataFrame.union, runs, whole).groupBy("text_id")
+        anchors = work.store(texts.select("text_id", "text").mapInArrow(partial(_anchors, length=length), PLACES))
+        periodic = anchors.where("bucket IS NULL").selectExpr("text_id", "start", f"start + windows + {length} - 1")
+        runs = _repeated_runs(_shared_pieces(anchors, texts, length, work), length, bucket_pieces, work)
+        found = reduce(DataFrame.union, [whole, periodic, *runs]).groupBy("text_id")
         found = found.agg(F.collect_list(F.array("start", "end")).alias("runs"))
         facts = work.keep(found.join(texts, "text_id").select("digest", "runs"))
 
@@ -90,19 +97,28 @@ def equal_windows(content: np.ndarray, starts: np.ndarray, first_digits: np.ndar
 
 def _without_lone(starts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drop the groups of one. ``opens`` marks the first member of each group."""
-    in_company = ~(opens & np.roll(opens, -1))
+    in_company = ~arrays.alone(opens)
     return starts[in_company], opens[in_company]
 
 
-def _anchored_pieces(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """The pieces whose anchor occurs again. ``offset`` is the anchor's place in the piece."""
-    schema = "bucket bigint, text_id bigint, start int, windows int, offset int"
-    anchors = work.store(texts.select("text_id", "text").mapInArrow(partial(_anchors, length=length), schema))
-    places = F.collect_list(F.struct("bucket", "pieces", "start", "windows", "offset"))
-    wanted = work.store(_in_shared_buckets(anchors).groupBy("text_id").agg(places.alias("places")))
-    content = with_texts(wanted, texts).withColumn("content", F.col("text").cast("binary"))
-    piece = F.substring("content", F.col("start") + 1, F.col("windows") + length - 1)
-    return work.store(content.select("text_id", "content", F.inline("places")).withColumn("piece", piece).drop("content"))
+def _shared_pieces(anchors: DataFrame, texts: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """The places whose anchor occurs again, each with the bytes of its ``piece``."""
+    places = F.collect_list(F.struct(*anchors.columns, "pieces")).alias("places")
+    wanted = with_texts(work.store(_in_shared_buckets(anchors).groupBy("text_id").agg(places)), texts)
+    schema = f"{PLACES}, pieces bigint, piece binary"
+    return work.store(wanted.select("text", "places").mapInArrow(partial(_with_bytes, length=length), schema))
+
+
+def _with_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for slab in arrays.slabs(batches):
+        places = pa.RecordBatch.from_struct_array(slab["places"].flatten())
+        content, bounds = arrays.flat_bytes(slab["text"])
+        starts = bounds[arrays.owners(slab["places"].offsets.to_numpy())] + places["start"].to_numpy()
+        ends = starts + places["windows"].to_numpy() + length - 1
+        for first in range(0, len(places), PIECES_AT_ONCE):
+            some = slice(first, first + PIECES_AT_ONCE)
+            pieces = [content[start:end].tobytes() for start, end in zip(starts[some].tolist(), ends[some].tolist())]
+            yield places[some].append_column("piece", pa.array(pieces))
 
 
 def _in_shared_buckets(rows: DataFrame) -> DataFrame:
@@ -123,14 +139,23 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             firsts = np.flatnonzero(opens)
             texts = np.searchsorted(bounds, base + firsts, "right") - 1
             ends = np.minimum(np.append(firsts[1:], len(opens)), bounds[texts + 1] - base - length + 1)
-            pieces = {
-                "bucket": hashes[anchors[firsts]].view(np.int64),
-                "text_id": slab["text_id"].take(texts),
-                "start": (base + firsts - bounds[texts]).astype(np.int32),
-                "windows": (ends - firsts).astype(np.int32),
-                "offset": (anchors[firsts] - firsts).astype(np.int32),
-            }
-            yield pa.record_batch(pieces).filter(ends > firsts)
+            firsts, texts, windows = (values[ends > firsts] for values in (firsts, texts, ends - firsts))
+            buckets, offsets = hashes[anchors[firsts]].view(np.int64), anchors[firsts] - firsts
+
+            # Text that repeats one short phrase would give a piece per period, all of them equal. The first
+            # goes on, and the second, without a bucket, stands for the whole run as repeated.
+            settled, kept = np.zeros(len(firsts), bool), np.ones(len(firsts), bool)
+            runs = arrays.run_bounds(texts, buckets, windows, offsets)
+            for first, end in np.column_stack([runs[:-1], runs[1:]])[np.diff(runs) > 2]:
+                period = windows[first]
+                run = stretch[firsts[first] : firsts[end - 1] + period + length - 1]
+                if np.array_equal(run[period:], run[:-period]):
+                    firsts[first + 1], windows[first + 1] = firsts[first], len(run) - length + 1
+                    settled[first + 1], kept[first + 2 : end] = True, False
+
+            places = {"start": base + firsts - bounds[texts], "windows": windows, "offset": offsets}
+            names = {"text_id": slab["text_id"].take(texts), "bucket": pa.array(buckets, mask=settled)}
+            yield pa.record_batch(names | {name: places[name].astype(np.int32) for name in places}).filter(kept)
 
 
 def _least_substrings(content: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +175,7 @@ def _repeated_runs(pieces: DataFrame, length: int, bucket_pieces: int, work: Wor
     """Runs of repeated windows as (text_id, start, end), from each level of buckets."""
     sort = partial(_sort_buckets, length=length)
     for next_width in (isqrt(length // 2), 1, None):
-        yield map_sorted(pieces.where(F.col("pieces") <= bucket_pieces), sort, "text_id bigint, start int, end int", "bucket")
+        yield work.store(map_sorted(pieces.where(F.col("pieces") <= bucket_pieces), sort, RUNS, "bucket"))
         crowded = pieces.where(F.col("pieces") > bucket_pieces)
         if crowded.isEmpty():
             return
@@ -158,13 +183,13 @@ def _repeated_runs(pieces: DataFrame, length: int, bucket_pieces: int, work: Wor
         first = F.min(F.struct("text_id", "start", "windows", "offset")).alias("first")
         distinct = work.store(crowded.groupBy("piece").agg(F.count("*").alias("copies"), first))
         copied = crowded.join(distinct.where(F.col("copies") > 1), "piece", "left_semi")
-        yield copied.select("text_id", "start", F.col("start") + F.length("piece"))
+        yield work.store(copied.selectExpr("text_id", "start", "start + length(piece) AS end"))
         if next_width:
             pieces = work.store(_in_shared_buckets(_narrowed(distinct.select("piece", "first.*"), next_width, length)))
 
 
 def _narrowed(pieces: DataFrame, width: int, length: int) -> DataFrame:
-    """Cut pieces where the anchor's offset is a multiple of ``width``, and bucket each part by what its windows share."""
+    """Cut pieces where the anchor's offset is a multiple of ``width``. What a part's windows share is its bucket."""
     offset, last_window = F.col("offset"), F.col("windows") - 1
     lowest = offset - last_window
     parts = pieces.withColumn("low", F.explode(F.sequence(lowest - lowest % width, offset, F.lit(width))))
@@ -193,7 +218,8 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         anchor_digits = np.cumsum(arrays.changes(buckets)) * length - offsets
         repeated = np.zeros(len(content), bool)
         repeated[suffixes] = np.repeat(copies > 1, windows[examples])
-        repeated[equal_windows(content, suffixes, arrays.ranges(anchor_digits[examples], windows[examples]), length)] = True
+        first_digits = arrays.ranges(anchor_digits[examples], windows[examples])
+        repeated[equal_windows(content, suffixes, first_digits, length)] = True
 
         run_starts, run_ends = arrays.true_runs(repeated)
         first_runs = np.searchsorted(run_starts, bounds)

@@ -22,11 +22,15 @@ def assert_equals_brute_force(result, length):
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 removed[start : start + length] = b"\1" * length
-        assert [(span["start"], span["end"]) for span in row["spans"]] == [run.span() for run in re.finditer(b"\1+", removed)]
+        spans = [(span["start"], span["end"]) for span in row["spans"]]
+        assert spans == [run.span() for run in re.finditer(b"\1+", removed)]
         assert row["kept"] == bytes(byte for byte, goes in zip(text, removed) if not goes)
 
 
-@given(st.lists(st.sampled_from([b"a" * 7, b"\0", b"\xffab", b"ab" * 5]), min_size=25).map(b"".join), st.integers(8, 25))
+REPETITIVE = st.lists(st.sampled_from([b"a" * 7, b"\0", b"\xffab", b"ab" * 5]), min_size=25).map(b"".join)
+
+
+@given(REPETITIVE, st.integers(8, 25))
 def test_the_radix_sort_leaves_exactly_the_repeated_windows(text, length):
     windows = [text[start : start + length] for start in range(len(text) - length + 1)]
     found = equal_windows(np.frombuffer(text, np.uint8), np.arange(len(windows)), np.zeros(len(windows), int), length)
@@ -37,9 +41,11 @@ def test_the_radix_sort_leaves_exactly_the_repeated_windows(text, length):
 @pytest.mark.parametrize("length, bucket_pieces", [(200, 512), (200, 2), (21, 3)])
 def test_result_equals_brute_force_however_buckets_are_divided(spark, length, bucket_pieces):
     chance, common = random.Random(length), prose("common", length // 2)
-    texts = [f"{prose(number, 30)}{common[: chance.randint(length - 20, 2 * length)]}{prose(-number, 9)}" for number in range(60)]
+    beginnings = [common[: chance.randint(length - 20, 2 * length)] for _ in range(60)]
+    texts = [f"{prose(number, 30)}{beginning}{prose(-number, 9)}" for number, beginning in enumerate(beginnings)]
     texts += [f"{prose(number, 9)}{common[chance.randrange(length) :]}" for number in range(100, 130)]
-    texts += [f"<{'ab' * count}>{'é' * count}{prose(count, 5) * 9}" for count in (length // 2, length // 2 + 1, length)]
+    for count in (length // 2, length // 2 + 1, length):
+        texts.append(f"<{'ab' * count}>{'é' * count}{prose(count, 5) * 9}")
     for size in (length - 1, length):
         shared = prose(size, length, "pqrstuvw")[:size]
         texts += [f"1{shared}2", f"3{shared}4", shared[: size // 2], shared[size // 2 :], "xy"[size % 2] * (size + 1)]
@@ -51,6 +57,7 @@ def test_odd_rows(spark):
     long_text, copied = prose(0, 100_000), prose(1, 60)
     rows = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, copied), (4, copied), (4, prose(2, 60))]
     rows += [(5, long_text + long_text[245_000:255_000]), (None, long_text[-300:]), (None, "雾" * 68)]
+    rows += [(6, f"<{'a' * 600_000}>"), (7, f"[{'a' * 200}]"), (8, "la la land " * 20 + "end")]
     result = remove_exact_repeats(with_clashes(documents(spark, rows), "spans", "kept")).toArrow()
     assert Counter(zip(result["doc_id"].to_pylist(), result["text"].to_pylist())) == Counter(rows)
     assert_clashes_kept(result)
