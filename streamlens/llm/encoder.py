@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from streamlens.llm.arrays import bounds_of, flat_bytes, ranges
 
 # What one worker remembers: so many words, of at most so many characters.
-CACHED_WORDS, CACHED_WORD_LENGTH = 500_000, 32
+CACHED_WORDS, CACHED_WORD_LENGTH = 1_000_000, 32
 
 
 class Encoder:
@@ -30,31 +31,32 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds."""
-        return self._encode(texts.to_pylist())
+        return _flat_ids(self._encode(texts.to_pylist()))
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for a tokenizer that splits at white space and drops it, with each distinct word encoded once."""
         split = pc.ascii_split_whitespace(texts)
         occurrences = split.flatten().dictionary_encode()
-        words = occurrences.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        ids, bounds = self._encode([words[place] for place in unknown])
-        content, cuts = ids.tobytes(), (bounds * ids.itemsize).tolist()
-        for place, start, end in zip(unknown, cuts, cuts[1:]):
-            encoded[place] = content[start:end]
-            if len(self._known) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_LENGTH:
-                self._known[words[place]] = encoded[place]
-
-        content, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
-        bounds, order = bounds // ids.itemsize, occurrences.indices.to_numpy()
-        lengths = np.diff(bounds)[order]
-        return content.view(ids.dtype)[ranges(bounds[order], lengths)], bounds_of(lengths)[split.offsets.to_numpy()]
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words = occurrences.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        unknown = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        encoded = self._encode(unknown)
+        if len(self._known) < CACHED_WORDS:
+            self._known.update(entry for entry in zip(unknown, encoded) if len(entry[0]) <= CACHED_WORD_LENGTH)
+
+        ids, bounds = _flat_ids(pc.replace_with_mask(known, known.is_null(), pa.array(encoded, known.type)))
+        order = occurrences.indices.to_numpy().astype(np.intp)
+        lengths = np.diff(bounds).take(order)
+        return ids.take(ranges(bounds.take(order), lengths)), bounds_of(lengths)[split.offsets.to_numpy()]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _flat_ids(encoded: list[bytes] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
+    return content.view(np.uint32), bounds // 4
 
 
 @lru_cache(maxsize=1)

@@ -42,7 +42,7 @@ SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("
 FINGERPRINT_SEED, PART_SEED = MAX_LEVELS, MAX_LEVELS + 1
 KEYS_PER_PART = 1 << 16
 # The text that is encoded at once, and the ids that are read at once.
-ENCODED_BYTES, READ_TOKENS = 1 << 21, 1 << 20
+ENCODED_BYTES, READ_TOKENS = 1 << 22, 1 << 20
 # A tokenizer that can work word by word gives this text the ids of its words.
 SPACING_PROBE = " Two  words,\tthen\r\n3 more. "
 

@@ -16,7 +16,9 @@ from streamlens.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
-WORD_TOKENIZER, BYTE_TOKENIZER = (f"{os.environ['TOKENIZER_DIR']}/{name}.json" for name in ("word_bpe_49k", "byte_bpe_50k"))
+TOKENIZERS = os.environ["TOKENIZER_DIR"]
+WORD_TOKENIZER, BYTE_TOKENIZER = f"{TOKENIZERS}/word_bpe_49k.json", f"{TOKENIZERS}/byte_bpe_50k.json"
+AWKWARD_PIECES = [" ", "\n\x0b", "\x1c", "Σ", "\u0301", "'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 65, 20_000])
@@ -33,7 +35,7 @@ def test_the_perfect_hash_refuses_equal_keys():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text() | st.sampled_from([" ", "\n\x0b", "\x1c", "Σ", "́", "'s", "<|endoftext|>"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.text() | st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
     encoder, texts = worker_encoder(Path(WORD_TOKENIZER).read_text()), pa.array(["skipped", *texts])[1:]
     assert all(map(np.array_equal, encoder.encode_by_word(texts), encoder.encode(texts)))
