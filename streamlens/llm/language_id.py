@@ -87,7 +87,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejections: float = 0.001, min_margin: float = 1.0
+    docs: DataFrame,
+    order: int = 4,
+    max_grams: int = 2_000_000,
+    false_rejections: float = 0.001,
+    min_margin: float = 1.0,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``, and calibrate the rejection.
 
@@ -181,7 +185,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for label, rows in batch.select(["lang", "aside"]).to_pandas().groupby(["lang", "aside"]).indices.items():
             texts = batch["text"].take(rows)
-            held[label] += [np.unique(_grams(texts[cut], order)[0], return_counts=True) for cut in arrays.slab_cuts(texts)]
+            for cut in arrays.slab_cuts(texts):
+                held[label].append(np.unique(_grams(texts[cut], order)[0], return_counts=True))
         if size() > 2 * HELD_COUNTS:
             merge()
             if size() > HELD_COUNTS:
@@ -191,7 +196,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _kneser_ney(counts: DataFrame, order: int, max_grams: int, work: Workspace) -> pd.DataFrame:
-    """The discounted probabilities of all orders, for the ``complete`` model and the one without the texts set aside."""
+    """The discounted probabilities of all orders, for the ``complete`` model and that without the texts aside."""
     bits, model, count = _character_bits(order), ["lang", "complete"], F.col("count")
     both = F.when(F.col("aside"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
     longest = counts.withColumn("complete", F.explode(both)).groupBy(*model, "gram").agg(F.sum(count).alias("count"))
@@ -208,11 +213,18 @@ def _kneser_ney(counts: DataFrame, order: int, max_grams: int, work: Workspace)
 
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
     discounts = grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount"))
-    kept = grams.orderBy("size", F.desc("count"), "gram", *model).limit(max_grams).join(discounts, [*model, "size"])
+    kept = _most_useful(grams, max_grams).join(discounts, [*model, "size"])
     kept = kept.select(*model, "gram", ((count - F.col("discount")) / F.col("total")).alias("probability"))
     return kept.toArrow().to_pandas()
 
 
+def _most_useful(grams: DataFrame, max_grams: int) -> DataFrame:
+    """At most so many n-grams, short ones first and then frequent ones. A histogram finds the cut without a sort."""
+    grade = 1_000 * F.col("size") - F.floor(8 * F.log2("count"))
+    grades, sizes = np.array(sorted(grams.groupBy(grade).count().collect()), np.int64).reshape(-1, 2).T
+    return grams.where(grade <= int(grades[np.cumsum(sizes) <= max_grams].max(initial=0)))
+
+
 def _languages(grams: pd.DataFrame, order: int) -> list[Language]:
     languages = []
     for name, own in grams.sort_values("gram").groupby("lang"):

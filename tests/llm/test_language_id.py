@@ -50,7 +50,9 @@ def textbook_entropy(training: list[str], text: str, order: int) -> float:
         discount = (rare[1] + 1) / (rare[1] + 2 * rare[2] + 3)
         followers = [count for other, count in own.items() if other[:-1] == gram[:-1]]
         shorter = probability(gram[1:])
-        return (max(own[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers) if followers else shorter
+        if not followers:
+            return shorter
+        return (max(own[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
 
     return -np.mean([math.log2(probability(gram)) for gram in grams(text)])
 
