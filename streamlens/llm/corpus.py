@@ -90,14 +90,12 @@ def map_sorted(
     return rows.repartition(key).sortWithinPartitions(key, *then_by).mapInArrow(function, schema)
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[str | Column], work: Workspace, location: str | None = None
-) -> tuple[DataFrame, int]:
+def numbered(rows: DataFrame, order: Sequence[str | Column], work: Workspace) -> tuple[DataFrame, int]:
     """Store the rows in order, and return them with their ``position``, from 0, and their count.
 
     Each range of a distributed sort numbers its own rows. Only one count per range is collected.
     """
-    table = work.store(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()), location)
+    table = work.store(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
     part = F.shiftright("position", ROW_NUMBER_BITS).cast("int")
     counts = dict(table.groupBy(part).count().collect())
     offsets = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]

@@ -17,7 +17,7 @@ def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 0, output:
     source evenly between 0 and 1, so any stretch of the rows sorted by that fraction has the whole
     corpus's mixture. That order is cut into shards whose counts are at most one apart. Each source starts
     at its own phase, or all small sources would meet in one shard. Both rankings are distributed sorts, in
-    which a large source spans many tasks. The rows are stored under ``output`` in shard and slot order.
+    which a large source spans many tasks. The result is a Parquet table at ``output``, one folder per shard.
 
     The null source is a source. Every row gets its own slot, also if it is repeated or has no id or text;
     ties are settled by the row's content. With fewer rows than shards, some shards stay empty.
@@ -37,8 +37,9 @@ def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 0, output:
         fraction = (F.col("position") - F.col("first") + F.col("phase")) / F.col("members")
         spread = shuffled.join(broadcast_if_few(strata.withColumn("phase", phase)), "stratum")
         spread = spread.select("doc", fraction.alias("fraction"), F.col("position").alias("tie"))
-        ordered, total = numbered(spread, ["fraction", "tie"], work, output or new_folder(work.spark, "shards"))
+        ordered, total = numbered(spread, ["fraction", "tie"], work)
 
-    placed = ordered.withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
-    slot = F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}")
-    return unpacked(placed.withColumn("slot", slot), "shard", "slot")
+        placed = ordered.withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
+        slot = F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}")
+        placed = unpacked(placed.withColumn("slot", slot), "shard", "slot").sortWithinPartitions("shard", "slot")
+        return work.store(placed, output or new_folder(work.spark, "shards"), ["shard"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
@@ -36,10 +36,10 @@ class Workspace:
         self._on_exit = on_exit
         self._locations = (f"{folder}/{step}" for step in count())
 
-    def store(self, rows: DataFrame, location: str | None = None) -> DataFrame:
+    def store(self, rows: DataFrame, location: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` into a table, which goes with the workspace unless it is given a ``location``."""
         with scoped_settings(self.spark, STEP_SETTINGS):
-            return write_table(rows, location or next(self._locations))
+            return write_table(rows, location or next(self._locations), partition_by)
 
     def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
         """Store the result of grouping by ``key`` so that later joins on it do not shuffle these rows again."""

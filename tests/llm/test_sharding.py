@@ -40,6 +40,7 @@ def test_odd_rows(spark, tmp_path, shards):
     assert_clashes_kept(result.toArrow())
     assert Counter(rows_of(result, "doc_id", "text")) == Counter(rows)
     assert_even_and_gapless(rows_of(result, "shard", "slot"), shards)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/shard=0"), "text") == rows_of(result.where("shard = 0"), "text")
 
 
 def test_no_rows(spark):
