@@ -28,7 +28,7 @@ QUERY_EVERY = 20
 
 
 def token_ids(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as a token store, and read each back through its index."""
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
