@@ -12,7 +12,7 @@ import pyarrow as pa
 from streamlens.llm.arrays import bounds_of, ranges, span_hashes, true_runs
 
 # The kinds of character. Letters without case count as LOWER.
-SPACE, SYMBOL, PUNCTUATION, DIGIT, UPPER, LOWER = KINDS = range(6)
+SPACE, SYMBOL, PUNCTUATION, DIGIT, UPPER, LOWER = range(6)
 # The marks of ordinary prose.
 PROSE_MARKS = ".,;:?'\"()-‘’“”«»¿、。，"
 KIND_BITS = 3

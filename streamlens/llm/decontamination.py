@@ -30,6 +30,10 @@ from streamlens.storage import broadcast_if_few
 # The filter has one bit for each value of so many low bits of a hash: 4 MiB, whatever the benchmark's size.
 FILTER_BITS = 25
 
+# A window's ``owner`` is an item, told apart by its text's hash where ids repeat, or a document's digest.
+ITEM = "struct<item_id: bigint, key: bigint>"
+WINDOWS = "hash bigint, place int, fillers array<bigint>"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -56,25 +60,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     empty benchmark contaminates nothing.
     """
     with workspace(docs.sparkSession) as work:
-        items = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("item_id"))
+        items = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").cast("bigint").alias("item_id"))
         items = items.select(F.struct("item_id", F.xxhash64("text").alias("key")).alias("owner"), "text")
-        windows = "hash bigint, place int, fillers array<bigint>"
-        schema = f"owner {items.dtypes[0][1]}, {windows}, reading int, types array<tinyint>, tokens int"
+        schema = f"owner {ITEM}, {WINDOWS}, reading int, types array<tinyint>, tokens int"
         wanted = work.store(items.mapInArrow(partial(_item_windows, rule=rule), schema))
 
         texts = docs.select(text_digest().alias("owner"), text_or_empty().alias("text"))
         probe = partial(_passing_windows, window_filter=work.spark.sparkContext.broadcast(_window_filter(wanted)))
-        seen = texts.mapInArrow(probe, f"owner binary, {windows}").toDF("digest", "hash", "at", "found")
+        seen = texts.mapInArrow(probe, f"owner binary, {WINDOWS}").toDF("digest", "hash", "at", "found")
         match = F.struct("at", "place", "types", "fillers", "found")
         matches = seen.join(broadcast_if_few(wanted), "hash").groupBy("digest", "owner", "reading", "tokens")
         matches = matches.agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
-        schema = f"digest binary, owner {items.dtypes[0][1]}, coverage double, changed_slots int"
+        schema = f"digest binary, owner {ITEM}, coverage double, changed_slots int"
         occurrences = matches.mapInArrow(partial(_judge, rule=rule), schema).groupBy("digest", "owner")
         leak = F.struct("owner.item_id", "coverage", "changed_slots")
         best = occurrences.agg(F.max_by(leak, F.struct("coverage", -F.col("changed_slots"))).alias("leak"))
-        facts = work.store(best.groupBy("digest").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
-        flagged = with_text_facts(docs, work.keep(facts))
+        facts = work.keep(best.groupBy("digest").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+    flagged = with_text_facts(docs, broadcast_if_few(facts))
     results = {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
     return unpacked(flagged.withColumns(results), *results)
 
@@ -85,7 +88,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return unpacked(checked.where(~F.col("contaminated")))
 
 
-def _window_rows(slab: pa.RecordBatch, tokens: Tokens, firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> dict:
+def _window_rows(
+    slab: pa.RecordBatch, tokens: Tokens, firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
+) -> dict[str, object]:
+    """The columns of some windows. ``fillers`` has the value of each slot, and 0 for each word."""
     texts = np.searchsorted(tokens.bounds, firsts, "right") - 1
     inside = arrays.ranges(firsts, sizes)
     fillers = (tokens.values[inside] * (tokens.types[inside] != WORD)).view(np.int64)
@@ -158,7 +164,7 @@ def _judge(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.Rec
 
 
 def _occurrences(matches: list[dict], max_drift: int) -> Iterator[dict[int, tuple]]:
-    """Runs of matches that advance through item and text together: (type, filler, what was found) by place in the item."""
+    """Runs of matches that advance through item and text together, as (type, filler, found) by place in the item."""
     occurrence, place, drift = {}, 0, 0
     for match in matches:
         if occurrence and (match["place"] <= place or abs(match["at"] - match["place"] - drift) > max_drift):

@@ -77,7 +77,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     words_left = share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(cap).over(before))
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before))
     levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)).otherwise(0.0))
-    return levels.select("stratum", "source_size", F.least(cap, weight * F.max("level").over(everything)).alias("target"))
+    target = F.least(cap, weight * F.max("level").over(everything))
+    return levels.select("stratum", "source_size", target.alias("target"))
 
 
 def _pivotal_winners(undecided: DataFrame, positions: int, seed: int, work: Workspace) -> DataFrame:

@@ -42,7 +42,8 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the smaller
     id. The window is set for ``recall``, which ``sampled_recall`` reports as measured against brute force.
-    The less structure the vectors have, the more of them a window must hold.
+    The less structure the vectors have, the more of them a window must hold. Every vector is indexed, and the
+    samples are bounded by ``FITTED_VECTORS`` and ``MEASURED_QUERIES``.
 
     Rows without an id, and vectors that are null or zero or hold a null or non-finite component, take no part.
     A repeated id stands for its least vector. Shorter vectors are padded with zeros. Equal vectors are one
@@ -66,7 +67,7 @@ def nearest_neighbours(
         met = map_sorted(visits, partial(_search_blocks, count=k + 1, size=size), lists, "block", "is_query")
         best = map_sorted(met, partial(_merge_lists, count=k + 1), "query bigint, point bigint, score double", "query")
 
-        found = best.join(entries.select("point", "ids"), "point").select("query", "score", F.explode("ids").alias("vec_id"))
+        found = best.join(entries, "point").select("query", "score", F.explode("ids").alias("vec_id"))
         askers = asked.join(points.where("is_query"), "embedding").selectExpr("point AS query", "vec_id AS query_id")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         ranked = askers.join(found, "query").where(F.col("vec_id") != F.col("query_id")).withColumn("rank", rank)
@@ -101,16 +102,18 @@ def _located(points: DataFrame, total: int, curves: Curves, size: int, work: Wor
         return arrays.matrix_rows(curves.keys(_matrix(embeddings, size), are_queries.to_numpy(zero_copy_only=False)))
 
     on_curves = F.posexplode(F.arrow_udf(keys, "array<bigint>")("embedding", "is_query")).alias("curve", "key")
-    ordered, _ = numbered(work.store(points.select("point", "is_query", on_curves)), ["curve", "key", "point", "is_query"], work)
+    keyed = work.store(points.select("point", "is_query", on_curves))
+    ordered, _ = numbered(keyed, ["curve", "key", "point", "is_query"], work)
     places = F.transform(F.sort_array(F.collect_list("position")), lambda position: position % total).alias("places")
     return work.store(points.drop("ids").join(ordered.groupBy("point", "is_query").agg(places), ["point", "is_query"]))
 
 
 def _measure_window(located: DataFrame, k: int, recall: float, size: int, seed: int) -> tuple[int, float]:
-    """How many places to either side reach the share ``recall`` of the sample's true neighbours, and the share reached."""
+    """How many places to either side hold ``recall`` of the sample's true neighbours, and the share they do hold."""
     sample = located.sparkSession.sparkContext.broadcast(_sample(located.where("is_query"), MEASURED_QUERIES, seed))
     brute_force = partial(_true_neighbours, sample=sample, count=k + 1, size=size)
-    near = located.where(~F.col("is_query")).mapInArrow(brute_force, "query bigint, near array<struct<cost: double, gap: bigint>>")
+    schema = "query bigint, near array<struct<cost: double, gap: bigint>>"
+    near = located.where(~F.col("is_query")).mapInArrow(brute_force, schema)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k)
     gaps = near.groupBy("query").agg(nearest.alias("near")).select(F.explode("near.gap")).toArrow()[0].to_numpy()
     if not len(gaps):
@@ -119,7 +122,9 @@ def _measure_window(located: DataFrame, k: int, recall: float, size: int, seed:
     return reach, float(np.mean(gaps <= reach))
 
 
-def _true_neighbours(batches: Iterator[pa.RecordBatch], sample: Broadcast, count: int, size: int) -> Iterator[pa.RecordBatch]:
+def _true_neighbours(
+    batches: Iterator[pa.RecordBatch], sample: Broadcast, count: int, size: int
+) -> Iterator[pa.RecordBatch]:
     """Each sampled query's nearest points in this partition, with the ``gap`` between them on their best curve."""
     names, questions = sample.value["point"].to_numpy(), _matrix(sample.value["embedding"], size)
     own_places = sample.value["places"].flatten().to_numpy().reshape(len(names), -1)
@@ -127,7 +132,8 @@ def _true_neighbours(batches: Iterator[pa.RecordBatch], sample: Broadcast, count
     for batch in batches:
         points = batch["point"].to_numpy()
         rows, columns, scores = _leaders(questions, _matrix(batch["embedding"], size), count)
-        gaps = np.abs(own_places[rows] - batch["places"].flatten().to_numpy().reshape(len(batch), -1)[columns]).min(axis=1)
+        places = batch["places"].flatten().to_numpy().reshape(len(batch), -1)
+        gaps = np.abs(own_places[rows] - places[columns]).min(axis=1)
         others = names[rows] != points[columns]
         held = [_best([*held, [values[others] for values in (names[rows], points[columns], scores, gaps)]], count)]
     for queries, _, scores, gaps in held:
@@ -171,7 +177,8 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.R
     names, unfinished = ["query", "point", "score"], []
     for batch in batches:
         queries = np.repeat(batch["query"].to_numpy(), batch["points"].value_lengths().to_numpy())
-        best = _best([*unfinished, [queries, *(batch[name].flatten().to_numpy() for name in ("points", "scores"))]], count)
+        points, scores = (batch[name].flatten().to_numpy() for name in ("points", "scores"))
+        best = _best([*unfinished, [queries, points, scores]], count)
         last = np.searchsorted(best[0], queries[-1])
         yield pa.record_batch([values[:last] for values in best], names)
         unfinished = [[values[last:] for values in best]]

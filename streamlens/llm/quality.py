@@ -55,7 +55,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return with_computed(docs, _statistics, "statistics array<double>", text_or_empty())
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.2) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.2
+) -> QualityModel:
     """Fit on all ``docs``, with their statistics, for which ``labels`` has a ``quality`` of 0 or 1.
 
     As in Friedman's regularised discriminant analysis, each class's covariance moves by ``pooling`` towards
@@ -71,7 +73,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1
     upper = np.triu_indices(size + 1)
     sums = F.array(*(F.sum(terms[row] * terms[column]) for row, column in zip(*upper)))
     moments = np.zeros((2, size + 1, size + 1))
-    for label, values in look_up(docs.select("doc_id", "statistics"), known, ["doc_id"]).groupBy("quality").agg(sums).collect():
+    labelled = look_up(docs.select("doc_id", "statistics"), known, ["doc_id"])
+    for label, values in labelled.groupBy("quality").agg(sums).collect():
         moments[label][upper] = moments[label].T[upper] = values
 
     counts = moments[:, 0, 0]

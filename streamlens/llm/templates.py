@@ -22,7 +22,8 @@ NUMBER_WORDS = """
 """
 # Units of length, weight, volume, time, money and other measures. Each may also end in "s".
 UNIT_WORDS = """
-    mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet ft yard mile
+    mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
+    inch inches foot feet ft yard mile
     mg g kg milligram gram kilogram ton tonne ounce oz pound lb
     ml l milliliter millilitre liter litre cup pint quart gallon
     second sec minute min hour hr h day week month year
@@ -31,9 +32,9 @@ UNIT_WORDS = """
 """
 # Words that often begin a sentence, and are no names although they then have a capital.
 OPENING_WORDS = """
-    a after all an and are as at before but by calculate can compute did do does each every find for from given he her his
-    how i if in is it its let of on she so suppose that the their then there these they this to we what when where which
-    while who why with you
+    a after all an and are as at before but by calculate can compute did do does each every find for from given he
+    her his how i if in is it its let of on she so suppose that the their then there these they this to we what when
+    where which while who why with you
 """
 # Stands for a slot of each type among the hashes of words.
 PLACEHOLDERS = arrays.mix(np.arange(1, 5, dtype=np.uint64) << 32)
@@ -41,7 +42,7 @@ PLACEHOLDERS = arrays.mix(np.arange(1, 5, dtype=np.uint64) << 32)
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts: the hashes of their lower-cased ``values``, their ``types`` and each text's bounds."""
+    """The tokens of several texts: hashes of their lower-cased ``values``, their ``types`` and the texts' bounds."""
 
     values: np.ndarray
     types: np.ndarray
@@ -73,7 +74,8 @@ def readings(texts: list[str]) -> tuple[Tokens, Tokens]:
     touching = (starts[alike + 1] == ends[alike] + 1) & np.isin(points[ends[alike]], [ord(" "), ord("-")])
     firsts = np.delete(np.arange(len(types)), alike[touching] + 1)
     filled = np.diff(np.append(np.uint64(0), np.cumsum(values))[np.append(firsts, len(values))])
-    return Tokens(values, np.full_like(types, WORD), bounds), Tokens(filled, types[firsts], np.searchsorted(firsts, bounds))
+    template = Tokens(filled, types[firsts], np.searchsorted(firsts, bounds))
+    return Tokens(values, np.full_like(types, WORD), bounds), template
 
 
 def _types(values: np.ndarray, initials: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -64,7 +64,8 @@ def test_odd_rows(spark):
     items = [(5, ITEM), (5, ITEM), (4, ITEM), (None, "la " * 40), (6, None), (7, ""), (8, "yes")]
     rows = [(1, None), (2, ""), (3, "yes"), (3, "yes"), (3, ITEM), (None, "la " * 500), (None, "clean")]
     rows += [(4, ITEM[:40]), (5, ITEM[40:72]), (6, f"{prose(0, 100_000)} {ITEM}")]
-    docs, benchmark = with_clashes(documents(spark, rows), "leaks", "contaminated"), frame(spark, BENCHMARK.schema, items)
+    docs = with_clashes(documents(spark, rows), "leaks", "contaminated")
+    benchmark = frame(spark, BENCHMARK.schema, items)
     flagged = find_leaks(docs, benchmark).where("contaminated")
     assert rows_of(flagged, "doc_id", "leaks.item_id") == [(None, [None]), (3, [4]), (6, [4])]
     kept = drop_contaminated(docs, benchmark)

@@ -29,7 +29,8 @@ def taken_by_source(plan):
 def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     docs = sized(spark, {"a": [10] * 2, "b": [10] * 10, "c": [10] * 40, None: [10] * 38, "d": [10] * 10, "e": [0]})
     weights = frame(spark, WEIGHTS, [("a", 5), ("b", 2), ("c", 1), (None, 1), ("e", 9), ("absent", 9)])
-    totals = {source: (target, taken) for source, target, taken in taken_by_source(plan_mixture(word_sizes(docs), weights))}
+    plan = plan_mixture(word_sizes(docs), weights)
+    totals = {source: (target, taken) for source, target, taken in taken_by_source(plan)}
     targets = {"a": 60, "b": 300, "c": 320, None: 320, "d": 0, "e": 0}
     assert totals == {source: (pytest.approx(target), target) for source, target in targets.items()}
 
@@ -67,9 +68,11 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
 def test_tiny_tables_pass_through_without_python(spark, monkeypatch, capsys, rows):
+    def explaining(run):
+        return lambda work, step, *more: step.explain() or run(work, step, *more)
+
     for name in ("store", "keep"):
-        real = getattr(Workspace, name)
-        monkeypatch.setattr(Workspace, name, lambda work, step, *more, real=real: step.explain() or real(work, step, *more))
+        monkeypatch.setattr(Workspace, name, explaining(getattr(Workspace, name)))
     docs = documents(spark, rows)
     mixed = apply_mixture(docs, plan_mixture(word_sizes(docs), frame(spark, WEIGHTS, [(None, 1)])))
     mixed.explain()

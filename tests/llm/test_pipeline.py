@@ -13,14 +13,16 @@ from tests.support import rows_of, store
 ITEM = prose("item", 20)
 CLEAN = [(number, prose(number, 100), "one", "ab"[number % 2]) for number in range(200)]
 CLEAN += [(None, prose("no id", 100), None, None), (200, prose("long", 60_000), "one", "c")]
-FOREIGN = [(300, None, "one", "a"), (301, "", None, "a"), (302, "12 34", "one", "b"), (303, prose(0, 90, "жщъ"), None, "a")]
+FOREIGN = [(300, None, "one", "a"), (301, "", None, "a"), (302, "12 34", "one", "b")]
+FOREIGN += [(303, prose(0, 90, "жщъ"), None, "a")]
 COPIES = [CLEAN[0], (400, CLEAN[1][1], "one", "a"), (401, edited(CLEAN[2][1], 50), "one", "b")]
 LEAKS = [(500, f"{prose('leak', 80)} {ITEM}", "one", "a")]
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    docs = with_clashes(documents(spark, CLEAN + FOREIGN + COPIES + LEAKS), "score", "rejected", "class_id", "contaminated")
+    docs = documents(spark, CLEAN + FOREIGN + COPIES + LEAKS)
+    docs = with_clashes(docs, "score", "rejected", "class_id", "contaminated")
     pq.write_table(docs.toArrow(), DOCUMENTS.location(str(tmp_path)))
     return store(tmp_path, BENCHMARK, [(0, ITEM)])
 
@@ -37,7 +39,7 @@ def test_each_stage_takes_effect_and_run_applies_them_all(spark, data_dir, tmp_p
     assert kept["language_id"] == Counter(CLEAN + COPIES + LEAKS)
     assert kept["near_duplicates"] == Counter(CLEAN + LEAKS)
     assert kept["decontamination"] == Counter(CLEAN)
-    # The three small sources are capped at three times their size, which leaves a third of the long text's.
+    # The three small sources are capped at three times their size, which leaves too little for the long text.
     assert kept["mixing"] == kept["sharding"] == Counter(CLEAN[:-1] * 3)
     result = corpus_pipeline.run(spark, data_dir)
     assert_clashes_kept(result.toArrow())
