@@ -1,3 +1,3 @@
 """Monitoring and analysis of download logs, page edits and event sequences on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
