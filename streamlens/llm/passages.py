@@ -37,12 +37,11 @@ from streamlens.llm.corpus import (
 )
 from streamlens.llm.workspace import Workspace, workspace
 
-# A key is a signature above a hash of the group's first passage, so that equal wordings are paired first.
-WORDING_BITS = 14
 # The groups that a task pairs among themselves before the shuffle, and the shingles that are verified as one stretch.
 HELD_GROUPS, STRETCH = 1 << 19, 2048
 LAST_ID = 2**63 - 1
 
+# Texts are aligned on a group's ``centre``, a shingle that all its passages hold.
 GROUP = np.dtype([("key", "i8"), ("doc_id", "i8"), ("text_id", "i8"), ("centre", "i4")])
 
 
@@ -67,10 +66,11 @@ class PassageRule:
 
 
 def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Add the ``passages`` that match one in another document, those of them that are ``removed``, and the ``kept`` text.
+    """Add the ``passages`` that match one in another document, the ``removed`` among them, and the ``kept`` text.
 
     Spans are (start, end) in characters, merged, and trimmed to words that both sides share. Of two matching
-    passages, the one with the greater ``doc_id`` is removed, so the first holder keeps its own.
+    passages, the one with the greater ``doc_id`` is removed, so the first holder keeps its own. If that one
+    holds a passage several times, only its first occurrence need be listed.
 
     A null text is empty. Texts shorter than a passage and repeats within one document are left alone. Every
     row is returned. A null id comes last, and rows equal in id and text count as copies and are treated
@@ -78,11 +78,12 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     """
     with workspace(docs.sparkSession) as work:
         texts = distinct_texts(docs, work)
-        candidates = _wanted_stretches(_pairs(texts, partial(_signature_groups, rule=rule)), rule, work)
-        same_wording = _pairs(with_texts(candidates, texts), partial(_single_passages, rule=rule))
-        matches = [_matches(wanted, texts, rule) for wanted in (candidates, _wanted_stretches(same_wording, rule, work))]
+        candidates = _wanted_stretches(_pairs(texts, _signature_groups, rule), rule, work)
+        same_wording = _pairs(with_texts(candidates, texts), _single_passages, rule)
+        repeats = _wanted_stretches(same_wording, rule, work)
+        matches = _matches(candidates, texts, rule).union(_matches(repeats, texts, rule))
         found = F.collect_set(F.struct("first", "end", "later")).alias("found")
-        found = work.store(DataFrame.union(*matches).groupBy("text_id").agg(found))
+        found = work.store(matches.groupBy("text_id").agg(found))
         facts = texts.drop("text").join(found, "text_id", "left")
         facts = work.keep(facts.where(F.col("found").isNotNull() | (F.col("copies") > 1)))
 
@@ -117,7 +118,6 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     """For each band, one ``GROUP`` per run of passages that lie in the same compact window of all its hashes."""
     shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
-    occurrences = np.sort(shingles << 32 | np.arange(len(shingles), dtype=np.uint64))
     factors = arrays.mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64)) | 1
     for band in factors.reshape(rule.bands, -1):
         trees = [compact_windows(shingles * factor >> 32, bounds, rule.width) for factor in band]
@@ -127,12 +127,9 @@ def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.nd
         firsts = firsts[arrays.changes(firsts)]
         signatures = np.full(len(firsts), band[0])
         for tree, start in zip(trees, starts):
-            least = shingles[tree[np.searchsorted(start, firsts, "right") - 1, 1]]
-            signatures = arrays.mix(signatures + least)
-        wordings = arrays.span_hashes(shingles, firsts, firsts + rule.width) >> 64 - WORDING_BITS
-        # Texts are aligned on the least shingle. If a passage repeats it, all must choose the same occurrence.
-        centres = occurrences[np.searchsorted(occurrences, least << 32 | firsts.astype(np.uint64))].astype(np.uint32)
-        yield _as_groups(signatures << WORDING_BITS | wordings, centres, slab, bounds)
+            centres = tree[np.searchsorted(start, firsts, "right") - 1, 1]
+            signatures = arrays.mix(signatures + shingles[centres])
+        yield _as_groups(signatures, centres, slab, bounds)
 
 
 def _single_passages(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
@@ -153,61 +150,62 @@ def _as_groups(keys: np.ndarray, centres: np.ndarray, slab: pa.RecordBatch, boun
     return np.rec.fromarrays([keys.view(np.int64), doc_ids[texts], text_ids[texts], centres - bounds[texts]], GROUP)
 
 
-def _pairs(texts: DataFrame, groups_of: Callable) -> DataFrame:
+def _pairs(texts: DataFrame, groups_of: Callable, rule: PassageRule) -> DataFrame:
     """Each group's ``centre`` with that of the ``partner`` text before it."""
     named = texts.drop("digest", "copies").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
     schema = "key bigint, doc_id bigint, text_id bigint, centre int, partner bigint, partner_centre int"
-    groups = named.mapInArrow(partial(_pair_within_task, groups_of=groups_of), schema)
+    groups = named.mapInArrow(partial(_pair_within_task, groups_of=groups_of, rule=rule), schema)
     # A group that found its partner in its own task only passes through, so a common signature crowds no task.
-    route = F.when(F.col("partner").isNull(), F.shiftright("key", WORDING_BITS)).otherwise(F.col("text_id"))
+    route = F.when(F.col("partner").isNull(), F.col("key")).otherwise(F.col("text_id"))
     schema = "text_id bigint, centre int, partner bigint, partner_centre int"
-    return groups.repartition(route).sortWithinPartitions("key").mapInArrow(_pair_across_tasks, schema)
+    return groups.repartition(route).sortWithinPartitions(*GROUP.names).mapInArrow(_pair_across_tasks, schema)
 
 
-def _pair_within_task(batches: Iterator[pa.RecordBatch], groups_of: Callable) -> Iterator[pa.RecordBatch]:
+def _pair_within_task(
+    batches: Iterator[pa.RecordBatch], groups_of: Callable, rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
+    def paired(held: list[np.ndarray]) -> pa.RecordBatch:
+        groups = _in_order(np.concatenate(held))
+        # Of a key's occurrences within one passage's length, the first and the last cover all the others.
+        opens = arrays.changes(groups["key"], groups["text_id"], groups["centre"] // rule.width)
+        return _chained(groups.compress(opens | np.roll(opens, -1)))
+
     held = []
     for slab in arrays.slabs(batches):
-        held += groups_of(slab)
+        held += groups_of(slab, rule)
         if sum(map(len, held)) > HELD_GROUPS:
-            yield _chained(np.concatenate(held), 0)
+            yield paired(held)
             held = []
     if held:
-        yield _chained(np.concatenate(held), 0)
+        yield paired(held)
 
 
 def _pair_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pairs_in(groups: pa.RecordBatch) -> pa.RecordBatch:
-        return groups.drop_columns(["key", "doc_id"]).filter(groups["partner"].is_valid())
+    last_two_texts = np.empty(0, GROUP)
+    for batch in batches:
+        unpaired = arrays.columns_of(batch.filter(batch["partner"].is_null()), *GROUP.names)
+        groups = np.concatenate([last_two_texts, np.rec.fromarrays(unpaired, GROUP)])
+        for rows in (batch, _chained(groups)):
+            yield rows.drop_columns(["key", "doc_id"]).filter(rows["partner"].is_valid())
+        last_two_texts = groups[arrays.run_bounds(groups["key"], groups["text_id"])[-3:-1]]
 
-    def unpaired(groups: pa.RecordBatch) -> np.ndarray:
-        return np.rec.fromarrays(arrays.columns_of(groups.filter(groups["partner"].is_null()), *GROUP.names), GROUP)
 
-    def pair_up(groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-        opens = arrays.changes(groups["key"] >> WORDING_BITS)
-        by_wording = _chained(groups[~(opens & np.roll(opens, -1))], 0)
-        yield from map(pairs_in, [by_wording, _chained(unpaired(by_wording), WORDING_BITS)])
+def _in_order(groups: np.ndarray) -> np.ndarray:
+    """Sort by all fields. Most keys occur once and need only the first."""
+    order = np.argsort(groups["key"])
+    tied = np.flatnonzero(~arrays.alone(arrays.changes(groups["key"][order])))
+    order[tied] = order[tied][np.lexsort([groups[name][order[tied]] for name in reversed(GROUP.names)])]
+    return groups.take(order)
 
-    waiting = np.empty(0, GROUP)
-    for batch in batches:
-        yield pairs_in(batch)
-        waiting = np.concatenate([waiting, unpaired(batch)])
-        complete = np.searchsorted(waiting["key"], batch["key"][-1].as_py() >> WORDING_BITS << WORDING_BITS)
-        yield from pair_up(waiting[:complete])
-        waiting = waiting[complete:]
-    yield from pair_up(waiting)
-
-
-def _chained(groups: np.ndarray, ignored_bits: int) -> pa.RecordBatch:
-    """The groups, each with the one before it, by document, that has the same key, or with nulls."""
-    order = np.lexsort((groups["centre"], groups["text_id"], groups["doc_id"], groups["key"] >> ignored_bits))
-    columns = {name: groups[name][order] for name in GROUP.names}
-    keys, texts = columns["key"] >> ignored_bits, columns["text_id"]
-    # A text that holds a key several times pairs each of them with the first in the text before.
-    runs = arrays.run_bounds(keys, texts)
+
+def _chained(groups: np.ndarray) -> pa.RecordBatch:
+    """Sorted groups, each with its key's first group in the text before, or with nulls."""
+    columns = {name: groups[name].copy() for name in GROUP.names}
+    runs = arrays.run_bounds(columns["key"], columns["text_id"])
     own = arrays.owners(runs)
-    alone, before = arrays.changes(keys)[runs[own]], runs[np.maximum(own - 1, 0)]
-    partners = {"partner": texts[before], "partner_centre": columns["centre"][before]}
-    return pa.record_batch(columns | {name: pa.array(values, mask=alone) for name, values in partners.items()})
+    is_first, before = arrays.changes(columns["key"])[runs[own]], runs[np.maximum(own - 1, 0)]
+    partners = {"partner": columns["text_id"][before], "partner_centre": columns["centre"][before]}
+    return pa.record_batch(columns | {name: pa.array(values, mask=is_first) for name, values in partners.items()})
 
 
 def _wanted_stretches(pairs: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
@@ -215,7 +213,8 @@ def _wanted_stretches(pairs: DataFrame, rule: PassageRule, work: Workspace) -> D
     shift = (F.col("partner_centre") - F.col("centre")).alias("shift")
     first, size = F.min("centre") - rule.width + 1, F.max("centre") - F.min("centre") + 2 * rule.width - 1
     stretches = pairs.groupBy("text_id", "partner", shift, F.expr(f"centre div {STRETCH}"))
-    stretches = stretches.agg(first.alias("first"), size.alias("size")).withColumn("pair", F.monotonically_increasing_id())
+    stretches = stretches.agg(first.alias("first"), size.alias("size"))
+    stretches = stretches.withColumn("pair", F.monotonically_increasing_id())
     sides = "stack(2, true, text_id, first, false, partner, first + shift) AS (later, text_id, first)"
     # Stored first, so that both sides of a pair keep the same number if a task is run again.
     requests = work.store(stretches.selectExpr("pair", "size", sides))
@@ -229,7 +228,8 @@ def _wanted_in(slab: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
 
 def _matches(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     schema = "pair bigint, later boolean, text_id bigint, first int, shingles array<int>"
-    stretches = with_texts(wanted, texts).select("text_id", "text", "wanted").mapInArrow(partial(_fetch, rule=rule), schema)
+    holders = with_texts(wanted, texts).select("text_id", "text", "wanted")
+    stretches = holders.mapInArrow(partial(_fetch, rule=rule), schema)
     schema = "text_id bigint, first int, end int, later boolean"
     return map_sorted(stretches, partial(_verify, rule=rule), schema, "pair", "later")
 
@@ -256,7 +256,8 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
         bounds = sides[0]["shingles"].offsets.to_numpy()
         starts = np.flatnonzero(_sliding_jaccard(one, other, rule.width) >= rule.threshold)
         outside, pairs = arrays.bounds_of((one == 0) | (other == 0)), arrays.owners(bounds)
-        starts = starts[(outside[starts] == outside[starts + rule.width]) & (pairs[starts] == pairs[starts + rule.width - 1])]
+        ends = starts + rule.width
+        starts = starts[(outside[starts] == outside[ends]) & (pairs[starts] == pairs[ends - 1])]
 
         runs = arrays.run_bounds(starts - np.arange(len(starts)), pairs[starts])
         aligned = np.flatnonzero(one == other)
@@ -287,7 +288,8 @@ def _sliding_distinct(values: np.ndarray, width: int) -> np.ndarray:
 def _cut(texts: pa.Array, found: pa.Array, copied: pa.Array, later_copy: pa.Array, rule: PassageRule) -> tuple:
     kept = decoded(texts)
     passages, removed = [[] for _ in kept], [[] for _ in kept]
-    for row, (matches, is_copied, is_later) in enumerate(zip(found.to_pylist(), copied.to_pylist(), later_copy.to_pylist())):
+    facts = zip(found.to_pylist(), copied.to_pylist(), later_copy.to_pylist())
+    for row, (matches, is_copied, is_later) in enumerate(facts):
         if not (matches or is_copied):
             continue
         starts, ends, _ = Characters.of([kept[row]]).words()

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from streamlens.llm.arrays import bounds_of
 from streamlens.llm.passages import PassageRule, compact_windows, deduplicate_passages
+from streamlens.llm.workspace import STEP_SETTINGS
 from tests.llm.corpora import assert_clashes_kept, documents, edited, prose, with_clashes
 
 
@@ -20,8 +21,9 @@ def test_every_long_subsequence_lies_in_one_window_that_has_its_min_hash(texts,
         for start in range(left, centre + 1)
         for stop in range(max(centre + 1, start + width), end + 1)
     ]
-    spans = [(start, stop) for low, high in zip(bounds, bounds[1:]) for start, stop in combinations(range(low, high + 1), 2)]
-    assert sorted(grouped) == [(start, stop, hashes[start:stop].min()) for start, stop in spans if stop - start >= width]
+    spans = [span for low, high in zip(bounds, bounds[1:]) for span in combinations(range(low, high + 1), 2)]
+    expected = [(start, stop, hashes[start:stop].min()) for start, stop in spans if stop - start >= width]
+    assert sorted(grouped) == expected
 
 
 def own_words(number, count):
@@ -34,7 +36,8 @@ def found(result):
     return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
 
 
-def test_a_passage_of_many_documents_stays_only_in_the_first(spark):
+def test_a_passage_of_many_documents_stays_only_in_the_first(spark, monkeypatch):
+    monkeypatch.setitem(STEP_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     passage, too_short = prose("passage", 50), prose("short", 44)
     around = [(own_words(number, number % 70), own_words(-number, number % 31)) for number in range(300)]
     rows = [(number, f"{before}\n{passage}\t{after}") for number, (before, after) in enumerate(around)]
@@ -50,7 +53,8 @@ def test_near_copies_are_found_as_by_comparing_all_passages(spark):
     pairs = []
     for number in range(60):
         passage, step = prose(number, 150), 10 + number
-        pairs.append((f"{prose(f'a{number}', number)} {passage}", f"{edited(passage, *range(step, 150, step)).upper()} end"))
+        near_copy = edited(passage, *range(step, 150, step)).upper()
+        pairs.append((f"{own_words(number, number)} {passage}", f"{near_copy} end"))
 
     def passages_of(text):
         words = text.lower().split()
@@ -68,9 +72,9 @@ def test_near_copies_are_found_as_by_comparing_all_passages(spark):
 
 def test_passages_that_repeat_one_phrase_are_aligned(spark):
     phrases = [" ".join([prose(number, 1 + number % 2)] * (52 // (1 + number % 2))) for number in range(40)]
-    texts = [f"{prose(f'{side}{phrase}', 60)} {phrase} {prose(f'{phrase}{side}', 60)}" for phrase in phrases for side in "ab"]
+    texts = [f"{own_words(number, 60)} {phrase} {own_words(-number, 60)}" for number, phrase in enumerate(phrases * 2)]
     result = found(deduplicate_passages(documents(spark, enumerate(texts))))
-    assert [passages for _, passages, _ in result] == [[phrase] for phrase in phrases for _ in "ab"]
+    assert [passages for _, passages, _ in result] == [[phrase] for phrase in phrases * 2]
 
 
 def test_holders_of_a_part_do_not_hide_the_holders_of_the_whole(spark):
@@ -81,7 +85,7 @@ def test_holders_of_a_part_do_not_hide_the_holders_of_the_whole(spark):
         for doc_id, part in enumerate(parts, 100 * number):
             rows.append((doc_id, " ".join([prose(f"a{doc_id}", 55), *part, prose(f"b{doc_id}", 55)]), len(part) > 40))
     result = found(deduplicate_passages(documents(spark, [row[:2] for row in rows])))
-    assert [doc_id for doc_id, passages, _ in result if passages] == [doc_id for doc_id, _, is_whole in rows if is_whole]
+    assert [bool(passages) for _, passages, _ in result] == [is_whole for _, _, is_whole in rows]
 
 
 def test_odd_rows(spark):
