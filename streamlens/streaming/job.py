@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -101,13 +102,11 @@ class StreamJob:
 
     def shards(self) -> int:
         """How many groups to hash keys into for a stateful function. Settled at first use, in the checkpoint."""
-        record = SharedPath(self.spark, f"{self.checkpoint}/shards")
-        record.write_once(str(SHARDS_PER_PARTITION * self.partitions))
-        return int(record.read_text())
+        return int(self._settled("shards", str(SHARDS_PER_PARTITION * self.partitions)))
 
     def batch_name(self, batch_id: int) -> str:
-        """Tells a micro-batch that is run again from all others, those under another checkpoint included."""
-        return f"{self.checkpoint}#{batch_id}"
+        """Tells a micro-batch that is run again from all others, those of an earlier checkpoint included."""
+        return f"{self._settled('name', uuid.uuid4().hex)}-{batch_id}"
 
     def add(self, name: str, writer: DataStreamWriter) -> None:
         self._stages[-1].append(writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}"))
@@ -185,6 +184,11 @@ class StreamJob:
             while not any(query.awaitTermination(1) for query in queries):
                 continue
 
+    def _settled(self, name: str, first_value: str) -> str:
+        record = SharedPath(self.spark, f"{self.checkpoint}/{name}")
+        record.write_once(first_value)
+        return record.read_text()
+
     def _write_files(self, name: str, writer: DataStreamWriter) -> None:
         SharedPath(self.spark, self.path(name)).make_folder()
         self.add(name, writer.option("path", self.path(name)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens import catalog
 from streamlens.operators.joins import with_group_totals
+from streamlens.operators.ordering import with_next
 from streamlens.session import scoped_settings
 
 QUERIES = catalog.queries()
@@ -45,6 +46,18 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_an_ordered_operator_computes_its_order_twice_and_its_other_columns_once(spark):
+    computed = {name: spark.sparkContext.accumulator(0) for name in ("place", "value")}
+
+    def counted(name):
+        total = computed[name]
+        return F.udf(lambda number: total.add(1) or number, "bigint")("id").alias(name)
+
+    rows = spark.range(5_000).select(*map(counted, computed))
+    assert len(with_next(rows, ["place"]).collect()) == 5_000
+    assert computed["value"].value == 5_000 and computed["place"].value <= 2 * 5_000
+
+
 def test_filters_on_parsed_columns_do_not_parse_again(plan_of):
     plan = plan_of("approx_shipping_lag_quantiles")
     assert plan.count("[+-]?[0-9]+") == plan.count("GMT|UTC") == 1

@@ -191,6 +191,13 @@ def test_a_delivery_with_lower_seq_is_counted_also_after_a_failed_batch(stepper,
     assert rows_of(step().read("totals"), "package", "failure", "last_seq") == [("p", 2, 10), ("q", 1, 5)]
 
 
+def test_totals_stay_right_when_the_checkpoint_is_lost(stepper, folders):
+    step = stepper(totals_upsert_job, ACCESS_LINES)
+    step(download(1_000))
+    Path(folders.checkpoint).rename(f"{folders.checkpoint}-lost")
+    assert rows_of(step(download(2_000)).read("totals"), "failure") == [(2,)]
+
+
 def test_a_file_is_read_however_old_it_is(stepper, folders):
     step = stepper(edit_feed_job, EDIT_FEED_LINES)
     step((1, 0, '{"user":"u","byteDiff":1}'))
