@@ -36,6 +36,8 @@ MIN_HASHES, TOKENS_PER_SPLIT = 128, 3
 ALIKE = 0.75
 # A bucket is compared in blocks of about this weight. A text weighs its bytes and a fixed amount more.
 BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 20, 1 << 13
+# Each text goes to every block. Beyond so many, blocks therefore grow instead, up to this weight.
+MANY_BLOCKS, MAX_BLOCK_WEIGHT = 24, 1 << 23
 # A bucket of more blocks than this is crowded. Its centre is what most of a few of its members hold.
 CROWDED_BLOCKS, VOTERS = 4, 7
 # The shingles whose holders are multiplied out at once.
@@ -223,7 +225,8 @@ def _tiles(buckets: DataFrame, cores: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.withColumn("earlier", F.array_compact(earlier)).drop("buckets")
 
     def blocks_for(these: Column) -> Column:
-        return F.ceil(F.sum(F.when(these, F.col("weight")).otherwise(0)) / BLOCK_WEIGHT)
+        weight = F.sum(F.when(these, F.col("weight")).otherwise(0))
+        return F.ceil(F.greatest(F.least(weight / BLOCK_WEIGHT, F.lit(MANY_BLOCKS)), weight / MAX_BLOCK_WEIGHT))
 
     blocks = blocks_for(~in_core).alias("outer"), blocks_for(in_core).alias("inner")
     outer, inner, other, draw = F.col("outer"), F.col("inner"), F.col("other"), F.xxhash64("text_id")
