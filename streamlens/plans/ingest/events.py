@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.edit_feed import parse_edit_feed
 from streamlens.operators.tokens import parse_token_lines
+from streamlens.session import side_by_side
 from streamlens.sources.tables import EDIT_FEED_LINES, TOKEN_LINES
 from streamlens.sources.topics import Topic
 from streamlens.streaming.batches import batch_table
@@ -40,8 +43,8 @@ def edit_feed_job(spark: SparkSession, source: str | Topic, output: str, checkpo
     set_aside = batch_table(job, "quarantine", _unusable(lines).schema.toDDL())
 
     def divide(batch: DataFrame, batch_id: int) -> None:
-        keep(_usable(batch), batch_id)
-        set_aside(_unusable(batch), batch_id)
+        writes = partial(keep, _usable(batch), batch_id), partial(set_aside, _unusable(batch), batch_id)
+        side_by_side(batch.sparkSession, *writes)
 
     job.for_each_batch("edits", lines, divide)
     return job
