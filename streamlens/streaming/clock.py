@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
@@ -30,27 +30,27 @@ def clock_window_sums(rows: DataFrame, key: str, length_ms: int, delay_ms: int,
     window are spread over ``shards`` groups with one timer each; keep that number across restarts.
     """
     values = [name for name in rows.columns if name != key]
+    layout = pa.schema({key: pa.string(), **dict.fromkeys(values, pa.int64())})
+
+    def total(table: pa.Table) -> pa.Table:
+        # In Arrow, because pandas groups together texts that differ only after a NUL character.
+        sums = table.group_by([key], use_threads=False).aggregate([(name, "sum") for name in values])
+        return sums.rename_columns({f"{name}_sum": name for name in values}).select(layout.names)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = pa.table(batch).group_by([key], use_threads=False).aggregate([(name, "sum") for name in values])
-            totals = totals.rename_columns({f"{name}_sum": name for name in values})
-            yield from totals.select([key, *values]).to_batches()
-
-    def total(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-        sums = pd.concat(frames).groupby(key, dropna=False, sort=False, as_index=False)[values].sum()
-        return sums.assign(**{key: sums[key].astype(object).where(sums[key].notna(), None)})
+            yield from total(pa.table(batch)).to_batches()
 
     def hold(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         start_ms, now_ms = int(group[0]), state.getCurrentProcessingTimeMs()
-        sums = pd.DataFrame(dict(zip([key, *values], state.get))) if state.exists else None
+        sums = pa.table(list(state.get), schema=layout) if state.exists else layout.empty_table()
         if state.hasTimedOut:
             state.remove()
-            yield sums.assign(start_ms=start_ms, emitted_ms=now_ms)
+            yield sums.to_pandas().assign(start_ms=start_ms, emitted_ms=now_ms)
             return
         for frame in frames:
-            sums = total([sums, frame[[key, *values]]])
-        state.update(tuple(sums[name].tolist() for name in (key, *values)))
+            sums = total(pa.concat_tables([sums, pa.table(frame, schema=layout)]))
+        state.update(tuple(sums.to_pydict().values()))
         state.setTimeoutDuration(max(start_ms + length_ms + delay_ms - now_ms, 1))
 
     fields = {key: "string", **dict.fromkeys(values, "bigint")}
