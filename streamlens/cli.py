@@ -1,4 +1,4 @@
-"""The command line: ``python -m streamlens query NAME ...`` and ``python -m streamlens stream NAME ...``."""
+"""The command line: ``python -m streamlens`` with ``query NAME ...``, ``stream NAME ...`` or ``held ...``."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
+from streamlens.plans.downloads.checkpoints import held_windows
 from streamlens.plans.topics.offsets import taken_over
 from streamlens.session import build_session, scoped_settings
 from streamlens.sources.tables import FOLDER_SETTINGS, GROUP_COMMITS
@@ -20,6 +21,8 @@ from streamlens.sources.topics import Topic
 from streamlens.streaming.job import TRIGGER_INTERVAL_MS
 from streamlens.streaming.replay import DELIVERIES
 
+SAVE_HELP = "write the result to this new Parquet folder instead of showing its start"
+
 
 def main(
     argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = ()
@@ -33,8 +36,16 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace, options: dict
     output = [arguments.output] if "output" in arguments else []
     with _given_settings(spark, {DELIVERIES: arguments.deliveries}):
         result = arguments.function(spark, arguments.data, *output, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    _save_or_show(result, arguments.save)
+
+
+def _run_report(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> None:
+    _save_or_show(arguments.function(spark, arguments.checkpoint, **options), arguments.save)
+
+
+def _save_or_show(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=80)
 
@@ -74,7 +85,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     for name, query in catalog.queries(modules).items():
         command = _add_command(queries, name, query, _run_query)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
-        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--save", help=SAVE_HELP)
         command.add_argument("--deliveries", type=int, help="if the query replays a stream, cut it into so many parts")
         if "output" in inspect.signature(query).parameters:
             command.add_argument("--output", help="folder for the files that the job writes")
@@ -82,6 +93,10 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     jobs = kinds.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="NAME")
     for name, job in catalog.streaming_jobs(modules).items():
         _add_stream_arguments(_add_command(jobs, name, job, _run_stream), _accepted_types(job, "source"))
+
+    held = _add_command(kinds, "held", held_windows, _run_report)
+    held.add_argument("--checkpoint", required=True, help="checkpoint folder of the stopped monitor")
+    held.add_argument("--save", help=SAVE_HELP)
     return parser
 
 

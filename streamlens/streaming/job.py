@@ -18,6 +18,7 @@ from streamlens.sources.sinks import DELIMITED, print_lines, read_table
 from streamlens.sources.tables import Table, folder_stream
 from streamlens.sources.topics import Topic, record_lines
 from streamlens.storage import SharedPath, cached
+from streamlens.streaming.saved_state import query_checkpoint
 
 TRIGGER_INTERVAL_MS = 5 * SECOND_MS
 # Later than any time that data can name.
@@ -109,7 +110,7 @@ class StreamJob:
         return f"{self._settled('name', uuid.uuid4().hex)}-{batch_id}"
 
     def add(self, name: str, writer: DataStreamWriter) -> None:
-        self._stages[-1].append(writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}"))
+        self._stages[-1].append(writer.option("checkpointLocation", query_checkpoint(self.checkpoint, name)))
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` to a Parquet table, each exactly once."""

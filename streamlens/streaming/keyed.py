@@ -6,12 +6,14 @@ import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructType
 
 from streamlens.functions.times import STREAM_LEAD_MS, STREAM_TIME, stream_time
+from streamlens.sources.sinks import no_rows
+from streamlens.streaming.saved_state import saved_state
 
 STEP_SCHEMA = "place bigint, key string, closing string, opening string"
 
@@ -87,6 +89,14 @@ def paired_steps(steps: DataFrame, schema: StructType, shards: int | None, withi
     return pairs.select(*(F.from_json(side, schema, _EXACT_JSON).alias(side) for side in pairs.columns))
 
 
+def saved_openings(spark: SparkSession, checkpoint: str, name: str, schema: StructType) -> DataFrame:
+    """The openings that wait in the checkpoint of a stopped job, whose output ``name`` comes from ``paired_steps``."""
+    state = saved_state(spark, checkpoint, name, stateVarName="waiting")
+    if state is None:
+        return no_rows(spark, schema)
+    return state.select(F.from_json("user_map_value.opening", schema, _EXACT_JSON).alias("opening")).select("opening.*")
+
+
 def with_timers_on(rows: DataFrame, time: Column) -> DataFrame:
     """Let a ``time`` that never falls drive the timers, which are set ``STREAM_LEAD_MS`` ahead of it."""
     # The column itself must go, because pandas cannot hold such late times.

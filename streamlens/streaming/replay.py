@@ -112,15 +112,17 @@ def replay(
     *,
     end_input: bool = True,
     restart: bool = False,
+    checkpoint: str | None = None,
 ) -> StreamJob:
     """Run a job over ``history``, each delivery to its end before the next, and return it for reading its outputs.
 
     Without ``end_input``, whatever the last watermark has not passed stays open and is not written.
     With ``restart``, the job stops once, midway, and resumes from its checkpoint. On an object store,
-    where a running job could see part of a delivery, each delivery gets a run of its own.
+    where a running job could see part of a delivery, each delivery gets a run of its own. The checkpoint
+    is kept only if it is given a location.
     """
     with feed(spark, history) as fed, ExitStack() as on_exit:
-        job = define(spark, fed.source, unused_output(spark, output), fed.checkpoint)
+        job = define(spark, fed.source, unused_output(spark, output), checkpoint or fed.checkpoint)
         job.partitions = fed.partitions
         may_keep_running = SharedPath(spark, fed.checkpoint).scheme in ATOMIC_SCHEMES
         queries = []
