@@ -30,6 +30,12 @@ def tuple_text(*names: str) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")"))
 
 
+def name_and_number(text: Column) -> tuple[Column, Column]:
+    """Read ``(Lumo,-7)`` back. The name is all before the last comma; the number is null for any other form."""
+    name, number = (F.regexp_extract(text, r"(?s)\A\((.*),(-?\d+)\)\z", group) for group in (1, 2))
+    return name, number.try_cast("long")
+
+
 def match_label(first_value: Column, second_value: Column) -> Column:
     """The label of an 'a' followed by a 'b', such as ``a-1b10``."""
     return F.concat(F.lit("a"), first_value.cast("string"), F.lit("b"), second_value.cast("string"))

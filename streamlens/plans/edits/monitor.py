@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.formats import tuple_text
+from streamlens.functions.formats import name_and_number, tuple_text
 from streamlens.functions.measures import byte_change, sums
 from streamlens.operators.windows import EDIT_WINDOW_MS, distinct_in_windows, edit_totals
 from streamlens.plans.ingest.events import read_edit_feed
@@ -17,6 +17,8 @@ from streamlens.streaming.replay import History, feed, replay, unused_output
 
 # How long a window of edits waits after its end.
 EDIT_DELAY_MS = 2_000
+# The header that names a published total's window.
+WINDOW_HEADER = "window_start_ms bigint"
 
 
 def read_edits(job: StreamJob, source: str | Topic) -> DataFrame:
@@ -58,7 +60,7 @@ def edit_publisher_job(
     """
     job = StreamJob(spark, output, checkpoint)
     totals = _closed_totals(job, read_edit_feed(job, source), source, EDIT_WINDOW_MS, EDIT_DELAY_MS)
-    _publish(job, totals, target or job.topic("edit_totals"))
+    publish_totals(job, totals, target or job.topic("edit_totals"))
     return job
 
 
@@ -66,14 +68,14 @@ def edit_totals_publish(spark: SparkSession, data_dir: str, output: str | None =
     """Publish the totals of the stored edit feed, and read the records back as a consumer would."""
     job = replay(spark, edit_publisher_job, History(EDIT_FEED_LINES, data_dir), output)
     text = F.col("payload").cast("string")
-    user_name, net_bytes = (F.regexp_extract(text, r"(?s)\A\((.*),(-?\d+)\)\z", group) for group in (1, 2))
+    user_name, net_bytes = name_and_number(text)
     return (
         job.topic("edit_totals")
-        .published(spark, "window_start_ms bigint")
+        .published(spark, WINDOW_HEADER)
         .select(
             user_name.alias("user_name"),
             F.timestamp_millis("window_start_ms").alias("window_start"),
-            net_bytes.cast("long").alias("net_bytes"),
+            net_bytes.alias("net_bytes"),
             "topic",
             "record_key",
             text.alias("payload_text"),
@@ -105,7 +107,7 @@ def clock_edit_monitor_job(
     if report:
         _report(job, windows, console=True)
     if target:
-        _publish(job, windows, target)
+        publish_totals(job, windows, target)
     return job
 
 
@@ -120,6 +122,12 @@ def stream_idle_close(spark: SparkSession, data_dir: str, output: str | None = N
     return job.read("windows").groupBy("user_name").agg(*sums("edits", "net_bytes"))
 
 
+def publish_totals(job: StreamJob, totals: DataFrame, target: Topic) -> None:
+    """Publish each total as ``(Lumo,-7)``, with its window's start in ``WINDOW_HEADER``."""
+    stamped = totals.withColumn("window_start_ms", F.unix_millis("window_start"))
+    job.publish(target, stamped, _total_text(), "window_start_ms")
+
+
 def _closed_totals(job: StreamJob, edits: DataFrame, source: str | Topic, window_ms: int, delay_ms: int) -> DataFrame:
     timed = job.watermark(edits.select("seq", "arrival_ts", "user_name", "byte_diff"), "arrival_ts", delay_ms)
     if may_repeat_records(source):
@@ -131,11 +139,6 @@ def _total_text() -> Column:
     return tuple_text("user_name", "net_bytes")
 
 
-def _publish(job: StreamJob, totals: DataFrame, target: Topic) -> None:
-    stamped = totals.withColumn("window_start_ms", F.unix_millis("window_start"))
-    job.publish(target, stamped, _total_text(), "window_start_ms")
-
-
 def _report(job: StreamJob, totals: DataFrame, console: bool) -> None:
     job.write_lines("lines", totals, _total_text())
     if console:

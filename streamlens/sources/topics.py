@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from streamlens.functions.text import decode_utf8
 from streamlens.sources.sinks import read_table
-from streamlens.sources.tables import TOPIC_RECORDS
+from streamlens.sources.tables import TOPIC_RECORDS, folder_stream
 from streamlens.storage import SharedPath
 
 KAFKA_SCHEME = "kafka://"
 # A line's ``seq`` is its partition followed by this many bits of offset.
 OFFSET_BITS = 48
+POSITION_SCHEMA = "partition_id bigint, start_offset bigint"
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,15 @@ class Topic:
 
         Offsets and times are for a broker to give, so these records have none.
         """
-        schema = ", ".join(["topic string", "record_key binary", "payload binary", *headers])
-        return read_table(spark, self._folder(), StructType.fromDDL(schema))
+        return read_table(spark, self._folder(), _published_schema(headers))
+
+    def follow(self, spark: SparkSession, *headers: str) -> DataFrame:
+        """The records of ``published`` as a stream. A folder, having no offsets, is followed from its beginning."""
+        if self.is_kafka:
+            reader = spark.readStream.format("kafka").options(**self.kafka_source_options(), includeHeaders=True)
+            return with_headers(reader.load(), *headers)
+        SharedPath(spark, self._folder()).make_folder()
+        return folder_stream(spark).schema(_published_schema(headers)).parquet(self._folder())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME), **self.options}
@@ -102,17 +110,16 @@ class Topic:
 
     def _start_positions(self, spark: SparkSession, path: str) -> DataFrame:
         """Settle where a folder is read from, once, and keep that with the checkpoint."""
-        schema = "partition_id bigint, start_offset bigint"
         settled = SharedPath(spark, f"{path}/_settled")
         if not settled.exists():
             if self.start == "latest":
                 end = (F.max("record_offset") + 1).alias("start_offset")
                 positions = self.stored(spark).groupBy("partition_id").agg(end)
             else:
-                positions = spark.createDataFrame(list(self.start.items()), schema)
+                positions = spark.createDataFrame(list(self.start.items()), POSITION_SCHEMA)
             positions.write.mode("overwrite").parquet(path)
             settled.write_once()
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(POSITION_SCHEMA).parquet(path)
 
 
 def may_repeat_records(source: str | Topic) -> bool:
@@ -143,6 +150,17 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def with_headers(messages: DataFrame, *headers: str) -> DataFrame:
+    """The inverse of ``to_kafka``, for headers declared as 'name type'. One that is missing or unreadable is null."""
+
+    def header(name: str, kind: str) -> Column:
+        last = F.try_element_at(F.filter("headers", lambda entry: entry["key"] == name), F.lit(-1))
+        return last["value"].cast("string").try_cast(kind).alias(name)
+
+    values = (header(*declared.split()) for declared in headers)
+    return messages.select("topic", F.col("key").alias("record_key"), F.col("value").alias("payload"), *values)
+
+
 def record_lines(records: DataFrame) -> DataFrame:
     """Records as text lines.
 
@@ -157,3 +175,7 @@ def record_lines(records: DataFrame) -> DataFrame:
             "raw_line": decode_utf8(F.col("payload")),
         }
     ).drop("payload")
+
+
+def _published_schema(headers: Sequence[str]) -> StructType:
+    return StructType.fromDDL(", ".join(["topic string", "record_key binary", "payload binary", *headers]))
