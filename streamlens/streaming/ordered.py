@@ -54,13 +54,26 @@ def write_followed_by(
         return
 
     def search(stretch: DataFrame, _: Column, batch_id: int, carry: Carry) -> None:
-        with cached(attempts_to_follow(stretch, first, second, order)) as attempts:
-            write(attempts.where(F.col("second").isNotNull()), batch_id)
-            carry.hand_on(batch_id, attempts.where(F.col("second").isNull()).select("first.*"))
+        match_stretch(stretch, first, second, order, write, batch_id, carry)
 
     _for_each_stretch(job, name, events, order[0], delay_ms, search)
 
 
+def match_stretch(
+    stretch: DataFrame,
+    first: Column,
+    second: Column,
+    order: Sequence[str],
+    write: BatchWriter,
+    batch_id: int,
+    carry: Carry,
+) -> None:
+    """Write the unkeyed matches of one complete stretch, and hand on its last event if that may begin one."""
+    with cached(attempts_to_follow(stretch, first, second, order)) as attempts:
+        write(attempts.where(F.col("second").isNotNull()), batch_id)
+        carry.hand_on(batch_id, attempts.where(F.col("second").isNull()).select("first.*"))
+
+
 def write_answered_within(
     job: StreamJob,
     name: str,
