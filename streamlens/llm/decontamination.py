@@ -5,6 +5,9 @@ are hash-joined; a filter of fixed size first spares the join nearly all that ca
 follow each other make an occurrence of an item. It counts if it covers enough of the item and fills its
 slots consistently: a value that the item repeats is replaced by one value throughout, and different names
 stay different.
+
+A stock phrase of many items, too short to count on its own, is looked up only for the texts and items that
+another window has already brought together. Its holders on the two sides are therefore never multiplied.
 """
 
 from __future__ import annotations
@@ -17,14 +20,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm import arrays
 from streamlens.llm.characters import decoded
 from streamlens.llm.corpus import text_digest, text_or_empty, unpacked, with_text_facts
 from streamlens.llm.templates import NAME, WORD, Tokens, readings
-from streamlens.llm.workspace import workspace
+from streamlens.llm.workspace import Workspace, workspace
+from streamlens.operators.joins import with_group_totals
 from streamlens.storage import broadcast_if_few
 
 # The filter has one bit for each value of so many low bits of a hash: 4 MiB, whatever the benchmark's size.
@@ -69,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         probe = partial(_passing_windows, window_filter=work.spark.sparkContext.broadcast(_window_filter(wanted)))
         seen = texts.mapInArrow(probe, f"owner binary, {WINDOWS}").toDF("digest", "hash", "at", "found")
         match = F.struct("at", "place", "types", "fillers", "found")
-        matches = seen.join(broadcast_if_few(wanted), "hash").groupBy("digest", "owner", "reading", "tokens")
+        matches = _matching_windows(seen, wanted, rule, work).groupBy("digest", "owner", "reading", "tokens")
         matches = matches.agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
         schema = f"digest binary, owner {ITEM}, coverage double, changed_slots int"
@@ -88,6 +92,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return unpacked(checked.where(~F.col("contaminated")))
 
 
+def _matching_windows(seen: DataFrame, wanted: DataFrame, rule: LeakRule, work: Workspace) -> DataFrame:
+    """All equal windows of each text and item that have an anchor in common. Copies of a text are merged first."""
+    seen, wanted = work.store(seen.distinct()), broadcast_if_few(_with_anchors(wanted, rule))
+    anchored = seen.join(wanted.where("is_anchor"), "hash")
+    suspects = anchored.select("digest", "owner", "reading").distinct()
+    completing = suspects.join(wanted.where(~F.col("is_anchor")), ["owner", "reading"]).join(seen, ["digest", "hash"])
+    return anchored.unionByName(completing)
+
+
+def _with_anchors(wanted: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add ``is_anchor``, which is false for an item's most widely shared windows while they cover too little to count.
+
+    So every occurrence that counts has an anchor. Windows begin at different places, which is why an item's
+    first ``enough`` of them cover enough.
+    """
+    commonest_first = Window.partitionBy("owner", "reading").orderBy(F.desc("holders"), "place")
+    ranked = with_group_totals(wanted, ["hash"], F.count("*").alias("holders"))
+    ranked = ranked.withColumn("rank", F.row_number().over(commonest_first))
+    places = F.when(F.col("rank") <= rule.enough, F.sequence("place", F.col("place") + F.size("types") - 1))
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(commonest_first))))
+    is_anchor = (F.col("holders") == 1) | (covered >= F.least("tokens", F.lit(rule.enough)))
+    return ranked.select(*wanted.columns, is_anchor.alias("is_anchor"))
+
+
 def _window_rows(
     slab: pa.RecordBatch, tokens: Tokens, firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
 ) -> dict[str, object]:

@@ -2,6 +2,7 @@
 
 import random
 
+from streamlens.llm import decontamination
 from streamlens.llm.decontamination import drop_contaminated, find_leaks
 from streamlens.llm.tables import BENCHMARK
 from streamlens.llm.templates import NAME, NUMBER, UNIT, WORD, readings
@@ -60,6 +61,29 @@ def test_plain_passages_are_found_as_by_searching_every_text(spark):
     assert [[leak[0] for leak in leaks] for leaks in found] == expected
 
 
+def test_a_stock_phrase_does_not_pair_every_text_with_every_item(spark, monkeypatch):
+    joined, join = [], decontamination._matching_windows
+
+    def counted(*arguments):
+        matches = join(*arguments)
+        joined.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "_matching_windows", counted)
+    phrase = prose("stock", 12)
+    items = [f"{phrase} {prose(number, 10, 'pqrstuvwxyz')}" for number in range(300)]
+    # The last text holds just enough of one item, and only if the phrase is counted too.
+    texts = [f"{phrase} {prose(number, 30)}" for number in range(300)] + [" ".join(items[7].split()[:13])]
+    assert leaks_in(spark, texts, items) == [[]] * 300 + [[(7, 13 / 22, 0)]]
+    assert joined[0] < 100
+
+
+def test_a_shared_passage_that_is_long_enough_leaks_all_its_items(spark):
+    passage = prose("shared", 13)
+    items = [f"{passage} {prose(number, 7)}" for number in range(5)] + [" ".join(passage.split()[:9])]
+    assert leaks_in(spark, [passage], items) == [[(number, 13 / 20, 0) for number in range(5)] + [(5, 1.0, 0)]]
+
+
 def test_odd_rows(spark):
     items = [(5, ITEM), (5, ITEM), (4, ITEM), (None, "la " * 40), (6, None), (7, ""), (8, "yes")]
     rows = [(1, None), (2, ""), (3, "yes"), (3, "yes"), (3, ITEM), (None, "la " * 500), (None, "clean")]
