@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.corpus import numbered, packed, row_digest, text_or_empty, unpacked
@@ -14,6 +14,10 @@ from streamlens.storage import broadcast_if_few
 WORD = r"[^\x20\x09-\x0D]+"
 # The most documents that meet in one node of the reduction tree.
 FAN_IN = 128
+# A document is long if it has more than so many times its source's mean size.
+LONG = 2
+# The position under which a source's short documents trade as one.
+POOL = -1
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -35,6 +39,7 @@ def plan_mixture(
     of Deville and Tillé: two documents trade words at random, each keeping its expectation, until one
     has all or none of its own, and the other meets the next. No words are lost in a trade, and the one
     document left over is rounded to the nearer, so a source misses its target by at most half a document.
+    Long documents are settled first, so it is a short one, unless all of those together cannot make up for a long one.
 
     The null source is a source, and one without a positive weight gets nothing. Null and empty texts have
     size 0 and are rounded on their own. Repeated rows and rows without an id are documents like any other.
@@ -47,8 +52,7 @@ def plan_mixture(
         due = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_copies)))
         rows = shuffled.join(targets, "stratum").withColumns({"whole": F.floor(due), "fraction": due % 1})
 
-        contested = rows.select("stratum", "position", "size", (F.col("fraction") * F.col("size")).alias("mass"))
-        winners = _pivotal_winners(contested.where(F.col("mass") > 0), total, seed, work)
+        winners = _pivotal_winners(rows, total, seed, work)
         lucky = (F.col("size") == 0) & (_uniform(seed, F.col("position")) < F.col("fraction"))
         copies = F.col("whole") + F.coalesce("won", lucky).cast("int")
         decided = rows.join(winners.withColumn("won", F.lit(True)), "position", "left").withColumn("copies", copies)
@@ -69,7 +73,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     capped gives a level that is never too high, so the right level is the greatest of them.
     """
     given = weights.groupBy(F.struct("source").alias("stratum")).agg(F.max("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("stratum").agg(F.sum("size").alias("source_size")).join(given, "stratum", "left")
+    measures = F.sum("size").alias("source_size"), (F.sum("size") / F.count("*")).alias("mean_size")
+    sources = sizes.groupBy("stratum").agg(*measures).join(given, "stratum", "left")
     weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * max_copies
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "stratum")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
@@ -78,22 +83,55 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before))
     levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)).otherwise(0.0))
     target = F.least(cap, weight * F.max("level").over(everything))
-    return levels.select("stratum", "source_size", target.alias("target"))
+    return levels.select("stratum", "source_size", "mean_size", target.alias("target"))
 
 
-def _pivotal_winners(undecided: DataFrame, positions: int, seed: int, work: Workspace) -> DataFrame:
-    """The positions that are rounded up. Each node of the tree settles all but one, which goes to its parent."""
+def _pivotal_winners(rows: DataFrame, positions: int, seed: int, work: Workspace) -> DataFrame:
+    """The positions that are rounded up.
+
+    What is left of a source's long documents trades once with the pool of all its short ones. These share
+    the pool's gain or loss evenly, which keeps their expectations, and are then settled among themselves.
+    """
+    is_long = F.col("size") > LONG * F.col("mean_size")
+    long_winners, last_long = _reduced(_with_mass(rows.where(is_long)), positions, seed, work)
+
+    short = rows.where(~is_long)
+    pools = short.groupBy("stratum", "fraction").agg(F.lit(POOL).alias("position"), F.sum("size").alias("size"))
+    met = broadcast_if_few(_settled(last_long.union(_with_mass(pools)).groupBy("stratum"), seed))
+    pool_holds, pool_won = F.col("holder.position") == POOL, F.array_contains("won", POOL).cast("double")
+    fraction = F.when(pool_holds, F.col("holder.mass") / F.col("holder.size")).otherwise(pool_won)
+    short = short.drop("fraction").join(met.select("stratum", fraction.alias("fraction")), "stratum")
+
+    undecided = _with_mass(short).union(met.where(~pool_holds).select("stratum", "holder.*"))
+    short_winners, last = _reduced(undecided, positions, seed, work)
+    nearer_up = last.where(2 * F.col("mass") >= F.col("size")).select("position")
+    winners = reduce(DataFrame.union, [*long_winners, met.select(F.explode("won")), *short_winners], nearer_up)
+    return winners.where(F.col("position") != POOL)
+
+
+def _with_mass(rows: DataFrame) -> DataFrame:
+    """The rows that have words at stake, which are their ``mass``."""
+    mass = F.col("fraction") * F.col("size")
+    return rows.where(mass > 0).select("stratum", "position", "size", mass.alias("mass"))
+
+
+def _reduced(undecided: DataFrame, positions: int, seed: int, work: Workspace) -> tuple[list[DataFrame], DataFrame]:
+    """The winners of each level of the tree, and each source's one document that is still undecided at its root."""
     winners, width = [], 1
     while width < positions:
         width *= FAN_IN
-        entries = F.sort_array(F.collect_list(F.struct("position", "size", "mass")))
-        nodes = undecided.groupBy("stratum", F.expr(f"position div {width}")).agg(entries.alias("entries"))
-        start = F.struct(F.col("entries")[0].alias("holder"), F.array().cast("array<bigint>").alias("won"))
-        outcome = F.aggregate(F.slice("entries", 2, FAN_IN), start, lambda state, entry: _trade(state, entry, seed))
-        level = work.store(nodes.select("stratum", outcome.alias("outcome")))
-        winners.append(level.select(F.explode("outcome.won").alias("position")))
-        undecided = level.select("stratum", "outcome.holder.*")
-    return reduce(DataFrame.union, winners, undecided.where(2 * F.col("mass") >= F.col("size")).select("position"))
+        level = work.store(_settled(undecided.groupBy("stratum", F.expr(f"position div {width}")), seed))
+        winners.append(level.select(F.explode("won")))
+        undecided = level.select("stratum", "holder.*")
+    return winners, undecided
+
+
+def _settled(nodes: GroupedData, seed: int) -> DataFrame:
+    """Let each node's documents trade in turn: the positions that ``won``, and the ``holder`` of the residual."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "size", "mass"))).alias("entries")
+    start = F.struct(F.col("entries")[0].alias("holder"), F.array().cast("array<bigint>").alias("won"))
+    outcome = F.aggregate(F.slice("entries", 2, FAN_IN), start, lambda state, entry: _trade(state, entry, seed))
+    return nodes.agg(entries).select("stratum", F.inline(F.array(outcome)))
 
 
 def _trade(state: Column, entry: Column, seed: int) -> Column:

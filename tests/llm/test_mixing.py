@@ -50,6 +50,16 @@ def test_rounding_keeps_each_total_and_each_chance(spark, monkeypatch):
     assert rows_of(plan_mixture(word_sizes(docs), weights, seed=1)) != rows_of(plan)
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    names = [f"{number:04}" for number in range(1_000)]
+    docs = sized(spark, dict.fromkeys(names, [60] + [4] * 40))
+    weights = frame(spark, WEIGHTS, [(name, 17 if number % 2 else 3) for number, name in enumerate(names)])
+    plan = plan_mixture(word_sizes(docs), weights)
+    assert all(abs(taken - target) <= 2.001 for _, target, taken in taken_by_source(plan))
+    error = F.avg(F.col("copies") - F.col("target") / F.col("source_size")).alias("error")
+    assert all(abs(mean) < 0.06 for (mean,) in rows_of(plan.groupBy(F.round("target"), "size").agg(error), "error"))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "a b\x0bc\r\nd"), *[(3, "two words")] * 40, (4, "w " * 200_000, None, "long")]
     docs = with_clashes(documents(spark, rows), "copy")
