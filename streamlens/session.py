@@ -44,9 +44,16 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and leave the caller's session as it was."""
+def scoped_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block and leave the caller's session as it was.
+
+    ``defaults`` apply only where the session has no value of its own, which another thread's block is not.
+    """
     with _settings_lock:
+        unset = {name: value for name, value in (defaults or {}).items() if spark.conf.get(name, None) is None}
+        settings = {**unset, **settings}
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

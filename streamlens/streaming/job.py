@@ -199,14 +199,15 @@ class StreamJob:
         on_one_machine = self.spark.sparkContext.master.partition("[")[0] == "local"
         is_local = on_one_machine and SharedPath(self.spark, self.checkpoint).scheme == "file"
         defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
-        settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
+        settings = {
+            "spark.sql.shuffle.partitions": str(self.partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        }
         if self._has_timers:
             settings[COUNT_STATE_ROWS] = "true"
         queries = []
         try:
-            with scoped_settings(self.spark, settings):
+            with scoped_settings(self.spark, settings, defaults):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
