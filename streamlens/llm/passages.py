@@ -6,18 +6,21 @@ Memorization Evaluation". The tokens are word shingles.
 1. For each hash function, a text's Cartesian tree gives its *compact windows*: all the subsequences that
    lie in a node's interval and hold its centre have the same min-hash.
 2. Joining the intervals of a band of hash functions groups the passages that share a whole signature.
-3. Signatures are shuffled, and each group is paired with one in an earlier text that has its signature.
-   Holders of a passage thus form a chain, whose cost is linear however many they are.
-4. Both texts' shingles around each pair are fetched, and the exact Jaccard of each passage decides.
-5. A text that holds only part of a passage may have its signature too, and break its chain. The passages
-   around all pairs are therefore chained once more by their whole wording, so no exact repeat is missed.
+3. Signatures are shuffled. Where a signature has few groups, every two in different texts are paired. Both
+   texts' shingles around each pair are fetched, and the exact Jaccard of each passage decides.
+4. The passages of a *crowded* signature are reduced to *wordings*, in which the shingles that no other text
+   has are blank. Every two wordings are compared, in tiles, and the outcome holds for all their holders.
+
+Similarity is not transitive, so no holder stands in for one with another wording. The cost is linear in the
+holders of a wording, and quadratic in the different wordings of a signature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +39,22 @@ from streamlens.llm.corpus import (
     with_texts,
 )
 from streamlens.llm.workspace import Workspace, workspace
+from streamlens.operators.joins import look_up, with_group_totals
 
-# The groups that a task pairs among themselves before the shuffle, and the shingles that are verified as one stretch.
+# The groups that a task counts before the shuffle, and the shingles that are verified as one stretch.
 HELD_GROUPS, STRETCH = 1 << 19, 2048
+# A signature with more groups than this is crowded.
+FEW_GROUPS = 8
+# The wordings on one side of a tile, and the pairs of wordings that are compared at once.
+BLOCK_WORDINGS, HELD_PAIRS = 512, 1 << 15
 LAST_ID = 2**63 - 1
 
-# Texts are aligned on a group's ``centre``, a shingle that all its passages hold.
-GROUP = np.dtype([("key", "i8"), ("doc_id", "i8"), ("text_id", "i8"), ("centre", "i4")])
+# A group is ``count`` passages from the ``first``. Texts are aligned on its ``centre``, a shingle that they all hold.
+GROUP = np.dtype(
+    [("key", "i8"), ("doc_id", "i8"), ("text_id", "i8"), ("centre", "i4"), ("first", "i4"), ("count", "i4")]
+    + [("crowded", "?")]
+)
+HOLDER = "struct<doc_id: bigint, text_id: bigint>"
 
 
 @dataclass(frozen=True)
@@ -78,10 +90,10 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     """
     with workspace(docs.sparkSession) as work:
         texts = distinct_texts(docs, work)
-        candidates = _wanted_stretches(_pairs(texts, _signature_groups, rule), rule, work)
-        same_wording = _pairs(with_texts(candidates, texts), _single_passages, rule)
-        repeats = _wanted_stretches(same_wording, rule, work)
-        matches = _matches(candidates, texts, rule).union(_matches(repeats, texts, rule))
+        pairs = work.store(_pairs(texts, rule))
+        few = _wanted_stretches(pairs.where(F.col("partner").isNotNull()), rule, work)
+        crowds = _wordings(pairs.where(F.col("partner").isNull()), texts, rule, work)
+        matches = _matches(few, texts, rule).union(_crowd_matches(crowds, rule, work))
         found = F.collect_set(F.struct("first", "end", "later")).alias("found")
         found = work.store(matches.groupBy("text_id").agg(found))
         facts = texts.drop("text").join(found, "text_id", "left")
@@ -118,6 +130,10 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     """For each band, one ``GROUP`` per run of passages that lie in the same compact window of all its hashes."""
     shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
+    doc_ids, text_ids = arrays.columns_of(slab, "doc_id", "text_id")
+    # A centre that recurs within a passage aligns nothing, so its signature is compared by wordings, as a crowd is.
+    recurs = np.zeros(len(shingles), bool)
+    recurs[np.concatenate(_recurrences(shingles, rule.width))] = True
     factors = arrays.mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64)) | 1
     for band in factors.reshape(rule.bands, -1):
         trees = [compact_windows(shingles * factor >> 32, bounds, rule.width) for factor in band]
@@ -129,83 +145,74 @@ def _signature_groups(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.nd
         for tree, start in zip(trees, starts):
             centres = tree[np.searchsorted(start, firsts, "right") - 1, 1]
             signatures = arrays.mix(signatures + shingles[centres])
-        yield _as_groups(signatures, centres, slab, bounds)
-
-
-def _single_passages(slab: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
-    """One ``GROUP`` for each passage within the ``wanted`` stretches, keyed by all its shingles."""
-    shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
-    wanted, texts = _wanted_in(slab)
-    firsts, sizes = arrays.columns_of(wanted, "first", "size")
-    firsts, ends = np.maximum(firsts, 0), np.minimum(firsts + sizes, np.diff(bounds)[texts])
-    begins = np.zeros(len(shingles), bool)
-    begins[arrays.ranges(bounds[texts] + firsts, ends - firsts - rule.width + 1)] = True
-    starts = np.flatnonzero(begins)
-    yield _as_groups(arrays.span_hashes(shingles, starts, starts + rule.width), starts + rule.width // 2, slab, bounds)
-
-
-def _as_groups(keys: np.ndarray, centres: np.ndarray, slab: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
-    texts = np.searchsorted(bounds, centres, "right") - 1
-    doc_ids, text_ids = arrays.columns_of(slab, "doc_id", "text_id")
-    return np.rec.fromarrays([keys.view(np.int64), doc_ids[texts], text_ids[texts], centres - bounds[texts]], GROUP)
-
-
-def _pairs(texts: DataFrame, groups_of: Callable, rule: PassageRule) -> DataFrame:
-    """Each group's ``centre`` with that of the ``partner`` text before it."""
-    named = texts.drop("digest", "copies").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
-    schema = "key bigint, doc_id bigint, text_id bigint, centre int, partner bigint, partner_centre int"
-    groups = named.mapInArrow(partial(_pair_within_task, groups_of=groups_of, rule=rule), schema)
-    # A group that found its partner in its own task only passes through, so a common signature crowds no task.
-    route = F.when(F.col("partner").isNull(), F.col("key")).otherwise(F.col("text_id"))
-    schema = "text_id bigint, centre int, partner bigint, partner_centre int"
-    return groups.repartition(route).sortWithinPartitions(*GROUP.names).mapInArrow(_pair_across_tasks, schema)
-
-
-def _pair_within_task(
-    batches: Iterator[pa.RecordBatch], groups_of: Callable, rule: PassageRule
-) -> Iterator[pa.RecordBatch]:
-    def paired(held: list[np.ndarray]) -> pa.RecordBatch:
-        groups = _in_order(np.concatenate(held))
-        # Of a key's occurrences within one passage's length, the first and the last cover all the others.
-        opens = arrays.changes(groups["key"], groups["text_id"], groups["centre"] // rule.width)
-        return _chained(groups.compress(opens | np.roll(opens, -1)))
+        texts = np.searchsorted(bounds, centres, "right") - 1
+        ends = np.minimum(np.append(firsts[1:], len(shingles)), bounds[texts + 1] - rule.width + 1)
+        places = centres - bounds[texts], firsts - bounds[texts], ends - firsts
+        columns = [signatures.view(np.int64), doc_ids[texts], text_ids[texts], *places, recurs[centres]]
+        yield np.rec.fromarrays(columns, GROUP)
+
+
+def _named(texts: DataFrame) -> DataFrame:
+    return texts.drop("digest", "copies").withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
+
+
+def _pairs(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each group's ``centre`` with that of every earlier ``partner``, and the crowded groups, which get none."""
+    schema = "key bigint, doc_id bigint, text_id bigint, centre int, first int, count int, crowded boolean"
+    count = partial(_count_within_task, rule=rule, few=FEW_GROUPS)
+    groups = _named(texts).mapInArrow(count, f"{schema}, passing boolean")
+    # One group of a task's crowd tells the other holders. The rest only pass through, so that they crowd no task.
+    route = F.when(F.col("passing"), F.col("text_id")).otherwise(F.col("key"))
+    schema = "text_id bigint, centre int, partner bigint, partner_centre int, key bigint, first int, count int"
+    ordered = groups.repartition(route).sortWithinPartitions("key", "doc_id", "text_id")
+    return ordered.drop("passing").mapInArrow(partial(_pair_across_tasks, few=FEW_GROUPS), schema)
+
+
+def _count_within_task(batches: Iterator[pa.RecordBatch], rule: PassageRule, few: int) -> Iterator[pa.RecordBatch]:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        groups = np.concatenate(held)
+        columns = {name: groups[name].copy() for name in GROUP.names} | {"passing": np.zeros(len(groups), bool)}
+        order = np.argsort(columns["key"])
+        keys = columns["key"][order]
+        crowded = _in_crowd(keys, columns["crowded"][order], few)
+        columns["crowded"][order], columns["passing"][order] = crowded, crowded & ~arrays.changes(keys)
+        return pa.record_batch(columns)
 
     held = []
     for slab in arrays.slabs(batches):
-        held += groups_of(slab, rule)
+        held += _signature_groups(slab, rule)
         if sum(map(len, held)) > HELD_GROUPS:
-            yield paired(held)
+            yield counted(held)
             held = []
     if held:
-        yield paired(held)
+        yield counted(held)
 
 
-def _pair_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last_two_texts = np.empty(0, GROUP)
-    for batch in batches:
-        unpaired = arrays.columns_of(batch.filter(batch["partner"].is_null()), *GROUP.names)
-        groups = np.concatenate([last_two_texts, np.rec.fromarrays(unpaired, GROUP)])
-        for rows in (batch, _chained(groups)):
-            yield rows.drop_columns(["key", "doc_id"]).filter(rows["partner"].is_valid())
-        last_two_texts = groups[arrays.run_bounds(groups["key"], groups["text_id"])[-3:-1]]
+def _in_crowd(keys: np.ndarray, known: np.ndarray, few: int) -> np.ndarray:
+    """Whether each of the sorted keys has more than a ``few`` groups, or one that is ``known`` to be crowded."""
+    runs = arrays.run_bounds(keys)
+    sizes = np.diff(runs)
+    return np.repeat((sizes > few) | np.logical_or.reduceat(known, runs[:-1]), sizes)
 
 
-def _in_order(groups: np.ndarray) -> np.ndarray:
-    """Sort by all fields. Most keys occur once and need only the first."""
-    order = np.argsort(groups["key"])
-    tied = np.flatnonzero(~arrays.alone(arrays.changes(groups["key"][order])))
-    order[tied] = order[tied][np.lexsort([groups[name][order[tied]] for name in reversed(GROUP.names)])]
-    return groups.take(order)
+def _pair_across_tasks(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
+    names = ["text_id", "centre", "partner", "partner_centre", "key", "first", "count"]
 
+    def nulls(columns: pa.RecordBatch, count: int) -> list[pa.Array]:
+        return [pa.nulls(count, field.type) for field in columns.schema]
 
-def _chained(groups: np.ndarray) -> pa.RecordBatch:
-    """Sorted groups, each with its key's first group in the text before, or with nulls."""
-    columns = {name: groups[name].copy() for name in GROUP.names}
-    runs = arrays.run_bounds(columns["key"], columns["text_id"])
-    own = arrays.owners(runs)
-    is_first, before = arrays.changes(columns["key"])[runs[own]], runs[np.maximum(own - 1, 0)]
-    partners = {"partner": columns["text_id"][before], "partner_centre": columns["centre"][before]}
-    return pa.record_batch(columns | {name: pa.array(values, mask=is_first) for name, values in partners.items()})
+    for batch in arrays.whole_groups(batches, "key"):
+        keys, text_ids, known = arrays.columns_of(batch, "key", "text_id", "crowded")
+        runs, crowded, rows = arrays.run_bounds(keys), _in_crowd(keys, known, few), np.arange(len(batch))
+        firsts = runs[arrays.owners(runs)]
+        before = np.where(crowded, 0, rows - firsts)
+        later, earlier = np.repeat(rows, before), arrays.ranges(firsts, before)
+        apart = text_ids[later] != text_ids[earlier]
+        places, extents = batch.select(names[:2]), batch.select(names[4:])
+        own, partners = places.take(later[apart]), places.take(earlier[apart])
+        yield pa.record_batch([*own.columns, *partners.columns, *nulls(extents, len(own))], names)
+        own = places.filter(crowded)
+        yield pa.record_batch([*own.columns, *nulls(places, len(own)), *extents.filter(crowded).columns], names)
 
 
 def _wanted_stretches(pairs: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
@@ -277,14 +284,160 @@ def _sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarr
 
 def _sliding_distinct(values: np.ndarray, width: int) -> np.ndarray:
     """The distinct values in each window: its width, less the values whose previous occurrence it holds too."""
-    ordered = np.sort(values.astype(np.int64) << 32 | np.arange(len(values)))
-    close = np.flatnonzero(np.diff(ordered).view(np.uint64) < width)
-    previous, repeat = ordered[close] % 2**32, ordered[close + 1] % 2**32
+    previous, repeat = _recurrences(values, width)
     steps = np.bincount(np.maximum(repeat - width + 1, 0), minlength=len(values))
     steps -= np.bincount(previous + 1, minlength=len(values))
     return width - np.cumsum(steps)[: len(values) - width + 1]
 
 
+def _recurrences(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each two successive occurrences of a value that one window can hold."""
+    ordered = np.sort(values.astype(np.int64) << 32 | np.arange(len(values)))
+    close = np.flatnonzero(np.diff(ordered).view(np.uint64) < width)
+    return ordered[close] % 2**32, ordered[close + 1] % 2**32
+
+
+def _wordings(groups: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """The passages of crowded groups that share enough shingles with other texts to match, with their wordings."""
+    wanted = F.collect_list(F.struct("key", "centre", "first", "count")).alias("wanted")
+    wanted = work.store(groups.groupBy("text_id").agg(wanted))
+    holders = with_texts(wanted, texts).select("text_id", "text", "wanted")
+    held = work.store(holders.mapInArrow(partial(_held_shingles, rule=rule), "text_id bigint, shingle bigint"))
+    common = held.groupBy("shingle").count().where(F.col("count") > 1).drop("count")
+    shared = look_up(held, common, ["shingle"]).groupBy("text_id").agg(F.collect_list("shingle").alias("shared"))
+    holders = _named(with_texts(wanted.join(shared, "text_id"), texts))
+    schema = f"holder {HOLDER}, start int, wording bigint, buckets array<bigint>, blanks int, shingles binary"
+    return work.store(holders.mapInArrow(partial(_word_passages, rule=rule), schema))
+
+
+def _held_shingles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct shingles within its wanted groups."""
+    for slab in arrays.slabs(batches):
+        shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
+        wanted, texts = _wanted_in(slab)
+        firsts, counts = arrays.columns_of(wanted, "first", "count")
+        inside = np.zeros(len(shingles), bool)
+        inside[arrays.ranges(bounds[texts] + firsts, counts + rule.width - 1)] = True
+        texts, shingles = arrays.owners(bounds)[inside], shingles[inside].view(np.int64)
+        order = np.argsort(shingles, kind="stable")
+        order = order[arrays.changes(shingles[order], texts[order])]
+        yield pa.record_batch({"text_id": slab["text_id"].take(texts[order]), "shingle": shingles[order]})
+
+
+def _word_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """A bucket is a signature with its centre's place in the passage. A slab spells out each wording only once."""
+    for slab in arrays.slabs(batches):
+        shingles, bounds = word_shingles(slab["text"], rule.shingle_words)
+        is_shared = np.isin(shingles.view(np.int64), slab["shared"].flatten().to_numpy())
+        shingles = shingles.astype(np.int32) | 1
+        blanked, lone = shingles * is_shared, arrays.bounds_of(~is_shared)
+        sizes = _sliding_distinct(shingles, rule.width)
+        shared = _sliding_distinct(blanked, rule.width) - (lone[rule.width :] > lone[: -rule.width])
+
+        wanted, texts = _wanted_in(slab)
+        keys, centres, firsts, counts = arrays.columns_of(wanted, "key", "centre", "first", "count")
+        starts, groups = arrays.ranges(bounds[texts] + firsts, counts), arrays.owners(arrays.bounds_of(counts))
+        order = np.argsort(starts)
+        order = order[(shared / sizes >= rule.threshold)[starts[order]]]
+        starts, groups = starts[order], groups[order]
+        centres, places = shingles[bounds[texts] + centres][groups], np.zeros(len(starts), np.int64)
+        for place in reversed(range(rule.width)):
+            places[shingles[starts + place] == centres] = place
+
+        runs = arrays.run_bounds(starts)
+        starts, texts = starts[runs[:-1]], texts[groups[runs[:-1]]]
+        blanks = (sizes - shared)[starts].astype(np.int32)
+        wordings = arrays.span_hashes(blanked.astype(np.uint64), starts, starts + rule.width).view(np.int64) + blanks
+        spelled = [None] * len(starts)
+        for row in np.unique(wordings, return_index=True)[1]:
+            spelled[row] = blanked[starts[row] : starts[row] + rule.width].tobytes()
+        yield pa.record_batch(
+            {
+                "holder": slab.select(["doc_id", "text_id"]).take(texts).to_struct_array(),
+                "start": (starts - bounds[texts]).astype(np.int32),
+                "wording": wordings,
+                "buckets": arrays.list_array(keys[groups] + places, runs),
+                "blanks": blanks,
+                "shingles": pa.array(spelled, pa.binary()),
+            }
+        )
+
+
+def _crowd_matches(passages: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """The words of each passage that other texts match, and those that earlier texts do."""
+    facts = [F.any_value(name, True).alias(name) for name in ("blanks", "shingles")]
+    facts += [F.min("holder").alias("earliest"), F.max("holder").alias("latest")]
+    wordings = work.store(passages.groupBy("wording").agg(*facts))
+    members = work.store(passages.select("wording", F.explode("buckets").alias("bucket")).distinct())
+    members = with_group_totals(members, ["bucket"], F.ceil(F.count("*") / BLOCK_WORDINGS).alias("blocks"))
+    members = members.join(wordings, "wording").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    own, other = F.pmod("wording", "blocks"), F.col("other")
+    tile, side = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), F.sign(own - other).cast("int")
+    tiles = members.select(tile.alias("tile"), side.alias("side"), *wordings.columns)
+
+    schema = f"wording bigint, low int, high int, earliest {HOLDER}, latest {HOLDER}"
+    spans = map_sorted(tiles, partial(_compare_tiles, rule=rule), schema, "tile").groupBy("wording", "low", "high")
+    spans = spans.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    spans = spans.groupBy("wording").agg(F.collect_list(F.struct("low", "high", "earliest", "latest")).alias("spans"))
+    earlier = "filter(spans, span -> span.earliest < holder)"
+    following = "filter(spans, span -> span.latest > holder)"
+    sides = f"stack(2, true, {earlier}, false, {following}) AS (later, spans)"
+    matched = look_up(passages, spans, ["wording"]).selectExpr("holder.text_id", "start", sides)
+    first, last = F.col("start") + F.array_min("spans.low"), F.col("start") + F.array_max("spans.high")
+    matched = matched.where(F.size("spans") > 0)
+    return matched.select("text_id", first.alias("first"), (last + rule.shingle_words).alias("end"), "later")
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The spans that each wording shares with its matches, and the ``earliest`` and ``latest`` holder of those."""
+    for batch in arrays.whole_groups(batches, "tile"):
+        shingles = arrays.flat_bytes(batch["shingles"])[0].view(np.int32).reshape(-1, rule.width)
+        ranks = {
+            name: sign * np.argsort(np.lexsort([field.to_numpy() for field in reversed(batch[name].flatten())]))
+            for name, sign in (("earliest", 1), ("latest", -1))
+        }
+        for one, other in _similar_wordings(shingles, *arrays.columns_of(batch, "tile", "side", "blanks"), rule):
+            aligned = np.tile((shingles[one] == shingles[other]) & (shingles[one] != 0), (2, 1))
+            one, other = np.append(one, other), np.append(other, one)
+            low, high = aligned.argmax(axis=1), rule.width - 1 - aligned[:, ::-1].argmax(axis=1)
+            spans, holders = (one * rule.width + low) * rule.width + high, {}
+            for name, rank in ranks.items():
+                order = np.argsort(spans * len(batch) + rank[other])
+                order = order[aligned[order, low[order]]]
+                best = order[arrays.changes(spans[order])]
+                holders[name] = batch[name].take(other[best])
+            ends = {"low": low[best].astype(np.int32), "high": high[best].astype(np.int32)}
+            yield pa.record_batch({"wording": batch["wording"].take(one[best])} | ends | holders)
+
+
+def _similar_wordings(
+    shingles: np.ndarray, tiles: np.ndarray, sides: np.ndarray, blanks: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows in each tile that match if different texts hold them. A row is paired with itself too."""
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        ordered = np.sort(values)
+        return ((np.diff(ordered, prepend=np.int32(0)) != 0) & (ordered != 0)).sum(axis=1)
+
+    rows, runs, sizes = np.arange(len(tiles)), arrays.run_bounds(tiles), distinct(shingles) + blanks
+    sketches = np.zeros((len(rows), 256), bool)
+    sketches[np.nonzero(shingles)[0], shingles[shingles != 0] >> 1 & 255] = True
+    sketches = np.packbits(sketches, axis=1).view(np.uint64).T.copy()
+    partners = runs[arrays.owners(runs) + 1] - rows
+    for first, end in pairwise(arrays.run_bounds(np.cumsum(partners) // HELD_PAIRS)):
+        own, counts = rows[first:end], partners[first:end]
+        one, other = np.repeat(own, counts), arrays.ranges(own, counts)
+        # Each blank, and each bit in which the sketches differ, proves a shingle that only one side has.
+        unshared = sum((np.bitwise_count(part[one] ^ part[other]) for part in sketches), blanks[one] + blanks[other])
+        total = sizes[one] + sizes[other]
+        possible = ((total - unshared) / (total + unshared) >= rule.threshold) & (sides[one] + sides[other] == 0)
+        one, other, total = one[possible], other[possible], total[possible]
+        union = distinct(np.hstack([shingles[one], shingles[other]])) + blanks[one] + blanks[other]
+        similar = (total - union) / union >= rule.threshold
+        if similar.any():
+            yield one[similar], other[similar]
+
+
 def _cut(texts: pa.Array, found: pa.Array, copied: pa.Array, later_copy: pa.Array, rule: PassageRule) -> tuple:
     kept = decoded(texts)
     passages, removed = [[] for _ in kept], [[] for _ in kept]

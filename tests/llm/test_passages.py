@@ -1,12 +1,16 @@
 """Compact windows against their definition, and passage matching against comparing all passages."""
 
+import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from streamlens.llm.arrays import bounds_of
+from streamlens.llm.arrays import bounds_of, merge_spans, mix
+from streamlens.llm.characters import word_shingles
 from streamlens.llm.passages import PassageRule, compact_windows, deduplicate_passages
 from streamlens.llm.workspace import STEP_SETTINGS
 from tests.llm.corpora import assert_clashes_kept, documents, edited, prose, with_clashes
@@ -88,6 +92,56 @@ def test_holders_of_a_part_do_not_hide_the_holders_of_the_whole(spark):
     assert [bool(passages) for _, passages, _ in result] == [is_whole for _, _, is_whole in rows]
 
 
+def by_comparing_all(texts):
+    """The matched and the removed passages of texts that have 50 words each."""
+    words = [text.split() for text in texts]
+    shingles = [list(zip(*(own[skip:] for skip in range(5)))) for own in words]
+    sets, matched, removed = list(map(set, shingles)), [[] for _ in texts], [[] for _ in texts]
+    for one, other in combinations(range(len(texts)), 2):
+        if len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= 0.8:
+            aligned = [place for place in range(46) if shingles[one][place] == shingles[other][place]]
+            for spans in (matched[one], matched[other], removed[other]):
+                spans.append((aligned[0], aligned[-1] + 5))
+    return [
+        [[" ".join(own[start:end]) for start, end in merge_spans(spans)] for spans in both]
+        for own, *both in zip(words, matched, removed)
+    ]
+
+
+def unlike_comparing_all(spark, texts):
+    rows = deduplicate_passages(documents(spark, enumerate(texts)).repartition(5)).orderBy("doc_id").collect()
+    result = [[[row.text[start:end] for start, end in spans] for spans in (row.passages, row.removed)] for row in rows]
+    return {text for text, own, expected in zip(texts, result, by_comparing_all(texts), strict=True) if own != expected}
+
+
+def signatures_of(passage, rule=PassageRule()):
+    shingles, _ = word_shingles(pa.array([passage]), rule.shingle_words)
+    factors = mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64)) | 1
+    return set(map(tuple, (factors[:, None] * shingles).min(axis=1).reshape(rule.bands, -1)))
+
+
+@pytest.mark.parametrize("original_at", [0, 500])
+def test_variants_match_their_original_though_not_each_other(spark, original_at):
+    words = prose("original", 50).split()
+    places = [4 + number % 42 for number in range(1_000)]
+    texts = [" ".join([*words[:place], f"v{number}", *words[place + 1 :]]) for number, place in enumerate(places)]
+    texts.insert(original_at, " ".join(words))
+    never_candidates = {text for text in texts if signatures_of(text).isdisjoint(signatures_of(texts[original_at]))}
+    assert unlike_comparing_all(spark, texts) <= never_candidates
+
+
+@pytest.mark.parametrize("few_groups", [1, 8, 1_000])
+def test_holders_in_between_do_not_hide_a_near_copy(spark, monkeypatch, few_groups):
+    monkeypatch.setattr("streamlens.llm.passages.FEW_GROUPS", few_groups)
+    monkeypatch.setattr("streamlens.llm.passages.BLOCK_WORDINGS", 3)
+    chance, texts = random.Random(0), []
+    for number in range(30):
+        passage = prose(f"between{number}", 50)
+        between = [edited(passage, chance.randrange(5, 20), chance.randrange(25, 45)) for _ in range(number)]
+        texts += [passage, *dict.fromkeys(between), edited(passage, 49)]
+    assert not unlike_comparing_all(spark, texts)
+
+
 def test_odd_rows(spark):
     copy, passage, long_text, own = prose(1, 12), prose(2, 12), prose(3, 100_000), f"{prose(4, 30)} " * 2
     rows = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (4, copy), (4, copy), (5, copy), (6, own)]
