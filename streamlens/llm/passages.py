@@ -81,8 +81,8 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     """Add the ``passages`` that match one in another document, the ``removed`` among them, and the ``kept`` text.
 
     Spans are (start, end) in characters, merged, and trimmed to words that both sides share. Of two matching
-    passages, the one with the greater ``doc_id`` is removed, so the first holder keeps its own. If that one
-    holds a passage several times, only its first occurrence need be listed.
+    passages, the one with the greater ``doc_id`` is removed, so the first holder keeps its own. Every
+    occurrence is listed, in the first holder too.
 
     A null text is empty. Texts shorter than a passage and repeats within one document are left alone. Every
     row is returned. A null id comes last, and rows equal in id and text count as copies and are treated

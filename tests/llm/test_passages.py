@@ -142,6 +142,16 @@ def test_holders_in_between_do_not_hide_a_near_copy(spark, monkeypatch, few_grou
     assert not unlike_comparing_all(spark, texts)
 
 
+def test_every_occurrence_in_the_first_holder_is_compared(spark):
+    texts, expected = [], []
+    for number in range(80):
+        passage, twice = prose(f"part{number}", 50), number >= 40
+        opening = passage if twice else " ".join(passage.split()[:44])
+        texts += [f"{opening} {own_words(number, 60)} {passage}", passage]
+        expected += [([passage] * (1 + twice), texts[-2]), ([passage], "")]
+    assert [row[1:] for row in found(deduplicate_passages(documents(spark, enumerate(texts))))] == expected
+
+
 def test_odd_rows(spark):
     copy, passage, long_text, own = prose(1, 12), prose(2, 12), prose(3, 100_000), f"{prose(4, 30)} " * 2
     rows = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (4, copy), (4, copy), (5, copy), (6, own)]
