@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +63,24 @@ class PassageRule:
     """Two passages of ``words`` words match if the Jaccard of their shingles is at least ``threshold``.
 
     They are compared if they agree on all ``band_hashes`` min-hashes of any of the ``bands``. Equal passages
-    always do. With the defaults a lone passage right at the threshold does 95 times in 100, and each
-    further dozen words give it another chance.
+    always do. There are enough bands for a lone passage right at the threshold to do so with the chance
+    ``recall``, and each further dozen words give it another chance.
     """
 
     words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 3
+    recall: float = 0.99
     band_hashes: int = 2
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("threshold and recall must lie between 0 and 1")
+
+    @property
+    def bands(self) -> int:
+        return ceil(log1p(-self.recall) / log1p(-min(self.threshold**self.band_hashes, self.recall)))
+
     @property
     def width(self) -> int:
         return self.words - self.shingle_words + 1
@@ -93,7 +102,7 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
         pairs = work.store(_pairs(texts, rule))
         few = _wanted_stretches(pairs.where(F.col("partner").isNotNull()), rule, work)
         crowds = _wordings(pairs.where(F.col("partner").isNull()), texts, rule, work)
-        matches = _matches(few, texts, rule).union(_crowd_matches(crowds, rule, work))
+        matches = work.store(_matches(few, texts, rule)).union(_crowd_matches(crowds, rule, work))
         found = F.collect_set(F.struct("first", "end", "later")).alias("found")
         found = work.store(matches.groupBy("text_id").agg(found))
         facts = texts.drop("text").join(found, "text_id", "left")
@@ -164,7 +173,7 @@ def _pairs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     # One group of a task's crowd tells the other holders. The rest only pass through, so that they crowd no task.
     route = F.when(F.col("passing"), F.col("text_id")).otherwise(F.col("key"))
     schema = "text_id bigint, centre int, partner bigint, partner_centre int, key bigint, first int, count int"
-    ordered = groups.repartition(route).sortWithinPartitions("key", "doc_id", "text_id")
+    ordered = groups.repartition(route).sortWithinPartitions("key")
     return ordered.drop("passing").mapInArrow(partial(_pair_across_tasks, few=FEW_GROUPS), schema)
 
 
@@ -202,11 +211,14 @@ def _pair_across_tasks(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[
         return [pa.nulls(count, field.type) for field in columns.schema]
 
     for batch in arrays.whole_groups(batches, "key"):
-        keys, text_ids, known = arrays.columns_of(batch, "key", "text_id", "crowded")
+        keys, doc_ids, text_ids, known = arrays.columns_of(batch, "key", "doc_id", "text_id", "crowded")
         runs, crowded, rows = arrays.run_bounds(keys), _in_crowd(keys, known, few), np.arange(len(batch))
         firsts = runs[arrays.owners(runs)]
         before = np.where(crowded, 0, rows - firsts)
-        later, earlier = np.repeat(rows, before), arrays.ranges(firsts, before)
+        one, other = np.repeat(rows, before), arrays.ranges(firsts, before)
+        tied = doc_ids[one] == doc_ids[other]
+        follows = np.where(tied, text_ids[one] > text_ids[other], doc_ids[one] > doc_ids[other])
+        later, earlier = np.where(follows, [one, other], [other, one])
         apart = text_ids[later] != text_ids[earlier]
         places, extents = batch.select(names[:2]), batch.select(names[4:])
         own, partners = places.take(later[apart]), places.take(earlier[apart])
@@ -369,7 +381,11 @@ def _crowd_matches(passages: DataFrame, rule: PassageRule, work: Workspace) -> D
     facts += [F.min("holder").alias("earliest"), F.max("holder").alias("latest")]
     wordings = work.store(passages.groupBy("wording").agg(*facts))
     members = work.store(passages.select("wording", F.explode("buckets").alias("bucket")).distinct())
-    members = with_group_totals(members, ["bucket"], F.ceil(F.count("*") / BLOCK_WORDINGS).alias("blocks"))
+    members = with_group_totals(members, ["bucket"], F.count("*").alias("size"))
+    # All the buckets that a wording has to itself make the same comparison.
+    bucket = F.when(F.col("size") > 1, F.col("bucket")).otherwise(F.col("wording")).alias("bucket")
+    blocks = F.ceil(F.col("size") / BLOCK_WORDINGS).alias("blocks")
+    members = work.store(members.select("wording", bucket, blocks).distinct())
     members = members.join(wordings, "wording").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     own, other = F.pmod("wording", "blocks"), F.col("other")
     tile, side = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), F.sign(own - other).cast("int")
@@ -382,7 +398,7 @@ def _crowd_matches(passages: DataFrame, rule: PassageRule, work: Workspace) -> D
     earlier = "filter(spans, span -> span.earliest < holder)"
     following = "filter(spans, span -> span.latest > holder)"
     sides = f"stack(2, true, {earlier}, false, {following}) AS (later, spans)"
-    matched = look_up(passages, spans, ["wording"]).selectExpr("holder.text_id", "start", sides)
+    matched = passages.join(work.store(spans), "wording").selectExpr("holder.text_id", "start", sides)
     first, last = F.col("start") + F.array_min("spans.low"), F.col("start") + F.array_max("spans.high")
     matched = matched.where(F.size("spans") > 0)
     return matched.select("text_id", first.alias("first"), (last + rule.shingle_words).alias("end"), "later")

@@ -152,6 +152,13 @@ def test_every_occurrence_in_the_first_holder_is_compared(spark):
     assert [row[1:] for row in found(deduplicate_passages(documents(spark, enumerate(texts))))] == expected
 
 
+def test_lone_passages_at_the_threshold_reach_the_recall(spark):
+    originals = [prose(f"lone{number}", 50) for number in range(1_000)]
+    variants = [edited(passage, 4 + number % 42) for number, passage in enumerate(originals)]
+    result = deduplicate_passages(documents(spark, enumerate(originals + variants)))
+    assert result.where("size(removed) > 0").count() >= 0.99 * len(variants)
+
+
 def test_odd_rows(spark):
     copy, passage, long_text, own = prose(1, 12), prose(2, 12), prose(3, 100_000), f"{prose(4, 30)} " * 2
     rows = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (4, copy), (4, copy), (5, copy), (6, own)]
