@@ -78,11 +78,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 16 shards of equal counts, each with the corpus's mixture of sources."""
+    """Write the documents as 16 shards of equal counts, each with the corpus's mixture, and read each back."""
     size, checksum = F.octet_length(text_or_empty()).cast("bigint") + 1, F.crc32(text_or_empty().cast("binary"))
-    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
+    shards = interleave_shards(DOCUMENTS.read(spark, data_dir))
+    digests = size.alias("size"), checksum.alias("text_crc32")
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return interleave_shards(docs).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    return shards.select("doc_id", *digests, law, "shard", "slot", grown_shard, "source")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

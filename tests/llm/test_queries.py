@@ -49,6 +49,14 @@ def test_shards_from_the_command_line_equal_their_sql(spark, data_dir, docs, tmp
     assert result.sort_by("doc_id")["text_crc32"].to_pylist() == [zlib.crc32(text.encode()) for text in docs.text]
 
 
+def test_written_shards_hold_the_whole_documents(spark, data_dir, docs):
+    files = queries.document_shards(spark, data_dir).inputFiles()
+    assert files and all("/shard=" in name for name in files)
+    written = spark.read.parquet(*files).toPandas().set_index("doc_id").sort_index()
+    columns = ["text", "lang", "source"]
+    assert written[columns].equals(docs[columns])
+
+
 def test_token_ids_equal_the_tokenizers_own(per_document, docs):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER}")
     ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in docs.text]
