@@ -15,13 +15,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm import arrays
 from streamlens.llm.characters import UPPER, Characters, decoded
-from streamlens.llm.corpus import text_or_empty, with_computed
+from streamlens.llm.corpus import text_digest, text_or_empty, unpacked, with_computed, with_text_facts
 from streamlens.llm.workspace import Workspace, workspace
+from streamlens.operators.joins import look_up
 
 UNDETERMINED = "und"
 # One in so many labelled texts calibrates the rejection, on a model that has not seen it.
@@ -31,6 +32,8 @@ HELD_COUNTS = 1 << 20
 # A text of so many characters gets twice the margin of a very long one.
 NOISY_LENGTH = 64
 
+IDENTIFIED = "lang_pred string, score double, rejected boolean, cross_entropy double, n_scored bigint"
+
 
 @dataclass(frozen=True)
 class HashArray:
@@ -40,6 +43,8 @@ class HashArray:
     values: np.ndarray
 
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(wanted), default)
         places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[places] == wanted, self.values[places], default)
 
@@ -60,8 +65,14 @@ class Language:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A model too large to broadcast has all its n-grams in ``table``, by which ``identify_languages`` scores.
+
+    Its ``languages``, and so the methods that work without Spark, then know only the short and frequent ones.
+    """
+
     order: int
     languages: list[Language]
+    table: DataFrame | None = None
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and n-gram, the probability of the last character after the others."""
@@ -95,8 +106,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``, and calibrate the rejection.
 
-    All counting is done in Spark over all rows. ``max_grams`` bounds the model, which is broadcast: beyond
-    it the rarest of the longest n-grams leave their probability to the shorter ones. A language's margin
+    All counting is done in Spark over all rows. ``max_grams`` bounds only what is collected and broadcast:
+    a larger model stays whole in a table, and gives the same results by joins. A language's margin
     rejects the share ``false_rejections`` of its unseen texts, and is at least ``min_margin`` bits.
 
     Rows without a language or a letter teach nothing, and repeated rows count again. No rows give a model
@@ -106,12 +117,12 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"), fold.alias("aside"))
     with workspace(docs.sparkSession) as work:
         schema = "lang string, aside boolean, gram bigint, count bigint"
-        grams = _kneser_ney(labelled.mapInArrow(partial(_count_grams, order=order), schema), order, max_grams, work)
-        trial = LanguageModel(order, _languages(grams[~grams["complete"]], order))
+        grams = _kneser_ney(labelled.mapInArrow(partial(_count_grams, order=order), schema), order, work)
+        trial, model = _models(grams, order, max_grams, work)
         scored = work.store(identify_languages(labelled.where("aside"), trial).drop("text"))
         limits = _calibrate(scored, false_rejections, min_margin)
-    languages = _languages(grams[grams["complete"]], order)
-    return LanguageModel(order, [replace(language, **limits.get(language.name, {})) for language in languages])
+    languages = [replace(language, **limits.get(language.name, {})) for language in model.languages]
+    return replace(model, languages=languages)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,16 +133,72 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``und``, with score 0, and rejected. A model without languages gives ``und`` and rejects no other text.
     Each row is judged by its text alone, so repeated rows agree.
     """
+    if model.table is not None:
+        return _identify_by_joins(docs, model)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double, rejected boolean, cross_entropy double, n_scored bigint"
-    return with_computed(docs, lambda texts: _identify(texts, shared.value), schema, text_or_empty())
+    return with_computed(docs, lambda texts: _identify(texts, shared.value), IDENTIFIED, text_or_empty())
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> tuple:
-    entropies, lengths = model.cross_entropies(texts)
+    return _judge(*model.cross_entropies(texts), model)
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    width, count = len(model.languages), F.col("count")
+    with workspace(docs.sparkSession) as work:
+        texts = docs.select(text_digest().alias("digest"), text_or_empty().alias("text")).dropDuplicates(["digest"])
+        schema = "digest binary, gram bigint, count bigint"
+        held = work.store(texts.mapInArrow(partial(_count_per_text, order=model.order), schema))
+        costs = work.store(_costs(held.select("gram").distinct(), model))
+        means = F.array(*(F.sum(count * F.col("costs")[number]) / F.sum(count) for number in range(width)))
+        facts = held.join(costs, "gram").groupBy("digest").agg(means.alias("entropies"), F.sum(count).alias("length"))
+        facts = work.keep(facts)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
+
+    def judge(_: pa.Array, entropies: pa.Array, lengths: pa.Array) -> tuple:
+        return _judge(entropies.flatten().to_numpy().reshape(-1, width), lengths.to_numpy(), shared.value)
+
+    inputs = F.col("digest"), F.coalesce("entropies", F.lit([0.0] * width)), F.zeroifnull("length")
+    judged = with_computed(with_text_facts(docs, facts), judge, IDENTIFIED, *inputs)
+    return unpacked(judged, "lang_pred", "score", "rejected", "cross_entropy", "n_scored")
+
+
+def _count_per_text(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for slab in arrays.slabs(batches):
+        grams, lengths = _grams(slab["text"], order)
+        held = pa.table({"row": arrays.owners(arrays.bounds_of(lengths)), "gram": grams})
+        for part in held.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")]).to_batches():
+            columns = [slab["digest"].take(part["row"]), part["gram"], part["count_all"]]
+            yield pa.record_batch(columns, ["digest", "gram", "count"])
+
+
+def _costs(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``gram`` with its ``costs`` in bits, one per language, from the model's table."""
+    bits, sizes = _character_bits(model.order), range(1, model.order + 1)
+
+    def by_language(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "probability"))))
+
+    def cost(name: str) -> Column:
+        probability = F.lit(1 / (2**bits - 1))
+        for size in sizes:
+            left, own = (F.try_element_at(f"{part}{size}", F.lit(name)) for part in ("left", "own"))
+            probability = probability * F.coalesce(left, F.lit(1.0)) + F.zeroifnull(own)
+        return -F.log2(probability)
+
+    contexts = model.table.groupBy("lang", F.shiftright("gram", bits).alias("gram"))
+    lefts, owns = by_language(contexts.agg((1 - F.sum("probability")).alias("probability"))), by_language(model.table)
+    for size in sizes:
+        ending = F.col("gram").bitwiseAND(2 ** (bits * size) - 1)
+        for part, key, facts in (("left", F.shiftright(ending, bits), lefts), ("own", ending, owns)):
+            grams = look_up(grams.withColumn("key", key), facts.toDF("key", f"{part}{size}"), ["key"], "left")
+    return grams.select("gram", F.array(*(cost(language.name) for language in model.languages)).alias("costs"))
+
+
+def _judge(entropies: np.ndarray, lengths: np.ndarray, model: LanguageModel) -> tuple:
     lettered = lengths > 0
     if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~lettered, [None] * len(texts), lengths
+        return [UNDETERMINED] * len(lengths), np.zeros(len(lengths)), ~lettered, [None] * len(lengths), lengths
     least, chosen = entropies.min(axis=1), [model.languages[best] for best in entropies.argmin(axis=1)]
     posterior = 1 / np.exp2((least[:, None] - entropies) * lengths[:, None]).sum(axis=1)
     typical, margin = np.array([(language.typical, language.margin) for language in chosen]).T
@@ -195,7 +262,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from hand_over()
 
 
-def _kneser_ney(counts: DataFrame, order: int, max_grams: int, work: Workspace) -> pd.DataFrame:
+def _kneser_ney(counts: DataFrame, order: int, work: Workspace) -> DataFrame:
     """The discounted probabilities of all orders, for the ``complete`` model and that without the texts aside."""
     bits, model, count = _character_bits(order), ["lang", "complete"], F.col("count")
     both = F.when(F.col("aside"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
@@ -213,21 +280,29 @@ def _kneser_ney(counts: DataFrame, order: int, max_grams: int, work: Workspace)
 
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
     discounts = grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount"))
-    kept = _most_useful(grams, max_grams).join(discounts, [*model, "size"])
-    kept = kept.select(*model, "gram", ((count - F.col("discount")) / F.col("total")).alias("probability"))
-    return kept.toArrow().to_pandas()
-
-
-def _most_useful(grams: DataFrame, max_grams: int) -> DataFrame:
-    """At most so many n-grams, short ones first and then frequent ones. A histogram finds the cut without a sort."""
-    grade = 1_000 * F.col("size") - F.floor(8 * F.log2("count"))
-    grades, sizes = np.array(sorted(grams.groupBy(grade).count().collect()), np.int64).reshape(-1, 2).T
-    return grams.where(grade <= int(grades[np.cumsum(sizes) <= max_grams].max(initial=0)))
-
-
-def _languages(grams: pd.DataFrame, order: int) -> list[Language]:
-    languages = []
-    for name, own in grams.sort_values("gram").groupby("lang"):
+    probability = ((count - F.col("discount")) / F.col("total")).alias("probability")
+    return grams.join(discounts, [*model, "size"]).select(*model, "size", "count", "gram", probability)
+
+
+def _models(grams: DataFrame, order: int, max_grams: int, work: Workspace) -> Iterator[LanguageModel]:
+    """The trial model and the complete one. At most ``max_grams`` are collected, short and then frequent ones first."""
+    grade = (1_000 * F.col("size") - F.floor(8 * F.log2("count"))).alias("grade")
+    histogram = grams.groupBy("complete", "lang", grade).count().toArrow().to_pandas()
+    totals = histogram.groupby("grade")["count"].sum().cumsum()
+    last = int(totals.index.to_numpy()[totals <= max_grams].max(initial=0))
+    columns = ["lang", "gram", "probability"]
+    held = grams.where(grade <= last).select("complete", *columns).toArrow().to_pandas()
+    for complete in (False, True):
+        own = histogram[histogram["complete"] == complete]
+        languages = _languages(held[held["complete"] == complete], sorted(set(own["lang"])), order)
+        table = grams.where(F.col("complete") == complete).select(*columns)
+        yield LanguageModel(order, languages, work.keep(table) if (own["grade"] > last).any() else None)
+
+
+def _languages(grams: pd.DataFrame, names: list[str], order: int) -> list[Language]:
+    languages, rows = [], grams.groupby("lang").indices
+    for name in names:
+        own = grams.iloc[rows.get(name, [])].sort_values("gram")
         hashes, probabilities = own["gram"].to_numpy(), own["probability"].to_numpy()
         contexts, starts = np.unique(hashes >> _character_bits(order), return_index=True)
         left = 1 - np.add.reduceat(probabilities, starts)

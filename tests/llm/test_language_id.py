@@ -72,6 +72,21 @@ def test_a_pruned_model_is_still_a_distribution(labelled):
     assert model.probabilities(context + np.arange(1, ALPHABET + 1)).sum(axis=1) == pytest.approx([1, 1, 1])
 
 
+@pytest.mark.parametrize("max_grams", [0, 900])
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, labelled, model, max_grams):
+    texts = [speech(language, 2_000 + words, words) for language in SYLLABLES for words in range(1, 20)]
+    docs = with_clashes(documents(spark, enumerate([*texts, texts[0], prose(0, 30), None, "", "12"])), "Score")
+    large = train_language_model(labelled, max_grams=max_grams)
+    result, expected = (identify_languages(docs, own).toArrow().sort_by("doc_id") for own in (large, model))
+    assert result.column_names == expected.column_names
+    fractions = ["score", "cross_entropy"]
+    assert result.drop_columns(fractions).to_pylist() == expected.drop_columns(fractions).to_pylist()
+    for name in fractions:
+        np.testing.assert_allclose(result[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9)
+    limits = [[(one.name, one.typical, one.margin) for one in own.languages] for own in (large, model)]
+    assert limits[0] == limits[1]
+
+
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, model):
     rows = [(0, speech(language, 1_000 + words, words), language) for language in SYLLABLES for words in range(2, 100)]
     rows += [(1, prose(seed, 30), None) for seed in range(20)]
